@@ -9,7 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargosight.operators import customers as C
+from cargosight.operators import followups as N
+from cargosight.operators import order_views as V
+from cargosight.operators import quality as Q
 from cargosight.operators import reports as R
+from cargosight.operators import search as SE
 from cargosight.sources.tables import CrmTables
 
 
@@ -111,3 +116,161 @@ def top_debtor(spark: SparkSession, src: str) -> DataFrame:
 def trend_badges(spark: SparkSession, src: str) -> DataFrame:
     """Display texts of the month-over-month changes and the delivery rate."""
     return R.trend_badges(_t(spark, src).freight_orders)
+
+
+# --- customers, funnel and board ----------------------------------------------------------
+
+def stage_funnel(spark: SparkSession, src: str) -> DataFrame:
+    """Customers per sales stage, zeros included."""
+    return C.stage_funnel(_t(spark, src).customers)
+
+
+def stage_board(spark: SparkSession, src: str) -> DataFrame:
+    """Customer cards per stage with position and stage count."""
+    return C.stage_board(_t(spark, src).customers)
+
+
+def customer_labels(spark: SparkSession, src: str) -> DataFrame:
+    """Display labels that tell namesakes apart."""
+    return C.customer_labels(_t(spark, src).customers)
+
+
+def customer_by_name(spark: SparkSession, src: str) -> DataFrame:
+    """First customer and holder count per stored name."""
+    return C.customer_by_name(_t(spark, src).customers)
+
+
+def customer_cards(spark: SparkSession, src: str) -> DataFrame:
+    """Profile card of every customer."""
+    return C.customer_cards(_t(spark, src).customers)
+
+
+def customer_match_keys(spark: SparkSession, src: str) -> DataFrame:
+    """Match keys of every customer's name and code."""
+    return C.customer_match_keys(_t(spark, src).customers)
+
+
+def customer_duplicate_groups(spark: SparkSession, src: str) -> DataFrame:
+    """Customers sharing a name match key."""
+    return C.customer_duplicate_groups(_t(spark, src).customers)
+
+
+def backfill_stage(spark: SparkSession, src: str) -> DataFrame:
+    """Every customer's stage with the default filled in."""
+    return C.backfill_stage(_t(spark, src).customers)
+
+
+# --- search -------------------------------------------------------------------------------
+
+def find_customers(spark: SparkSession, src: str) -> DataFrame:
+    """Customers whose name or code contains the search text."""
+    return SE.find_customers(_t(spark, src).customers)
+
+
+def customer_search(spark: SparkSession, src: str) -> DataFrame:
+    """Global customer search."""
+    return SE.customer_search(_t(spark, src).customers)
+
+
+def search_preview(spark: SparkSession, src: str) -> DataFrame:
+    """First twenty customer hits in name order."""
+    return SE.search_preview(_t(spark, src).customers)
+
+
+def order_search(spark: SparkSession, src: str) -> DataFrame:
+    """Global order search."""
+    t = _t(spark, src)
+    return SE.order_search(t.freight_orders, t.customers)
+
+
+def search_counts(spark: SparkSession, src: str) -> DataFrame:
+    """Customer and order hit counts of one search."""
+    t = _t(spark, src)
+    return SE.search_counts(t.customers, t.freight_orders)
+
+
+# --- notes and follow-ups -----------------------------------------------------------------
+
+def open_followups(spark: SparkSession, src: str) -> DataFrame:
+    """Open follow-up tasks, earliest first."""
+    t = _t(spark, src)
+    return N.open_followups(t.notes, t.customers)
+
+
+def followup_summary(spark: SparkSession, src: str) -> DataFrame:
+    """Overdue and upcoming follow-up counts."""
+    return N.followup_summary(_t(spark, src).notes)
+
+
+def note_timeline(spark: SparkSession, src: str) -> DataFrame:
+    """Every note with its reminder flag and timeline position."""
+    return N.note_timeline(_t(spark, src).notes)
+
+
+def reload_dropped_notes(spark: SparkSession, src: str) -> DataFrame:
+    """Notes a replacing reload would delete."""
+    t = _t(spark, src)
+    return N.reload_dropped_notes(t.notes, t.customers)
+
+
+# --- order and customer views -------------------------------------------------------------
+
+def customer_history(spark: SparkSession, src: str) -> DataFrame:
+    """Each customer's orders, newest first."""
+    t = _t(spark, src)
+    return V.customer_history(t.freight_orders, t.customers)
+
+
+def customer_360(spark: SparkSession, src: str) -> DataFrame:
+    """One summary row per customer."""
+    t = _t(spark, src)
+    return V.customer_360(t.customers, t.freight_orders, t.fees, t.notes)
+
+
+def order_labels(spark: SparkSession, src: str) -> DataFrame:
+    """One-line label of every order."""
+    t = _t(spark, src)
+    return V.order_labels(t.freight_orders, t.customers)
+
+
+def order_status_tones(spark: SparkSession, src: str) -> DataFrame:
+    """Tone of each order's statuses."""
+    return V.order_status_tones(_t(spark, src).freight_orders)
+
+
+def status_options(spark: SparkSession, src: str) -> DataFrame:
+    """Cargo and payment status choice lists."""
+    return V.status_options(_t(spark, src).freight_orders)
+
+
+def receivables_report(spark: SparkSession, src: str) -> DataFrame:
+    """Receivables formatted for export."""
+    t = _t(spark, src)
+    return V.receivables_report(t.freight_orders, t.customers)
+
+
+def facet_values(spark: SparkSession, src: str) -> DataFrame:
+    """Filter choices of the order statuses and audit table names."""
+    t = _t(spark, src)
+    return V.facet_values(t.freight_orders, t.audit_log)
+
+
+# --- data quality and migrations ----------------------------------------------------------
+
+def _stored(t: CrmTables) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in ("profiles", "customers", "freight_orders", "fees", "notes", "audit_log")}
+
+
+def check_constraints(spark: SparkSession, src: str) -> DataFrame:
+    """Every row breaking a key, parent link, required value or the role list."""
+    return Q.check_constraints(_stored(_t(spark, src)))
+
+
+def junk_order_counts(spark: SparkSession, src: str) -> DataFrame:
+    """Junk and remaining order counts."""
+    return Q.junk_order_counts(_t(spark, src).freight_orders)
+
+
+def quantity_to_text(spark: SparkSession, src: str) -> DataFrame:
+    """Quantities back to their plain text form."""
+    return Q.quantity_to_text(_t(spark, src).freight_orders)

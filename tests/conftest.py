@@ -43,7 +43,7 @@ def odd_dir() -> str:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -53,7 +53,9 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo is not None else v
-    if hasattr(v, "tolist"):
+    if hasattr(v, "item") and not hasattr(v, "__len__"):
+        v = v.item()
+    if hasattr(v, "tolist") and hasattr(v, "__len__"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
