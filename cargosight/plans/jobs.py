@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargosight.operators import access as AC
 from cargosight.operators import customers as C
 from cargosight.operators import followups as N
 from cargosight.operators import order_views as V
@@ -274,3 +275,70 @@ def junk_order_counts(spark: SparkSession, src: str) -> DataFrame:
 def quantity_to_text(spark: SparkSession, src: str) -> DataFrame:
     """Quantities back to their plain text form."""
     return Q.quantity_to_text(_t(spark, src).freight_orders)
+
+
+# --- visibility by role and ownership ----------------------------------------------------
+
+def role_flags(spark: SparkSession, src: str) -> DataFrame:
+    """Per user: active director, active accountant, sees all rows."""
+    return AC.role_flags(_t(spark, src).profiles)
+
+
+def visible_customers(spark: SparkSession, src: str) -> DataFrame:
+    """Which customers each user may see."""
+    t = _t(spark, src)
+    return AC.visible_customers(t.profiles, t.customers)
+
+
+def visible_orders(spark: SparkSession, src: str) -> DataFrame:
+    """Which orders each user may see."""
+    t = _t(spark, src)
+    return AC.visible_orders(t.profiles, t.customers, t.freight_orders)
+
+
+def visible_fees(spark: SparkSession, src: str) -> DataFrame:
+    """Which fee lines each user may see."""
+    t = _t(spark, src)
+    return AC.visible_fees(t.profiles, t.customers, t.freight_orders, t.fees)
+
+
+def visible_notes(spark: SparkSession, src: str) -> DataFrame:
+    """Which notes each user may see."""
+    t = _t(spark, src)
+    return AC.visible_notes(t.profiles, t.customers, t.notes)
+
+
+def visible_audit(spark: SparkSession, src: str) -> DataFrame:
+    """Which audit rows each user may see."""
+    t = _t(spark, src)
+    return AC.visible_audit(t.profiles, t.audit_log)
+
+
+def dashboard_by_user(spark: SparkSession, src: str) -> DataFrame:
+    """Each user's headline figures over what they may see."""
+    t = _t(spark, src)
+    return AC.dashboard_by_user(t.profiles, t.customers, t.freight_orders)
+
+
+def followups_by_user(spark: SparkSession, src: str) -> DataFrame:
+    """Each user's open follow-up counts over what they may see."""
+    t = _t(spark, src)
+    return AC.followups_by_user(t.profiles, t.customers, t.notes)
+
+
+def receivables_by_user(spark: SparkSession, src: str) -> DataFrame:
+    """Each user's owed orders and amount over what they may see."""
+    t = _t(spark, src)
+    return AC.receivables_by_user(t.profiles, t.customers, t.freight_orders)
+
+
+def per_user_datasets(spark: SparkSession, src: str) -> DataFrame:
+    """Per user, the number of customers, orders, fees and notes in their dataset."""
+    t = _t(spark, src)
+    return AC.visible_counts(t.profiles, t.customers, t.freight_orders, t.fees, t.notes)
+
+
+def authorize_changes(spark: SparkSession, src: str) -> DataFrame:
+    """Allowed or refused, per change in the feed."""
+    t = _t(spark, src)
+    return AC.authorize_changes(t.change_event, t.profiles, t.customers, t.freight_orders, t.fees, t.notes)
