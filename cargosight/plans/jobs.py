@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cargosight.operators import access as AC
+from cargosight.operators import audit as AU
+from cargosight.operators import changes as CH
 from cargosight.operators import customers as C
 from cargosight.operators import followups as N
 from cargosight.operators import order_views as V
@@ -342,3 +344,105 @@ def authorize_changes(spark: SparkSession, src: str) -> DataFrame:
     """Allowed or refused, per change in the feed."""
     t = _t(spark, src)
     return AC.authorize_changes(t.change_event, t.profiles, t.customers, t.freight_orders, t.fees, t.notes)
+
+
+# --- changes and the audit trail ----------------------------------------------------------
+
+def insert_customers(spark: SparkSession, src: str) -> DataFrame:
+    """New customer rows from insert requests."""
+    t = _t(spark, src)
+    return CH.insert_customers(t.change_event, t.customers, t.profiles).report
+
+
+def update_customers(spark: SparkSession, src: str) -> DataFrame:
+    """The customers table after edit requests."""
+    t = _t(spark, src)
+    return CH.update_customers(t.change_event, t.customers).report
+
+
+def delete_customers(spark: SparkSession, src: str) -> DataFrame:
+    """Impact of deleting the requested customers."""
+    t = _t(spark, src)
+    return CH.delete_customers(t.change_event, t.customers, t.notes, t.freight_orders).report
+
+
+def delete_impact(spark: SparkSession, src: str) -> DataFrame:
+    """Orders each requested customer deletion would unlink."""
+    t = _t(spark, src)
+    return CH.delete_impact(t.change_event, t.freight_orders)
+
+
+def insert_orders(spark: SparkSession, src: str) -> DataFrame:
+    """New orders from insert requests."""
+    t = _t(spark, src)
+    return CH.insert_orders(t.change_event, t.freight_orders).report
+
+
+def apply_order_edits(spark: SparkSession, src: str) -> DataFrame:
+    """Orders patched by grid edits."""
+    t = _t(spark, src)
+    return CH.apply_order_edits(t.change_event, t.freight_orders).report
+
+
+def update_orders(spark: SparkSession, src: str) -> DataFrame:
+    """Orders after overwriting their editable fields."""
+    t = _t(spark, src)
+    return CH.update_orders(t.change_event, t.freight_orders).report
+
+
+def delete_orders(spark: SparkSession, src: str) -> DataFrame:
+    """Requested order deletions and the fee lines removed with them."""
+    t = _t(spark, src)
+    return CH.delete_orders(t.change_event, t.freight_orders, t.fees).report
+
+
+def purge_junk_orders(spark: SparkSession, src: str) -> DataFrame:
+    """Junk orders purged with their fees."""
+    t = _t(spark, src)
+    return CH.purge_junk_orders(t.freight_orders, t.fees).report
+
+
+def move_stages(spark: SparkSession, src: str) -> DataFrame:
+    """Customers moved to a new stage by board placements."""
+    t = _t(spark, src)
+    return CH.move_stages(t.change_event, t.customers).report
+
+
+def insert_notes(spark: SparkSession, src: str) -> DataFrame:
+    """New notes from note requests."""
+    t = _t(spark, src)
+    return CH.insert_notes(t.change_event, t.notes).report
+
+
+def set_notes_done(spark: SparkSession, src: str) -> DataFrame:
+    """Follow-ups closed or reopened."""
+    t = _t(spark, src)
+    return CH.set_notes_done(t.change_event, t.notes).report
+
+
+def validate_change_batch(spark: SparkSession, src: str) -> DataFrame:
+    """Issues that quarantine change events."""
+    t = _t(spark, src)
+    return CH.validate_change_batch(t.change_event, t.customers, t.freight_orders, t.fees, t.notes, t.profiles)
+
+
+def upsert_profiles(spark: SparkSession, src: str) -> DataFrame:
+    """The profiles table after merging the roster."""
+    t = _t(spark, src)
+    return CH.upsert_profiles(t.profiles, t.roster)
+
+
+def audit_changes(spark: SparkSession, src: str) -> DataFrame:
+    """Audit rows of the change feed."""
+    t = _t(spark, src)
+    return AU.audit_changes(t.change_event, t.profiles)
+
+
+def recent_changes(spark: SparkSession, src: str) -> DataFrame:
+    """The newest audit entries."""
+    return AU.recent_changes(_t(spark, src).audit_log)
+
+
+def audit_replay(spark: SparkSession, src: str) -> DataFrame:
+    """Each audited record's latest state from the trail."""
+    return AU.audit_replay(_t(spark, src).audit_log)
