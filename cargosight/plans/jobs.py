@@ -14,6 +14,7 @@ from cargosight.operators import audit as AU
 from cargosight.operators import changes as CH
 from cargosight.operators import customers as C
 from cargosight.operators import followups as N
+from cargosight.operators import ingest as IN
 from cargosight.operators import order_views as V
 from cargosight.operators import quality as Q
 from cargosight.operators import reports as R
@@ -446,3 +447,45 @@ def recent_changes(spark: SparkSession, src: str) -> DataFrame:
 def audit_replay(spark: SparkSession, src: str) -> DataFrame:
     """Each audited record's latest state from the trail."""
     return AU.audit_replay(_t(spark, src).audit_log)
+
+
+# --- workbook import ------------------------------------------------------------------------
+
+def parse_workbook_cells(spark: SparkSession, src: str) -> DataFrame:
+    """Every workbook cell read as a date and as an amount."""
+    return IN.parse_workbook_cells(_t(spark, src).raw_sheet)
+
+
+def workbook_header_map(spark: SparkSession, src: str) -> DataFrame:
+    """How each sheet's headers map to columns."""
+    return IN.workbook_header_map(_t(spark, src).raw_sheet)
+
+
+def import_customers(spark: SparkSession, src: str) -> DataFrame:
+    """Customers loaded from owned workbooks."""
+    t = _t(spark, src)
+    return IN.import_customers(t.raw_sheet, t.manifest, t.profiles)
+
+
+def import_orders(spark: SparkSession, src: str) -> DataFrame:
+    """Orders loaded from owned workbooks."""
+    t = _t(spark, src)
+    return IN.import_orders(t.raw_sheet, t.manifest, t.profiles)
+
+
+def import_fees(spark: SparkSession, src: str) -> DataFrame:
+    """Fee lines loaded from owned workbooks."""
+    t = _t(spark, src)
+    return IN.import_fees(t.raw_sheet, t.manifest, t.profiles)
+
+
+def import_rejects(spark: SparkSession, src: str) -> DataFrame:
+    """Workbook rows the import does not load, with the reason."""
+    t = _t(spark, src)
+    return IN.import_rejects(t.raw_sheet, t.manifest, t.profiles)
+
+
+def workbook_import(spark: SparkSession, src: str) -> DataFrame:
+    """Per-file load report of the whole import."""
+    t = _t(spark, src)
+    return IN.load_report(t.raw_sheet, IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles))
