@@ -591,3 +591,69 @@ def upsert_profiles(profiles: DataFrame, roster: DataFrame, now=DEFAULT_NOW) ->
         F.when(new, _now(now)).otherwise(F.col("created_at")).alias("created_at"),
         "email",
     )
+
+
+# --- generic patches (fees, notes) ---------------------------------------------------------
+
+FEE_FIELDS = {"order_id": "bigint", "description": None, "amount": "decimal(20,4)", "fee_type": None}
+NOTE_FIELDS = {"customer_id": "bigint", "user_id": None, "body": None, "follow_up_date": "date"}
+
+
+def _cast(v: Column, cast: str | None) -> Column:
+    if cast == "date":
+        return F.try_to_date(v)
+    return v.try_cast(cast) if cast else v
+
+
+def patch_rows(events: DataFrame, stored: DataFrame, feed_table: str, fields: dict[str, str | None],
+               ddl: str, now=DEFAULT_NOW) -> ChangeResult:
+    """Apply update requests field by field: each listed field takes the latest request's value."""
+    latest = latest_fields(requests(events, feed_table, "UPDATE"), F.col("record_id"), tuple(fields))
+    joined = _patch(stored, latest, tuple(fields)).filter(F.col("__last").isNotNull())
+    after = joined.select(
+        *[F.when(F.col(f"__u_{c}").isNotNull(), _cast(F.col(f"__u_{c}.v"), fields[c])).otherwise(F.col(c)).alias(c)
+          if c in fields else F.col(c) for c in stored.columns],
+        "__actor", image(stored, ddl).alias("__old_img"))
+    replaced = after.select(*stored.columns)
+    nxt = stored.join(replaced.select("id"), "id", "left_anti").unionByName(replaced)
+    audit = _audit(after.withColumn("__new_img", image(after, ddl)), feed_table, "UPDATE", F.col("id"),
+                   F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
+    return ChangeResult(report=replaced.select("id"), tables={feed_table: nxt}, audit=audit)
+
+
+def insert_fees(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+    """New fee lines from insert requests."""
+    reqs = requests(events, "fees", "INSERT")
+    rows = reqs.select("change_id", F.col("user_id").alias("__actor"),
+                       *[_cast(p(c), cast).alias(c) for c, cast in FEE_FIELDS.items()],
+                       _now(now).alias("created_at"))
+    rows = _new_ids(rows, fees, [F.col("change_id")])
+    audit = _audit(rows.withColumn("__img", image(rows, S.FEES)), "fees", "INSERT", F.col("id"), None,
+                   F.col("__img"), F.col("__actor"), _now(now))
+    return ChangeResult(report=rows.select("change_id", "id"),
+                        tables={"fees": fees.unionByName(_full_row(rows, S.FEES))}, audit=audit)
+
+
+def delete_rows(events: DataFrame, stored: DataFrame, feed_table: str, ddl: str, now=DEFAULT_NOW) -> ChangeResult:
+    """Remove the rows named by delete requests."""
+    targets = _delete_targets(events, feed_table)
+    doomed = stored.join(targets, stored["id"].cast("string") == targets["record_id"], "inner").drop("record_id")
+    audit = _audit(doomed, feed_table, "DELETE", F.col("id"), image(doomed, ddl), None, F.col("__actor"), _now(now))
+    return ChangeResult(report=doomed.select("id"),
+                        tables={feed_table: stored.join(doomed.select("id"), "id", "left_anti")}, audit=audit)
+
+
+def insert_rejected(events: DataFrame) -> DataFrame:
+    """change_ids of insert requests that the insert rules reject."""
+    ev = events.dropDuplicates(["change_id"]).withColumn("__p", F.from_json(F.col("new_row"), "map<string,string>"))
+    ins = F.col("action") == "INSERT"
+    cost, rev = p("cost").try_cast("decimal(20,4)"), p("revenue").try_cast("decimal(20,4)")
+    rule = (
+        F.when(F.col("table_name") == "customers", is_blank(p("customer_name")))
+        .when(F.col("table_name") == "orders",
+              p("customer_id").try_cast("bigint").isNull() | F.coalesce(cost < 0, F.lit(False))
+              | F.coalesce(rev < 0, F.lit(False)))
+        .when(F.col("table_name") == "notes", F.coalesce(strip_text(p("body")), F.lit("")) == "")
+        .otherwise(F.lit(False))
+    )
+    return ev.filter(ins & rule).select("change_id")

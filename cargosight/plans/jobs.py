@@ -19,7 +19,10 @@ from cargosight.operators import order_views as V
 from cargosight.operators import quality as Q
 from cargosight.operators import reports as R
 from cargosight.operators import search as SE
-from cargosight.sources.tables import CrmTables
+from cargosight.plans import runs as RU
+from cargosight.session import scratch_path
+from cargosight.sources.tables import CrmTables, table_path
+from cargosight.streaming import audit_stream as AS
 
 
 def _t(spark: SparkSession, src: str) -> CrmTables:
@@ -489,3 +492,24 @@ def workbook_import(spark: SparkSession, src: str) -> DataFrame:
     """Per-file load report of the whole import."""
     t = _t(spark, src)
     return IN.load_report(t.raw_sheet, IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles))
+
+
+# --- end-to-end jobs -------------------------------------------------------------------------
+
+def apply_change_batch(spark: SparkSession, src: str) -> DataFrame:
+    """Outcome of every change in the feed (refused, unknown_record, rejected, superseded, applied)."""
+    return RU.change_outcomes(_t(spark, src))
+
+
+def export_order_lists(spark: SparkSession, src: str) -> DataFrame:
+    """Rows per export file (owner, month) of the order list."""
+    t = _t(spark, src)
+    return RU.export_order_counts(t.freight_orders, t.customers)
+
+
+def audit_stream(spark: SparkSession, src: str) -> DataFrame:
+    """The audit trail appended by streaming the change feed into a fresh folder under
+    the session's checkpoint folder; returns everything the stream wrote."""
+    base = scratch_path(spark, "audit-stream")
+    return AS.run_audit_stream(spark, table_path(src, "change_event"), _t(spark, src).profiles,
+                               f"{base}/sink", f"{base}/checkpoint")
