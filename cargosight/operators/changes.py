@@ -319,9 +319,10 @@ def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) ->
     Texts compare trimmed with null equal to '' (a patched text is stored trimmed, or
     null when empty); prices compare as numbers (null differs from 0); ETA as a date.
     Profit after a price change is revenue - cost reading nulls as 0 (zero prices kept).
+    The next table is one pass over the stored orders left-joined to one request row per order.
     """
     latest = latest_fields(requests(events, "orders", "UPDATE"), F.col("record_id"), ORDER_EDITABLE)
-    joined = _patch(orders, latest, ORDER_EDITABLE).filter(F.col("__last").isNotNull())
+    joined = _patch(orders, latest, ORDER_EDITABLE)
     proposed = {
         "goods": F.col("__u_goods.v"), "cargo_status": F.col("__u_cargo_status.v"),
         "payment_status": F.col("__u_payment_status.v"),
@@ -336,7 +337,7 @@ def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) ->
             differs = _text_key(proposed[f]) != _text_key(F.col(f))
         else:
             differs = ~proposed[f].eqNullSafe(F.col(f))
-        changed[f] = listed & differs
+        changed[f] = F.coalesce(listed & differs, F.lit(False))
     new = {}
     for f in ORDER_EDITABLE:
         value = F.nullif(strip_text(proposed[f]), F.lit("")) if f in ORDER_TEXT else proposed[f]
@@ -346,19 +347,19 @@ def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) ->
                     .cast("decimal(20,4)")).otherwise(F.col("profit"))
     cols = F.array_compact(F.array(*[F.when(changed[f], F.lit(f)) for f in ORDER_EDITABLE],
                                    F.when(price_changed, F.lit("profit"))))
+    touched = F.size(cols) > 0
     after = joined.select(
-        *[new[c].alias(c) if c in ORDER_EDITABLE else profit.alias(c) if c == "profit" else F.col(c)
+        *[new[c].alias(c) if c in ORDER_EDITABLE else profit.alias(c) if c == "profit"
+          else F.when(touched, _now(now)).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c)
           for c in orders.columns],
-        cols.alias("changed_cols"), F.col("__actor"), image(orders, S.FREIGHT_ORDERS).alias("__old_img"),
-    ).filter(F.size("changed_cols") > 0)
-    patched = after.withColumn("updated_at", _now(now))
-    report = patched.select(*EDIT_ORDER_COLUMNS)
-    replaced = patched.select(*orders.columns)
-    nxt = orders.join(replaced.select("id"), "id", "left_anti").unionByName(replaced)
-    audit = _audit(patched.withColumn("__new_img", image(patched, S.FREIGHT_ORDERS)),
-                   "orders", "UPDATE", F.col("id"), F.col("__old_img"), F.col("__new_img"), F.col("__actor"),
-                   _now(now))
-    return ChangeResult(report=report, tables={"freight_orders": nxt}, audit=audit)
+        cols.alias("changed_cols"), touched.alias("__touched"), F.col("__actor"),
+        image(orders, S.FREIGHT_ORDERS).alias("__old_img"),
+    )
+    patched = after.filter("__touched")
+    audit = _audit(patched.withColumn("__new_img", image(patched, S.FREIGHT_ORDERS)), "orders", "UPDATE",
+                   F.col("id"), F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
+    return ChangeResult(report=patched.select(*EDIT_ORDER_COLUMNS),
+                        tables={"freight_orders": after.select(*orders.columns)}, audit=audit)
 
 
 UPDATE_ORDER_COLUMNS = ("id", "goods", "cargo_status", "payment_status", "cost", "revenue", "profit", "eta")
@@ -369,26 +370,26 @@ def update_orders(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) -> Chan
     means null), with profit by the form rule."""
     reqs = requests(events, "orders", "UPDATE")
     latest = reqs.groupBy(F.col("record_id").alias("__rid")).agg(
-        F.max_by(F.col("__p"), order_key()).alias("__lp"), F.max_by(F.col("user_id"), order_key()).alias("__actor"))
-    joined = orders.withColumn("__rid", F.col("id").cast("string")).join(latest, "__rid", "inner")
-    lp = F.col("__lp")
+        F.max_by(F.col("__p"), order_key()).alias("__lp"), F.max_by(F.col("user_id"), order_key()).alias("__actor"),
+        F.max(order_key()).alias("__last"))
+    joined = orders.withColumn("__rid", F.col("id").cast("string")).join(latest, "__rid", "left")
+    lp, hit = F.col("__lp"), F.col("__last").isNotNull()
     cost, revenue, profit = form_profit(lp.getItem("cost").try_cast("decimal(20,4)"),
                                         lp.getItem("revenue").try_cast("decimal(20,4)"))
     new = {
         "goods": lp.getItem("goods"), "cargo_status": lp.getItem("cargo_status"),
         "payment_status": lp.getItem("payment_status"), "cost": cost, "revenue": revenue, "profit": profit,
-        "eta": F.try_to_date(lp.getItem("eta")),
+        "eta": F.try_to_date(lp.getItem("eta")), "updated_at": _now(now),
     }
     after = joined.select(
-        *[new[c].alias(c) if c in new else _now(now).alias(c) if c == "updated_at" else F.col(c)
-          for c in orders.columns],
-        F.col("__actor"), image(orders, S.FREIGHT_ORDERS).alias("__old_img"),
+        *[F.when(hit, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in orders.columns],
+        hit.alias("__touched"), F.col("__actor"), image(orders, S.FREIGHT_ORDERS).alias("__old_img"),
     )
-    replaced = after.select(*orders.columns)
-    nxt = orders.join(replaced.select("id"), "id", "left_anti").unionByName(replaced)
-    audit = _audit(after.withColumn("__new_img", image(after, S.FREIGHT_ORDERS)), "orders", "UPDATE", F.col("id"),
-                   F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
-    return ChangeResult(report=after.select(*UPDATE_ORDER_COLUMNS), tables={"freight_orders": nxt}, audit=audit)
+    patched = after.filter("__touched")
+    audit = _audit(patched.withColumn("__new_img", image(patched, S.FREIGHT_ORDERS)), "orders", "UPDATE",
+                   F.col("id"), F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
+    return ChangeResult(report=patched.select(*UPDATE_ORDER_COLUMNS),
+                        tables={"freight_orders": after.select(*orders.columns)}, audit=audit)
 
 
 def _delete_orders_with_fees(doomed: DataFrame, orders: DataFrame, fees: DataFrame, now,
@@ -452,22 +453,23 @@ def move_stages(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW) -> Cha
     applying the same placements again moves nobody)."""
     reqs = requests(events, "customers", "UPDATE").filter(lists("stage"))
     placed = reqs.groupBy(F.col("record_id").alias("__rid")).agg(
-        F.max_by(p("stage"), order_key()).alias("__placement"), F.max_by(F.col("user_id"), order_key()).alias("__actor"))
-    placed = placed.filter(F.col("__placement").isNotNull())
-    joined = customers.withColumn("__rid", F.col("id").cast("string")).join(placed, "__rid", "inner")
-    moving = joined.withColumn("__old_stage", board_stage("stage")).withColumn(
-        "__new_stage", board_stage("__placement")).filter(F.col("__old_stage") != F.col("__new_stage"))
-    moved = moving.select(
-        *[F.col("__new_stage").alias(c) if c == "stage" else _now(now).alias(c) if c == "updated_at" else F.col(c)
+        F.max_by(p("stage"), order_key()).alias("__placement"),
+        F.max_by(F.col("user_id"), order_key()).alias("__actor"))
+    joined = customers.withColumn("__rid", F.col("id").cast("string")).join(placed, "__rid", "left")
+    old_stage, new_stage = board_stage("stage"), board_stage("__placement")
+    moves = F.coalesce(F.col("__placement").isNotNull() & (old_stage != new_stage), F.lit(False))
+    after = joined.select(
+        *[F.when(moves, new_stage).otherwise(F.col(c)).alias(c) if c == "stage"
+          else F.when(moves, _now(now)).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c)
           for c in customers.columns],
-        "__old_stage", "__actor", image(customers, S.CUSTOMERS).alias("__old_img"))
+        moves.alias("__moved"), old_stage.alias("__old_stage"), "__actor",
+        image(customers, S.CUSTOMERS).alias("__old_img"))
+    moved = after.filter("__moved")
     report = moved.select(F.col("id").alias("customer_id"), F.col("__old_stage").alias("old_stage"),
                           F.col("stage").alias("new_stage"))
-    replaced = moved.select(*customers.columns)
-    nxt = customers.join(replaced.select("id"), "id", "left_anti").unionByName(replaced)
     audit = _audit(moved.withColumn("__new_img", image(moved, S.CUSTOMERS)), "customers", "UPDATE", F.col("id"),
                    F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
-    return ChangeResult(report=report, tables={"customers": nxt}, audit=audit)
+    return ChangeResult(report=report, tables={"customers": after.select(*customers.columns)}, audit=audit)
 
 
 INSERT_NOTE_COLUMNS = ("change_id", "id", "customer_id", "user_id", "body", "follow_up_date", "done", "created_at")
@@ -495,16 +497,16 @@ def set_notes_done(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> Chan
     latest = reqs.groupBy(F.col("record_id").alias("__rid")).agg(
         F.max_by(F.struct(p("done").try_cast("boolean").alias("v")), order_key()).alias("__d"),
         F.max_by(F.col("user_id"), order_key()).alias("__actor"))
-    joined = notes.withColumn("__rid", F.col("id").cast("string")).join(latest, "__rid", "inner")
-    after_done = F.coalesce(F.col("__d.v"), F.col("done"))
-    touched = joined.select(*[after_done.alias(c) if c == "done" else F.col(c) for c in notes.columns],
-                            F.col("done").alias("__before"), "__actor", image(notes, S.NOTES).alias("__old_img"))
+    joined = notes.withColumn("__rid", F.col("id").cast("string")).join(latest, "__rid", "left")
+    hit = F.col("__d").isNotNull()
+    after = joined.select(
+        *[F.coalesce(F.col("__d.v"), F.col("done")).alias(c) if c == "done" else F.col(c) for c in notes.columns],
+        hit.alias("__touched"), F.col("done").alias("__before"), "__actor", image(notes, S.NOTES).alias("__old_img"))
+    touched = after.filter("__touched")
     report = touched.select("id", F.col("__before").alias("done_before"), F.col("done").alias("done_after"))
-    replaced = touched.select(*notes.columns)
-    nxt = notes.join(replaced.select("id"), "id", "left_anti").unionByName(replaced)
     audit = _audit(touched.withColumn("__new_img", image(touched, S.NOTES)), "notes", "UPDATE", F.col("id"),
                    F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
-    return ChangeResult(report=report, tables={"notes": nxt}, audit=audit)
+    return ChangeResult(report=report, tables={"notes": after.select(*notes.columns)}, audit=audit)
 
 
 # --- batch validation ---------------------------------------------------------------------
@@ -609,16 +611,16 @@ def patch_rows(events: DataFrame, stored: DataFrame, feed_table: str, fields: di
                ddl: str, now=DEFAULT_NOW) -> ChangeResult:
     """Apply update requests field by field: each listed field takes the latest request's value."""
     latest = latest_fields(requests(events, feed_table, "UPDATE"), F.col("record_id"), tuple(fields))
-    joined = _patch(stored, latest, tuple(fields)).filter(F.col("__last").isNotNull())
+    joined = _patch(stored, latest, tuple(fields))
+    hit = F.col("__last").isNotNull()
     after = joined.select(
         *[F.when(F.col(f"__u_{c}").isNotNull(), _cast(F.col(f"__u_{c}.v"), fields[c])).otherwise(F.col(c)).alias(c)
           if c in fields else F.col(c) for c in stored.columns],
-        "__actor", image(stored, ddl).alias("__old_img"))
-    replaced = after.select(*stored.columns)
-    nxt = stored.join(replaced.select("id"), "id", "left_anti").unionByName(replaced)
-    audit = _audit(after.withColumn("__new_img", image(after, ddl)), feed_table, "UPDATE", F.col("id"),
+        hit.alias("__touched"), "__actor", image(stored, ddl).alias("__old_img"))
+    touched = after.filter("__touched")
+    audit = _audit(touched.withColumn("__new_img", image(touched, ddl)), feed_table, "UPDATE", F.col("id"),
                    F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
-    return ChangeResult(report=replaced.select("id"), tables={feed_table: nxt}, audit=audit)
+    return ChangeResult(report=touched.select("id"), tables={feed_table: after.select(*stored.columns)}, audit=audit)
 
 
 def insert_fees(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeResult:

@@ -28,9 +28,6 @@ from cargosight.functions.parse import parse_amount, parse_date
 from cargosight.functions.text import match_key, strip_text
 from cargosight.operators.sequence import dense_sequence
 
-# Sheets whose header map is broadcast to the rows; beyond this the join shuffles.
-MAX_BROADCAST_SHEETS = 200_000
-
 CUSTOMER_COLUMNS = tuple(vocab.CUSTOMER_HEADERS.values())
 ORDER_COLUMNS = tuple(vocab.ORDER_HEADERS.values())
 FEE_COLUMNS = tuple(vocab.FEE_HEADERS.values())
@@ -81,30 +78,32 @@ def workbook_header_map(raw: DataFrame) -> DataFrame:
     )
 
 
-def _positions(raw: DataFrame, kind: str) -> DataFrame:
-    """Per sheet of a kind, the 1-based position of each column's header (last wins)."""
-    labels = vocab.SHEET_HEADERS[kind]
-    sheets = _sheets(raw).filter(F.col("kind") == kind)
-    keys = F.transform("headers", lambda h: match_key(h))
-    sheets = sheets.withColumn("__keys", keys)
-    out = [F.col("source_file"), F.col("sheet")]
-    for key, column in labels.items():
-        rpos = F.array_position(F.reverse(F.col("__keys")), F.lit(key))
-        out.append(F.when(rpos > 0, F.size("__keys") - rpos + 1).cast("int").alias(f"__pos_{column}"))
+def sheet_positions(raw: DataFrame) -> DataFrame:
+    """Per workbook sheet, its kind and the 1-based position of each column's header
+    (a later header with the same key wins), for every kind's columns at once."""
+    sheets = _sheets(raw).withColumn("__keys", F.transform("headers", lambda h: match_key(h)))
+    out = [F.col("source_file"), F.col("sheet"), F.col("kind")]
+    for kind, labels in vocab.SHEET_HEADERS.items():
+        for key, column in labels.items():
+            rpos = F.array_position(F.reverse(F.col("__keys")), F.lit(key))
+            pos = F.when((F.col("kind") == kind) & (rpos > 0), F.size("__keys") - rpos + 1)
+            out.append(pos.cast("int").alias(f"__pos_{kind}_{column}"))
     return sheets.select(*out)
 
 
-def _sheet_rows(raw: DataFrame, kind: str) -> DataFrame:
-    """Rows of the sheets of a kind, with each column's raw cell (null when its header is missing)."""
-    pos = _positions(raw, kind)
-    if pos.limit(MAX_BROADCAST_SHEETS + 1).count() <= MAX_BROADCAST_SHEETS:
-        pos = F.broadcast(pos)
+def _sheet_rows(raw: DataFrame, positions: DataFrame, kind: str) -> DataFrame:
+    """Rows of the sheets of a kind, with each column's raw cell (null when its header is missing).
+
+    The positions table has one row per sheet; Spark's adaptive execution turns the
+    join into a broadcast when its measured size is small, and shuffles it otherwise.
+    """
+    pos = positions.filter(F.col("kind") == kind)
     rows = raw.join(pos, ["source_file", "sheet"], "inner")
     cols = vocab.SHEET_HEADERS[kind].values()
     return rows.select(
         "source_file", "sheet", "row_no",
-        *[F.when(F.col(f"__pos_{c}").isNotNull(), F.element_at("cells", F.col(f"__pos_{c}"))).alias(f"raw_{c}")
-          for c in cols],
+        *[F.when(F.col(f"__pos_{kind}_{c}").isNotNull(), F.element_at("cells", F.col(f"__pos_{kind}_{c}")))
+          .alias(f"raw_{c}") for c in cols],
     )
 
 
@@ -147,56 +146,64 @@ def _keyed_last(df: DataFrame, key_col: str, out: str) -> DataFrame:
 
 
 def import_workbooks(raw: DataFrame, manifest: DataFrame, profiles: DataFrame,
-                     start_ids: dict[str, int | DataFrame] | None = None) -> ImportResult:
+                     start_ids: dict[str, int | DataFrame] | None = None, cut=None) -> ImportResult:
     """Run the import rules over raw sheet rows.
 
     ``start_ids`` gives the first new id per table (``customers``, ``freight_orders``,
     ``fees``), so that appended rows do not reuse existing ids; ids increase in
-    (source_file, row_no) order.
+    (source_file, row_no) order. ``cut``, when given, materialises each sheet kind's
+    typed rows once (a job that writes several outputs passes a checkpoint).
     """
+    cut = cut or (lambda df: df)
     starts = {"customers": 1, "freight_orders": 1, "fees": 1, **(start_ids or {})}
     owned = owned_workbooks(manifest, profiles)
     owned_files = owned.select("source_file", "owner_id")
+    positions = sheet_positions(raw)
 
     # Customers.
-    c_raw = _sheet_rows(raw, "customers").join(owned_files, "source_file", "left")
+    c_raw = _sheet_rows(raw, positions, "customers").join(owned_files, "source_file", "left")
     c_rows = c_raw.select("source_file", "sheet", "row_no", "owner_id",
                           _all_null(CUSTOMER_COLUMNS).alias("__blank"),
                           *[_typed(c) for c in CUSTOMER_COLUMNS])
     c_reason = (F.when(F.col("owner_id").isNull(), F.lit("unowned_file"))
                 .when(F.col("__blank"), F.lit("blank_row"))
                 .when(F.col("customer_name").isNull(), F.lit("no_name")))
-    c_rows = c_rows.withColumn("__reason", c_reason)
-    customers = c_rows.filter(F.col("__reason").isNull()).drop("__reason", "__blank").withColumn(
+    c_rows = cut(c_rows.withColumn("__reason", c_reason))
+    kept_customers = c_rows.filter(F.col("__reason").isNull()).drop("__reason", "__blank").withColumn(
         "stage", F.lit(vocab.DEFAULT_STAGE))
-    customers = dense_sequence(customers, [F.col("source_file"), F.col("row_no")], "id", starts["customers"])
 
     # Orders, linked to the last customer row of the same file with the same name key.
-    o_raw = _sheet_rows(raw, "orders").join(owned_files, "source_file", "left")
+    o_raw = _sheet_rows(raw, positions, "orders").join(owned_files, "source_file", "left")
     o_rows = o_raw.select("source_file", "sheet", "row_no", "owner_id", _all_null(ORDER_COLUMNS).alias("__blank"),
                           *[_typed(c) for c in ORDER_COLUMNS])
-    names = _keyed_last(customers, "customer_name", "customer_row_no")
+    names = _keyed_last(kept_customers, "customer_name", "customer_row_no")
     o_rows = o_rows.withColumn("__key", match_key(ORDER_LINK)).join(names, ["source_file", "__key"], "left")
     content = functools.reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in ORDER_KEEP_FIELDS])
     o_reason = (F.when(F.col("owner_id").isNull(), F.lit("unowned_file"))
                 .when(F.col("__blank"), F.lit("blank_row"))
                 .when(F.col("customer_row_no").isNull() & ~content, F.lit("junk_order")))
-    o_rows = o_rows.withColumn("__reason", o_reason)
-    orders = o_rows.filter(F.col("__reason").isNull()).drop("__reason", "__blank", "__key")
-    orders = dense_sequence(orders, [F.col("source_file"), F.col("row_no")], "id", starts["freight_orders"])
+    o_rows = cut(o_rows.withColumn("__reason", o_reason))
+    kept_orders = o_rows.filter(F.col("__reason").isNull()).drop("__reason", "__blank", "__key")
 
     # Fees, attached to the last kept order row of the same file with the same code key.
-    f_raw = _sheet_rows(raw, "fees").join(owned_files, "source_file", "left")
+    f_raw = _sheet_rows(raw, positions, "fees").join(owned_files, "source_file", "left")
     f_rows = f_raw.select("source_file", "sheet", "row_no", "owner_id", _all_null(FEE_COLUMNS).alias("__blank"),
                           *[_typed(c) for c in FEE_COLUMNS])
-    codes = _keyed_last(orders, "order_code", "order_row_no")
+    codes = _keyed_last(kept_orders, "order_code", "order_row_no")
     f_rows = f_rows.withColumn("__key", match_key(FEE_LINK)).join(codes, ["source_file", "__key"], "left")
     f_reason = (F.when(F.col("owner_id").isNull(), F.lit("unowned_file"))
                 .when(F.col("__blank"), F.lit("blank_row"))
                 .when(F.col("order_row_no").isNull(), F.lit("unlinked_fee")))
-    f_rows = f_rows.withColumn("__reason", f_reason)
-    fees = f_rows.filter(F.col("__reason").isNull()).drop("__reason", "__blank", "__key")
-    fees = dense_sequence(fees, [F.col("source_file"), F.col("row_no")], "id", starts["fees"])
+    f_rows = cut(f_rows.withColumn("__reason", f_reason))
+    kept_fees = f_rows.filter(F.col("__reason").isNull()).drop("__reason", "__blank", "__key")
+
+    # Ids last, so that linking above never reads through the numbering.
+    def numbered(df: DataFrame, table: str) -> DataFrame:
+        return dense_sequence(df, [F.col("source_file"), F.col("row_no")], "id", starts[table])
+
+    customers = numbered(kept_customers, "customers")
+    orders = numbered(kept_orders, "freight_orders")
+    fees = numbered(kept_fees, "fees")
 
     rejects = functools.reduce(DataFrame.unionByName, [
         df.filter(F.col("__reason").isNotNull()).select("source_file", "sheet", "row_no",

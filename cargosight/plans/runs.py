@@ -21,6 +21,7 @@ from cargosight.operators import changes as CH
 from cargosight.operators import ingest as IN
 from cargosight.operators import reports as R
 from cargosight.operators.sequence import dense_sequence
+from cargosight.session import ensure_checkpoint_dir
 from cargosight.sources.tables import CrmTables
 
 AUDIT_LOG_COLUMNS = ("id", "user_id", "user_email", "table_name", "action", "record_id", "old_row", "new_row",
@@ -89,23 +90,32 @@ def change_outcomes(t: CrmTables, events: DataFrame | None = None) -> DataFrame:
     return joined.select("change_id", "table_name", "action", outcome.alias("outcome"))
 
 
-def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | None = None):
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise a frame in the session's shared checkpoint folder, cutting its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | None = None,
+                       cut=checkpointed):
     """Apply the applied events of a batch in dependency order.
 
     Returns (outcomes, next tables, audit rows). Customers change first (inserts,
     edits, stage moves, deletes with their cascades), then orders, fees and notes,
-    each step working on the previous step's next version.
+    each step working on the previous step's next version. ``cut`` materialises
+    each step's tables and audit rows, so every step plans against stored data
+    rather than the whole chain before it (and a lost executor only redoes one step).
     """
     events = events if events is not None else t.change_event
-    outcomes = change_outcomes(t, events)
-    applied = events.dropDuplicates(["change_id"]).join(
-        outcomes.filter(F.col("outcome") == "applied").select("change_id"), "change_id", "left_semi")
+    outcomes = cut(change_outcomes(t, events))
+    applied = cut(events.dropDuplicates(["change_id"]).join(
+        outcomes.filter(F.col("outcome") == "applied").select("change_id"), "change_id", "left_semi"))
     audits = []
 
     def step(result: CH.ChangeResult) -> CH.ChangeResult:
         if result.audit is not None:
-            audits.append(result.audit)
-        return result
+            audits.append(cut(result.audit))
+        return CH.ChangeResult(report=result.report, tables={k: cut(v) for k, v in result.tables.items()})
 
     customers = step(CH.insert_customers(applied, t.customers, t.profiles, now)).tables["customers"]
     customers = step(CH.update_customers(applied, customers, now)).tables["customers"]
@@ -176,7 +186,7 @@ def run_workbook_import(spark: SparkSession, src: str, dest: str, mode: str = "a
     if mode == "append":
         for name in ("customers", "freight_orders", "fees"):
             starts[name] = getattr(t, name).agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start"))
-    result = IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles, starts)
+    result = IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles, starts, cut=checkpointed)
     # Validate first: the loaded rows and rejects are written to a staging folder and
     # read back, so the table writes below all see the same, complete import.
     staged = _path(dest, "_staged")
@@ -198,9 +208,7 @@ def run_workbook_import(spark: SparkSession, src: str, dest: str, mode: str = "a
                                ("fees", "fees", loaded["fees"]))
     ])
     append_audit(audit, t.audit_log, t.profiles, audit_dir or _path(dest, "audit_log"))
-    return IN.load_report(t.raw_sheet, IN.ImportResult(
-        customers=result.customers, orders=result.orders, fees=result.fees,
-        rejects=spark.read.parquet(_path(dest, "import_rejects")), owned=result.owned))
+    return IN.load_report(t.raw_sheet, result)
 
 
 def _full_frame(df: DataFrame, name: str) -> DataFrame:
@@ -210,8 +218,11 @@ def _full_frame(df: DataFrame, name: str) -> DataFrame:
 # --- per-user datasets and exports ----------------------------------------------------------
 
 def run_per_user_datasets(spark: SparkSession, src: str, dest: str) -> DataFrame:
-    """Write each user's visible customers, orders, fees and notes (full rows) under
-    ``dest/<table>/user_id=<id>/`` and return the per-user row counts."""
+    """Write each user's visible customers, orders, fees and notes (full rows, unchanged)
+    under ``dest/<table>/visible_to=<user id>/`` and return the per-user row counts.
+
+    The partition column is ``visible_to`` because notes carry their own ``user_id``
+    (the author)."""
     t = CrmTables(spark, src)
     pairs = {
         "customers": (AC.visible_customers(t.profiles, t.customers), t.customers, "customer_id"),
@@ -220,8 +231,10 @@ def run_per_user_datasets(spark: SparkSession, src: str, dest: str) -> DataFrame
         "notes": (AC.visible_notes(t.profiles, t.customers, t.notes), t.notes, "note_id"),
     }
     for name, (visible, table, key) in pairs.items():
-        rows = visible.join(table.withColumnRenamed("id", key), key).withColumnRenamed(key, "id")
-        rows.repartition("user_id").write.mode("errorifexists").partitionBy("user_id").parquet(_path(dest, name))
+        viewers = visible.withColumnRenamed("user_id", "visible_to")
+        rows = viewers.join(table.withColumnRenamed("id", key), key).withColumnRenamed(key, "id")
+        (rows.repartition("visible_to").write.mode("errorifexists").partitionBy("visible_to")
+         .parquet(_path(dest, name)))
     return AC.visible_counts(t.profiles, t.customers, t.freight_orders, t.fees, t.notes)
 
 
