@@ -136,6 +136,7 @@ class ImportResult:
     fees: DataFrame
     rejects: DataFrame
     owned: DataFrame
+    loaded_rows: DataFrame | None = None
 
 
 def _keyed_last(df: DataFrame, key_col: str, out: str) -> DataFrame:
@@ -210,7 +211,12 @@ def import_workbooks(raw: DataFrame, manifest: DataFrame, profiles: DataFrame,
                                                         F.col("__reason").alias("reason"))
         for df in (c_rows, o_rows, f_rows)
     ])
-    return ImportResult(customers=customers, orders=orders, fees=fees, rejects=rejects, owned=owned)
+    loaded_rows = functools.reduce(DataFrame.unionByName, [
+        df.select("source_file", F.lit(kind).alias("kind"))
+        for kind, df in (("customers", kept_customers), ("orders", kept_orders), ("fees", kept_fees))
+    ])
+    return ImportResult(customers=customers, orders=orders, fees=fees, rejects=rejects, owned=owned,
+                        loaded_rows=loaded_rows)
 
 
 IMPORT_CUSTOMER_COLUMNS = ("source_file", "row_no", "id", "owner_id") + CUSTOMER_COLUMNS + ("stage",)
@@ -242,12 +248,14 @@ def import_rejects(raw: DataFrame, manifest: DataFrame, profiles: DataFrame) ->
 def load_report(raw: DataFrame, result: ImportResult) -> DataFrame:
     """Per source file: owned or not, rows loaded per table, rows rejected."""
     files = raw.select("source_file").distinct()
-    counts = functools.reduce(DataFrame.unionByName, [
-        df.select("source_file", *[F.lit(1 if k == name else 0).alias(k)
-                                   for k in ("customers", "orders", "fees", "rejected")])
-        for name, df in (("customers", result.customers), ("orders", result.orders), ("fees", result.fees),
-                         ("rejected", result.rejects))
-    ]).groupBy("source_file").agg(*[F.sum(k).alias(k) for k in ("customers", "orders", "fees", "rejected")])
+    # Counting needs no ids, so the unnumbered rows are counted (no sort for numbering).
+    loaded = result.loaded_rows if result.loaded_rows is not None else functools.reduce(
+        DataFrame.unionByName, [df.select("source_file", F.lit(kind).alias("kind")) for kind, df in
+                                (("customers", result.customers), ("orders", result.orders), ("fees", result.fees))])
+    tagged = loaded.unionByName(result.rejects.select("source_file", F.lit("rejected").alias("kind")))
+    kinds = ("customers", "orders", "fees", "rejected")
+    counts = tagged.groupBy("source_file").agg(
+        *[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(k) for k in kinds])
     owned = result.owned.select("source_file", F.lit(True).alias("owned"))
     return files.join(owned, "source_file", "left").join(counts, "source_file", "left").select(
         "source_file", F.coalesce("owned", F.lit(False)).alias("owned"),

@@ -7,6 +7,13 @@ each partition counts its rows, a running sum over the (few) partition counts
 gives each partition's offset, and a row's number is its offset plus its place
 in the partition. A group that holds a third of all rows is spread over many
 range partitions like any other data.
+
+The sorted rows are tagged with their partition and place and materialised once
+with ``checkpoint()`` (in the session's shared checkpoint folder). The counts and
+the numbering then read the same stored rows. Two evaluations of a sort could
+otherwise split the data differently (range bounds come from a sample, and
+adaptive execution may merge partitions differently), which would break the
+numbering.
 """
 
 from __future__ import annotations
@@ -14,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargosight.session import ensure_checkpoint_dir
+
 _PART, _MONO, _OFFSET, _N = "__part", "__mono", "__offset", "__n"
 _GROUP_START = "__start"
 _KEY = "__one"
@@ -33,14 +42,14 @@ def dense_sequence(df: DataFrame, order: list[Column | str], name: str = "seq",
                    start: int | DataFrame = 1) -> DataFrame:
     """Number rows start, start+1, ... in the given order (the order must be total).
 
-    The range-partitioned sort is shared by the count and the numbering (Spark
-    reuses the exchange), so the numbering is consistent.
+    Runs the sort and writes the tagged rows to the checkpoint folder when called.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_MONO, F.monotonically_increasing_id())
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_N))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition, so this window is tiny whatever the table size.
