@@ -659,3 +659,43 @@ def insert_rejected(events: DataFrame) -> DataFrame:
         .otherwise(F.lit(False))
     )
     return ev.filter(ins & rule).select("change_id")
+
+
+PURGE_JUNK_ORDERS_SQL = f"""
+SELECT o.id AS order_id, CAST(COUNT(f.id) AS BIGINT) AS fees_removed
+FROM freight_orders o LEFT JOIN fees f ON f.order_id = o.id
+WHERE {" AND ".join(f"o.{c} IS NULL" for c in ("customer_id",) + vocab.ORDER_CONTENT_FIELDS)}
+GROUP BY o.id
+"""
+
+MOVE_STAGES_SQL = """
+WITH r AS (SELECT DISTINCT ON (change_id) * FROM change_event
+           WHERE table_name = 'customers' AND action = 'UPDATE' AND list_contains(changed_cols, 'stage')),
+l AS (SELECT record_id, arg_max_null(json_extract_string(new_row, '$.stage'), (changed_at, change_id)) AS placement
+      FROM r GROUP BY record_id),
+m AS (SELECT c.id AS customer_id, COALESCE(NULLIF(c.stage, ''), 'Tiềm năng') AS old_stage,
+             COALESCE(NULLIF(l.placement, ''), 'Tiềm năng') AS new_stage
+      FROM customers c JOIN l ON CAST(c.id AS VARCHAR) = l.record_id WHERE l.placement IS NOT NULL)
+SELECT * FROM m WHERE old_stage <> new_stage
+"""
+
+SET_NOTES_DONE_SQL = """
+WITH r AS (SELECT DISTINCT ON (change_id) * FROM change_event
+           WHERE table_name = 'notes' AND action = 'UPDATE' AND list_contains(changed_cols, 'done')),
+l AS (SELECT record_id,
+             arg_max_null(TRY_CAST(json_extract_string(new_row, '$.done') AS BOOLEAN), (changed_at, change_id)) AS d
+      FROM r GROUP BY record_id)
+SELECT n.id, n.done AS done_before, COALESCE(l.d, n.done) AS done_after
+FROM notes n JOIN l ON CAST(n.id AS VARCHAR) = l.record_id
+"""
+
+INSERT_NOTES_SQL = """
+WITH r AS (SELECT DISTINCT ON (change_id) * FROM change_event WHERE table_name = 'notes' AND action = 'INSERT'),
+t AS (SELECT change_id, TRY_CAST(json_extract_string(new_row, '$.customer_id') AS BIGINT) AS customer_id, user_id,
+             regexp_replace(json_extract_string(new_row, '$.body'), '^\\s+|\\s+$', '', 'g') AS body,
+             TRY_CAST(json_extract_string(new_row, '$.follow_up_date') AS DATE) AS follow_up_date
+      FROM r)
+SELECT change_id, (SELECT MAX(id) FROM notes) + ROW_NUMBER() OVER (ORDER BY change_id) AS id, customer_id, user_id,
+       body, follow_up_date, false AS done, TIMESTAMP '2025-01-01 00:00:00' AS created_at
+FROM t WHERE body IS NOT NULL AND body <> ''
+"""

@@ -166,3 +166,32 @@ def backfill_stage(customers: DataFrame, default: str = vocab.DEFAULT_STAGE) ->
 
 
 BACKFILL_STAGE_SQL = "SELECT id, COALESCE(stage, 'Tiềm năng') AS stage FROM customers"
+
+
+STAGE_BOARD_SQL = f"""
+WITH s(stage_no, stage) AS (VALUES (1, 'Tiềm năng'), (2, 'Đang tư vấn'), (3, 'Đã báo giá'),
+                                   (4, 'Đã chốt'), (5, 'Đã thanh toán')),
+l AS ({CUSTOMER_LABELS_SQL}),
+p AS (SELECT c.id, c.customer_name, COALESCE(NULLIF(c.stage, ''), 'Tiềm năng') AS stage FROM customers c)
+SELECT CAST(s.stage_no AS INTEGER) AS stage_no, s.stage, p.id AS customer_id, l.label,
+       ROW_NUMBER() OVER (PARTITION BY s.stage_no ORDER BY p.customer_name, p.id) AS pos,
+       COUNT(*) OVER (PARTITION BY s.stage_no) AS stage_count
+FROM p JOIN s ON p.stage = s.stage JOIN l ON l.customer_id = p.id
+"""
+
+_KEY_SQL = ("trim(regexp_replace(lower(strip_accents(replace(replace({c}, 'đ', 'd'), 'Đ', 'D'))), "
+            "'\\s+', ' ', 'g'))")
+
+CUSTOMER_MATCH_KEYS_SQL = f"""
+SELECT id AS customer_id, {_KEY_SQL.format(c='customer_name')} AS name_key,
+       {_KEY_SQL.format(c='customer_code')} AS code_key
+FROM customers
+"""
+
+CUSTOMER_DUPLICATE_GROUPS_SQL = f"""
+WITH k AS (SELECT id, customer_name, owner_id, {_KEY_SQL.format(c='customer_name')} AS name_key FROM customers)
+SELECT name_key, CAST(COUNT(*) AS BIGINT) AS customers, list(id ORDER BY id) AS ids,
+       list(DISTINCT customer_name ORDER BY customer_name) AS spellings,
+       CAST(COUNT(DISTINCT owner_id) AS BIGINT) AS owners
+FROM k WHERE name_key IS NOT NULL AND name_key <> '' GROUP BY name_key HAVING COUNT(*) >= 2
+"""

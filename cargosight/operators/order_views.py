@@ -193,3 +193,26 @@ SELECT facet, value, CAST(ROW_NUMBER() OVER (PARTITION BY facet ORDER BY value C
 FROM v WHERE value IS NOT NULL AND value <> ''
 """
 
+
+
+def _tone_sql(column: str) -> str:
+    def any_of(words):
+        return " OR ".join(f"contains(lower({column}), '{w}')" for w in words)
+    return (f"CASE WHEN {any_of(vocab.TONE_GOOD)} THEN 'good' WHEN {any_of(vocab.TONE_BAD)} THEN 'bad' "
+            f"WHEN {any_of(vocab.TONE_WARNING)} THEN 'warning' ELSE 'neutral' END")
+
+
+ORDER_STATUS_TONES_SQL = f"""
+SELECT id, {_tone_sql('deal_status')} AS deal_tone, {_tone_sql('cargo_status')} AS cargo_tone,
+       {_tone_sql('payment_status')} AS payment_tone, {_tone_sql('debt_note')} AS debt_tone
+FROM freight_orders
+"""
+
+RECEIVABLES_REPORT_SQL = """
+SELECT o.id, o.order_code, strftime(o.order_date, '%d/%m/%Y') AS order_date, c.customer_name, o.goods,
+       CASE WHEN o.revenue IS NULL THEN '-'
+            ELSE '$' || format('{:,.2f}', CAST(round_even(o.revenue, 2) AS DOUBLE)) END AS revenue,
+       o.payment_status, o.debt_note, strftime(o.eta, '%d/%m/%Y') AS eta
+FROM freight_orders o LEFT JOIN customers c ON c.id = o.customer_id
+WHERE COALESCE(contains(lower(o.payment_status), 'chưa'), false) OR COALESCE(contains(lower(o.debt_note), 'chưa'), false)
+"""

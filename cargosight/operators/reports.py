@@ -508,3 +508,14 @@ def trend_badges(orders: DataFrame, days: int | None = None, as_of=DEFAULT_AS_OF
         F.lit("delivery_rate").alias("measure"), format_rate("rate_pct").alias("text")
     )
     return trends.unionByName(rate)
+
+
+TREND_BADGES_SQL = f"""
+WITH m AS ({MONTH_OVER_MONTH_SQL}), r AS ({DELIVERY_RATE_SQL})
+SELECT measure, CASE WHEN change_pct IS NULL THEN NULL
+                     ELSE (CASE WHEN change_pct >= 0 THEN '▲ ' ELSE '▼ ' END)
+                          || CAST(CAST(round_even(abs(change_pct), 0) AS BIGINT) AS VARCHAR) || '%' END AS text
+FROM m
+UNION ALL
+SELECT 'delivery_rate', printf('%.1f', round_even(rate_pct, 1)) || '%' FROM r
+"""

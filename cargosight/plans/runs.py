@@ -261,3 +261,10 @@ def run_export_order_lists(spark: SparkSession, src: str, dest: str) -> DataFram
     (out.repartition("owner_id", "month").sortWithinPartitions("seq")
      .write.mode("errorifexists").partitionBy("owner_id", "month").option("header", True).csv(dest))
     return export_order_counts(t.freight_orders, t.customers)
+
+
+EXPORT_ORDER_LISTS_SQL = """
+SELECT c.owner_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS rows
+FROM freight_orders o LEFT JOIN customers c ON c.id = o.customer_id
+WHERE o.order_date IS NOT NULL GROUP BY 1, 2
+"""
