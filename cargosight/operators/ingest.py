@@ -18,7 +18,6 @@ reason, so nothing is dropped silently.
 from __future__ import annotations
 
 import functools
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from cargosight import vocab
 from cargosight.functions.parse import parse_amount, parse_date
 from cargosight.functions.text import match_key, strip_text
 from cargosight.operators.sequence import dense_sequence
+from cargosight.session import ensure_checkpoint_dir
 
 CUSTOMER_COLUMNS = tuple(vocab.CUSTOMER_HEADERS.values())
 ORDER_COLUMNS = tuple(vocab.ORDER_HEADERS.values())
@@ -91,33 +91,47 @@ def sheet_positions(raw: DataFrame) -> DataFrame:
     return sheets.select(*out)
 
 
-def _sheet_rows(raw: DataFrame, positions: DataFrame, kind: str) -> DataFrame:
-    """Rows of the sheets of a kind, with each column's raw cell (null when its header is missing).
+def typed_sheet_rows(raw: DataFrame, positions: DataFrame, owned_files: DataFrame) -> DataFrame:
+    """One pass over the raw rows of customer, order and fee sheets: each row gets its
+    kind, its workbook's owner (null when unowned), a blank flag, and every column of
+    its kind read by header position and typed (``<kind>__<column>``).
 
     The positions table has one row per sheet; Spark's adaptive execution turns the
     join into a broadcast when its measured size is small, and shuffles it otherwise.
     """
-    pos = positions.filter(F.col("kind") == kind)
-    rows = raw.join(pos, ["source_file", "sheet"], "inner")
+    known = positions.filter(F.col("kind") != "other")
+    rows = raw.join(known, ["source_file", "sheet"], "inner").join(owned_files, "source_file", "left")
+    out = [F.col("source_file"), F.col("sheet"), F.col("row_no"), F.col("kind"), F.col("owner_id")]
+    for kind, labels in vocab.SHEET_HEADERS.items():
+        raws = []
+        for c in labels.values():
+            pos = F.col(f"__pos_{kind}_{c}")
+            cell = F.when(pos.isNotNull(), F.element_at("cells", pos))
+            raws.append(cell)
+            out.append(_typed_cell(c, cell).alias(f"{kind}__{c}"))
+        out.append(functools.reduce(lambda a, b: a & b, [r.isNull() for r in raws]).alias(f"{kind}__blank"))
+    return rows.select(*out)
+
+
+def _kind_rows(typed: DataFrame, kind: str) -> DataFrame:
     cols = vocab.SHEET_HEADERS[kind].values()
-    return rows.select(
-        "source_file", "sheet", "row_no",
-        *[F.when(F.col(f"__pos_{kind}_{c}").isNotNull(), F.element_at("cells", F.col(f"__pos_{kind}_{c}")))
-          .alias(f"raw_{c}") for c in cols],
-    )
+    return typed.filter(F.col("kind") == kind).select(
+        "source_file", "sheet", "row_no", "owner_id", F.col(f"{kind}__blank").alias("__blank"),
+        *[F.col(f"{kind}__{c}").alias(c) for c in cols])
 
 
-def _typed(c: str) -> Column:
-    raw = F.col(f"raw_{c}")
+def _typed_cell(c: str, raw: Column) -> Column:
+    """A cell typed by its column: dates and amounts parsed, other text trimmed."""
     if c in vocab.DATE_COLUMNS:
-        return parse_date(raw).alias(c)
+        return parse_date(raw)
     if c in vocab.AMOUNT_COLUMNS:
-        return parse_amount(raw).alias(c)
-    return strip_text(raw).alias(c)
+        return parse_amount(raw)
+    return strip_text(raw)
 
 
-def _all_null(cols) -> Column:
-    return functools.reduce(lambda a, b: a & b, [F.col(f"raw_{c}").isNull() for c in cols])
+def _materialise(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def owned_workbooks(manifest: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -128,15 +142,47 @@ def owned_workbooks(manifest: DataFrame, profiles: DataFrame) -> DataFrame:
     return manifest.join(emails, "owner_email", "inner").groupBy("source_file").agg(F.min("owner_id").alias("owner_id"))
 
 
-@dataclass
 class ImportResult:
-    """The import's typed rows (with their sheet row numbers and links) and its rejects."""
-    customers: DataFrame
-    orders: DataFrame
-    fees: DataFrame
-    rejects: DataFrame
-    owned: DataFrame
-    loaded_rows: DataFrame | None = None
+    """The import's typed rows (with their sheet row numbers and links) and its rejects.
+
+    The loaded rows get their ids (increasing in (source_file, row_no) order from the
+    table's start id) only when a table is asked for, so a job that needs one table
+    does not number the others.
+    """
+
+    def __init__(self, kept: dict[str, DataFrame], starts: dict, rejects: DataFrame, owned: DataFrame):
+        self.kept = kept
+        self.starts = starts
+        self.rejects = rejects
+        self.owned = owned
+        self._numbered: dict[str, DataFrame] = {}
+
+    def _ids(self, table: str) -> DataFrame:
+        if table not in self._numbered:
+            self._numbered[table] = dense_sequence(
+                self.kept[table], [F.col("source_file"), F.col("row_no")], "id", self.starts[table])
+        return self._numbered[table]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._ids("customers")
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._ids("freight_orders")
+
+    @property
+    def fees(self) -> DataFrame:
+        return self._ids("fees")
+
+    @property
+    def loaded_rows(self) -> DataFrame:
+        """(source_file, kind) of every loaded row, without ids."""
+        return functools.reduce(DataFrame.unionByName, [
+            df.select("source_file", F.lit(kind).alias("kind"))
+            for kind, df in (("customers", self.kept["customers"]), ("orders", self.kept["freight_orders"]),
+                             ("fees", self.kept["fees"]))
+        ])
 
 
 def _keyed_last(df: DataFrame, key_col: str, out: str) -> DataFrame:
@@ -152,31 +198,28 @@ def import_workbooks(raw: DataFrame, manifest: DataFrame, profiles: DataFrame,
 
     ``start_ids`` gives the first new id per table (``customers``, ``freight_orders``,
     ``fees``), so that appended rows do not reuse existing ids; ids increase in
-    (source_file, row_no) order. ``cut``, when given, materialises each sheet kind's
-    typed rows once (a job that writes several outputs passes a checkpoint).
+    (source_file, row_no) order. ``cut`` materialises the typed rows and the linked
+    orders once; by default it checkpoints them in the session's checkpoint folder.
     """
-    cut = cut or (lambda df: df)
+    cut = cut or _materialise
     starts = {"customers": 1, "freight_orders": 1, "fees": 1, **(start_ids or {})}
     owned = owned_workbooks(manifest, profiles)
     owned_files = owned.select("source_file", "owner_id")
-    positions = sheet_positions(raw)
+    # One read of the raw rows, typed for every kind and stored once; every branch
+    # below (loaded rows, links, rejects) reads the stored rows.
+    typed = cut(typed_sheet_rows(raw, sheet_positions(raw), owned_files))
 
     # Customers.
-    c_raw = _sheet_rows(raw, positions, "customers").join(owned_files, "source_file", "left")
-    c_rows = c_raw.select("source_file", "sheet", "row_no", "owner_id",
-                          _all_null(CUSTOMER_COLUMNS).alias("__blank"),
-                          *[_typed(c) for c in CUSTOMER_COLUMNS])
+    c_rows = _kind_rows(typed, "customers")
     c_reason = (F.when(F.col("owner_id").isNull(), F.lit("unowned_file"))
                 .when(F.col("__blank"), F.lit("blank_row"))
                 .when(F.col("customer_name").isNull(), F.lit("no_name")))
-    c_rows = cut(c_rows.withColumn("__reason", c_reason))
+    c_rows = c_rows.withColumn("__reason", c_reason)
     kept_customers = c_rows.filter(F.col("__reason").isNull()).drop("__reason", "__blank").withColumn(
         "stage", F.lit(vocab.DEFAULT_STAGE))
 
     # Orders, linked to the last customer row of the same file with the same name key.
-    o_raw = _sheet_rows(raw, positions, "orders").join(owned_files, "source_file", "left")
-    o_rows = o_raw.select("source_file", "sheet", "row_no", "owner_id", _all_null(ORDER_COLUMNS).alias("__blank"),
-                          *[_typed(c) for c in ORDER_COLUMNS])
+    o_rows = _kind_rows(typed, "orders")
     names = _keyed_last(kept_customers, "customer_name", "customer_row_no")
     o_rows = o_rows.withColumn("__key", match_key(ORDER_LINK)).join(names, ["source_file", "__key"], "left")
     content = functools.reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in ORDER_KEEP_FIELDS])
@@ -187,36 +230,22 @@ def import_workbooks(raw: DataFrame, manifest: DataFrame, profiles: DataFrame,
     kept_orders = o_rows.filter(F.col("__reason").isNull()).drop("__reason", "__blank", "__key")
 
     # Fees, attached to the last kept order row of the same file with the same code key.
-    f_raw = _sheet_rows(raw, positions, "fees").join(owned_files, "source_file", "left")
-    f_rows = f_raw.select("source_file", "sheet", "row_no", "owner_id", _all_null(FEE_COLUMNS).alias("__blank"),
-                          *[_typed(c) for c in FEE_COLUMNS])
+    f_rows = _kind_rows(typed, "fees")
     codes = _keyed_last(kept_orders, "order_code", "order_row_no")
     f_rows = f_rows.withColumn("__key", match_key(FEE_LINK)).join(codes, ["source_file", "__key"], "left")
     f_reason = (F.when(F.col("owner_id").isNull(), F.lit("unowned_file"))
                 .when(F.col("__blank"), F.lit("blank_row"))
                 .when(F.col("order_row_no").isNull(), F.lit("unlinked_fee")))
-    f_rows = cut(f_rows.withColumn("__reason", f_reason))
+    f_rows = f_rows.withColumn("__reason", f_reason)
     kept_fees = f_rows.filter(F.col("__reason").isNull()).drop("__reason", "__blank", "__key")
 
-    # Ids last, so that linking above never reads through the numbering.
-    def numbered(df: DataFrame, table: str) -> DataFrame:
-        return dense_sequence(df, [F.col("source_file"), F.col("row_no")], "id", starts[table])
-
-    customers = numbered(kept_customers, "customers")
-    orders = numbered(kept_orders, "freight_orders")
-    fees = numbered(kept_fees, "fees")
-
     rejects = functools.reduce(DataFrame.unionByName, [
         df.filter(F.col("__reason").isNotNull()).select("source_file", "sheet", "row_no",
                                                         F.col("__reason").alias("reason"))
         for df in (c_rows, o_rows, f_rows)
     ])
-    loaded_rows = functools.reduce(DataFrame.unionByName, [
-        df.select("source_file", F.lit(kind).alias("kind"))
-        for kind, df in (("customers", kept_customers), ("orders", kept_orders), ("fees", kept_fees))
-    ])
-    return ImportResult(customers=customers, orders=orders, fees=fees, rejects=rejects, owned=owned,
-                        loaded_rows=loaded_rows)
+    kept = {"customers": kept_customers, "freight_orders": kept_orders, "fees": kept_fees}
+    return ImportResult(kept, starts, rejects, owned)
 
 
 IMPORT_CUSTOMER_COLUMNS = ("source_file", "row_no", "id", "owner_id") + CUSTOMER_COLUMNS + ("stage",)
@@ -249,10 +278,7 @@ def load_report(raw: DataFrame, result: ImportResult) -> DataFrame:
     """Per source file: owned or not, rows loaded per table, rows rejected."""
     files = raw.select("source_file").distinct()
     # Counting needs no ids, so the unnumbered rows are counted (no sort for numbering).
-    loaded = result.loaded_rows if result.loaded_rows is not None else functools.reduce(
-        DataFrame.unionByName, [df.select("source_file", F.lit(kind).alias("kind")) for kind, df in
-                                (("customers", result.customers), ("orders", result.orders), ("fees", result.fees))])
-    tagged = loaded.unionByName(result.rejects.select("source_file", F.lit("rejected").alias("kind")))
+    tagged = result.loaded_rows.unionByName(result.rejects.select("source_file", F.lit("rejected").alias("kind")))
     kinds = ("customers", "orders", "fees", "rejected")
     counts = tagged.groupBy("source_file").agg(
         *[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(k) for k in kinds])
