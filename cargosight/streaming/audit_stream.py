@@ -6,13 +6,18 @@ appended to the sink folder as ``batch_id=<n>/``.
 
 Exactly once, across restarts and repeated deliveries:
 
-* progress is checkpointed, so a restart resumes after the last committed batch;
-* a re-run of a batch after a failure overwrites that batch's own folder, so a
-  half-done attempt never leaves rows behind;
-* a change_id already written by an earlier batch is dropped (an anti join
-  against the committed folders' ``change_id`` column), and copies inside one
-  batch are dropped by ``dropDuplicates``. No watermark is used, so late events
-  are never discarded, whatever their ``changed_at``.
+* progress and the set of change_ids already seen are checkpointed: the stream's
+  ``dropDuplicates("change_id")`` keeps seen ids in the state store, so a repeated
+  delivery in any later batch is dropped at the cost of one state lookup per
+  event (no re-read of the trail). No watermark is used, so late events are
+  never discarded, whatever their ``changed_at``;
+* a restart resumes after the last committed batch, with the state of that batch;
+* a re-run of a batch after a failure recomputes the same rows from the same
+  state version and overwrites that batch's own folder, so a half-done attempt
+  never leaves rows behind.
+
+The state holds one entry per distinct change_id; for a very long-lived trail,
+run with the RocksDB state store provider.
 
 Ids are ``batch_id * 2**40`` plus the row's place in (changed_at, change_id)
 order within the batch: unique across batches and increasing within one.
@@ -54,12 +59,9 @@ def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def _write_batch(profiles: DataFrame, sink_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = audit_rows(batch, profiles)
-        earlier = read_sink(spark, sink_dir).filter(F.col("batch_id") < F.lit(batch_id)).select("change_id")
-        fresh = rows.join(earlier, "change_id", "left_anti")
         start = batch_id * BATCH_ID_SHIFT + 1
-        numbered = dense_sequence(fresh, [F.col("changed_at"), F.col("change_id")], "id", start)
+        numbered = dense_sequence(rows, [F.col("changed_at"), F.col("change_id")], "id", start)
         (numbered.select(*AUDIT_CHANGE_COLUMNS)
          .write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/batch_id={batch_id}"))
     return write
@@ -76,7 +78,7 @@ def start_audit_stream(spark: SparkSession, events_dir: str, profiles: DataFrame
     reader = spark.readStream.schema(S.CHANGE_EVENT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    events = reader.parquet(stream_source(events_dir))
+    events = reader.parquet(stream_source(events_dir)).dropDuplicates(["change_id"])
     writer = (events.writeStream.foreachBatch(_write_batch(profiles, sink_dir))
               .option("checkpointLocation", checkpoint_dir).queryName("audit_stream"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
