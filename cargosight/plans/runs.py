@@ -117,24 +117,47 @@ def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | Non
             audits.append(cut(result.audit))
         return CH.ChangeResult(report=result.report, tables={k: cut(v) for k, v in result.tables.items()})
 
-    customers = step(CH.insert_customers(applied, t.customers, t.profiles, now)).tables["customers"]
-    customers = step(CH.update_customers(applied, customers, now)).tables["customers"]
-    customers = step(CH.move_stages(applied, customers, now)).tables["customers"]
-    deleted = step(CH.delete_customers(applied, customers, t.notes, t.freight_orders, now))
-    customers, notes, orders = (deleted.tables["customers"], deleted.tables["notes"],
-                                deleted.tables["freight_orders"])
-    orders = step(CH.insert_orders(applied, orders, now)).tables["freight_orders"]
-    orders = step(CH.apply_order_edits(applied, orders, now)).tables["freight_orders"]
-    gone = step(CH.delete_orders(applied, orders, t.fees, now))
-    orders, fees = gone.tables["freight_orders"], gone.tables["fees"]
-    fees = step(CH.insert_fees(applied, fees, now)).tables["fees"]
-    fees = step(CH.patch_rows(applied, fees, "fees", CH.FEE_FIELDS, S.FEES, now)).tables["fees"]
-    fees = step(CH.delete_rows(applied, fees, "fees", S.FEES, now)).tables["fees"]
-    notes = step(CH.insert_notes(applied, notes, now)).tables["notes"]
-    notes = step(CH.patch_rows(applied, notes, "notes", CH.NOTE_FIELDS, S.NOTES, now)).tables["notes"]
-    notes = step(CH.set_notes_done(applied, notes, now)).tables["notes"]
-    notes = step(CH.delete_rows(applied, notes, "notes", S.NOTES, now)).tables["notes"]
+    # The (table, action) kinds present: at most twelve, so reading them is bounded.
+    kinds = {(r.table_name, r.action) for r in applied.select("table_name", "action").distinct().collect()}
+    stage_moves = applied.filter(F.array_contains("changed_cols", "stage")).limit(1).count() > 0
+
+    def has(table: str, action: str) -> bool:
+        return (table, action) in kinds
+
+    customers, notes, orders, fees = t.customers, t.notes, t.freight_orders, t.fees
+    if has("customers", "INSERT"):
+        customers = step(CH.insert_customers(applied, customers, t.profiles, now)).tables["customers"]
+    if has("customers", "UPDATE"):
+        customers = step(CH.update_customers(applied, customers, now)).tables["customers"]
+        if stage_moves:
+            customers = step(CH.move_stages(applied, customers, now)).tables["customers"]
+    if has("customers", "DELETE"):
+        deleted = step(CH.delete_customers(applied, customers, notes, orders, now))
+        customers, notes, orders = (deleted.tables["customers"], deleted.tables["notes"],
+                                    deleted.tables["freight_orders"])
+    if has("orders", "INSERT"):
+        orders = step(CH.insert_orders(applied, orders, now)).tables["freight_orders"]
+    if has("orders", "UPDATE"):
+        orders = step(CH.apply_order_edits(applied, orders, now)).tables["freight_orders"]
+    if has("orders", "DELETE"):
+        gone = step(CH.delete_orders(applied, orders, fees, now))
+        orders, fees = gone.tables["freight_orders"], gone.tables["fees"]
+    if has("fees", "INSERT"):
+        fees = step(CH.insert_fees(applied, fees, now)).tables["fees"]
+    if has("fees", "UPDATE"):
+        fees = step(CH.patch_rows(applied, fees, "fees", CH.FEE_FIELDS, S.FEES, now)).tables["fees"]
+    if has("fees", "DELETE"):
+        fees = step(CH.delete_rows(applied, fees, "fees", S.FEES, now)).tables["fees"]
+    if has("notes", "INSERT"):
+        notes = step(CH.insert_notes(applied, notes, now)).tables["notes"]
+    if has("notes", "UPDATE"):
+        notes = step(CH.patch_rows(applied, notes, "notes", CH.NOTE_FIELDS, S.NOTES, now)).tables["notes"]
+        notes = step(CH.set_notes_done(applied, notes, now)).tables["notes"]
+    if has("notes", "DELETE"):
+        notes = step(CH.delete_rows(applied, notes, "notes", S.NOTES, now)).tables["notes"]
     tables = {"customers": customers, "freight_orders": orders, "fees": fees, "notes": notes}
+    if not audits:
+        audits.append(t.audit_log.limit(0).select(*[c for c in AUDIT_LOG_COLUMNS if c not in ("id", "user_email")]))
     return outcomes, tables, functools.reduce(DataFrame.unionByName, audits)
 
 
