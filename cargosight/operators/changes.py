@@ -699,3 +699,115 @@ SELECT change_id, (SELECT MAX(id) FROM notes) + ROW_NUMBER() OVER (ORDER BY chan
        body, follow_up_date, false AS done, TIMESTAMP '2025-01-01 00:00:00' AS created_at
 FROM t WHERE body IS NOT NULL AND body <> ''
 """
+
+
+def _json(field: str, row: str = "new_row") -> str:
+    return f"json_extract_string({row}, '$.{field}')"
+
+
+def _blank_null(expr: str) -> str:
+    return f"CASE WHEN {expr} IS NULL OR regexp_matches({expr}, '^\\s*$') THEN NULL ELSE {expr} END"
+
+
+INSERT_ORDERS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (change_id) * FROM change_event WHERE table_name = 'orders' AND action = 'INSERT'),
+t AS (SELECT change_id, TRY_CAST({_json('customer_id')} AS BIGINT) AS customer_id,
+             {_blank_null(_json('goods'))} AS goods, {_blank_null(_json('cargo_status'))} AS cargo_status,
+             {_blank_null(_json('payment_status'))} AS payment_status,
+             TRY_CAST({_json('cost')} AS DECIMAL(20,4)) AS c, TRY_CAST({_json('revenue')} AS DECIMAL(20,4)) AS r,
+             TRY_CAST({_json('eta')} AS DATE) AS eta
+      FROM r),
+k AS (SELECT * FROM t WHERE customer_id IS NOT NULL AND COALESCE(c, 0) >= 0 AND COALESCE(r, 0) >= 0)
+SELECT change_id, (SELECT MAX(id) FROM freight_orders) + ROW_NUMBER() OVER (ORDER BY change_id) AS id,
+       customer_id, goods, cargo_status, payment_status,
+       CAST(NULLIF(c, 0) AS DECIMAL(20,4)) AS cost, CAST(NULLIF(r, 0) AS DECIMAL(20,4)) AS revenue,
+       CAST(CASE WHEN COALESCE(c, 0) = 0 AND COALESCE(r, 0) = 0 THEN NULL ELSE COALESCE(r, 0) - COALESCE(c, 0) END
+            AS DECIMAL(20,4)) AS profit,
+       eta, TIMESTAMP '2025-01-01 00:00:00' AS created_at, TIMESTAMP '2025-01-01 00:00:00' AS updated_at
+FROM k
+"""
+
+INSERT_CUSTOMERS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (change_id) * FROM change_event WHERE table_name = 'customers' AND action = 'INSERT'),
+d AS (SELECT id AS user_id, (role = 'director' AND active) AS director FROM profiles),
+k AS (SELECT r.*, COALESCE(d.director, false) AS director FROM r LEFT JOIN d USING (user_id)
+      WHERE {_blank_null(_json('customer_name'))} IS NOT NULL)
+SELECT change_id, (SELECT MAX(id) FROM customers) + ROW_NUMBER() OVER (ORDER BY change_id) AS id,
+       CASE WHEN director AND {_blank_null(_json('owner_id'))} IS NOT NULL THEN {_json('owner_id')} ELSE user_id END
+         AS owner_id,
+       {_json('customer_name')} AS customer_name,
+       {", ".join(f"{_blank_null(_json(c))} AS {c}" for c in ("company", "email", "phone", "country", "segment",
+                                                               "personality", "remarks"))},
+       COALESCE({_blank_null(_json('stage'))}, 'Tiềm năng') AS stage,
+       TIMESTAMP '2025-01-01 00:00:00' AS created_at, TIMESTAMP '2025-01-01 00:00:00' AS updated_at
+FROM k
+"""
+
+UPDATE_ORDERS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (change_id) * FROM change_event WHERE table_name = 'orders' AND action = 'UPDATE'),
+l AS (SELECT record_id, arg_max(new_row, (changed_at, change_id)) AS p FROM r GROUP BY record_id),
+t AS (SELECT o.id, {_json('goods', 'l.p')} AS goods, {_json('cargo_status', 'l.p')} AS cargo_status,
+             {_json('payment_status', 'l.p')} AS payment_status,
+             TRY_CAST({_json('cost', 'l.p')} AS DECIMAL(20,4)) AS c, TRY_CAST({_json('revenue', 'l.p')} AS DECIMAL(20,4)) AS r,
+             TRY_CAST({_json('eta', 'l.p')} AS DATE) AS eta
+      FROM freight_orders o JOIN l ON CAST(o.id AS VARCHAR) = l.record_id)
+SELECT id, goods, cargo_status, payment_status,
+       CAST(NULLIF(c, 0) AS DECIMAL(20,4)) AS cost, CAST(NULLIF(r, 0) AS DECIMAL(20,4)) AS revenue,
+       CAST(CASE WHEN COALESCE(c, 0) = 0 AND COALESCE(r, 0) = 0 THEN NULL ELSE COALESCE(r, 0) - COALESCE(c, 0) END
+            AS DECIMAL(20,4)) AS profit, eta
+FROM t
+"""
+
+
+def _latest_field_sql(field: str) -> str:
+    return (f"arg_max(CASE WHEN list_contains(changed_cols, '{field}') THEN {{'v': {_json(field)}}} END, "
+            f"CASE WHEN list_contains(changed_cols, '{field}') THEN (changed_at, change_id) END) AS u_{field}")
+
+
+UPDATE_CUSTOMERS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (change_id) * FROM change_event WHERE table_name = 'customers' AND action = 'UPDATE'),
+l AS (SELECT record_id, {", ".join(_latest_field_sql(f) for f in CUSTOMER_EDITABLE)} FROM r GROUP BY record_id)
+SELECT c.id,
+       {", ".join(f"CASE WHEN l.u_{f} IS NOT NULL THEN l.u_{f}.v ELSE c.{f} END AS {f}" for f in CUSTOMER_EDITABLE)},
+       c.stage, CASE WHEN l.record_id IS NOT NULL THEN TIMESTAMP '2025-01-01 00:00:00' ELSE c.updated_at END AS updated_at
+FROM customers c LEFT JOIN l ON CAST(c.id AS VARCHAR) = l.record_id
+"""
+
+
+def _trim_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _apply_order_edits_sql() -> str:
+    typed = {"goods": "u_goods.v", "cargo_status": "u_cargo_status.v", "payment_status": "u_payment_status.v",
+             "cost": "TRY_CAST(u_cost.v AS DECIMAL(20,4))", "revenue": "TRY_CAST(u_revenue.v AS DECIMAL(20,4))",
+             "eta": "TRY_CAST(u_eta.v AS DATE)"}
+    changed = []
+    for f in ORDER_EDITABLE:
+        if f in ORDER_TEXT:
+            diff = f"COALESCE({_trim_sql(typed[f])}, '') <> COALESCE({_trim_sql(f)}, '')"
+        else:
+            diff = f"{typed[f]} IS DISTINCT FROM {f}"
+        changed.append(f"COALESCE(u_{f} IS NOT NULL AND ({diff}), false) AS ch_{f}")
+    new = {f: (f"CASE WHEN ch_{f} THEN NULLIF({_trim_sql(typed[f])}, '') ELSE {f} END" if f in ORDER_TEXT
+               else f"CASE WHEN ch_{f} THEN {typed[f]} ELSE {f} END") for f in ORDER_EDITABLE}
+    cols = ", ".join([f"CASE WHEN ch_{f} THEN '{f}' END" for f in ORDER_EDITABLE]
+                     + ["CASE WHEN ch_cost OR ch_revenue THEN 'profit' END"])
+    any_change = " OR ".join(f"ch_{f}" for f in ORDER_EDITABLE)
+    return f"""
+WITH r AS (SELECT DISTINCT ON (change_id) * FROM change_event WHERE table_name = 'orders' AND action = 'UPDATE'),
+l AS (SELECT record_id, {", ".join(_latest_field_sql(f) for f in ORDER_EDITABLE)} FROM r GROUP BY record_id),
+j AS (SELECT o.*, l.* FROM freight_orders o JOIN l ON CAST(o.id AS VARCHAR) = l.record_id),
+c AS (SELECT j.*, {", ".join(changed)} FROM j)
+SELECT id, list_filter([{cols}], lambda x: x IS NOT NULL) AS changed_cols,
+       {new['goods']} AS goods, {new['cargo_status']} AS cargo_status, {new['payment_status']} AS payment_status,
+       {new['cost']} AS cost, {new['revenue']} AS revenue,
+       CASE WHEN ch_cost OR ch_revenue
+            THEN CAST(COALESCE({new['revenue']}, 0) - COALESCE({new['cost']}, 0) AS DECIMAL(20,4)) ELSE profit END
+         AS profit,
+       {new['eta']} AS eta
+FROM c WHERE {any_change}
+"""
+
+
+APPLY_ORDER_EDITS_SQL = _apply_order_edits_sql()
