@@ -557,9 +557,10 @@ SELECT e.change_id, 'superseded' FROM ev e WHERE e.record_id IS NOT NULL AND EXI
   SELECT 1 FROM ev f WHERE f.table_name = e.table_name AND f.record_id = e.record_id
     AND (f.changed_at > e.changed_at OR (f.changed_at = e.changed_at AND f.change_id > e.change_id)))
 UNION ALL
-SELECT change_id, 'bad_payload' FROM ev WHERE new_row IS NOT NULL AND (
-  json_type(try_cast(new_row AS JSON)) IS DISTINCT FROM 'OBJECT'
-  OR (action = 'UPDATE' AND len(list_filter(changed_cols, lambda c: NOT list_contains(json_keys(new_row), c))) > 0))
+SELECT change_id, 'bad_payload' FROM ev
+WHERE (new_row IS NOT NULL AND json_type(try_cast(new_row AS JSON)) IS DISTINCT FROM 'OBJECT')
+   OR (action = 'UPDATE'
+       AND len(list_filter(changed_cols, lambda c: NOT COALESCE(list_contains(json_keys(new_row), c), false))) > 0)
 """
 
 
