@@ -318,8 +318,9 @@ def _owner_lookup(df: DataFrame, customers: DataFrame, customer_col: str, out: s
 
 
 def _stored(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """A table keyed by the text of its id, with renamed columns and an existence flag."""
-    return df.select(F.col("id").cast("string").alias("record_id"),
+    """A table keyed by its id (joined to a change's exact record key), with renamed
+    columns and an existence flag."""
+    return df.select(F.col("id").alias("__rid"),
                      *[F.col(c).alias(a) for c, a in cols.items()], F.lit(True).alias("__exists"))
 
 
@@ -340,8 +341,10 @@ def authorize_changes(events: DataFrame, profiles: DataFrame, customers: DataFra
         (F.coalesce(F.col("role") == "sales", F.lit(False)) & F.coalesce(F.col("active"), F.lit(False)))
         .alias("__active_sales"),
     )
+    record = F.col("record_id").try_cast("bigint")
     ev = (events.dropDuplicates(["change_id"])
-          .select("change_id", "user_id", "table_name", "action", "record_id", payload().alias("__p"))
+          .select("change_id", "user_id", "table_name", "action", "record_id", payload().alias("__p"),
+                  F.when(record.cast("string") == F.col("record_id"), record).alias("__rid"))
           .join(_small(flags), "user_id", "left").join(_small(active_sales), "user_id", "left"))
     D, A = F.coalesce(F.col("D"), F.lit(False)), F.coalesce(F.col("A"), F.lit(False))
     user = F.col("user_id")
@@ -353,7 +356,7 @@ def authorize_changes(events: DataFrame, profiles: DataFrame, customers: DataFra
 
     # customers: the row's own owner decides.
     c = ev.filter(F.col("table_name") == "customers").join(
-        _stored(customers, {"owner_id": "__old_owner"}), "record_id", "left")
+        _stored(customers, {"owner_id": "__old_owner"}), "__rid", "left")
     c = c.withColumn("__new_owner", _field("owner_id", F.col("__old_owner")))
     c_rule = (F.when(act == "INSERT", D | owns("__new_owner"))
               .when(act == "UPDATE", exists & (D | (F.coalesce(F.col("__active_sales"), F.lit(False))
@@ -362,7 +365,7 @@ def authorize_changes(events: DataFrame, profiles: DataFrame, customers: DataFra
 
     # orders: the owner of the order's customer decides.
     o = ev.filter(F.col("table_name") == "orders").join(
-        _stored(orders, {"customer_id": "__old_cust"}), "record_id", "left")
+        _stored(orders, {"customer_id": "__old_cust"}), "__rid", "left")
     o = o.withColumn("__new_cust", _field("customer_id", F.col("__old_cust"), "bigint"))
     o = _owner_lookup(_owner_lookup(o, customers, "__old_cust", "__old_owner"), customers, "__new_cust", "__new_owner")
     o_rule = (F.when(act == "INSERT", D | owns("__new_owner"))
@@ -371,7 +374,7 @@ def authorize_changes(events: DataFrame, profiles: DataFrame, customers: DataFra
 
     # fees: reached through the fee's order.
     order_cust = orders.select(F.col("id").alias("__oid"), F.col("customer_id").alias("__oc"))
-    f = ev.filter(F.col("table_name") == "fees").join(_stored(fees, {"order_id": "__old_order"}), "record_id", "left")
+    f = ev.filter(F.col("table_name") == "fees").join(_stored(fees, {"order_id": "__old_order"}), "__rid", "left")
     f = f.withColumn("__new_order", _field("order_id", F.col("__old_order"), "bigint"))
     for side in ("old", "new"):
         f = f.join(order_cust, f[f"__{side}_order"] == order_cust["__oid"], "left").drop("__oid").withColumnRenamed(
@@ -383,7 +386,7 @@ def authorize_changes(events: DataFrame, profiles: DataFrame, customers: DataFra
 
     # notes: owner of the note's customer; inserts must be authored by the acting user.
     n = ev.filter(F.col("table_name") == "notes").join(
-        _stored(notes, {"customer_id": "__old_cust", "user_id": "__old_author"}), "record_id", "left")
+        _stored(notes, {"customer_id": "__old_cust", "user_id": "__old_author"}), "__rid", "left")
     n = n.withColumn("__new_cust", _field("customer_id", F.col("__old_cust"), "bigint"))
     n = n.withColumn("__new_author", _field("user_id", F.col("__old_author")))
     n = _owner_lookup(_owner_lookup(n, customers, "__old_cust", "__old_owner"), customers, "__new_cust", "__new_owner")

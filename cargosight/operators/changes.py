@@ -65,6 +65,16 @@ def p(name: str) -> Column:
     return F.col("__p").getItem(name)
 
 
+def record_key(c: str = "record_id") -> Column:
+    """The record id as a bigint when it is exactly the text of one, else null.
+
+    Joining on this key lets the stored tables join on their own ``id`` column
+    instead of casting every stored id to text.
+    """
+    k = F.col(c).try_cast("bigint")
+    return F.when(k.cast("string") == F.col(c), k)
+
+
 def lists(name: str) -> Column:
     return F.coalesce(F.array_contains(F.col("changed_cols"), F.lit(name)), F.lit(False))
 
@@ -85,7 +95,7 @@ def latest_fields(reqs: DataFrame, key: Column, fields: tuple[str, ...], listed_
     for f in fields:
         when = lists(f) if listed_only else F.lit(True)
         aggs.append(F.max_by(F.when(when, F.struct(p(f).alias("v"))), F.when(when, order_key())).alias(f))
-    return reqs.groupBy(key.alias("__rid")).agg(
+    return reqs.filter(key.isNotNull()).groupBy(key.alias("__rid")).agg(
         *aggs, F.max(order_key()).alias("__last"), F.max_by(F.col("user_id"), order_key()).alias("__actor"))
 
 
@@ -171,14 +181,14 @@ UPDATE_CUSTOMER_COLUMNS = ("id", "customer_name", "company", "email", "phone", "
 def _patch(stored: DataFrame, latest: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Join one request row per record onto the stored rows (by the text of the id)."""
     upd = latest.select("__rid", "__last", "__actor", *[F.col(c).alias(f"__u_{c}") for c in fields])
-    return stored.withColumn("__rid", F.col("id").cast("string")).join(upd, "__rid", "left")
+    return stored.join(upd, stored["id"] == upd["__rid"], "left").drop("__rid")
 
 
 def update_customers(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
     """Apply edit requests: each listed editable field takes the latest request's value
     (an explicit null sets null, '' is stored as ''); every requested customer gets
     ``updated_at = now`` even when nothing differs; unknown ids do nothing."""
-    latest = latest_fields(requests(events, "customers", "UPDATE"), F.col("record_id"), CUSTOMER_EDITABLE)
+    latest = latest_fields(requests(events, "customers", "UPDATE"), record_key(), CUSTOMER_EDITABLE)
     joined = _patch(customers, latest, CUSTOMER_EDITABLE)
     touched = F.col("__last").isNotNull()
     cols = []
@@ -199,9 +209,9 @@ def update_customers(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW) -
 
 
 def _delete_targets(events: DataFrame, table: str) -> DataFrame:
-    """Record ids (as text) of delete requests, one row per id, with the acting user."""
-    return requests(events, table, "DELETE").filter(F.col("record_id").isNotNull()).groupBy("record_id").agg(
-        F.max_by(F.col("user_id"), order_key()).alias("__actor"))
+    """Record ids of delete requests (as the stored bigint id), one row per id, with the acting user."""
+    reqs = requests(events, table, "DELETE").filter(record_key().isNotNull())
+    return reqs.groupBy(record_key().alias("record_id")).agg(F.max_by(F.col("user_id"), order_key()).alias("__actor"))
 
 
 def delete_customers(events: DataFrame, customers: DataFrame, notes: DataFrame, orders: DataFrame,
@@ -209,7 +219,7 @@ def delete_customers(events: DataFrame, customers: DataFrame, notes: DataFrame,
     """Delete requested customers with their notes, unlink their orders (fees stay),
     and report per deleted customer how many notes went and orders were unlinked."""
     targets = _delete_targets(events, "customers")
-    deleted = customers.join(targets, customers["id"].cast("string") == targets["record_id"], "inner").drop("record_id")
+    deleted = customers.join(targets, customers["id"] == targets["record_id"], "inner").drop("record_id")
     gone = deleted.select(F.col("id").alias("customer_id"), "__actor")
     notes_hit = notes.join(gone, "customer_id", "inner")
     orders_hit = orders.join(gone, "customer_id", "inner")
@@ -321,7 +331,7 @@ def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) ->
     Profit after a price change is revenue - cost reading nulls as 0 (zero prices kept).
     The next table is one pass over the stored orders left-joined to one request row per order.
     """
-    latest = latest_fields(requests(events, "orders", "UPDATE"), F.col("record_id"), ORDER_EDITABLE)
+    latest = latest_fields(requests(events, "orders", "UPDATE"), record_key(), ORDER_EDITABLE)
     joined = _patch(orders, latest, ORDER_EDITABLE)
     proposed = {
         "goods": F.col("__u_goods.v"), "cargo_status": F.col("__u_cargo_status.v"),
@@ -369,10 +379,10 @@ def update_orders(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) -> Chan
     """Overwrite the six editable fields from the latest request per order (a missing key
     means null), with profit by the form rule."""
     reqs = requests(events, "orders", "UPDATE")
-    latest = reqs.groupBy(F.col("record_id").alias("__rid")).agg(
+    latest = reqs.filter(record_key().isNotNull()).groupBy(record_key().alias("__rid")).agg(
         F.max_by(F.col("__p"), order_key()).alias("__lp"), F.max_by(F.col("user_id"), order_key()).alias("__actor"),
         F.max(order_key()).alias("__last"))
-    joined = orders.withColumn("__rid", F.col("id").cast("string")).join(latest, "__rid", "left")
+    joined = orders.join(latest, orders["id"] == latest["__rid"], "left").drop("__rid")
     lp, hit = F.col("__lp"), F.col("__last").isNotNull()
     cost, revenue, profit = form_profit(lp.getItem("cost").try_cast("decimal(20,4)"),
                                         lp.getItem("revenue").try_cast("decimal(20,4)"))
@@ -415,7 +425,7 @@ def _delete_orders_with_fees(doomed: DataFrame, orders: DataFrame, fees: DataFra
 def delete_orders(events: DataFrame, orders: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
     """Delete requested orders and their fee lines; report removed fees per deleted order."""
     targets = _delete_targets(events, "orders")
-    doomed = orders.join(targets, orders["id"].cast("string") == targets["record_id"], "inner").drop("record_id")
+    doomed = orders.join(targets, orders["id"] == targets["record_id"], "inner").drop("record_id")
     return _delete_orders_with_fees(doomed, orders, fees, now, audit_orders=True)
 
 
@@ -452,10 +462,10 @@ def move_stages(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW) -> Cha
     whose stage really changes (blank reads as the first stage on both sides, so
     applying the same placements again moves nobody)."""
     reqs = requests(events, "customers", "UPDATE").filter(lists("stage"))
-    placed = reqs.groupBy(F.col("record_id").alias("__rid")).agg(
+    placed = reqs.filter(record_key().isNotNull()).groupBy(record_key().alias("__rid")).agg(
         F.max_by(p("stage"), order_key()).alias("__placement"),
         F.max_by(F.col("user_id"), order_key()).alias("__actor"))
-    joined = customers.withColumn("__rid", F.col("id").cast("string")).join(placed, "__rid", "left")
+    joined = customers.join(placed, customers["id"] == placed["__rid"], "left").drop("__rid")
     old_stage, new_stage = board_stage("stage"), board_stage("__placement")
     moves = F.coalesce(F.col("__placement").isNotNull() & (old_stage != new_stage), F.lit(False))
     after = joined.select(
@@ -494,10 +504,10 @@ def set_notes_done(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> Chan
     """Close or reopen follow-ups: the latest request per note sets ``done`` (a null value
     leaves it). Every existing note with a request is listed, changed or not."""
     reqs = requests(events, "notes", "UPDATE").filter(lists("done"))
-    latest = reqs.groupBy(F.col("record_id").alias("__rid")).agg(
+    latest = reqs.filter(record_key().isNotNull()).groupBy(record_key().alias("__rid")).agg(
         F.max_by(F.struct(p("done").try_cast("boolean").alias("v")), order_key()).alias("__d"),
         F.max_by(F.col("user_id"), order_key()).alias("__actor"))
-    joined = notes.withColumn("__rid", F.col("id").cast("string")).join(latest, "__rid", "left")
+    joined = notes.join(latest, notes["id"] == latest["__rid"], "left").drop("__rid")
     hit = F.col("__d").isNotNull()
     after = joined.select(
         *[F.coalesce(F.col("__d.v"), F.col("done")).alias(c) if c == "done" else F.col(c) for c in notes.columns],
@@ -519,11 +529,11 @@ def validate_change_batch(events: DataFrame, customers: DataFrame, orders: DataF
         "change_id", F.lit("repeated").alias("issue"))
     ev = events.dropDuplicates(["change_id"])
     known = _union([
-        df.select(F.lit(t).alias("table_name"), F.col("id").cast("string").alias("record_id"))
+        df.select(F.lit(t).alias("table_name"), F.col("id").alias("__rid"))
         for t, df in (("customers", customers), ("orders", orders), ("fees", fees), ("notes", notes))
     ]).withColumn("__known", F.lit(True))
-    targeted = ev.filter(F.col("action").isin("UPDATE", "DELETE"))
-    unknown_record = targeted.join(known, ["table_name", "record_id"], "left").filter(
+    targeted = ev.filter(F.col("action").isin("UPDATE", "DELETE")).withColumn("__rid", record_key())
+    unknown_record = targeted.join(known, ["table_name", "__rid"], "left").filter(
         F.col("__known").isNull()).select("change_id", F.lit("unknown_record").alias("issue"))
     users = profiles.select(F.col("id").alias("user_id"))
     unknown_user = ev.filter(F.col("user_id").isNotNull()).join(_small(users), "user_id", "left_anti").select(
@@ -611,7 +621,7 @@ def _cast(v: Column, cast: str | None) -> Column:
 def patch_rows(events: DataFrame, stored: DataFrame, feed_table: str, fields: dict[str, str | None],
                ddl: str, now=DEFAULT_NOW) -> ChangeResult:
     """Apply update requests field by field: each listed field takes the latest request's value."""
-    latest = latest_fields(requests(events, feed_table, "UPDATE"), F.col("record_id"), tuple(fields))
+    latest = latest_fields(requests(events, feed_table, "UPDATE"), record_key(), tuple(fields))
     joined = _patch(stored, latest, tuple(fields))
     hit = F.col("__last").isNotNull()
     after = joined.select(
@@ -640,7 +650,7 @@ def insert_fees(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeRe
 def delete_rows(events: DataFrame, stored: DataFrame, feed_table: str, ddl: str, now=DEFAULT_NOW) -> ChangeResult:
     """Remove the rows named by delete requests."""
     targets = _delete_targets(events, feed_table)
-    doomed = stored.join(targets, stored["id"].cast("string") == targets["record_id"], "inner").drop("record_id")
+    doomed = stored.join(targets, stored["id"] == targets["record_id"], "inner").drop("record_id")
     audit = _audit(doomed, feed_table, "DELETE", F.col("id"), image(doomed, ddl), None, F.col("__actor"), _now(now))
     return ChangeResult(report=doomed.select("id"),
                         tables={feed_table: stored.join(doomed.select("id"), "id", "left_anti")}, audit=audit)
