@@ -48,21 +48,15 @@ def _whitespace_class() -> str:
     return _regex_class([cp for cp in range(sys.maxunicode + 1) if chr(cp).isspace()])
 
 
-@functools.lru_cache(maxsize=1)
-def _combining_class() -> str:
-    """Every character with a non-zero canonical combining class (accents and marks)."""
-    return _regex_class([cp for cp in range(sys.maxunicode + 1) if unicodedata.combining(chr(cp))])
-
-
 @functools.lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
     """``translate`` arguments folding each character to its base letter.
 
     Built by rule: a character maps to its compatibility decomposition (NFKD) with
     combining marks removed, when that is a single character; characters whose
-    decomposition is only marks are deleted. đ and Đ, which have no decomposition,
-    fold to d and D. Multi-character decompositions (ligatures, Hangul syllables)
-    are left to the exact mode.
+    decomposition is only marks (every combining mark among them) are deleted. đ
+    and Đ, which have no decomposition, fold to d and D. Multi-character
+    decompositions (ligatures, Hangul syllables) are left to the exact mode.
     """
     src, dst, dropped = ["đ", "Đ"], ["d", "D"], []
     for cp in range(0x80, sys.maxunicode + 1):
@@ -119,8 +113,8 @@ def match_key(c: ColumnOrName, exact: bool = False) -> Column:
         return _match_key_udf(_col(c))
     src, dst = _fold_table()
     ws = _whitespace_class()
-    folded = F.regexp_replace(F.translate(_col(c), src, dst), _combining_class(), "")
-    lowered = F.lower(folded)
+    # The fold table also deletes every combining mark, so decomposed input folds too.
+    lowered = F.lower(F.translate(_col(c), src, dst))
     collapsed = F.regexp_replace(lowered, f"{ws}+", " ")
     return F.regexp_replace(collapsed, "^ | $", "")
 

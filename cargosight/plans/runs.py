@@ -256,7 +256,9 @@ def run_per_user_datasets(spark: SparkSession, src: str, dest: str) -> DataFrame
     for name, (visible, table, key) in pairs.items():
         viewers = visible.withColumnRenamed("user_id", "visible_to")
         rows = viewers.join(table.withColumnRenamed("id", key), key).withColumnRenamed(key, "id")
-        (rows.repartition("visible_to").write.mode("errorifexists").partitionBy("visible_to")
+        # A sees-all user's folder holds a whole table: rebalancing lets adaptive
+        # execution split such a hot partition over many tasks and files.
+        (rows.hint("rebalance", "visible_to").write.mode("errorifexists").partitionBy("visible_to")
          .parquet(_path(dest, name)))
     return AC.visible_counts(t.profiles, t.customers, t.freight_orders, t.fees, t.notes)
 
@@ -281,7 +283,9 @@ def run_export_order_lists(spark: SparkSession, src: str, dest: str) -> DataFram
     t = CrmTables(spark, src)
     files = order_list_files(t.freight_orders, t.customers)
     out = files.withColumn("month", F.date_format("month", "yyyy-MM-dd"))
-    (out.repartition("owner_id", "month").sortWithinPartitions("seq")
+    # One owner may hold a large share of orders: rebalancing splits hot (owner, month)
+    # partitions over several tasks; each file is in list order.
+    (out.hint("rebalance", "owner_id", "month").sortWithinPartitions("seq")
      .write.mode("errorifexists").partitionBy("owner_id", "month").option("header", True).csv(dest))
     return export_order_counts(t.freight_orders, t.customers)
 
