@@ -195,3 +195,33 @@ SELECT name_key, CAST(COUNT(*) AS BIGINT) AS customers, list(id ORDER BY id) AS
        CAST(COUNT(DISTINCT owner_id) AS BIGINT) AS owners
 FROM k WHERE name_key IS NOT NULL AND name_key <> '' GROUP BY name_key HAVING COUNT(*) >= 2
 """
+
+
+def _clean_sql(c: str) -> str:
+    return f"COALESCE(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def _customer_cards_sql() -> str:
+    tiers = " ".join(
+        f"WHEN {' OR '.join(f'contains(lower(segment), {chr(39)}{w}{chr(39)})' for w in words)} THEN '{tier}'"
+        for tier, words in vocab.TIER_RULES)
+    contacts = ", ".join(
+        (f"CASE WHEN birthday IS NOT NULL THEN '{label}: ' || strftime(birthday, '%d/%m/%Y') END"
+         if column == "birthday" else
+         f"CASE WHEN {_clean_sql(column)} <> '' THEN '{label}: ' || {_clean_sql(column)} END")
+        for label, column in CARD_CONTACTS)
+    return f"""
+WITH n AS (SELECT *, COALESCE(NULLIF({_clean_sql('customer_name')}, ''), '—') AS name FROM customers),
+w AS (SELECT *, list_filter(string_split_regex(name, '\\s+'), lambda x: x <> '') AS words FROM n)
+SELECT id AS customer_id, name,
+       CASE len(words) WHEN 0 THEN '?' WHEN 1 THEN upper(substring(words[1], 1, 2))
+            ELSE upper(substring(words[1], 1, 1) || substring(words[len(words)], 1, 1)) END AS initials,
+       CASE {tiers} ELSE 'other' END AS tier,
+       COALESCE(NULLIF(concat_ws(' · ', NULLIF({_clean_sql('company')}, ''), NULLIF({_clean_sql('country')}, '')), ''),
+                '—') AS subtitle,
+       list_filter([{contacts}], lambda x: x IS NOT NULL) AS contacts
+FROM w
+"""
+
+
+CUSTOMER_CARDS_SQL = _customer_cards_sql()

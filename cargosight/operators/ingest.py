@@ -304,3 +304,25 @@ def as_tables(result: ImportResult, now) -> dict[str, DataFrame]:
         "freight_orders": orders.withColumn("created_at", ts).withColumn("updated_at", ts),
         "fees": fees.withColumn("created_at", ts),
     }
+
+
+def _workbook_header_map_sql() -> str:
+    key = ("trim(regexp_replace(lower(strip_accents(replace(replace({c}, 'đ', 'd'), 'Đ', 'D'))), "
+           "'\\s+', ' ', 'g'))")
+    kinds = " ".join(f"WHEN {key.format(c='sheet')} = '{k}' THEN '{v}'" for k, v in vocab.SHEET_KINDS.items())
+    targets = " ".join(
+        f"WHEN kind = '{kind}' AND header_key = '{label}' THEN '{column}'"
+        for kind, labels in vocab.SHEET_HEADERS.items() for label, column in labels.items())
+    return f"""
+WITH s AS (SELECT DISTINCT source_file, sheet, headers FROM raw_sheet),
+h AS (SELECT source_file, sheet, CASE {kinds} ELSE 'other' END AS kind,
+             CAST(generate_subscripts(headers, 1) AS INTEGER) AS pos, unnest(headers) AS header FROM s),
+k AS (SELECT *, {key.format(c='header')} AS header_key FROM h)
+SELECT source_file, sheet, kind, pos, header, header_key,
+       CASE WHEN pos = MAX(pos) OVER (PARTITION BY source_file, sheet, header_key) THEN CASE {targets} END END
+         AS target
+FROM k
+"""
+
+
+WORKBOOK_HEADER_MAP_SQL = _workbook_header_map_sql()
