@@ -326,3 +326,35 @@ FROM k
 
 
 WORKBOOK_HEADER_MAP_SQL = _workbook_header_map_sql()
+
+
+def _parse_workbook_cells_sql() -> str:
+    seps = ("/", "-", ".")
+    iso = "|".join(f"^[0-9]{{4}}[{x}][0-9]{{1,2}}[{x}][0-9]{{1,2}}$" for x in seps)
+    dmy = "|".join(f"^[0-9]{{1,2}}[{x}][0-9]{{1,2}}[{x}]([0-9]{{2}}|[0-9]{{4}})$" for x in seps)
+    part = "TRY_CAST(string_split_regex(s, '[/.-]')[{i}] AS INTEGER)"
+    year = (f"CASE WHEN length(string_split_regex(s, '[/.-]')[3]) = 2 "
+            f"THEN CASE WHEN {part.format(i=3)} >= 75 THEN 1900 + {part.format(i=3)} ELSE 2000 + {part.format(i=3)} END "
+            f"ELSE {part.format(i=3)} END")
+
+    def date(y, m, d):
+        return f"CAST(try_strptime(printf('%04d-%02d-%02d', {y}, {m}, {d}), '%Y-%m-%d') AS DATE)"
+
+    return f"""
+WITH c AS (SELECT source_file, sheet, row_no, CAST(generate_subscripts(cells, 1) AS INTEGER) AS pos,
+                  unnest(cells) AS raw FROM raw_sheet),
+t AS (SELECT *, regexp_replace(regexp_replace(raw, '^\\s+|\\s+$', '', 'g'), '[ T].*$', '') AS s,
+             regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS a FROM c)
+SELECT source_file, sheet, row_no, pos, raw,
+       CASE WHEN regexp_matches(s, '{iso}')
+              THEN {date(part.format(i=1), part.format(i=2), part.format(i=3))}
+            WHEN regexp_matches(s, '{dmy}')
+              THEN COALESCE({date(year, part.format(i=2), part.format(i=1))},
+                            {date(year, part.format(i=1), part.format(i=2))}) END AS as_date,
+       CASE WHEN regexp_matches(a, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+            THEN TRY_CAST(a AS DECIMAL(20,4)) END AS as_amount
+FROM t
+"""
+
+
+PARSE_WORKBOOK_CELLS_SQL = _parse_workbook_cells_sql()
