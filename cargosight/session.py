@@ -54,8 +54,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
     local = tempfile.mkdtemp(prefix="cargosight-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
+    try:
+        spark.conf.set("spark.checkpoint.dir", local)
+    except Exception:  # some deployments refuse runtime changes to core settings
+        pass
     return spark.sparkContext.getCheckpointDir() or local
 
 
