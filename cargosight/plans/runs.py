@@ -102,9 +102,11 @@ def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | Non
 
     Returns (outcomes, next tables, audit rows). Customers change first (inserts,
     edits, stage moves, deletes with their cascades), then orders, fees and notes,
-    each step working on the previous step's next version. ``cut`` materialises
-    each step's tables and audit rows, so every step plans against stored data
-    rather than the whole chain before it (and a lost executor only redoes one step).
+    each step working on the previous step's next version. Every change operator
+    reads its input table once, so a chain stays a small plan; ``cut`` materialises
+    the tables at the end of each chain (customers with their cascades, orders with
+    theirs, fees and notes) and the audit rows once, so each table is written once
+    per chain rather than once per step, and a lost executor redoes one chain.
     """
     events = events if events is not None else t.change_event
     outcomes = cut(change_outcomes(t, events))
@@ -114,8 +116,8 @@ def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | Non
 
     def step(result: CH.ChangeResult) -> CH.ChangeResult:
         if result.audit is not None:
-            audits.append(cut(result.audit))
-        return CH.ChangeResult(report=result.report, tables={k: cut(v) for k, v in result.tables.items()})
+            audits.append(result.audit)
+        return result
 
     # The (table, action) kinds present: at most twelve, so reading them is bounded.
     kinds = {(r.table_name, r.action) for r in applied.select("table_name", "action").distinct().collect()}
@@ -125,6 +127,7 @@ def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | Non
         return (table, action) in kinds
 
     customers, notes, orders, fees = t.customers, t.notes, t.freight_orders, t.fees
+    # Customers, with the cascades of their deletion; then one cut for the three tables.
     if has("customers", "INSERT"):
         customers = step(CH.insert_customers(applied, customers, t.profiles, now)).tables["customers"]
     if has("customers", "UPDATE"):
@@ -135,6 +138,8 @@ def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | Non
         deleted = step(CH.delete_customers(applied, customers, notes, orders, now))
         customers, notes, orders = (deleted.tables["customers"], deleted.tables["notes"],
                                     deleted.tables["freight_orders"])
+    customers, notes, orders = cut(customers), cut(notes), cut(orders)
+    # Orders, with the fee lines of deleted orders.
     if has("orders", "INSERT"):
         orders = step(CH.insert_orders(applied, orders, now)).tables["freight_orders"]
     if has("orders", "UPDATE"):
@@ -142,6 +147,7 @@ def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | Non
     if has("orders", "DELETE"):
         gone = step(CH.delete_orders(applied, orders, fees, now))
         orders, fees = gone.tables["freight_orders"], gone.tables["fees"]
+    orders, fees = cut(orders), cut(fees)
     if has("fees", "INSERT"):
         fees = step(CH.insert_fees(applied, fees, now)).tables["fees"]
     if has("fees", "UPDATE"):
@@ -155,10 +161,11 @@ def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | Non
         notes = step(CH.set_notes_done(applied, notes, now)).tables["notes"]
     if has("notes", "DELETE"):
         notes = step(CH.delete_rows(applied, notes, "notes", S.NOTES, now)).tables["notes"]
+    fees, notes = cut(fees), cut(notes)
     tables = {"customers": customers, "freight_orders": orders, "fees": fees, "notes": notes}
     if not audits:
         audits.append(t.audit_log.limit(0).select(*[c for c in AUDIT_LOG_COLUMNS if c not in ("id", "user_email")]))
-    return outcomes, tables, functools.reduce(DataFrame.unionByName, audits)
+    return outcomes, tables, cut(functools.reduce(DataFrame.unionByName, audits))
 
 
 def run_change_batch(spark: SparkSession, src: str, dest: str, now=CH.DEFAULT_NOW,
