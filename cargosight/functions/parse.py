@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cargosight.functions.text import ColumnOrName, _col, strip_text
+from cargosight.functions.text import ColumnOrName, strip_text
 
 _SEP = "([/.-])"
 _ISO = f"^([0-9]{{4}}){_SEP}([0-9]{{1,2}})\\2([0-9]{{1,2}})$"

@@ -22,7 +22,6 @@ from cargosight.functions.text import contains_any, contains_text, strip_text
 from cargosight.operators.sequence import dense_sequence
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
-PERIOD_DAYS = (30, 90, 365)
 
 
 def _date(value) -> Column:

@@ -22,14 +22,16 @@ from cargosight.operators import ingest as IN
 from cargosight.operators import reports as R
 from cargosight.operators.sequence import dense_sequence
 from cargosight.session import ensure_checkpoint_dir
-from cargosight.sources.tables import CrmTables
+from cargosight.sources.tables import CrmTables, table_path
 
 AUDIT_LOG_COLUMNS = ("id", "user_id", "user_email", "table_name", "action", "record_id", "old_row", "new_row",
                      "changed_at")
 
 
 def _path(dest: str, name: str) -> str:
-    return f"{dest.rstrip('/')}/{name}"
+    """Where a job writes a table: ``<dest>/<name>.parquet``, so a destination folder
+    can be read back as a whole with ``CrmTables(spark, dest)``."""
+    return table_path(dest, name)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -171,8 +173,9 @@ def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | Non
 def run_change_batch(spark: SparkSession, src: str, dest: str, now=CH.DEFAULT_NOW,
                      audit_dir: str | None = None) -> DataFrame:
     """Validate, authorise, apply, stamp and audit a change batch; write every table to
-    ``dest``, the refused and rejected events to ``dest/quarantine``, and return the
-    per-event outcomes (read back from what was written)."""
+    ``dest``, the refused and rejected events to ``dest/quarantine``, the rows changed
+    per table to ``dest/changed_rows``, and return the per-event outcomes (read back
+    from what was written)."""
     t = CrmTables(spark, src)
     outcomes, tables, audit = apply_change_batch(t, now)
     write_table(outcomes, _path(dest, "change_outcomes"))
@@ -183,6 +186,7 @@ def run_change_batch(spark: SparkSession, src: str, dest: str, now=CH.DEFAULT_NO
     for name, df in tables.items():
         write_table(df, _path(dest, name))
     append_audit(audit, t.audit_log, t.profiles, audit_dir or _path(dest, "audit_log"))
+    write_table(changed_row_counts(t, CrmTables(spark, dest)), _path(dest, "changed_rows"))
     return written
 
 
@@ -219,7 +223,7 @@ def run_workbook_import(spark: SparkSession, src: str, dest: str, mode: str = "a
     result = IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles, starts, cut=checkpointed)
     # Validate first: the loaded rows and rejects are written to a staging folder and
     # read back, so the table writes below all see the same, complete import.
-    staged = _path(dest, "_staged")
+    staged = f"{dest.rstrip('/')}/_staged"
     new = IN.as_tables(result, now)
     for name, df in new.items():
         write_table(_full_frame(df, name), _path(staged, name))

@@ -25,18 +25,20 @@ def test_change_batch_writes_tables_audit_and_quarantine(spark, tmp_path):
     assert len(rows) == t.change_event.select("change_id").distinct().count()
     assert {r.outcome for r in rows} <= {"refused", "unknown_record", "rejected", "superseded", "applied"}
     applied = sum(r.outcome == "applied" for r in rows)
-    held = spark.read.parquet(os.path.join(dest, "quarantine"))
+    held = spark.read.parquet(os.path.join(dest, "quarantine.parquet"))
     assert held.select("change_id").distinct().count() == len(rows) - applied
-    audit = spark.read.parquet(os.path.join(dest, "audit_log"))
+    audit = spark.read.parquet(os.path.join(dest, "audit_log.parquet"))
     assert audit.count() >= applied
     start = t.audit_log.agg(F.max("id")).first()[0]
     assert audit.agg(F.min("id")).first()[0] == start + 1
     assert audit.select("id").distinct().count() == audit.count()
-    customers = spark.read.parquet(os.path.join(dest, "customers"))
+    customers = spark.read.parquet(os.path.join(dest, "customers.parquet"))
     assert customers.select("id").distinct().count() == customers.count()
     inserted = sum(r.outcome == "applied" and r.table_name == "customers" and r.action == "INSERT" for r in rows)
     deleted = sum(r.outcome == "applied" and r.table_name == "customers" and r.action == "DELETE" for r in rows)
     assert customers.count() == t.customers.count() + inserted - deleted
+    changed = {r.table_name: r.changed_rows for r in spark.read.parquet(os.path.join(dest, "changed_rows.parquet")).collect()}
+    assert set(changed) == {"customers", "freight_orders", "fees", "notes"} and changed["customers"] >= inserted + deleted
 
 
 def test_workbook_import_append_and_replace(spark, tmp_path):
@@ -47,26 +49,26 @@ def test_workbook_import_append_and_replace(spark, tmp_path):
         t.raw_sheet, IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles)).collect()}
     assert report == expected
     loaded = sum(r.customers for r in report.values())
-    customers = spark.read.parquet(str(tmp_path / "a" / "customers"))
+    customers = spark.read.parquet(str(tmp_path / "a" / "customers.parquet"))
     assert customers.count() == t.customers.count() + loaded
     assert customers.select("id").distinct().count() == customers.count()
-    orders = spark.read.parquet(str(tmp_path / "a" / "freight_orders"))
+    orders = spark.read.parquet(str(tmp_path / "a" / "freight_orders.parquet"))
     new_orders = orders.join(t.freight_orders.select("id"), "id", "left_anti")
     linked = new_orders.filter(F.col("customer_id").isNotNull()).join(
         customers.select(F.col("id").alias("customer_id")), "customer_id", "left_anti")
     assert linked.count() == 0
-    audit = spark.read.parquet(str(tmp_path / "a" / "audit_log"))
+    audit = spark.read.parquet(str(tmp_path / "a" / "audit_log.parquet"))
     assert audit.filter(F.col("user_id").isNotNull()).count() == 0
     assert audit.count() == loaded + sum(r.orders + r.fees for r in report.values())
     RU.run_workbook_import(spark, src, str(tmp_path / "r"), "replace")
-    assert spark.read.parquet(str(tmp_path / "r" / "customers")).count() == loaded
+    assert spark.read.parquet(str(tmp_path / "r" / "customers.parquet")).count() == loaded
 
 
 def test_per_user_datasets_hold_exactly_the_visible_rows(spark, tmp_path):
     src, dest = _small_dir(), str(tmp_path / "per_user")
     t = CrmTables(spark, src)
     counts = {r.user_id: r for r in RU.run_per_user_datasets(spark, src, dest).collect()}
-    written = spark.read.parquet(os.path.join(dest, "freight_orders"))
+    written = spark.read.parquet(os.path.join(dest, "freight_orders.parquet"))
     by_user = {r.visible_to: r["count"] for r in written.groupBy("visible_to").count().collect()}
     for user, row in counts.items():
         assert by_user.get(user, 0) == row.orders
