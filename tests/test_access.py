@@ -61,6 +61,7 @@ def test_audit_visibility_is_all_or_nothing(spark, crm):
     assert sorted((r.user_id, r.audit_id) for r in seen.collect()) == [("u1", 1), ("u1", 2), ("u2", 1), ("u2", 2)]
 
 
+# Change requests invented for the test:
 # (change_id, user, table, action, record_id, changed_cols, payload, minute), allowed
 RULES = [
     ((1, "u3", "customers", "INSERT", None, ["customer_name", "owner_id"], {"customer_name": "A", "owner_id": "u3"}, 0), True),

@@ -1,4 +1,7 @@
-"""Bulk change operators on hand-made rows, plus laws (idempotence, audit replay)."""
+"""Bulk change operators on hand-made rows, plus laws (idempotence, audit replay).
+
+Every table row and change request here is invented for the test.
+"""
 
 from __future__ import annotations
 
