@@ -80,7 +80,7 @@ def start_audit_stream(spark: SparkSession, events_dir: str, profiles: DataFrame
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     events = reader.parquet(stream_source(events_dir)).dropDuplicates(["change_id"])
     writer = (events.writeStream.foreachBatch(_write_batch(profiles, sink_dir))
-              .option("checkpointLocation", checkpoint_dir).queryName("audit_stream"))
+              .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

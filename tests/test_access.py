@@ -98,3 +98,12 @@ def test_write_rules(spark, crm):
     got = {r.change_id: r.allowed for r in AC.authorize_changes(
         ev, crm["profiles"], crm["customers"], crm["orders"], crm["fees"], crm["notes"]).collect()}
     assert got == {e[0]: allowed for e, allowed in RULES}
+
+
+def test_inactive_owners_keep_their_rows_and_nobody_sees_all(spark, crm):
+    from pyspark.sql import functions as F
+    inactive = crm["profiles"].withColumn("active", F.lit(False))
+    seen = sorted((r.user_id, r.customer_id) for r in AC.visible_customers(inactive, crm["customers"]).collect())
+    assert seen == [("u3", 1), ("u3", 3), ("u4", 2)]
+    totals = {r.user_id: r.customers for r in AC.dashboard_by_user(inactive, crm["customers"], crm["orders"]).collect()}
+    assert totals == {"u1": 0, "u2": 0, "u3": 2, "u4": 1, "u5": 0}
