@@ -70,3 +70,33 @@ def order_label(name: ColumnOrName, goods: ColumnOrName, order_date: ColumnOrNam
     code = F.nullif(_col(order_code), F.lit(""))
     code_part = F.coalesce(F.concat(F.lit(" ["), code, F.lit("]")), F.lit(""))
     return F.concat(name_part, F.lit(" – "), goods_part, date_part, code_part)
+
+
+def month_of(c: ColumnOrName) -> Column:
+    """The first day of the value's calendar month."""
+    return F.trunc(_col(c), "month")
+
+
+def days_until(c: ColumnOrName, as_of) -> Column:
+    """Signed whole days from ``as_of`` to the date (negative in the past)."""
+    when = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
+    return F.datediff(_col(c), when)
+
+
+def derive_profit(revenue: ColumnOrName, cost: ColumnOrName, rule: str = "form") -> Column:
+    """Revenue minus cost, reading nulls as 0.
+
+    ``form``: null when both prices are 0 (the order form). ``grid``: always a
+    number (the order grid, after a price change). Reports never recompute profit.
+    """
+    r0, c0 = F.coalesce(_col(revenue), F.lit(0)), F.coalesce(_col(cost), F.lit(0))
+    if rule == "grid":
+        return (r0 - c0).cast("decimal(20,4)")
+    if rule == "form":
+        return F.when((r0 == 0) & (c0 == 0), F.lit(None)).otherwise(r0 - c0).cast("decimal(20,4)")
+    raise ValueError("rule must be 'form' or 'grid'")
+
+
+def report_view(df, labels: dict[str, str]):
+    """Keep the listed columns that exist, in the listed order, under their display names."""
+    return df.select(*[F.col(c).alias(label) for c, label in labels.items() if c in df.columns])

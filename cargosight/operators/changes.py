@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cargosight import schema as S
 from cargosight import vocab
+from cargosight.functions.display import derive_profit
 from cargosight.functions.text import blank_to_null, is_blank, strip_text
 from cargosight.operators.access import _small, role_flags
 from cargosight.operators.customers import board_stage
@@ -281,8 +282,7 @@ WHERE c.customer_id IS NOT NULL GROUP BY c.customer_id
 def form_profit(cost: Column, revenue: Column) -> tuple[Column, Column, Column]:
     """The form rule: profit = revenue - cost reading nulls as 0, null when both are 0;
     then a zero price is stored as null. Returns (cost, revenue, profit)."""
-    c0, r0 = F.coalesce(cost, F.lit(0)), F.coalesce(revenue, F.lit(0))
-    profit = F.when((c0 == 0) & (r0 == 0), F.lit(None)).otherwise(r0 - c0).cast("decimal(20,4)")
+    profit = derive_profit(revenue, cost, "form")
     return F.nullif(cost, F.lit(0)).cast("decimal(20,4)"), F.nullif(revenue, F.lit(0)).cast("decimal(20,4)"), profit
 
 
@@ -353,8 +353,7 @@ def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) ->
         value = F.nullif(strip_text(proposed[f]), F.lit("")) if f in ORDER_TEXT else proposed[f]
         new[f] = F.when(changed[f], value).otherwise(F.col(f))
     price_changed = changed["cost"] | changed["revenue"]
-    profit = F.when(price_changed, (F.coalesce(new["revenue"], F.lit(0)) - F.coalesce(new["cost"], F.lit(0)))
-                    .cast("decimal(20,4)")).otherwise(F.col("profit"))
+    profit = F.when(price_changed, derive_profit(new["revenue"], new["cost"], "grid")).otherwise(F.col("profit"))
     cols = F.array_compact(F.array(*[F.when(changed[f], F.lit(f)) for f in ORDER_EDITABLE],
                                    F.when(price_changed, F.lit("profit"))))
     touched = F.size(cols) > 0

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargosight import vocab
-from cargosight.functions.display import format_rate, format_trend
+from cargosight.functions.display import days_until, format_rate, format_trend, month_of
 from cargosight.functions.text import contains_any, contains_text, strip_text
 from cargosight.operators.sequence import dense_sequence
 
@@ -110,7 +110,7 @@ def monthly_totals(orders: DataFrame, days: int | None = None, as_of=DEFAULT_AS_
     return (
         period_orders(orders, days, as_of)
         .filter(F.col("order_date").isNotNull())
-        .groupBy(F.trunc("order_date", "month").alias("month"))
+        .groupBy(month_of("order_date").alias("month"))
         .agg(sum0("revenue").alias("revenue"), sum0("profit").alias("profit"))
     )
 
@@ -371,7 +371,7 @@ def _eta_bucket(days_left: Column) -> Column:
 
 def shipment_eta(orders: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every order with an ETA, its signed days left and its bucket; cargo status plays no part."""
-    days_left = F.datediff(F.col("eta"), _date(as_of))
+    days_left = days_until("eta", _date(as_of))
     return orders_with_customer(orders.filter(F.col("eta").isNotNull()), customers).select(
         "id", "order_code", "customer_name", "goods", "cargo_status", "eta",
         days_left.cast("int").alias("days_left"), _eta_bucket(days_left).alias("bucket"),
@@ -396,7 +396,7 @@ def shipment_list(shipments: DataFrame, bucket: str | None = None) -> DataFrame:
 
 def eta_summary(orders: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Tracked, due-soon and overdue shipment counts."""
-    days_left = F.datediff(F.col("eta"), _date(as_of))
+    days_left = days_until("eta", _date(as_of))
     return orders.agg(
         F.count("eta").cast("long").alias("tracked"),
         count_where((days_left >= 0) & (days_left <= 7)).alias("due_soon"),

@@ -7,6 +7,8 @@ pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,3 +76,8 @@ def scan_notes(notes: DataFrame, customer_id: int | None = None) -> DataFrame:
     """Notes newest first, optionally of one customer."""
     out = notes if customer_id is None else notes.filter(F.col("customer_id") == F.lit(customer_id))
     return out.orderBy(F.col("created_at").desc(), F.col("id").desc())
+
+
+def combine_sources(frames: list[DataFrame]) -> DataFrame:
+    """Union-all of frames whose columns differ (missing columns become null); no deduplication."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

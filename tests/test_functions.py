@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import unicodedata
+from collections import Counter
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -11,10 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cargosight.functions.classify import segment_tier, status_tone
-from cargosight.functions.display import format_rate, format_trend, format_usd, initials, order_label
+from cargosight.functions.display import (days_until, derive_profit, format_rate, format_trend, format_usd, initials,
+                                          month_of, order_label, report_view)
 from cargosight.functions.parse import parse_amount, parse_date
 from cargosight.functions.text import contains_text, match_key, strip_text
 from cargosight.operators.quality import plain_quantity
+from cargosight.sources.tables import combine_sources
 
 
 def _one(spark, values, ddl, expr):
@@ -118,3 +121,26 @@ def test_plain_quantity_is_idempotent(spark):
 def test_strip_text_removes_unicode_space(spark):
     assert _one(spark, ["  a b\t", None], "s string", strip_text("s")) == ["a b", None]
     assert _one(spark, ["x"], "s string", F.length(strip_text("s"))) == [1]
+
+
+def test_profit_rules_and_dates(spark):
+    df = spark.createDataFrame([(Decimal(0), Decimal(0)), (None, Decimal(5)), (Decimal(3), None)],
+                               "revenue decimal(20,4), cost decimal(20,4)")
+    assert [r[0] for r in df.select(derive_profit("revenue", "cost", "form")).collect()] == [None, Decimal(-5), Decimal(3)]
+    assert [r[0] for r in df.select(derive_profit("revenue", "cost", "grid")).collect()] == [0, Decimal(-5), Decimal(3)]
+    d = spark.createDataFrame([(dt.date(2024, 3, 15),)], "d date")
+    row = d.select(month_of("d").alias("m"), days_until("d", dt.date(2024, 3, 20)).alias("n")).first()
+    assert (row.m, row.n) == (dt.date(2024, 3, 1), -5)
+
+
+def test_report_view_keeps_listed_columns_that_exist(spark):
+    df = spark.createDataFrame([(1, "DH1")], "id long, order_code string")
+    view = report_view(df, {"order_code": "Mã ĐH", "missing": "x", "id": "ID"})
+    assert view.columns == ["Mã ĐH", "ID"]
+
+
+def test_combine_sources_keeps_every_row(spark):
+    a = spark.createDataFrame([(1, "x")], "id long, a string")
+    b = spark.createDataFrame([(1, "y")], "id long, b string")
+    rows = Counter(tuple(r) for r in combine_sources([a, b, a]).collect())
+    assert rows == Counter({(1, "x", None): 2, (1, None, "y"): 1})
