@@ -123,11 +123,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
-def _full_columns(df: DataFrame, ddl: str) -> list[Column]:
-    """A table's full column list over df, with missing columns as typed nulls."""
+def _full_columns(df: DataFrame, ddl: str, overrides: dict[str, Column] | None = None) -> list[Column]:
+    """A table's full column list over df, with missing columns as typed nulls and
+    ``overrides`` replacing the named columns."""
     cols = []
     for f in S.T._parse_datatype_string(ddl).fields:
-        value = F.col(f.name) if f.name in df.columns else F.lit(None)
+        if overrides and f.name in overrides:
+            value = overrides[f.name]
+        else:
+            value = F.col(f.name) if f.name in df.columns else F.lit(None)
         cols.append(value.cast(f.dataType).alias(f.name))
     return cols
 
@@ -137,9 +141,10 @@ def _full_row(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*_full_columns(df, ddl))
 
 
-def image(df: DataFrame, ddl: str) -> Column:
-    """JSON image of the full table row (null fields kept), for the audit trail."""
-    return F.to_json(F.struct(*_full_columns(df, ddl)), {"ignoreNullFields": "false"})
+def image(df: DataFrame, ddl: str, overrides: dict[str, Column] | None = None) -> Column:
+    """JSON image of the full table row (null fields kept), for the audit trail;
+    ``overrides`` gives the image of the row after those columns change."""
+    return F.to_json(F.struct(*_full_columns(df, ddl, overrides)), {"ignoreNullFields": "false"})
 
 
 # --- customers -----------------------------------------------------------------------------
@@ -234,18 +239,14 @@ def delete_customers(events: DataFrame, customers: DataFrame, notes: DataFrame,
         *[F.when(F.col("__gone"), F.lit(None).cast("long")).otherwise(F.col(c)).alias(c) if c == "customer_id"
           else F.when(F.col("__gone"), _now(now)).otherwise(F.col(c)).alias(c) if c == "updated_at"
           else F.col(c) for c in orders.columns])
-    unlinked_after = orders_hit.select(*[F.lit(None).cast("long").alias(c) if c == "customer_id"
-                                         else _now(now).alias(c) if c == "updated_at" else F.col(c)
-                                         for c in orders.columns], "__actor")
+    unlinked = {"customer_id": F.lit(None), "updated_at": _now(now)}
     audit = _union([
         _audit(deleted, "customers", "DELETE", F.col("id"), image(deleted, S.CUSTOMERS), None, F.col("__actor"),
                _now(now)),
         _audit(notes_hit, "notes", "DELETE", F.col("id"), image(notes_hit, S.NOTES), None, F.col("__actor"),
                _now(now)),
-        _audit(orders_hit.withColumn("__old", image(orders_hit, S.FREIGHT_ORDERS)).join(
-            unlinked_after.select(F.col("id").alias("__id2"), image(unlinked_after, S.FREIGHT_ORDERS).alias("__new")),
-            F.col("id") == F.col("__id2")),
-            "orders", "UPDATE", F.col("id"), F.col("__old"), F.col("__new"), F.col("__actor"), _now(now)),
+        _audit(orders_hit, "orders", "UPDATE", F.col("id"), image(orders_hit, S.FREIGHT_ORDERS),
+               image(orders_hit, S.FREIGHT_ORDERS, unlinked), F.col("__actor"), _now(now)),
     ])
     return ChangeResult(
         report=report,
