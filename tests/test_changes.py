@@ -68,6 +68,10 @@ def test_delete_customer_cascades(spark, crm):
     assert orders[1].customer_id is None and orders[1].updated_at == NOW
     assert sorted(r.id for r in res.tables["notes"].collect()) == [3, 4]
     assert res.audit.count() == 4
+    unlinked = res.audit.filter("table_name = 'orders'").first()
+    assert json.loads(unlinked.old_row)["customer_id"] == 1
+    assert json.loads(unlinked.new_row)["customer_id"] is None
+    assert json.loads(unlinked.new_row)["updated_at"].startswith("2025-01-01")
     impact = {r.customer_id: r.orders for r in CH.delete_impact(ev, crm["orders"]).collect()}
     assert impact == {1: 1, 77: 0}
 
