@@ -389,9 +389,21 @@ WHERE o.eta IS NOT NULL
 
 
 def shipment_list(shipments: DataFrame, bucket: str | None = None) -> DataFrame:
-    """Due-soon, overdue or all shipments by ascending days left (then id)."""
+    """Due-soon, overdue or all shipments by ascending days left (then id), numbered from 1."""
     rows = shipments if bucket is None else shipments.filter(F.col("bucket") == F.lit(bucket))
-    return rows.orderBy("days_left", "id")
+    numbered = dense_sequence(rows, [F.col("days_left").asc(), F.col("id").asc()], "seq")
+    return numbered.select("seq", *shipments.columns)
+
+
+def due_soon_shipments(orders: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Shipments arriving within the next seven days (0 to 7 days left), soonest first."""
+    return shipment_list(shipment_eta(orders, customers, as_of), "due_soon")
+
+
+DUE_SOON_SHIPMENTS_SQL = f"""
+WITH s AS ({SHIPMENT_ETA_SQL})
+SELECT ROW_NUMBER() OVER (ORDER BY days_left, id) AS seq, * FROM s WHERE bucket = 'due_soon'
+"""
 
 
 def eta_summary(orders: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -92,6 +92,12 @@ def shipment_eta(spark: SparkSession, src: str) -> DataFrame:
     return R.shipment_eta(t.freight_orders, t.customers)
 
 
+def due_soon_shipments(spark: SparkSession, src: str) -> DataFrame:
+    """Shipments due within a week, soonest first."""
+    t = _t(spark, src)
+    return R.due_soon_shipments(t.freight_orders, t.customers)
+
+
 def eta_summary(spark: SparkSession, src: str) -> DataFrame:
     """Tracked, due-soon and overdue shipment counts."""
     return R.eta_summary(_t(spark, src).freight_orders)
