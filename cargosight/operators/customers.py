@@ -33,7 +33,9 @@ def _stage_table(spark, stages=vocab.STAGES) -> DataFrame:
 
 def stage_funnel(customers: DataFrame, stages=vocab.STAGES) -> DataFrame:
     """Customers in each stage, in stage order, zeros included; off-list stages count nowhere."""
-    counts = customers.groupBy(board_stage().alias("stage")).agg(F.count(F.lit(1)).alias("customers"))
+    placed = customers.select(board_stage().alias("stage")).filter(F.col("stage").isin(*stages))
+    # At most one row per listed stage, so the broadcast is bounded by the stage list.
+    counts = placed.groupBy("stage").agg(F.count(F.lit(1)).alias("customers"))
     return _stage_table(customers.sparkSession, stages).join(F.broadcast(counts), "stage", "left").select(
         "stage_no", "stage", F.coalesce("customers", F.lit(0)).cast("long").alias("customers")
     )
