@@ -165,16 +165,22 @@ SELECT p.id AS user_id, a.id AS audit_id FROM profiles p JOIN audit_log a ON {_s
 
 # --- per-user totals: one aggregate per owner plus one overall, never a fan-out -----------
 
-def _per_user(profiles: DataFrame, per_owner: DataFrame, overall: DataFrame,
+def _per_user(profiles: DataFrame, per_owner: DataFrame, overall: list[DataFrame],
               measures: list[str], zero_types: dict[str, str]) -> DataFrame:
-    """Attach to every user the overall totals (sees-all) or their own owner totals."""
+    """Attach to every user the overall totals (sees-all) or their own owner totals.
+
+    Each one-row overall frame is read once as a scalar subquery of a struct.
+    """
     flags = role_flags(profiles).select("user_id", "sees_all")
     owner = per_owner.withColumnRenamed("owner_id", "user_id")
-    glob = overall.select(*[F.col(m).alias(f"__all_{m}") for m in measures], F.lit(1).alias("__k"))
-    joined = flags.join(owner, "user_id", "left").withColumn("__k", F.lit(1)).join(F.broadcast(glob), "__k")
+    joined = flags.join(owner, "user_id", "left")
+    totals = {}
+    for frame in overall:
+        packed = frame.select(F.struct(*[F.col(c) for c in frame.columns]).alias("t")).scalar()
+        totals.update({c: packed.getField(c) for c in frame.columns})
     out = [F.col("user_id")]
     for m in measures:
-        value = F.when(F.col("sees_all"), F.col(f"__all_{m}")).otherwise(F.coalesce(F.col(m), F.lit(0)))
+        value = F.when(F.col("sees_all"), F.coalesce(totals[m], F.lit(0))).otherwise(F.coalesce(F.col(m), F.lit(0)))
         out.append(value.cast(zero_types[m]).alias(m))
     return joined.select(*out)
 
@@ -194,8 +200,7 @@ def dashboard_by_user(profiles: DataFrame, customers: DataFrame, orders: DataFra
     c = customers.select("owner_id")
     c_owner, c_all = _totals(c, [F.count(F.lit(1)).alias("customers")])
     per_owner = o_owner.join(c_owner, "owner_id", "full")
-    overall = o_all.withColumn("__k", F.lit(1)).join(c_all.withColumn("__k", F.lit(1)), "__k")
-    out = _per_user(profiles, per_owner, overall, ["profit", "revenue", "customers", "unpaid"],
+    out = _per_user(profiles, per_owner, [o_all, c_all], ["profit", "revenue", "customers", "unpaid"],
                     {"profit": "decimal(30,4)", "revenue": "decimal(30,4)", "customers": "long", "unpaid": "long"})
     return out.select("user_id", "profit", "revenue", "customers", "unpaid")
 
@@ -208,14 +213,15 @@ def followups_by_user(profiles: DataFrame, customers: DataFrame, notes: DataFram
     rows = open_notes.select("customer_id", "follow_up_date").join(owners, "customer_id", "left")
     overdue = F.col("follow_up_date") < _date(as_of)
     per_owner, overall = _totals(rows, [count_where(overdue).alias("overdue"), count_where(~overdue).alias("upcoming")])
-    return _per_user(profiles, per_owner, overall, ["overdue", "upcoming"], {"overdue": "long", "upcoming": "long"})
+    return _per_user(profiles, per_owner, [overall], ["overdue", "upcoming"], {"overdue": "long", "upcoming": "long"})
 
 
 def receivables_by_user(profiles: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each user's owed orders and amount among the orders they may see."""
     rows = order_owners(orders.filter(is_owed()).select("customer_id", "revenue"), customers)
     per_owner, overall = _totals(rows, [F.count(F.lit(1)).alias("orders"), sum0("revenue").alias("amount")])
-    return _per_user(profiles, per_owner, overall, ["orders", "amount"], {"orders": "long", "amount": "decimal(30,4)"})
+    return _per_user(profiles, per_owner, [overall], ["orders", "amount"],
+                     {"orders": "long", "amount": "decimal(30,4)"})
 
 
 def visible_counts(profiles: DataFrame, customers: DataFrame, orders: DataFrame, fees: DataFrame,
@@ -239,7 +245,7 @@ def visible_counts(profiles: DataFrame, customers: DataFrame, orders: DataFrame,
     aggs = [F.sum(k).cast("long").alias(k) for k in parts]
     per_owner, overall = _totals(tagged, aggs)
     overall = overall.select(*[F.coalesce(F.col(k), F.lit(0)).alias(k) for k in parts])
-    return _per_user(profiles, per_owner, overall, list(parts), {k: "long" for k in parts})
+    return _per_user(profiles, per_owner, [overall], list(parts), {k: "long" for k in parts})
 
 
 DASHBOARD_BY_USER_SQL = f"""

@@ -227,13 +227,12 @@ def top_customers(orders: DataFrame, customers: DataFrame, days: int | None = 36
     period order has a profit at all.
     """
     period = period_orders(orders, days, as_of)
-    any_profit = period.filter(F.col("profit").isNotNull()).select(F.lit(1).alias("__k")).limit(1)
+    any_profit = period.filter(F.col("profit").isNotNull()).exists()
     totals = (
         period.join(customer_names(customers), "customer_id", "inner")
         .groupBy("customer_name").agg(sum0("profit").alias("profit"))
     )
-    top = totals.orderBy(F.col("profit").desc(), F.col("customer_name").asc()).limit(int(k))
-    top = top.withColumn("__k", F.lit(1)).join(F.broadcast(any_profit), "__k", "left_semi")
+    top = totals.orderBy(F.col("profit").desc(), F.col("customer_name").asc()).limit(int(k)).filter(any_profit)
     # At most k rows remain, so numbering them in one window is free.
     rank = F.row_number().over(Window.orderBy(F.col("profit").desc(), F.col("customer_name").asc()))
     return top.select(rank.cast("int").alias("rank"), "customer_name", "profit")

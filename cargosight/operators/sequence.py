@@ -25,17 +25,14 @@ from cargosight.session import ensure_checkpoint_dir
 
 _PART, _MONO, _OFFSET, _N = "__part", "__mono", "__offset", "__n"
 _GROUP_START = "__start"
-_KEY = "__one"
 
 
-def _with_start(df: DataFrame, start: int | DataFrame) -> tuple[DataFrame, Column]:
-    """Attach a start value: an int, or a one-row DataFrame whose single column is the start."""
+def _start_value(start: int | DataFrame) -> Column:
+    """The start: an int, or a one-row DataFrame whose first column is the start
+    (used as a scalar subquery)."""
     if isinstance(start, DataFrame):
-        first = start.columns[0]
-        one = start.select(F.col(first).cast("long").alias("__start_value"), F.lit(1).alias(_KEY))
-        joined = df.withColumn(_KEY, F.lit(1)).join(F.broadcast(one), _KEY).drop(_KEY)
-        return joined, F.col("__start_value")
-    return df, F.lit(int(start)).cast("long")
+        return start.select(F.col(start.columns[0]).cast("long")).scalar()
+    return F.lit(int(start)).cast("long")
 
 
 def dense_sequence(df: DataFrame, order: list[Column | str], name: str = "seq",
@@ -55,10 +52,9 @@ def dense_sequence(df: DataFrame, order: list[Column | str], name: str = "seq",
     # One row per partition, so this window is tiny whatever the table size.
     offsets = counts.select(_PART, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFFSET))
     numbered = tagged.join(F.broadcast(offsets), _PART)
-    numbered, start_col = _with_start(numbered, start)
     local = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    out = numbered.withColumn(name, F.col(_OFFSET) + local + start_col)
-    return out.drop(_PART, _MONO, _OFFSET, "__start_value")
+    out = numbered.withColumn(name, F.col(_OFFSET) + local + _start_value(start))
+    return out.drop(_PART, _MONO, _OFFSET)
 
 
 def sequence_within(df: DataFrame, group: list[str], order: list[Column | str],
