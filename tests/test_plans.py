@@ -48,6 +48,9 @@ def test_top_k_is_a_bounded_sort(spark, sf_dir):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_visibility_uses_no_cross_join(spark, sf_dir):
-    plan = _plan(jobs.visible_orders(spark, sf_dir))
+@pytest.mark.parametrize("name", ["visible_customers", "visible_orders", "visible_fees", "visible_notes",
+                                  "visible_audit", "dashboard_by_user", "followups_by_user", "receivables_by_user",
+                                  "per_user_datasets", "top_customers", "order_list", "stage_board"])
+def test_no_cross_joins(spark, sf_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, sf_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
