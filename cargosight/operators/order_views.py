@@ -3,7 +3,7 @@ choice lists, export formatting and filter facets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargosight import vocab
@@ -142,9 +142,8 @@ def status_options(orders: DataFrame) -> DataFrame:
         )).alias("s")
     ).select("s.field", "s.value").filter(F.col("value").isNotNull())
     distinct = seen.unionByName(suggested).distinct()
-    # Distinct status values are few; the window is per field over them.
-    pos = F.row_number().over(Window.partitionBy("field").orderBy("value"))
-    return distinct.select("field", "value", pos.cast("int").alias("pos"))
+    placed = sequence_within(distinct, ["field"], [F.col("value").asc()], "pos")
+    return placed.select("field", "value", F.col("pos").cast("int").alias("pos"))
 
 
 STATUS_OPTIONS_SQL = """
@@ -179,8 +178,8 @@ def facet_values(orders: DataFrame, audit_log: DataFrame) -> DataFrame:
     tables = audit_log.select(F.lit("table_name").alias("facet"), F.col("table_name").alias("value")).filter(
         F.col("value").isNotNull())
     distinct = statuses.unionByName(tables).distinct()
-    pos = F.row_number().over(Window.partitionBy("facet").orderBy("value"))
-    return distinct.select("facet", "value", pos.cast("int").alias("pos"))
+    placed = sequence_within(distinct, ["facet"], [F.col("value").asc()], "pos")
+    return placed.select("facet", "value", F.col("pos").cast("int").alias("pos"))
 
 
 FACET_VALUES_SQL = """

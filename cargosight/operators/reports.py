@@ -203,11 +203,9 @@ SELECT CAST(d AS BIGINT) AS delivered, CAST(n - d AS BIGINT) AS other,
 def cargo_status_mix(orders: DataFrame, days: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Orders per cargo status as stored (null and '' read as "unknown") and their share."""
     status = F.coalesce(F.nullif(F.col("cargo_status"), F.lit("")), F.lit(vocab.UNKNOWN_STATUS))
-    counts = period_orders(orders, days, as_of).groupBy(status.alias("cargo_status")).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    # One row per distinct status: the total over them is a tiny window.
-    total = F.sum("orders").over(Window.partitionBy(F.lit(1)))
+    period = period_orders(orders, days, as_of)
+    counts = period.groupBy(status.alias("cargo_status")).agg(F.count(F.lit(1)).alias("orders"))
+    total = period.agg(F.count(F.lit(1))).scalar()
     return counts.select("cargo_status", "orders",
                          (F.col("orders").cast("double") / total * 100).alias("share_pct"))
 
