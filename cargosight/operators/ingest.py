@@ -91,33 +91,34 @@ def sheet_positions(raw: DataFrame) -> DataFrame:
     return sheets.select(*out)
 
 
-def typed_sheet_rows(raw: DataFrame, positions: DataFrame, owned_files: DataFrame) -> DataFrame:
+def sheet_cells(raw: DataFrame, positions: DataFrame, owned_files: DataFrame) -> DataFrame:
     """One pass over the raw rows of customer, order and fee sheets: each row gets its
-    kind, its workbook's owner (null when unowned), a blank flag, and every column of
-    its kind read by header position and typed (``<kind>__<column>``).
+    kind, its workbook's owner (null when unowned), a blank flag, and the raw cell of
+    every column of its kind read by header position (``<kind>__<column>``).
 
-    The positions table has one row per sheet; Spark's adaptive execution turns the
-    join into a broadcast when its measured size is small, and shuffles it otherwise.
+    Typing happens per kind afterwards (``_kind_rows``), which keeps each generated
+    projection small. The positions table has one row per sheet; Spark's adaptive
+    execution turns the join into a broadcast when its measured size is small.
     """
     known = positions.filter(F.col("kind") != "other")
     rows = raw.join(known, ["source_file", "sheet"], "inner").join(owned_files, "source_file", "left")
     out = [F.col("source_file"), F.col("sheet"), F.col("row_no"), F.col("kind"), F.col("owner_id")]
     for kind, labels in vocab.SHEET_HEADERS.items():
-        raws = []
+        cells = []
         for c in labels.values():
             pos = F.col(f"__pos_{kind}_{c}")
             cell = F.when(pos.isNotNull(), F.element_at("cells", pos))
-            raws.append(cell)
-            out.append(_typed_cell(c, cell).alias(f"{kind}__{c}"))
-        out.append(functools.reduce(lambda a, b: a & b, [r.isNull() for r in raws]).alias(f"{kind}__blank"))
+            cells.append(cell)
+            out.append(cell.alias(f"{kind}__{c}"))
+        out.append(functools.reduce(lambda a, b: a & b, [r.isNull() for r in cells]).alias(f"{kind}__blank"))
     return rows.select(*out)
 
 
-def _kind_rows(typed: DataFrame, kind: str) -> DataFrame:
+def _kind_rows(cells: DataFrame, kind: str) -> DataFrame:
     cols = vocab.SHEET_HEADERS[kind].values()
-    return typed.filter(F.col("kind") == kind).select(
+    return cells.filter(F.col("kind") == kind).select(
         "source_file", "sheet", "row_no", "owner_id", F.col(f"{kind}__blank").alias("__blank"),
-        *[F.col(f"{kind}__{c}").alias(c) for c in cols])
+        *[_typed_cell(c, F.col(f"{kind}__{c}")).alias(c) for c in cols])
 
 
 def _typed_cell(c: str, raw: Column) -> Column:
@@ -205,9 +206,9 @@ def import_workbooks(raw: DataFrame, manifest: DataFrame, profiles: DataFrame,
     starts = {"customers": 1, "freight_orders": 1, "fees": 1, **(start_ids or {})}
     owned = owned_workbooks(manifest, profiles)
     owned_files = owned.select("source_file", "owner_id")
-    # One read of the raw rows, typed for every kind and stored once; every branch
+    # One read of the raw rows, cells placed by header and stored once; every branch
     # below (loaded rows, links, rejects) reads the stored rows.
-    typed = cut(typed_sheet_rows(raw, sheet_positions(raw), owned_files))
+    typed = cut(sheet_cells(raw, sheet_positions(raw), owned_files))
 
     # Customers.
     c_rows = _kind_rows(typed, "customers")
