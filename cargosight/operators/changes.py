@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cargosight import schema as S
 from cargosight import vocab
+from cargosight.functions.clock import instant
 from cargosight.functions.display import derive_profit
 from cargosight.functions.text import blank_to_null, is_blank, strip_text
 from cargosight.operators.access import _small, role_flags
@@ -48,7 +49,7 @@ class ChangeResult:
 
 
 def _now(now) -> Column:
-    return F.lit(now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(str(now))).cast("timestamp")
+    return instant(now)
 
 
 def requests(events: DataFrame, table: str, action: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargosight import vocab
+from cargosight.functions.clock import instant
 from cargosight.functions.parse import parse_amount, parse_date
 from cargosight.functions.text import match_key, strip_text
 from cargosight.operators.sequence import dense_sequence
@@ -292,7 +293,7 @@ def load_report(raw: DataFrame, result: ImportResult) -> DataFrame:
 
 def as_tables(result: ImportResult, now) -> dict[str, DataFrame]:
     """The loaded rows as stored tables: orders get their customer's id, fees their order's id."""
-    ts = F.lit(now).cast("timestamp")
+    ts = instant(now)
     customers = result.customers
     cust_ids = customers.select("source_file", F.col("row_no").alias("customer_row_no"),
                                 F.col("id").alias("customer_id"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargosight import schema as S
+from cargosight.functions.clock import instant
 from cargosight.operators import access as AC
 from cargosight.operators import changes as CH
 from cargosight.operators import ingest as IN
@@ -239,7 +240,7 @@ def run_workbook_import(spark: SparkSession, src: str, dest: str, mode: str = "a
         df.select(F.lit(None).cast("string").alias("user_id"), F.lit(feed).alias("table_name"),
                   F.lit("INSERT").alias("action"), F.col("id").cast("string").alias("record_id"),
                   F.lit(None).cast("string").alias("old_row"), CH.image(df, S.TABLE_SCHEMAS[name]).alias("new_row"),
-                  F.lit(now).cast("timestamp").alias("changed_at"))
+                  instant(now).alias("changed_at"))
         for name, feed, df in (("customers", "customers", loaded["customers"]),
                                ("freight_orders", "orders", loaded["freight_orders"]),
                                ("fees", "fees", loaded["fees"]))
