@@ -114,3 +114,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
     a = R.order_list(t.freight_orders, t.customers).orderBy("seq").collect()
     b = R.order_list(t.freight_orders.repartition(13), t.customers.repartition(3)).orderBy("seq").collect()
     assert a == b
+
+
+@pytest.mark.parametrize("name", ["customer_history", "note_timeline", "stage_board", "open_followups"])
+def test_positions_do_not_depend_on_partitioning(spark, sf_dir, name):
+    from cargosight.operators import customers as C
+    from cargosight.operators import followups as N
+    from cargosight.operators import order_views as V
+    t = CrmTables(spark, sf_dir)
+    build = {
+        "customer_history": lambda o, c, n: V.customer_history(o, c),
+        "note_timeline": lambda o, c, n: N.note_timeline(n),
+        "stage_board": lambda o, c, n: C.stage_board(c),
+        "open_followups": lambda o, c, n: N.open_followups(n, c),
+    }[name]
+    plain = build(t.freight_orders, t.customers, t.notes).collect()
+    shuffled = build(t.freight_orders.repartition(17), t.customers.repartition(5), t.notes.repartition(11)).collect()
+    key = lambda r: tuple(str(v) for v in r)
+    assert sorted(plain, key=key) == sorted(shuffled, key=key)
