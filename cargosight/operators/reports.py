@@ -397,6 +397,16 @@ def due_soon_shipments(orders: DataFrame, customers: DataFrame, as_of=DEFAULT_AS
     return shipment_list(shipment_eta(orders, customers, as_of), "due_soon")
 
 
+def overdue_shipments(orders: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Shipments whose ETA has passed, whatever their cargo status, most overdue first."""
+    return shipment_list(shipment_eta(orders, customers, as_of), "overdue")
+
+
+OVERDUE_SHIPMENTS_SQL = f"""
+WITH s AS ({SHIPMENT_ETA_SQL})
+SELECT ROW_NUMBER() OVER (ORDER BY days_left, id) AS seq, * FROM s WHERE bucket = 'overdue'
+"""
+
 DUE_SOON_SHIPMENTS_SQL = f"""
 WITH s AS ({SHIPMENT_ETA_SQL})
 SELECT ROW_NUMBER() OVER (ORDER BY days_left, id) AS seq, * FROM s WHERE bucket = 'due_soon'

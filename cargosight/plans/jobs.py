@@ -98,6 +98,12 @@ def due_soon_shipments(spark: SparkSession, src: str) -> DataFrame:
     return R.due_soon_shipments(t.freight_orders, t.customers)
 
 
+def overdue_shipments(spark: SparkSession, src: str) -> DataFrame:
+    """Shipments past their ETA, most overdue first."""
+    t = _t(spark, src)
+    return R.overdue_shipments(t.freight_orders, t.customers)
+
+
 def eta_summary(spark: SparkSession, src: str) -> DataFrame:
     """Tracked, due-soon and overdue shipment counts."""
     return R.eta_summary(_t(spark, src).freight_orders)
