@@ -195,3 +195,15 @@ def test_upsert_profiles(spark, crm):
     assert (out["u3@x"].id, out["u3@x"].full_name, out["u3@x"].role) == ("u3", "Ba mới", "accountant")
     assert out["u4@x"].active is True and out["u5@x"].active is False
     assert (out["new@x"].full_name, out["new@x"].role, out["new@x"].created_at) == ("Mới hơn", "director", NOW)
+
+
+def test_now_is_utc_whatever_the_session_zone(spark, crm):
+    from pyspark.sql import functions as F
+    ev = G.events(spark, [(1, "u3", "notes", "INSERT", None, [], {"customer_id": 1, "body": "x"}, 0)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+    try:
+        row = CH.insert_notes(ev, crm["notes"], NOW).report.select(F.unix_timestamp("created_at").alias("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.t == int(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc).timestamp())
