@@ -79,10 +79,17 @@ def workbook_header_map(raw: DataFrame) -> DataFrame:
     )
 
 
-def sheet_positions(raw: DataFrame) -> DataFrame:
+def sheet_positions(raw: DataFrame, exact: bool = False) -> DataFrame:
     """Per workbook sheet, its kind and the 1-based position of each column's header
     (a later header with the same key wins), for every kind's columns at once."""
-    sheets = _sheets(raw).withColumn("__keys", F.transform("headers", lambda h: match_key(h)))
+    sheets = _sheets(raw)
+    if exact:
+        keyed = sheets.select("source_file", "sheet", F.posexplode("headers").alias("__i", "__h")).withColumn(
+            "__k", match_key("__h", exact=True)).groupBy("source_file", "sheet").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("__i", "__k"))), lambda x: x["__k"]).alias("__keys"))
+        sheets = sheets.join(keyed, ["source_file", "sheet"])
+    else:
+        sheets = sheets.withColumn("__keys", F.transform("headers", lambda h: match_key(h)))
     out = [F.col("source_file"), F.col("sheet"), F.col("kind")]
     for kind, labels in vocab.SHEET_HEADERS.items():
         for key, column in labels.items():
@@ -187,21 +194,25 @@ class ImportResult:
         ])
 
 
-def _keyed_last(df: DataFrame, key_col: str, out: str) -> DataFrame:
+def _keyed_last(df: DataFrame, key_col: str, out: str, exact: bool = False) -> DataFrame:
     """Per (file, match key) the greatest row_no, for linking within one workbook."""
-    keyed = df.select("source_file", match_key(key_col).alias("__key"), "row_no").filter(
+    keyed = df.select("source_file", match_key(key_col, exact).alias("__key"), "row_no").filter(
         F.col("__key").isNotNull() & (F.col("__key") != ""))
     return keyed.groupBy("source_file", "__key").agg(F.max("row_no").alias(out))
 
 
 def import_workbooks(raw: DataFrame, manifest: DataFrame, profiles: DataFrame,
-                     start_ids: dict[str, int | DataFrame] | None = None, cut=None) -> ImportResult:
+                     start_ids: dict[str, int | DataFrame] | None = None, cut=None,
+                     exact_keys: bool = False) -> ImportResult:
     """Run the import rules over raw sheet rows.
 
     ``start_ids`` gives the first new id per table (``customers``, ``freight_orders``,
     ``fees``), so that appended rows do not reuse existing ids; ids increase in
     (source_file, row_no) order. ``cut`` materialises the typed rows and the linked
     orders once; by default it checkpoints them in the session's checkpoint folder.
+    ``exact_keys`` computes match keys with full Unicode decomposition (a vectorised
+    pandas UDF) instead of the JVM fold, for names with ligatures or other
+    multi-character decompositions.
     """
     cut = cut or _materialise
     starts = {"customers": 1, "freight_orders": 1, "fees": 1, **(start_ids or {})}
@@ -209,7 +220,7 @@ def import_workbooks(raw: DataFrame, manifest: DataFrame, profiles: DataFrame,
     owned_files = owned.select("source_file", "owner_id")
     # One read of the raw rows, cells placed by header and stored once; every branch
     # below (loaded rows, links, rejects) reads the stored rows.
-    typed = cut(sheet_cells(raw, sheet_positions(raw), owned_files))
+    typed = cut(sheet_cells(raw, sheet_positions(raw, exact_keys), owned_files))
 
     # Customers.
     c_rows = _kind_rows(typed, "customers")
@@ -222,8 +233,8 @@ def import_workbooks(raw: DataFrame, manifest: DataFrame, profiles: DataFrame,
 
     # Orders, linked to the last customer row of the same file with the same name key.
     o_rows = _kind_rows(typed, "orders")
-    names = _keyed_last(kept_customers, "customer_name", "customer_row_no")
-    o_rows = o_rows.withColumn("__key", match_key(ORDER_LINK)).join(names, ["source_file", "__key"], "left")
+    names = _keyed_last(kept_customers, "customer_name", "customer_row_no", exact_keys)
+    o_rows = o_rows.withColumn("__key", match_key(ORDER_LINK, exact_keys)).join(names, ["source_file", "__key"], "left")
     content = functools.reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in ORDER_KEEP_FIELDS])
     o_reason = (F.when(F.col("owner_id").isNull(), F.lit("unowned_file"))
                 .when(F.col("__blank"), F.lit("blank_row"))
@@ -233,8 +244,8 @@ def import_workbooks(raw: DataFrame, manifest: DataFrame, profiles: DataFrame,
 
     # Fees, attached to the last kept order row of the same file with the same code key.
     f_rows = _kind_rows(typed, "fees")
-    codes = _keyed_last(kept_orders, "order_code", "order_row_no")
-    f_rows = f_rows.withColumn("__key", match_key(FEE_LINK)).join(codes, ["source_file", "__key"], "left")
+    codes = _keyed_last(kept_orders, "order_code", "order_row_no", exact_keys)
+    f_rows = f_rows.withColumn("__key", match_key(FEE_LINK, exact_keys)).join(codes, ["source_file", "__key"], "left")
     f_reason = (F.when(F.col("owner_id").isNull(), F.lit("unowned_file"))
                 .when(F.col("__blank"), F.lit("blank_row"))
                 .when(F.col("order_row_no").isNull(), F.lit("unlinked_fee")))

@@ -213,3 +213,12 @@ def test_dirty_workbook_cases(spark):
                        ("w1", 4, "no_name"), ("w1", 4, "unlinked_fee"), ("w2", 2, "unowned_file")]
     header_map = {(r.sheet, r.pos): r.target for r in IN.workbook_header_map(raw).collect()}
     assert header_map[("DS Khách Hàng", 1)] == "customer_name" and header_map[("DS Khách Hàng", 2)] is None
+
+
+def test_exact_keys_agree_with_the_jvm_fold_on_the_sample(spark, sf_dir):
+    t = CrmTables(spark, sf_dir)
+    fast = IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles)
+    exact = IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles, exact_keys=True)
+    key = lambda r: (r.source_file, r.row_no, r.customer_row_no)
+    assert sorted(map(key, fast.orders.collect())) == sorted(map(key, exact.orders.collect()))
+    assert fast.rejects.count() == exact.rejects.count()
