@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargosight.llm.document_sketch import fingerprint_with_neighbours
+from cargosight.llm.language_id import identify_languages, learn_languages
 from cargosight.llm.substring_dedup import remove_repeated_passages
 from cargosight.llm.suffix_dedup import remove_repeated_strings
 
@@ -30,3 +32,20 @@ def repeated_strings(spark: SparkSession, src: str) -> DataFrame:
         "doc_id", "n_bytes", _total_length("spans").alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _held_out():
+    """Marks a third of the documents, by id, that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def document_fingerprints(spark: SparkSession, src: str) -> DataFrame:
+    """Fingerprints of each document and of a version of it that is half another document."""
+    return fingerprint_with_neighbours(_documents(spark, src))
+
+
+def document_languages(spark: SparkSession, src: str) -> DataFrame:
+    """The language of each document, by models learned from two thirds of them."""
+    docs = _documents(spark, src)
+    model = learn_languages(docs.filter(~_held_out()))
+    return identify_languages(docs.select("doc_id", "text", _held_out().alias("held_out")), model).drop("text")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cargosight.llm import exchange
-from cargosight.llm.textblocks import Rolling, Words, covered, slices, sliding_min, text_bytes, window_starts
+from cargosight.llm.textblocks import Rolling, Words, covered, mix, slices, sliding_min, text_bytes, window_starts
 
 _LAST = np.iinfo(np.int64).max
 _RESULT = "doc_id bigint, n_words bigint, kept_text string, spans array<struct<start:bigint,length:bigint>>"
@@ -41,7 +41,7 @@ def _windows(rows: pa.Table, size: int, anchors: bool):
         starts = window_starts(words.first, size)
         at = starts[: len(whole)]
         ids = part.column("doc_id").fill_null(_LAST).to_numpy(zero_copy_only=False)
-        least = sliding_min(rolling.grams((size + 1) // 2), size // 2 + 1)[at] if anchors else None
+        least = mix(sliding_min(rolling.grams((size + 1) // 2), size // 2 + 1)[at]) if anchors else None  # least hashes are all small; mixed, they spread over the buckets
         yield part, words, starts, whole[at], np.repeat(ids, words.counts())[: len(whole)][at], least
 
 

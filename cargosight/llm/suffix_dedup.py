@@ -51,7 +51,7 @@ def _stretches(rows: pa.Table, size: int) -> np.ndarray:
             # Another anchor, a gap, or an anchor that just left the window and occurs in it again.
             fresh = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1) | (grams[at[:-1]] == least[:-1])])
             start, last = at[fresh], at[np.r_[fresh[1:], len(at)] - 1]
-            found.append(np.stack([least[fresh], rolling.spans(start, last + size) & _HASH, (start + base).astype(np.uint64), (last + base).astype(np.uint64)]))
+            found.append(np.stack([mix(least[fresh]), rolling.spans(start, last + size) & _HASH, (start + base).astype(np.uint64), (last + base).astype(np.uint64)]))
         base += len(data)
     return np.concatenate(found, axis=1)
 
