@@ -9,6 +9,12 @@ from cargosight.llm.document_sketch import fingerprint_with_neighbours
 from cargosight.llm.language_id import identify_languages, learn_languages
 from cargosight.llm.substring_dedup import remove_repeated_passages
 from cargosight.llm.suffix_dedup import remove_repeated_strings
+from cargosight.llm.url_rules import SPAM_HOSTS, Rule, judge_urls
+
+URL_RULES = (
+    Rule("allow", "com/"), Rule("block", "example.com/en/"), Rule("allow", "www.example.com/en/"),
+    Rule("block", "net/es/"), Rule("block", "net/fr/"), *SPAM_HOSTS,
+)
 
 
 def _documents(spark: SparkSession, src: str) -> DataFrame:
@@ -49,3 +55,8 @@ def document_languages(spark: SparkSession, src: str) -> DataFrame:
     docs = _documents(spark, src)
     model = learn_languages(docs.filter(~_held_out()))
     return identify_languages(docs.select("doc_id", "text", _held_out().alias("held_out")), model).drop("text")
+
+
+def page_verdicts(spark: SparkSession, src: str) -> DataFrame:
+    """Which pages the URL rules allow."""
+    return judge_urls(spark.read.parquet(f"{src}/pages.parquet"), URL_RULES)
