@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargosight.llm.document_sketch import fingerprint_with_neighbours
 from cargosight.llm.language_id import identify_languages, learn_languages
+from cargosight.llm.personal_data import BASE_KINDS, find_personal_data, learn_credentials
 from cargosight.llm.substring_dedup import remove_repeated_passages
 from cargosight.llm.suffix_dedup import remove_repeated_strings
+from cargosight.llm.toxicity import learn_toxicity, score_toxicity
 from cargosight.llm.url_rules import SPAM_HOSTS, Rule, judge_urls
 
 URL_RULES = (
@@ -21,7 +23,7 @@ def _documents(spark: SparkSession, src: str) -> DataFrame:
     return spark.read.parquet(f"{src}/documents.parquet")
 
 
-def _total_length(spans: str):
+def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["length"])
 
 
@@ -40,7 +42,7 @@ def repeated_strings(spark: SparkSession, src: str) -> DataFrame:
     )
 
 
-def _held_out():
+def _held_out() -> Column:
     """Marks a third of the documents, by id, that no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
@@ -60,3 +62,25 @@ def document_languages(spark: SparkSession, src: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, src: str) -> DataFrame:
     """Which pages the URL rules allow."""
     return judge_urls(spark.read.parquet(f"{src}/pages.parquet"), URL_RULES)
+
+
+def document_toxicity(spark: SparkSession, src: str) -> DataFrame:
+    """How likely each document is toxic, by a model learned from the labels of two thirds of them."""
+    docs = _documents(spark, src).select("doc_id", "text", _held_out().alias("held_out"))
+    labels = spark.read.parquet(f"{src}/labels.parquet")
+    model = learn_toxicity(docs.filter("not held_out"), labels)
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def document_personal_data(spark: SparkSession, src: str) -> DataFrame:
+    """Where each document holds personal data, with a count per kind."""
+    docs = _documents(spark, src).select("doc_id", "text")
+    found = find_personal_data(docs, learn_credentials(docs)).drop("text")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

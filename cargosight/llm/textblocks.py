@@ -92,15 +92,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
 
 
 class Words:
-    """Words (runs without ASCII white space) of a block of documents.
+    """Words of a block of documents: runs without the bytes marked in ``between``, ASCII white space by default.
 
     ``starts`` and ``ends`` are byte positions in ``data``; ``first`` holds, for each
     document and one past the last, the number of its first word.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE):
         self.data, self.offsets = data, offsets
-        inside = ~IS_SPACE[data]
+        inside = ~between[data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
