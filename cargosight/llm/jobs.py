@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargosight.llm.benchmark_leaks import find_leaks
 from cargosight.llm.document_sketch import fingerprint_with_neighbours
 from cargosight.llm.language_id import identify_languages, learn_languages
 from cargosight.llm.personal_data import BASE_KINDS, find_personal_data, learn_credentials
@@ -84,3 +85,8 @@ def document_personal_data(spark: SparkSession, src: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, src: str) -> DataFrame:
+    """Which documents hold which benchmark items, verbatim or edited."""
+    return find_leaks(_documents(spark, src), spark.read.parquet(f"{src}/benchmark.parquet"))
