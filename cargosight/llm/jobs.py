@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargosight.llm.benchmark_leaks import find_leaks
 from cargosight.llm.document_sketch import fingerprint_with_neighbours
 from cargosight.llm.language_id import identify_languages, learn_languages
+from cargosight.llm.ngram_join import join_similar
 from cargosight.llm.personal_data import BASE_KINDS, find_personal_data, learn_credentials
+from cargosight.llm.pieces import PieceModel, decode_texts, encode_texts
 from cargosight.llm.substring_dedup import remove_repeated_passages
 from cargosight.llm.suffix_dedup import remove_repeated_strings
 from cargosight.llm.toxicity import learn_toxicity, score_toxicity
@@ -90,3 +94,20 @@ def document_personal_data(spark: SparkSession, src: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, src: str) -> DataFrame:
     """Which documents hold which benchmark items, verbatim or edited."""
     return find_leaks(_documents(spark, src), spark.read.parquet(f"{src}/benchmark.parquet"))
+
+
+def piece_model(folder: str | None = None) -> PieceModel:
+    """The SentencePiece model in a folder of tokenizer files, ``TOKENIZER_DIR`` by default."""
+    return PieceModel.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_pieces(spark: SparkSession, src: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to the same text."""
+    model = piece_model()
+    decoded = decode_texts(encode_texts(_documents(spark, src).select("doc_id", "text"), model), model)
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+
+
+def similar_documents(spark: SparkSession, src: str) -> DataFrame:
+    """Which documents share at least 0.8 of their word 5-grams, as classes, links and groups."""
+    return join_similar(_documents(spark, src))

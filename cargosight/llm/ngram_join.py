@@ -188,3 +188,13 @@ def join_similar(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     own = F.when(F.col("place") != _NO_ID, F.col("place")).alias("doc_id")
     linked = signed.filter("class is not null").select(own, "class").join(known, "class").select("doc_id", "class_id", "n_links", "group_id")
     return linked.unionByName(signed.filter("class is null").select(own, own.alias("class_id"), F.lit(0).cast("bigint").alias("n_links"), own.alias("group_id")))
+
+
+def keep_one_of_similar(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``docs`` with one document, that of the least id, of each group of similar ones.
+
+    Rows without an id stay. Of rows that are equal in id and text, one stays.
+    """
+    kept = join_similar(docs, similarity).filter("doc_id = group_id").select(F.col("doc_id").alias("kept id")).distinct()
+    one = docs.filter("doc_id is not null").join(kept, F.col("doc_id") == F.col("kept id"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return one.unionByName(docs.filter("doc_id is null"))
