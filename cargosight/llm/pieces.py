@@ -78,6 +78,12 @@ class Segmenter:
             self.tables.append((shift, table))
             left = np.delete(left, one)
         self.hashes, self.ids = np.r_[hashes, np.uint64(0)], np.r_[ids, _NONE].astype(np.int32)
+        # Which hashes may begin a longer piece, by their first bits; a false one costs a lookup.
+        self.begins = np.zeros(1 << _SLOTS + 2, bool)
+        rolling = Rolling(byte_codes(model.data))
+        for length in range(1, self.longest):
+            longer = model.offsets[ids[size > length]]
+            self.begins[(rolling.spans(longer, longer + length) >> np.uint64(62 - _SLOTS)).astype(np.int64)] = True
         self.apart = not any(b" " in bytes(model.data[model.offsets[i] : model.offsets[i + 1]]).lstrip(b" ") for i in ids)
 
     def _lookup(self, hashes: np.ndarray) -> np.ndarray:
@@ -91,11 +97,14 @@ class Segmenter:
     def _edges(self, data: np.ndarray) -> dict[int, np.ndarray]:
         """For each length, the piece that starts at each position; for characters without one, unknown."""
         rolling, n, edges = Rolling(byte_codes(data)), len(data), {}
-        for length in sorted({*self.lengths, 1, 2, 3, 4}):
-            at = np.arange(max(n - length + 1, 0))
-            found = np.full(n, _NONE, np.int32)
-            found[: len(at)] = self._lookup(rolling.spans(at, at + length)) if length in self.lengths else _NONE
-            edges[length] = found
+        at = np.arange(n)
+        for length in range(1, self.longest + 1):
+            at = at[at <= n - length]
+            if length <= 4 or len(at):
+                hashes = rolling.spans(at, at + length)
+                edges[length] = np.full(n, _NONE, np.int32)
+                edges[length][at] = self._lookup(hashes)
+                at = at[self.begins[(hashes >> np.uint64(62 - _SLOTS)).astype(np.int64)]]
         width = np.where(data < 128, 1, np.where(data >= 240, 4, np.where(data >= 224, 3, np.where(data >= 192, 2, 0))))
         for length in range(1, 5):
             edges[length][(width == length) & (edges[length] == _NONE)] = _UNKNOWN
