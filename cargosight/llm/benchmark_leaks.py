@@ -7,13 +7,13 @@ edit distance give sequences that agree at most steps. A few sampled steps make
 and items that agree in one of many such hashes are compared exactly.
 
 Only windows as long as an item are embedded, where they can match. By the q-gram lemma, a window
-that needs at most k edits shares all but 3k of the item's groups of three words, so windows with
-fewer groups from the benchmark are passed over.
+that needs at most k edits shares all but 3k of the item's groups of three words, so windows that
+share fewer with every item are passed over.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +26,7 @@ from cargosight.llm.textblocks import Rolling, Words, mix, slices, sliding_min,
 
 #: Walks over each window, and sampled steps that make a walk's hash. Together they find nine in ten
 #: items at the lowest similarity, and nearly all at a higher one.
-WALKS, STEPS = 24, 2
+WALKS, STEPS = 48, 2
 #: Bytes of benchmark text that one pass over the corpus looks for; a larger benchmark takes more passes.
 TEXT_PER_PASS = 16 << 20
 #: Shorter items could stand in any text and are not looked for.
@@ -91,18 +91,26 @@ class _Items:
         groups = [Rolling(w).grams(_GROUP) for w in self.words if len(w) >= LEAST_WORDS]
         self.groups = np.unique(np.concatenate([np.zeros(0, np.uint64), *groups]))
         self.sets = [set(Rolling(w).grams(_GROUP).tolist()) for w in self.words]
+        self.maybe = np.zeros(1 << 22, bool)  # by a hash's first bits; most words of a corpus end here
+        self.maybe[(self.groups >> np.uint64(42)).astype(np.int64)] = True
         classes = defaultdict(list)
         for k, words in enumerate(self.words):
             if len(words) >= LEAST_WORDS:
                 classes[int(np.log(len(words)) / np.log(CLASS_WIDTH))].append(k)
         #: For each length of windows: the least groups one has to share, and the items by their hashes.
         self.tables: dict[int, tuple[int, dict[int, set[int]]]] = {}
+        #: For each length of windows: the items that hold a group.
+        self.holders: dict[int, dict[int, list[int]]] = {}
         for own in classes.values():
             size, found = max(len(self.words[k]) for k in own), defaultdict(set)
             filled = np.stack([np.pad(self.words[k], (0, size - len(self.words[k]))) for k in own])
             for k, row in zip(own, walk_hashes(filled).tolist(), strict=True):
                 for value in row:
                     found[value].add(k)
+            self.holders[size] = defaultdict(list)
+            for k in own:
+                for group in self.sets[k]:
+                    self.holders[size][group].append(k)
             self.tables[size] = min(len(self.words[k]) - _GROUP + 1 - _GROUP * self.edits(k) for k in own), found
 
     def edits(self, item: int) -> int:
@@ -124,7 +132,8 @@ class _Items:
     def find(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
         """Row, item, similarity, start and length of each match in a block of texts."""
         groups = Rolling(hashes).grams(_GROUP)
-        hits = among(groups, self.groups)
+        hits = self.maybe[(groups >> np.uint64(42)).astype(np.int64)]
+        hits[hits] = among(groups[hits], self.groups)
         seen = np.r_[0, np.cumsum(hits), [hits.sum()] * (_GROUP - 1)]
         least = max(min((least for least, _ in self.tables.values()), default=1), 1)
         asked = defaultdict(list)
@@ -136,15 +145,27 @@ class _Items:
             for block in range(0, len(windows), 4096):
                 yield from self._compare(windows[block : block + 4096], size, hashes, first, np.where(hits, groups, 0))
 
+    def _may_match(self, near: set[int], size: int) -> bool:
+        """Whether these groups are enough for any item that such windows are for."""
+        holders = self.holders[size]
+        shared = Counter(item for group in near if group in holders for item in holders[group])
+        return any(count >= len(self.sets[item]) - _GROUP * self.edits(item) for item, count in shared.items())
+
     def _compare(self, windows: list[tuple[int, int]], size: int, hashes: np.ndarray, first: np.ndarray, groups: np.ndarray):
-        text = np.zeros((len(windows), size), np.uint64)
-        for k, (doc, start) in enumerate(windows):
+        kept = []
+        for doc, start in windows:
+            low, high = max(start - size // 4, 0), min(start + size + size // 4, int(first[doc + 1] - first[doc]))
+            near = set(groups[first[doc] + low : first[doc] + high].tolist())
+            if self._may_match(near, size):
+                kept.append((doc, start, low, high, near))
+        if not kept:
+            return
+        text = np.zeros((len(kept), size), np.uint64)
+        for k, (doc, start, *_) in enumerate(kept):
             own = hashes[first[doc] + start : min(first[doc] + start + size, first[doc + 1])]
             text[k, : len(own)] = own
         _, table = self.tables[size]
-        for (doc, start), row in zip(windows, walk_hashes(text).tolist(), strict=True):
-            low, high = max(start - size // 4, 0), min(start + size + size // 4, int(first[doc + 1] - first[doc]))
-            near = set(groups[first[doc] + low : first[doc] + high].tolist())
+        for (doc, _, low, high, near), row in zip(kept, walk_hashes(text).tolist(), strict=True):
             for item in set().union(*(table[value] for value in row if value in table)):
                 own = self.sets[item]
                 if len(own & near) < len(own) - _GROUP * self.edits(item):
