@@ -5,19 +5,15 @@ rows of the customers they own (whatever their role, even when inactive). These
 are per-user datasets for reporting, not a security boundary: whoever can read
 the files can read every row.
 
-Scale notes. ``profiles`` is a small dimension table (users of one company).
-It is broadcast only after its row count is checked against ``MAX_USERS``.
 A visibility list pairs every sees-all user with every row, so its size is
-inherent; rows fan out to the (checked, bounded) list of sees-all users with an
-``explode`` instead of a cross join, and past the bound the fan-out becomes a
-bucketed equi-join. Per-user *totals* never fan out: they are computed once per
-owner and once overall, then attached to each user.
+inherent; rows fan out by an ``explode`` over the ids of those users, which the
+plan reads as one array. Per-user *totals* never fan out: they are computed once
+per owner and once overall, then attached to each user.
 """
 
 from __future__ import annotations
 
 import functools
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +22,6 @@ from cargosight.operators.reports import (
     DEFAULT_AS_OF, _date, count_where, is_owed, is_unpaid, period_orders, sum0,
 )
 
-# Largest user table that is broadcast or fanned out from a literal list.
-MAX_USERS = 20_000
-# Users per bucket when the sees-all list is too long to inline.
-USERS_PER_BUCKET = 2_000
-
 
 def role_flags(profiles: DataFrame) -> DataFrame:
     """Per user: active director, active accountant, and whether the user sees all rows."""
@@ -51,47 +42,18 @@ FROM profiles
 """
 
 
-def _bounded_count(df: DataFrame, limit: int) -> int:
-    """Row count, reading at most limit + 1 rows."""
-    return df.limit(limit + 1).count()
-
-
-def _small(df: DataFrame, limit: int = MAX_USERS) -> DataFrame:
-    """Broadcast a user-sized table only when its size is within the bound."""
-    return F.broadcast(df) if _bounded_count(df, limit) <= limit else df
-
-
-def _sees_all_ids(profiles: DataFrame) -> list[str] | None:
-    """The ids of sees-all users, or None when there are more than MAX_USERS of them."""
-    ids = role_flags(profiles).filter("sees_all").select("user_id").limit(MAX_USERS + 1).collect()
-    return None if len(ids) > MAX_USERS else sorted(r[0] for r in ids)
-
-
 def _fan_out(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pair every row with every sees-all user, adding ``user_id``."""
-    ids = _sees_all_ids(profiles)
-    if ids is not None:
-        users = F.array(*[F.lit(u) for u in ids]).cast("array<string>")
-        return rows.withColumn("user_id", F.explode(users))
-    viewers = role_flags(profiles).filter("sees_all").select("user_id")
-    n = viewers.count()
-    buckets = max(1, math.ceil(n / USERS_PER_BUCKET))
-    spread = rows.withColumn("__b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    placed = viewers.withColumn("__b", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
-    return spread.join(placed, "__b").drop("__b")
-
-
-def _owner_pairs(rows: DataFrame, owner_col: str, profiles: DataFrame) -> DataFrame:
-    """Pairs of a row with its owner, for owners who do not already see everything."""
-    owners = role_flags(profiles).filter(~F.col("sees_all")).select(F.col("user_id").alias(owner_col))
-    return rows.join(_small(owners), owner_col).withColumnRenamed(owner_col, "user_id")
+    viewers = role_flags(profiles).filter("sees_all").agg(F.collect_list("user_id")).scalar()
+    return rows.withColumn("user_id", F.explode(viewers))
 
 
-def _visible(rows: DataFrame, id_col: str, owner_col: str, profiles: DataFrame, out_id: str) -> DataFrame:
-    base = rows.select(F.col(id_col).alias(out_id), F.col(owner_col).alias("__owner"))
-    owned = _owner_pairs(base.filter(F.col("__owner").isNotNull()), "__owner", profiles)
-    everyone = _fan_out(base.select(out_id), profiles)
-    return owned.select("user_id", out_id).unionByName(everyone.select("user_id", out_id))
+def _visible(rows: DataFrame, owned: DataFrame, profiles: DataFrame, out_id: str) -> DataFrame:
+    """All ``rows`` for sees-all users, and those of ``owned`` (with ``owner_id``) for their other owners."""
+    owners = role_flags(profiles).filter(~F.col("sees_all")).select(F.col("user_id").alias("owner_id"))
+    mine = owned.join(owners, "owner_id").select(F.col("owner_id").alias("user_id"), F.col("id").alias(out_id))
+    everyone = _fan_out(rows.select(F.col("id").alias(out_id)), profiles)
+    return mine.unionByName(everyone.select("user_id", out_id))
 
 
 def order_owners(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -100,30 +62,31 @@ def order_owners(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(owners, "customer_id", "left")
 
 
+def _with_owner(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows that belong to a customer with an owner, with that ``owner_id``."""
+    owners = customers.filter(F.col("owner_id").isNotNull()).select(F.col("id").alias("customer_id"), "owner_id")
+    return rows.join(owners, "customer_id")
+
+
 def visible_customers(profiles: DataFrame, customers: DataFrame) -> DataFrame:
     """(user_id, customer_id) for every customer each user may see."""
-    return _visible(customers, "id", "owner_id", profiles, "customer_id")
+    return _visible(customers, customers.select("id", "owner_id"), profiles, "customer_id")
 
 
 def visible_orders(profiles: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
     """(user_id, order_id): all orders for sees-all users, otherwise orders of owned customers."""
-    return _visible(order_owners(orders.select("id", "customer_id"), customers), "id", "owner_id",
-                    profiles, "order_id")
+    return _visible(orders, _with_owner(orders.select("id", "customer_id"), customers), profiles, "order_id")
 
 
 def visible_fees(profiles: DataFrame, customers: DataFrame, orders: DataFrame, fees: DataFrame) -> DataFrame:
     """(user_id, fee_id), reached through the fee's order and its customer."""
-    order_owner = order_owners(orders.select("id", "customer_id"), customers).select(
-        F.col("id").alias("order_id"), "owner_id")
-    rows = fees.select("id", "order_id").join(order_owner, "order_id", "left")
-    return _visible(rows, "id", "owner_id", profiles, "fee_id")
+    owned = _with_owner(orders.select("id", "customer_id"), customers).select(F.col("id").alias("order_id"), "owner_id")
+    return _visible(fees, fees.select("id", "order_id").join(owned, "order_id"), profiles, "fee_id")
 
 
 def visible_notes(profiles: DataFrame, customers: DataFrame, notes: DataFrame) -> DataFrame:
     """(user_id, note_id) for notes on owned customers (authorship alone gives nothing)."""
-    owners = customers.select(F.col("id").alias("customer_id"), "owner_id")
-    rows = notes.select("id", "customer_id").join(owners, "customer_id", "left")
-    return _visible(rows, "id", "owner_id", profiles, "note_id")
+    return _visible(notes, _with_owner(notes.select("id", "customer_id"), customers), profiles, "note_id")
 
 
 def visible_audit(profiles: DataFrame, audit_log: DataFrame) -> DataFrame:
@@ -351,7 +314,7 @@ def authorize_changes(events: DataFrame, profiles: DataFrame, customers: DataFra
     ev = (events.dropDuplicates(["change_id"])
           .select("change_id", "user_id", "table_name", "action", "record_id", payload().alias("__p"),
                   F.when(record.cast("string") == F.col("record_id"), record).alias("__rid"))
-          .join(_small(flags), "user_id", "left").join(_small(active_sales), "user_id", "left"))
+          .join(flags, "user_id", "left").join(active_sales, "user_id", "left"))
     D, A = F.coalesce(F.col("D"), F.lit(False)), F.coalesce(F.col("A"), F.lit(False))
     user = F.col("user_id")
     exists = F.coalesce(F.col("__exists"), F.lit(False))

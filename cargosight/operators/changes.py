@@ -26,7 +26,7 @@ from cargosight import vocab
 from cargosight.functions.clock import instant
 from cargosight.functions.display import derive_profit
 from cargosight.functions.text import blank_to_null, is_blank, strip_text
-from cargosight.operators.access import _small, role_flags
+from cargosight.operators.access import role_flags
 from cargosight.operators.customers import board_stage
 from cargosight.operators.quality import is_junk_order
 from cargosight.operators.sequence import dense_sequence
@@ -160,7 +160,7 @@ def insert_customers(events: DataFrame, customers: DataFrame, profiles: DataFram
     acting user unless an active director names one."""
     flags = role_flags(profiles).select("user_id", F.col("is_director").alias("__director"))
     reqs = requests(events, "customers", "INSERT").filter(~is_blank(p("customer_name")))
-    reqs = reqs.join(_small(flags), "user_id", "left")
+    reqs = reqs.join(flags, "user_id", "left")
     director = F.coalesce(F.col("__director"), F.lit(False))
     rows = reqs.select(
         "change_id", F.col("user_id").alias("__actor"),
@@ -537,7 +537,7 @@ def validate_change_batch(events: DataFrame, customers: DataFrame, orders: DataF
     unknown_record = targeted.join(known, ["table_name", "__rid"], "left").filter(
         F.col("__known").isNull()).select("change_id", F.lit("unknown_record").alias("issue"))
     users = profiles.select(F.col("id").alias("user_id"))
-    unknown_user = ev.filter(F.col("user_id").isNotNull()).join(_small(users), "user_id", "left_anti").select(
+    unknown_user = ev.filter(F.col("user_id").isNotNull()).join(users, "user_id", "left_anti").select(
         "change_id", F.lit("unknown_user").alias("issue"))
     on_record = ev.filter(F.col("record_id").isNotNull())
     last = on_record.groupBy("table_name", "record_id").agg(F.max(order_key()).alias("__last"))

@@ -91,8 +91,8 @@ def dashboard_kpis(orders: DataFrame, customers: DataFrame, days: int | None = N
     return o.unionByName(c).agg(
         sum0("profit").alias("profit"),
         sum0("revenue").alias("revenue"),
-        F.sum("customer").cast("long").alias("customers"),
-        F.sum("unpaid").cast("long").alias("unpaid"),
+        F.coalesce(F.sum("customer"), F.lit(0)).cast("long").alias("customers"),
+        F.coalesce(F.sum("unpaid"), F.lit(0)).cast("long").alias("unpaid"),
     )
 
 

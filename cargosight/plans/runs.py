@@ -12,8 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
-import pandas as pd
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,12 @@ from cargosight.operators import reports as R
 from cargosight.operators.sequence import dense_sequence
 from cargosight.session import ensure_checkpoint_dir
 from cargosight.sources.tables import CrmTables, table_path
-from cargosight.sources.workbooks import workbook_bytes
+
+#: For writing exports and for reading them back: outer spaces, line breaks, quotes and nulls are kept.
+CSV_OPTIONS = {
+    "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\\N", "escape": '"', "multiLine": True,
+}
 
 AUDIT_LOG_COLUMNS = ("id", "user_id", "user_email", "table_name", "action", "record_id", "old_row", "new_row",
                      "changed_at")
@@ -47,7 +50,7 @@ def numbered_audit(new_rows: DataFrame, audit_log: DataFrame | None, profiles: D
     """Audit rows with the acting user's e-mail and ids continuing after the trail's
     largest id, increasing in (changed_at, table, record, action) order."""
     emails = profiles.select(F.col("id").alias("user_id"), F.col("email").alias("user_email"))
-    rows = new_rows.join(AC._small(emails), "user_id", "left")
+    rows = new_rows.join(emails, "user_id", "left")
     start = (audit_log.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start"))
              if audit_log is not None else 1)
     order = [F.col("changed_at"), F.col("table_name"), F.col("record_id"), F.col("action"),
@@ -301,7 +304,7 @@ def run_export_order_lists(spark: SparkSession, src: str, dest: str) -> DataFram
     # One owner may hold a large share of orders: rebalancing splits hot (owner, month)
     # partitions over several tasks; each file is in list order.
     (out.hint("rebalance", "owner_id", "month").sortWithinPartitions("seq")
-     .write.mode("errorifexists").partitionBy("owner_id", "month").option("header", True).csv(dest))
+     .write.mode("errorifexists").partitionBy("owner_id", "month").options(**CSV_OPTIONS).csv(dest))
     return export_order_counts(t.freight_orders, t.customers)
 
 
@@ -310,36 +313,3 @@ SELECT c.owner_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month, CAS
 FROM freight_orders o LEFT JOIN customers c ON c.id = o.customer_id
 WHERE o.order_date IS NOT NULL GROUP BY 1, 2
 """
-
-
-def _write_group_workbook(dest: str, columns: list[str]):
-    def write(frame: pd.DataFrame) -> pd.DataFrame:
-        owner = frame["owner_id"].iloc[0]
-        month = frame["month"].iloc[0]
-        owner_part = "__none__" if owner is None or pd.isna(owner) else str(owner)
-        folder = f"{dest.rstrip('/')}/owner_id={owner_part}/month={month}"
-        body = frame.sort_values("seq")[columns]
-        data = workbook_bytes({f"{owner_part[:18]} {month}": body})
-        fs, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
-        fs.create_dir(base, recursive=True)
-        # Written under a fixed name, so a retried task overwrites its own file.
-        with fs.open_output_stream(f"{base}/orders.xlsx") as out:
-            out.write(data)
-        return pd.DataFrame({"owner_id": [None if owner_part == "__none__" else owner_part],
-                             "month": [month], "rows": [len(frame)]})
-    return write
-
-
-def run_export_order_workbooks(spark: SparkSession, src: str, dest: str) -> DataFrame:
-    """Write the order list as one workbook per owner and month
-    (``owner_id=…/month=…/orders.xlsx``, a header line, no index column, sheet names
-    of at most 31 characters) and return the rows written per file.
-
-    A workbook cannot be split, so each (owner, month) file is built by one task;
-    the files themselves are spread over all tasks.
-    """
-    t = CrmTables(spark, src)
-    files = order_list_files(t.freight_orders, t.customers)
-    columns = ["seq"] + list(R.ORDER_LIST_COLUMNS)
-    return files.groupBy("owner_id", "month").applyInPandas(
-        _write_group_workbook(dest, columns), "owner_id string, month date, rows long")

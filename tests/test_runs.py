@@ -86,8 +86,10 @@ def test_export_round_trip(spark, tmp_path):
     src, dest = _small_dir(), str(tmp_path / "export")
     t = CrmTables(spark, src)
     counts = {(r.owner_id, r.month): r.rows for r in RU.run_export_order_lists(spark, src, dest).collect()}
-    back = spark.read.option("header", True).csv(dest)
-    assert back.count() == sum(counts.values())
     listed = R.order_list(t.freight_orders, t.customers)
-    assert sorted(int(r.id) for r in back.select("id").collect()) == sorted(r.id for r in listed.collect())
-    assert set(back.columns) >= {"seq", "id", "order_code", "owner_id", "month"}
+    written = RU.order_list_files(t.freight_orders, t.customers).drop("owner_id", "month").schema
+    back = spark.read.options(**RU.CSV_OPTIONS).schema(written).csv(dest)
+    assert back.count() == sum(counts.values())
+    # Every column of every row reads back as it was; positions count within a file.
+    columns = [c for c in listed.columns if c != "seq"]
+    assert sorted(map(tuple, back.select(columns).collect()), key=str) == sorted(map(tuple, listed.select(columns).collect()), key=str)

@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from cargosight.operators import ingest as IN
-from cargosight.operators import reports as R
-from cargosight.plans import runs as RU
 from cargosight.sources.tables import CrmTables
 from cargosight.sources.workbooks import parse_workbook, read_workbooks, workbook_bytes
 
@@ -57,15 +53,3 @@ def test_read_workbooks_feeds_the_import(spark, sf_dir, tmp_path):
     assert got == want
     ours = IN.import_workbooks(back, t.manifest, t.profiles).rejects.count()
     assert ours == IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles).rejects.count()
-
-
-def test_export_workbooks_read_back(spark, tmp_path):
-    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    dest = str(tmp_path / "xlsx")
-    counts = RU.run_export_order_workbooks(spark, src, dest).collect()
-    back = read_workbooks(spark, dest)
-    assert back.count() == sum(r.rows for r in counts)
-    t = CrmTables(spark, src)
-    assert back.count() == R.order_list(t.freight_orders, t.customers).count()
-    files = back.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()
-    assert len(files) == len(counts)
