@@ -7,6 +7,7 @@ in whole-stage code generation. Only ``match_key(..., exact=True)`` uses Python.
 from __future__ import annotations
 
 import functools
+import json
 import sys
 import unicodedata
 
@@ -55,8 +56,8 @@ def _fold_table() -> tuple[str, str]:
     Built by rule: a character maps to its compatibility decomposition (NFKD) with
     combining marks removed, when that is a single character; characters whose
     decomposition is only marks (every combining mark among them) are deleted. đ
-    and Đ, which have no decomposition, fold to d and D. Multi-character
-    decompositions (ligatures, Hangul syllables) are left to the exact mode.
+    and Đ, which have no decomposition, fold to d and D. For decompositions of several
+    characters see ``_expansions``.
     """
     src, dst, dropped = ["đ", "Đ"], ["d", "D"], []
     for cp in range(0x80, sys.maxunicode + 1):
@@ -75,6 +76,28 @@ def _fold_table() -> tuple[str, str]:
     return "".join(src + dropped), "".join(dst)
 
 
+@functools.lru_cache(maxsize=1)
+def _expansions() -> dict[str, str]:
+    """Characters that decompose into several, such as ligatures and fractions. Hangul
+    syllables are left to the exact mode."""
+    table = {}
+    for cp in range(0x80, sys.maxunicode + 1):
+        if 0xAC00 <= cp <= 0xD7A3 or 0xD800 <= cp <= 0xDFFF:
+            continue
+        folded = "".join(x for x in unicodedata.normalize("NFKD", chr(cp)) if not unicodedata.combining(x))
+        if len(folded) > 1:
+            table[chr(cp)] = folded
+    return table
+
+
+def _expand(c: Column) -> Column:
+    """Spell out the characters of ``_expansions``, looked up only in texts that hold one."""
+    table = F.from_json(F.lit(json.dumps(_expansions())), "map<string,string>")
+    characters = F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
+    spelled = F.array_join(F.transform(characters, lambda ch: F.coalesce(table[ch], ch)), "")
+    return F.when(c.rlike(_regex_class([ord(ch) for ch in _expansions()])), spelled).otherwise(c)
+
+
 def strip_text(c: ColumnOrName) -> Column:
     """Remove outer white space (any Unicode space, as ``str.strip``); null stays null."""
     ws = _whitespace_class()
@@ -107,14 +130,14 @@ def match_key(c: ColumnOrName, exact: bool = False) -> Column:
     đ/Đ become d/D, characters are decomposed (NFKD) and stripped of combining
     marks, lower-cased, trimmed, and each white-space run becomes one space.
     Null stays null. ``exact=True`` computes the same key in a vectorised pandas
-    UDF that also expands multi-character decompositions such as ligatures.
+    UDF that also decomposes Hangul syllables.
     """
     if exact:
         return _match_key_udf(_col(c))
     src, dst = _fold_table()
     ws = _whitespace_class()
     # The fold table also deletes every combining mark, so decomposed input folds too.
-    lowered = F.lower(F.translate(_col(c), src, dst))
+    lowered = F.lower(F.translate(_expand(_col(c)), src, dst))
     collapsed = F.regexp_replace(lowered, f"{ws}+", " ")
     return F.regexp_replace(collapsed, "^ | $", "")
 

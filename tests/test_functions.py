@@ -144,3 +144,10 @@ def test_combine_sources_keeps_every_row(spark):
     b = spark.createDataFrame([(1, "y")], "id long, b string")
     rows = Counter(tuple(r) for r in combine_sources([a, b, a]).collect())
     assert rows == Counter({(1, "x", None): 2, (1, None, "y"): 1})
+
+
+def test_match_key_spells_out_ligatures_and_signs(spark):
+    rows = spark.createDataFrame([("№ 5",), ("Cà phê…",), ("ﬁ ½",), ("Đức",), (None,)], "s string")
+    got = rows.select(match_key("s").alias("fast"), match_key("s", exact=True).alias("exact")).collect()
+    assert [r.fast for r in got] == [r.exact for r in got]
+    assert got[0].fast == "no 5"
