@@ -8,9 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-MONEY = T.DecimalType(20, 4)
-MONEY_SUM = T.DecimalType(30, 4)
-
 PROFILES = (
     "id STRING, full_name STRING, role STRING, active BOOLEAN, created_at TIMESTAMP, email STRING"
 )
@@ -50,6 +47,7 @@ RAW_SHEET = (
 )
 MANIFEST = "source_file STRING, owner_email STRING"
 ROSTER = "email STRING, full_name STRING, role STRING"
+WORKBOOK = "source_file STRING, owner_email STRING, content BINARY"
 
 TABLE_SCHEMAS = {
     "profiles": PROFILES,
@@ -62,17 +60,11 @@ TABLE_SCHEMAS = {
     "raw_sheet": RAW_SHEET,
     "manifest": MANIFEST,
     "roster": ROSTER,
+    "workbook": WORKBOOK,
 }
 
 # Names used in the audit trail and change feed for the stored tables.
 AUDITED_TABLES = ("customers", "orders", "fees", "notes")
-# The change feed and audit trail call the freight order table "orders".
-FEED_TO_TABLE = {
-    "customers": "customers",
-    "orders": "freight_orders",
-    "fees": "fees",
-    "notes": "notes",
-}
 
 
 def column_names(ddl: str) -> list[str]:

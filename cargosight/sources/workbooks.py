@@ -1,15 +1,13 @@
 """Spreadsheet workbooks (.xlsx) in and out.
 
-``read_workbooks`` turns a folder of workbooks into ``raw_sheet`` rows (one row
-per spreadsheet row, with the sheet's header line), the input of the import.
-Files are read with Spark's ``binaryFile`` source and parsed inside the tasks by
-``mapInPandas``: a workbook is a zip of XML parts and cannot be split, so the
-parallelism is one task per file batch, and nothing passes through the driver.
+``read_workbooks`` (a folder of files) and ``workbook_rows`` (a table of them) give
+``raw_sheet`` rows (one row per spreadsheet row, with the sheet's header line), the
+input of the import. A workbook is a zip of XML parts and cannot be split, so it is
+parsed whole inside a task by ``mapInPandas``; nothing passes through the driver.
 
-Cells keep their text as stored; a number formatted as a date becomes an ISO
-date (``yyyy-mm-dd``, with `` HH:MM:SS`` when it has a time), as a spreadsheet
-shows it. Sheets are read in workbook order; every line from the second down to
-the last used line becomes a row, blank lines included.
+Text stays as stored and numbers become plain decimals; a number formatted as a date
+becomes an ISO date (``yyyy-mm-dd``, with `` HH:MM:SS`` when it has a time). Missing
+cells, empty text and errors are null, and lines without any value are left out.
 
 ``workbook_bytes`` writes a minimal workbook (inline strings, numbers, dates)
 for exports; sheet names are cut to 31 characters.
@@ -23,9 +21,11 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargosight import schema as S
 
@@ -34,6 +34,7 @@ _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 # Built-in number formats that show dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EPOCH = dt.datetime(1899, 12, 30)
+_EPOCH_1904 = dt.datetime(1904, 1, 1)
 MAX_SHEET_NAME = 31
 
 
@@ -48,7 +49,9 @@ def _col_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """A string's text without its formatting and reading aids; ``_x000A_`` stands for a character."""
+    runs = [*node.iterfind("m:t", _NS), *node.iterfind("m:r/m:t", _NS)]
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), "".join(t.text or "" for t in runs))
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -57,7 +60,7 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     root = ET.fromstring(z.read("xl/styles.xml"))
     custom = {}
     for fmt in root.iterfind("m:numFmts/m:numFmt", _NS):
-        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", fmt.get("formatCode", "")).lower()
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]|[\\_*].', "", fmt.get("formatCode", "")).lower()
         custom[int(fmt.get("numFmtId"))] = bool(re.search(r"[dmyhs]", code))
     styles = set()
     for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)):
@@ -67,82 +70,98 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return styles
 
 
-def _serial_text(value: str) -> str:
+def _serial_text(value: str, epoch: dt.datetime) -> str:
     serial = float(value)
-    moment = _EPOCH + dt.timedelta(days=serial)
-    if serial == int(serial):
-        return moment.date().isoformat()
-    return moment.replace(microsecond=0).isoformat(sep=" ")
+    if epoch == _EPOCH and 1 <= serial < 60:
+        serial += 1  # spreadsheets count a 29 February 1900
+    moment = epoch + dt.timedelta(seconds=round(serial * 86400))
+    return moment.date().isoformat() if moment.time() == dt.time() else moment.isoformat(sep=" ")
+
+
+def _number_text(value: str) -> str:
+    """The shortest plain decimal of the stored double."""
+    text = format(Decimal(repr(float(value))), "f")
+    text = text.rstrip("0").rstrip(".") if "." in text else text
+    return "0" if text == "-0" else text
+
+
+def _cell(c, shared: list[str], date_styles: set[int], epoch: dt.datetime) -> str | None:
+    kind, v = c.get("t", "n"), c.find("m:v", _NS)
+    if kind == "inlineStr":
+        text = c.find("m:is", _NS)
+        return _text(text) or None if text is not None else None
+    if v is None or not v.text or kind == "e":
+        return None
+    if kind == "s":
+        return shared[int(v.text)] or None
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    if kind != "n":
+        return v.text
+    return _serial_text(v.text, epoch) if int(c.get("s", "0")) in date_styles else _number_text(v.text)
 
 
 def parse_workbook(source_file: str, content: bytes) -> list[tuple]:
     """raw_sheet rows (source_file, sheet, row_no, headers, cells) of one workbook."""
     z = zipfile.ZipFile(io.BytesIO(content))
-    names = set(z.namelist())
     shared = []
-    if "xl/sharedStrings.xml" in names:
+    if "xl/sharedStrings.xml" in z.namelist():
         shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
     date_styles = _date_styles(z)
     rels = {r.get("Id"): r.get("Target") for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))}
+    book = ET.fromstring(z.read("xl/workbook.xml"))
+    settings = book.find("m:workbookPr", _NS)
+    epoch = _EPOCH_1904 if settings is not None and settings.get("date1904") in ("1", "true") else _EPOCH
     out = []
-    for sheet in ET.fromstring(z.read("xl/workbook.xml")).iterfind("m:sheets/m:sheet", _NS):
+    for sheet in book.iterfind("m:sheets/m:sheet", _NS):
         target = rels[sheet.get(f"{{{_REL_NS}}}id")].lstrip("/")
-        part = target if target.startswith("xl/") else f"xl/{target}"
-        grid: dict[int, dict[int, str | None]] = {}
-        for row in ET.fromstring(z.read(part)).iterfind("m:sheetData/m:row", _NS):
-            line = int(row.get("r"))
-            cells = grid.setdefault(line, {})
-            for pos, c in enumerate(row.iterfind("m:c", _NS)):
-                col = _col_index(c.get("r")) if c.get("r") else pos
-                kind, v = c.get("t"), c.find("m:v", _NS)
-                if kind == "inlineStr":
-                    value = _text(c.find("m:is", _NS))
-                elif v is None or v.text is None:
-                    value = None
-                elif kind == "s":
-                    value = shared[int(v.text)]
-                elif kind == "b":
-                    value = "TRUE" if v.text == "1" else "FALSE"
-                elif kind in (None, "n") and int(c.get("s", "0")) in date_styles:
-                    value = _serial_text(v.text)
-                else:
-                    value = v.text
-                cells[col] = value
-        if not grid:
-            continue
-        header_cells = grid.get(1, {})
-        width = max(header_cells) + 1 if header_cells else 0
-        headers = [header_cells.get(i) for i in range(width)]
-        for line in range(2, max(grid) + 1):
-            cells = grid.get(line, {})
-            out.append((source_file, sheet.get("name"), line, headers, [cells.get(i) for i in range(width)]))
+        root = ET.fromstring(z.read(target if target.startswith("xl/") else f"xl/{target}"))
+        headers: list[str | None] = []
+        line = 0
+        for row in root.iterfind("m:sheetData/m:row", _NS):
+            line = int(row.get("r", line + 1))
+            cells, col = {}, -1
+            for c in row.iterfind("m:c", _NS):
+                col = _col_index(c.get("r")) if c.get("r") else col + 1
+                cells[col] = _cell(c, shared, date_styles, epoch)
+            if line == 1:
+                width = max((i + 1 for i, value in cells.items() if value is not None), default=0)
+                headers = [cells.get(i) for i in range(width)]
+                continue
+            values = [cells.get(i) for i in range(len(headers))]
+            if any(value is not None for value in values):
+                out.append((source_file, sheet.get("name"), line, headers, values))
     return out
 
 
-def _parse_batches(relative_to: str | None):
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for path, content in zip(batch["path"], batch["content"]):
-                name = path
-                if relative_to and name.startswith(relative_to):
-                    name = name[len(relative_to):].lstrip("/")
-                rows.extend(parse_workbook(name, bytes(content)))
-            yield pd.DataFrame(rows, columns=["source_file", "sheet", "row_no", "headers", "cells"])
-    return parse
+def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for name, content in zip(batch["source_file"], batch["content"]):
+            try:
+                rows = parse_workbook(name, bytes(content))
+            except (zipfile.BadZipFile, KeyError, ET.ParseError):
+                rows = [(name, None, None, None, None)]
+            frame = pd.DataFrame(rows, columns=["source_file", "sheet", "row_no", "headers", "cells"])
+            yield frame.astype({"row_no": "Int64"})
 
 
-def read_workbooks(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """raw_sheet rows of workbook files (``source_file``, ``content``). A file that is no
+    workbook gives one row with a null sheet."""
+    return files.select("source_file", "content").mapInPandas(_parse_batches, schema=S.RAW_SHEET)
+
+
+def read_workbooks(spark: SparkSession, path: str, relative_to: str = "") -> DataFrame:
     """raw_sheet rows of every ``.xlsx`` file under ``path`` (searched recursively).
 
     ``relative_to`` strips a leading path prefix (such as ``file:/data/``) from the
-    file names, so they match the names used in the manifest. Spark splits the
-    files into partitions by size, so a task holds at most a partition's worth of
-    workbook bytes.
+    file names, so they match the names used in the manifest. Files that are no
+    workbooks are left out.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(_parse_batches(relative_to), schema=S.RAW_SHEET)
+             .option("recursiveFileLookup", "true").load(path))
+    name = F.regexp_replace("path", f"^\\Q{relative_to}\\E/*", "") if relative_to else F.col("path")
+    return workbook_rows(files.select(name.alias("source_file"), "content")).filter(F.col("sheet").isNotNull())
 
 
 # --- writing -------------------------------------------------------------------------------
@@ -168,7 +187,7 @@ def _cell_xml(value, ref: str) -> str:
     if isinstance(value, (dt.date, pd.Timestamp)) and not isinstance(value, str):
         moment = pd.Timestamp(value).to_pydatetime().replace(tzinfo=None)
         serial = (moment - _EPOCH).total_seconds() / 86400
-        return f'<c r="{ref}" s="1"><v>{serial:g}</v></c>'
+        return f'<c r="{ref}" s="1"><v>{serial!r}</v></c>'
     if isinstance(value, (int, float)) or hasattr(value, "as_tuple"):
         return f'<c r="{ref}"><v>{value}</v></c>'
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_esc(str(value))}</t></is></c>'

@@ -8,7 +8,7 @@ import pandas as pd
 
 from cargosight.operators import ingest as IN
 from cargosight.sources.tables import CrmTables
-from cargosight.sources.workbooks import parse_workbook, read_workbooks, workbook_bytes
+from cargosight.sources.workbooks import parse_workbook, read_workbooks, workbook_bytes, workbook_rows
 
 
 def test_workbook_round_trip():
@@ -21,10 +21,10 @@ def test_workbook_round_trip():
     rows = parse_workbook("w.xlsx", data)
     assert rows[0] == ("w.xlsx", "DS Khách Hàng", 2, ["Mã KH", "Tên khách hàng", "Ngày nhập liệu"],
                        ["KH1", "Đặng Hà", "2024-04-03"])
-    assert rows[1][4] == [None, None, None]
-    assert rows[2][4] == ["KH3", "A & <B>", "1999-12-31"]
+    # The blank line is left out; the next keeps its number.
+    assert rows[1][2:] == (4, ["Mã KH", "Tên khách hàng", "Ngày nhập liệu"], ["KH3", "A & <B>", "1999-12-31"])
     long_name = "Chi tiết phí với một tên rất dài quá mức"
-    assert rows[3] == ("w.xlsx", long_name[:31], 2, ["Mã đơn hàng", "Số tiền"], ["DH1", "12.5"])
+    assert rows[2] == ("w.xlsx", long_name[:31], 2, ["Mã đơn hàng", "Số tiền"], ["DH1", "12.5"])
 
 
 def test_read_workbooks_feeds_the_import(spark, sf_dir, tmp_path):
@@ -49,7 +49,20 @@ def test_read_workbooks_feeds_the_import(spark, sf_dir, tmp_path):
     base = "file:" + str(tmp_path / "books") + "/"
     back = read_workbooks(spark, str(tmp_path / "books"), relative_to=base)
     got = sorted((r.source_file, r.sheet, r.row_no, tuple(r.cells)) for r in back.collect())
-    want = sorted((r.source_file, r.sheet, r.row_no, tuple(r.cells)) for r in t.raw_sheet.collect())
+    want = sorted((r.source_file, r.sheet, r.row_no, tuple(v or None for v in r.cells)) for r in t.raw_sheet.collect()
+                  if any(r.cells))
     assert got == want
-    ours = IN.import_workbooks(back, t.manifest, t.profiles).rejects.count()
-    assert ours == IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles).rejects.count()
+    # Blank lines, which files are read without, are no rejects then.
+    stored = t.raw_sheet.filter("exists(cells, c -> c <> '')")
+    ours, theirs = (IN.import_workbooks(rows, t.manifest, t.profiles).rejects.count() for rows in (back, stored))
+    assert ours == theirs
+
+
+def test_numbers_dates_and_files_that_are_no_workbooks(spark):
+    # Invented cells: a large number, a fraction, a date with a time.
+    frame = pd.DataFrame({"n": [1e21, 12.50, 1500.0], "when": [dt.datetime(2024, 4, 3, 6, 0), None, None]})
+    files = spark.createDataFrame([("a.xlsx", workbook_bytes({"s": frame})), ("~lock", b"not a workbook")],
+                                  "source_file string, content binary")
+    rows = {(r.source_file, r.row_no): r.cells for r in workbook_rows(files).collect()}
+    assert rows == {("a.xlsx", 2): ["1" + "0" * 21, "2024-04-03 06:00:00"], ("a.xlsx", 3): ["12.5", None],
+                    ("a.xlsx", 4): ["1500", None], ("~lock", None): None}
