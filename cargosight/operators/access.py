@@ -56,12 +56,6 @@ def _visible(rows: DataFrame, owned: DataFrame, profiles: DataFrame, out_id: str
     return mine.unionByName(everyone.select("user_id", out_id))
 
 
-def order_owners(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders with the owner of their customer (null when unlinked or the customer is gone)."""
-    owners = customers.select(F.col("id").alias("customer_id"), "owner_id")
-    return orders.join(owners, "customer_id", "left")
-
-
 def _with_owner(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Rows that belong to a customer with an owner, with that ``owner_id``."""
     owners = customers.filter(F.col("owner_id").isNotNull()).select(F.col("id").alias("customer_id"), "owner_id")
@@ -148,20 +142,22 @@ def _per_user(profiles: DataFrame, per_owner: DataFrame, overall: list[DataFrame
     return joined.select(*out)
 
 
-def _totals(rows: DataFrame, aggs: list[Column]) -> tuple[DataFrame, DataFrame]:
-    per_owner = rows.filter(F.col("owner_id").isNotNull()).groupBy("owner_id").agg(*aggs)
-    return per_owner, rows.agg(*aggs)
+def _totals(per_customer: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sum the measures of a table of totals per ``customer_id`` by owner, and over all.
+
+    Totalling per customer first keeps a busy customer's rows out of the join.
+    """
+    sums = [F.sum(m).alias(m) for m in per_customer.columns if m != "customer_id"]
+    return _with_owner(per_customer, customers).groupBy("owner_id").agg(*sums), per_customer.agg(*sums)
 
 
 def dashboard_by_user(profiles: DataFrame, customers: DataFrame, orders: DataFrame,
                       days: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each user's headline figures over the customers and orders that user may see."""
-    o = order_owners(period_orders(orders, days, as_of).select("customer_id", "profit", "revenue", "payment_status"),
-                     customers)
-    o_owner, o_all = _totals(o, [sum0("profit").alias("profit"), sum0("revenue").alias("revenue"),
-                                 count_where(is_unpaid()).alias("unpaid")])
-    c = customers.select("owner_id")
-    c_owner, c_all = _totals(c, [F.count(F.lit(1)).alias("customers")])
+    per_customer = period_orders(orders, days, as_of).groupBy("customer_id").agg(
+        sum0("profit").alias("profit"), sum0("revenue").alias("revenue"), count_where(is_unpaid()).alias("unpaid"))
+    o_owner, o_all = _totals(per_customer, customers)
+    c_owner, c_all = _totals(customers.select(F.col("id").alias("customer_id"), F.lit(1).alias("customers")), customers)
     per_owner = o_owner.join(c_owner, "owner_id", "full")
     out = _per_user(profiles, per_owner, [o_all, c_all], ["profit", "revenue", "customers", "unpaid"],
                     {"profit": "decimal(30,4)", "revenue": "decimal(30,4)", "customers": "long", "unpaid": "long"})
@@ -171,18 +167,17 @@ def dashboard_by_user(profiles: DataFrame, customers: DataFrame, orders: DataFra
 def followups_by_user(profiles: DataFrame, customers: DataFrame, notes: DataFrame,
                       as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each user's overdue and upcoming open follow-ups among the notes they may see."""
-    owners = customers.select(F.col("id").alias("customer_id"), "owner_id")
     open_notes = notes.filter(F.col("follow_up_date").isNotNull() & (F.col("done") == F.lit(False)))
-    rows = open_notes.select("customer_id", "follow_up_date").join(owners, "customer_id", "left")
     overdue = F.col("follow_up_date") < _date(as_of)
-    per_owner, overall = _totals(rows, [count_where(overdue).alias("overdue"), count_where(~overdue).alias("upcoming")])
+    per_owner, overall = _totals(open_notes.groupBy("customer_id").agg(
+        count_where(overdue).alias("overdue"), count_where(~overdue).alias("upcoming")), customers)
     return _per_user(profiles, per_owner, [overall], ["overdue", "upcoming"], {"overdue": "long", "upcoming": "long"})
 
 
 def receivables_by_user(profiles: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each user's owed orders and amount among the orders they may see."""
-    rows = order_owners(orders.filter(is_owed()).select("customer_id", "revenue"), customers)
-    per_owner, overall = _totals(rows, [F.count(F.lit(1)).alias("orders"), sum0("revenue").alias("amount")])
+    per_owner, overall = _totals(orders.filter(is_owed()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), sum0("revenue").alias("amount")), customers)
     return _per_user(profiles, per_owner, [overall], ["orders", "amount"],
                      {"orders": "long", "amount": "decimal(30,4)"})
 
@@ -190,24 +185,19 @@ def receivables_by_user(profiles: DataFrame, customers: DataFrame, orders: DataF
 def visible_counts(profiles: DataFrame, customers: DataFrame, orders: DataFrame, fees: DataFrame,
                    notes: DataFrame) -> DataFrame:
     """Per user, how many customers, orders, fees and notes they may see."""
-    owners = customers.select(F.col("id").alias("customer_id"), "owner_id")
-    order_owner = order_owners(orders.select("id", "customer_id"), customers)
-    fee_rows = fees.select("order_id").join(order_owner.select(F.col("id").alias("order_id"), "owner_id"),
-                                            "order_id", "left")
-    note_rows = notes.select("customer_id").join(owners, "customer_id", "left")
+    fee_counts = fees.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    order_customers = orders.select(F.col("id").alias("order_id"), "customer_id")
+    one = F.lit(1).cast("long").alias("n")
     parts = {
-        "customers": customers.select("owner_id"),
-        "orders": order_owner.select("owner_id"),
-        "fees": fee_rows.select("owner_id"),
-        "notes": note_rows.select("owner_id"),
+        "customers": customers.select(F.col("id").alias("customer_id"), one),
+        "orders": orders.select("customer_id", one),
+        "fees": fee_counts.join(order_customers, "order_id", "left").select("customer_id", "n"),
+        "notes": notes.select("customer_id", one),
     }
-    # One union, one aggregate per owner and one overall: each table is scanned once.
     tagged = functools.reduce(DataFrame.unionByName, [
-        df.select("owner_id", *[F.lit(1 if k == name else 0).alias(k) for k in parts]) for name, df in parts.items()
-    ])
-    aggs = [F.sum(k).cast("long").alias(k) for k in parts]
-    per_owner, overall = _totals(tagged, aggs)
-    overall = overall.select(*[F.coalesce(F.col(k), F.lit(0)).alias(k) for k in parts])
+        df.select("customer_id", *[(F.col("n") if k == name else F.lit(0)).alias(k) for k in parts])
+        for name, df in parts.items()])
+    per_owner, overall = _totals(tagged.groupBy("customer_id").agg(*[F.sum(k).alias(k) for k in parts]), customers)
     return _per_user(profiles, per_owner, [overall], list(parts), {k: "long" for k in parts})
 
 

@@ -86,21 +86,46 @@ def order_key() -> Column:
     return F.struct(F.col("changed_at"), F.col("change_id"))
 
 
-def latest_fields(reqs: DataFrame, key: Column, fields: tuple[str, ...], listed_only: bool = True) -> DataFrame:
+def gives(name: str) -> Column:
+    """True when a request lists a field and its payload holds it."""
+    return lists(name) & F.coalesce(F.map_contains_key(F.col("__p"), F.lit(name)), F.lit(False))
+
+
+def latest_fields(reqs: DataFrame, values: dict[str, tuple[Column, Column]]) -> DataFrame:
     """Per record, for each field, the value of the latest request (by changed_at, then
-    change_id) that sets it, wrapped as ``struct(v)`` so an explicit null differs from
-    "not requested" (a null struct).
+    change_id) that sets it, as ``__u_<field>``: a ``struct(v)``, so an explicit null
+    differs from "not requested" (a null struct).
 
-    One aggregate per record id; partial aggregation keeps a busy record cheap.
+    ``values`` gives, per field, when a request sets it and to what. One aggregate per
+    record id; partial aggregation keeps a busy record cheap.
     """
-    aggs = []
-    for f in fields:
-        when = lists(f) if listed_only else F.lit(True)
-        aggs.append(F.max_by(F.when(when, F.struct(p(f).alias("v"))), F.when(when, order_key())).alias(f))
-    return reqs.filter(key.isNotNull()).groupBy(key.alias("__rid")).agg(
+    aggs = [F.max_by(F.when(sets, F.struct(value.alias("v"))), F.when(sets, order_key())).alias(f"__u_{name}")
+            for name, (sets, value) in values.items()]
+    return reqs.filter(record_key().isNotNull()).groupBy(record_key().alias("__rid")).agg(
         *aggs, F.max(order_key()).alias("__last"), F.max_by(F.col("user_id"), order_key()).alias("__actor"))
 
 
+def _listed(fields: tuple[str, ...]) -> dict[str, tuple[Column, Column]]:
+    """Each field as the payload has it, set by the requests that list it."""
+    return {f: (lists(f), p(f)) for f in fields}
+
+
+def _payload_columns(ddl: str, skip: tuple[str, ...]) -> list[Column]:
+    """A table's columns, but for ``skip``, from the payload: typed, with blank text as null."""
+    columns = []
+    for f in S.T._parse_datatype_string(ddl).fields:
+        if f.name in skip:
+            continue
+        if isinstance(f.dataType, S.T.StringType):
+            value = blank_to_null(p(f.name))
+        elif isinstance(f.dataType, S.T.DateType):
+            value = F.try_to_date(p(f.name))
+        else:
+            value = p(f.name).try_cast(f.dataType)
+        columns.append(value.alias(f.name))
+    return columns
+
+
 def _new_ids(rows: DataFrame, existing: DataFrame | None, order: list, name: str = "id") -> DataFrame:
     """Give new rows consecutive ids after the largest existing id, in the given order."""
     if existing is None:
@@ -165,9 +190,7 @@ def insert_customers(events: DataFrame, customers: DataFrame, profiles: DataFram
     rows = reqs.select(
         "change_id", F.col("user_id").alias("__actor"),
         F.when(director & ~is_blank(p("owner_id")), p("owner_id")).otherwise(F.col("user_id")).alias("owner_id"),
-        p("customer_name").alias("customer_name"),
-        *[blank_to_null(p(c)).alias(c) for c in ("company", "email", "phone", "country", "segment",
-                                                   "personality", "remarks")],
+        *_payload_columns(S.CUSTOMERS, ("id", "owner_id", "stage", "created_at", "updated_at")),
         F.coalesce(blank_to_null(p("stage")), F.lit(vocab.DEFAULT_STAGE)).alias("stage"),
         _now(now).alias("created_at"), _now(now).alias("updated_at"),
     )
@@ -185,23 +208,30 @@ UPDATE_CUSTOMER_COLUMNS = ("id", "customer_name", "company", "email", "phone", "
                            "personality", "remarks", "owner_id", "stage", "updated_at")
 
 
-def _patch(stored: DataFrame, latest: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Join one request row per record onto the stored rows (by the text of the id)."""
-    upd = latest.select("__rid", "__last", "__actor", *[F.col(c).alias(f"__u_{c}") for c in fields])
-    return stored.join(upd, stored["id"] == upd["__rid"], "left").drop("__rid")
+def _patch(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Join one request row per record onto the stored rows."""
+    return stored.join(latest, stored["id"] == latest["__rid"], "left").drop("__rid")
 
 
-def update_customers(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+def update_customers(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW, with_stage: bool = False) -> ChangeResult:
     """Apply edit requests: each listed editable field takes the latest request's value
     (an explicit null sets null, '' is stored as ''); every requested customer gets
-    ``updated_at = now`` even when nothing differs; unknown ids do nothing."""
-    latest = latest_fields(requests(events, "customers", "UPDATE"), record_key(), CUSTOMER_EDITABLE)
-    joined = _patch(customers, latest, CUSTOMER_EDITABLE)
+    ``updated_at = now`` even when nothing differs; unknown ids do nothing.
+
+    ``with_stage`` also applies stage placements, by the rule of ``move_stages``, so
+    that a request for both leaves one audit row.
+    """
+    fields = CUSTOMER_EDITABLE + (("stage",) if with_stage else ())
+    joined = _patch(customers, latest_fields(requests(events, "customers", "UPDATE"), _listed(fields)))
     touched = F.col("__last").isNotNull()
     cols = []
     for c in customers.columns:
-        if c in CUSTOMER_EDITABLE:
-            cols.append(F.when(F.col(f"__u_{c}").isNotNull(), F.col(f"__u_{c}.v")).otherwise(F.col(c)).alias(c))
+        if c in fields:
+            requested, value = F.col(f"__u_{c}").isNotNull(), F.col(f"__u_{c}.v")
+            if c == "stage":
+                value = board_stage(value)
+                requested = requested & (board_stage() != value)
+            cols.append(F.when(requested, value).otherwise(F.col(c)).alias(c))
         elif c == "updated_at":
             cols.append(F.when(touched, _now(now)).otherwise(F.col(c)).alias(c))
         else:
@@ -294,21 +324,16 @@ INSERT_ORDER_COLUMNS = ("change_id", "id", "customer_id", "goods", "cargo_status
 
 def insert_orders(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
     """New orders: a customer and non-negative prices are required; profit by the form
-    rule (any payload profit is ignored); blank text becomes null."""
+    rule (any payload profit is ignored); other fields are copied, blank text as null."""
     reqs = requests(events, "orders", "INSERT")
     typed = reqs.select(
         "change_id", F.col("user_id").alias("__actor"),
-        p("customer_id").try_cast("bigint").alias("customer_id"),
-        *[blank_to_null(p(c)).alias(c) for c in ORDER_TEXT],
-        p("cost").try_cast("decimal(20,4)").alias("__cost"), p("revenue").try_cast("decimal(20,4)").alias("__rev"),
-        F.try_to_date(p("eta")).alias("eta"),
-    )
+        *_payload_columns(S.FREIGHT_ORDERS, ("id", "profit", "created_at", "updated_at")))
     ok = typed.filter(F.col("customer_id").isNotNull()
-                      & ~F.coalesce(F.col("__cost") < 0, F.lit(False)) & ~F.coalesce(F.col("__rev") < 0, F.lit(False)))
-    cost, revenue, profit = form_profit(F.col("__cost"), F.col("__rev"))
-    rows = ok.select("change_id", "__actor", "customer_id", *ORDER_TEXT, cost.alias("cost"),
-                     revenue.alias("revenue"), profit.alias("profit"), "eta",
-                     _now(now).alias("created_at"), _now(now).alias("updated_at"))
+                      & ~F.coalesce(F.col("cost") < 0, F.lit(False)) & ~F.coalesce(F.col("revenue") < 0, F.lit(False)))
+    cost, revenue, profit = form_profit(F.col("cost"), F.col("revenue"))
+    rows = ok.withColumns({"cost": cost, "revenue": revenue, "profit": profit,
+                           "created_at": _now(now), "updated_at": _now(now)})
     rows = _new_ids(rows, orders, [F.col("change_id")])
     audit = _audit(rows.withColumn("__img", image(rows, S.FREIGHT_ORDERS)), "orders", "INSERT", F.col("id"),
                    None, F.col("__img"), F.col("__actor"), _now(now))
@@ -325,16 +350,16 @@ EDIT_ORDER_COLUMNS = ("id", "changed_cols", "goods", "cargo_status", "payment_st
                       "profit", "eta")
 
 
-def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW, log_all: bool = False) -> ChangeResult:
     """Grid edits: patch only fields that really changed and recompute profit when a price changed.
 
     Texts compare trimmed with null equal to '' (a patched text is stored trimmed, or
     null when empty); prices compare as numbers (null differs from 0); ETA as a date.
     Profit after a price change is revenue - cost reading nulls as 0 (zero prices kept).
     The next table is one pass over the stored orders left-joined to one request row per order.
+    ``log_all`` also writes audit rows for requested orders in which nothing changed.
     """
-    latest = latest_fields(requests(events, "orders", "UPDATE"), record_key(), ORDER_EDITABLE)
-    joined = _patch(orders, latest, ORDER_EDITABLE)
+    joined = _patch(orders, latest_fields(requests(events, "orders", "UPDATE"), _listed(ORDER_EDITABLE)))
     proposed = {
         "goods": F.col("__u_goods.v"), "cargo_status": F.col("__u_cargo_status.v"),
         "payment_status": F.col("__u_payment_status.v"),
@@ -363,11 +388,12 @@ def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) ->
         *[new[c].alias(c) if c in ORDER_EDITABLE else profit.alias(c) if c == "profit"
           else F.when(touched, _now(now)).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c)
           for c in orders.columns],
-        cols.alias("changed_cols"), touched.alias("__touched"), F.col("__actor"),
+        cols.alias("changed_cols"), touched.alias("__touched"), F.col("__last"), F.col("__actor"),
         image(orders, S.FREIGHT_ORDERS).alias("__old_img"),
     )
     patched = after.filter("__touched")
-    audit = _audit(patched.withColumn("__new_img", image(patched, S.FREIGHT_ORDERS)), "orders", "UPDATE",
+    logged = after.filter(F.col("__last").isNotNull()) if log_all else patched
+    audit = _audit(logged.withColumn("__new_img", image(logged, S.FREIGHT_ORDERS)), "orders", "UPDATE",
                    F.col("id"), F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
     return ChangeResult(report=patched.select(*EDIT_ORDER_COLUMNS),
                         tables={"freight_orders": after.select(*orders.columns)}, audit=audit)
@@ -462,13 +488,10 @@ def move_stages(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW) -> Cha
     """Apply board placements: the latest stage request per customer, moving only those
     whose stage really changes (blank reads as the first stage on both sides, so
     applying the same placements again moves nobody)."""
-    reqs = requests(events, "customers", "UPDATE").filter(lists("stage"))
-    placed = reqs.filter(record_key().isNotNull()).groupBy(record_key().alias("__rid")).agg(
-        F.max_by(p("stage"), order_key()).alias("__placement"),
-        F.max_by(F.col("user_id"), order_key()).alias("__actor"))
-    joined = customers.join(placed, customers["id"] == placed["__rid"], "left").drop("__rid")
-    old_stage, new_stage = board_stage("stage"), board_stage("__placement")
-    moves = F.coalesce(F.col("__placement").isNotNull() & (old_stage != new_stage), F.lit(False))
+    joined = _patch(customers, latest_fields(requests(events, "customers", "UPDATE").filter(lists("stage")),
+                                             _listed(("stage",))))
+    old_stage, new_stage = board_stage("stage"), board_stage("__u_stage.v")
+    moves = F.col("__u_stage").isNotNull() & (old_stage != new_stage)
     after = joined.select(
         *[F.when(moves, new_stage).otherwise(F.col(c)).alias(c) if c == "stage"
           else F.when(moves, _now(now)).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c)
@@ -607,45 +630,85 @@ def upsert_profiles(profiles: DataFrame, roster: DataFrame, now=DEFAULT_NOW) ->
     )
 
 
-# --- generic patches (fees, notes) ---------------------------------------------------------
+# --- fee lines and note edits ---------------------------------------------------------------
 
-FEE_FIELDS = {"order_id": "bigint", "description": None, "amount": "decimal(20,4)", "fee_type": None}
-NOTE_FIELDS = {"customer_id": "bigint", "user_id": None, "body": None, "follow_up_date": "date"}
+FEE_CHANGE_COLUMNS = ("action", "ref", "id", "order_id", "description", "amount", "fee_type")
+NOTE_UPDATE_COLUMNS = ("id", "customer_id", "user_id", "body", "follow_up_date")
 
 
-def _cast(v: Column, cast: str | None) -> Column:
-    if cast == "date":
-        return F.try_to_date(v)
-    return v.try_cast(cast) if cast else v
+def patch_rows(events: DataFrame, stored: DataFrame, feed_table: str, values: dict[str, tuple[Column, Column]],
+               ddl: str, now=DEFAULT_NOW, only_set: bool = False) -> ChangeResult:
+    """Apply update requests field by field (see ``latest_fields``); other fields stay.
 
-
-def patch_rows(events: DataFrame, stored: DataFrame, feed_table: str, fields: dict[str, str | None],
-               ddl: str, now=DEFAULT_NOW) -> ChangeResult:
-    """Apply update requests field by field: each listed field takes the latest request's value."""
-    latest = latest_fields(requests(events, feed_table, "UPDATE"), record_key(), tuple(fields))
-    joined = _patch(stored, latest, tuple(fields))
-    hit = F.col("__last").isNotNull()
+    Reports and audits every stored row with a request, or with ``only_set`` only those
+    in which some request sets a field.
+    """
+    joined = _patch(stored, latest_fields(requests(events, feed_table, "UPDATE"), values))
+    requested = F.col("__last").isNotNull()
+    if only_set:
+        requested = functools.reduce(Column.__or__, [F.col(f"__u_{f}").isNotNull() for f in values])
     after = joined.select(
-        *[F.when(F.col(f"__u_{c}").isNotNull(), _cast(F.col(f"__u_{c}.v"), fields[c])).otherwise(F.col(c)).alias(c)
-          if c in fields else F.col(c) for c in stored.columns],
-        hit.alias("__touched"), "__actor", image(stored, ddl).alias("__old_img"))
+        *[F.when(F.col(f"__u_{c}").isNotNull(), F.col(f"__u_{c}.v")).otherwise(F.col(c)).alias(c)
+          if c in values else F.col(c) for c in stored.columns],
+        requested.alias("__touched"), "__actor", image(stored, ddl).alias("__old_img"))
     touched = after.filter("__touched")
     audit = _audit(touched.withColumn("__new_img", image(touched, ddl)), feed_table, "UPDATE", F.col("id"),
                    F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
-    return ChangeResult(report=touched.select("id"), tables={feed_table: after.select(*stored.columns)}, audit=audit)
+    return ChangeResult(report=touched.select(*stored.columns), tables={feed_table: after.select(*stored.columns)},
+                        audit=audit)
+
+
+def _note_values() -> dict[str, tuple[Column, Column]]:
+    body = strip_text(p("body"))
+    return {
+        "customer_id": (gives("customer_id"), p("customer_id").try_cast("bigint")),
+        "user_id": (gives("user_id"), p("user_id")),
+        "body": (gives("body") & (F.coalesce(body, F.lit("")) != ""), body),
+        "follow_up_date": (gives("follow_up_date"), F.try_to_date(p("follow_up_date"))),
+    }
 
 
-def insert_fees(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
-    """New fee lines from insert requests."""
-    reqs = requests(events, "fees", "INSERT")
-    rows = reqs.select("change_id", F.col("user_id").alias("__actor"),
-                       *[_cast(p(c), cast).alias(c) for c, cast in FEE_FIELDS.items()],
-                       _now(now).alias("created_at"))
-    rows = _new_ids(rows, fees, [F.col("change_id")])
-    audit = _audit(rows.withColumn("__img", image(rows, S.FEES)), "fees", "INSERT", F.col("id"), None,
-                   F.col("__img"), F.col("__actor"), _now(now))
-    return ChangeResult(report=rows.select("change_id", "id"),
-                        tables={"fees": fees.unionByName(_full_row(rows, S.FEES))}, audit=audit)
+def note_updates(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+    """Edit notes: text (trimmed; a blank one sets nothing, so a note never loses its text),
+    follow-up date, customer and author. Lists every note in which a request sets a field."""
+    result = patch_rows(events, notes, "notes", _note_values(), S.NOTES, now, only_set=True)
+    return ChangeResult(result.report.select(*NOTE_UPDATE_COLUMNS), result.tables, result.audit)
+
+
+def edit_notes(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+    """``note_updates`` and ``set_notes_done`` in one pass, with one audit row per requested note."""
+    done = p("done").try_cast("boolean")
+    values = {**_note_values(), "done": (lists("done") & done.isNotNull(), done)}
+    return patch_rows(events, notes, "notes", values, S.NOTES, now)
+
+
+def _new_fees(events: DataFrame, fees: DataFrame, now) -> DataFrame:
+    """New fee lines from insert requests, as given (text untrimmed)."""
+    rows = requests(events, "fees", "INSERT").select(
+        "change_id", F.col("user_id").alias("__actor"), p("order_id").try_cast("bigint").alias("order_id"),
+        p("description").alias("description"), p("amount").try_cast("decimal(20,4)").alias("amount"),
+        p("fee_type").alias("fee_type"), _now(now).alias("created_at"))
+    return _new_ids(rows, fees, [F.col("change_id")])
+
+
+def fee_changes(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+    """Insert, edit and delete fee lines, listing every line touched: new ones by the
+    change that asked for them, the others by id. A deleted line is listed once, as it was."""
+    removed = delete_rows(events, fees, "fees", S.FEES, now)
+    values = {"order_id": (gives("order_id"), p("order_id").try_cast("bigint")),
+              "description": (gives("description"), p("description")),
+              "amount": (gives("amount"), p("amount").try_cast("decimal(20,4)")),
+              "fee_type": (gives("fee_type"), p("fee_type"))}
+    edited = patch_rows(events, removed.tables["fees"], "fees", values, S.FEES, now)
+    added = _new_fees(events, fees, now)
+    added_audit = _audit(added.withColumn("__img", image(added, S.FEES)), "fees", "INSERT", F.col("id"), None,
+                         F.col("__img"), F.col("__actor"), _now(now))
+    report = _union([
+        rows.withColumns({"action": F.lit(action), "ref": F.col(ref)}).select(*FEE_CHANGE_COLUMNS)
+        for action, ref, rows in (("INSERT", "change_id", added), ("UPDATE", "id", edited.report),
+                                  ("DELETE", "id", removed.report))])
+    return ChangeResult(report, {"fees": edited.tables["fees"].unionByName(_full_row(added, S.FEES))},
+                        _union([added_audit, edited.audit, removed.audit]))
 
 
 def delete_rows(events: DataFrame, stored: DataFrame, feed_table: str, ddl: str, now=DEFAULT_NOW) -> ChangeResult:
@@ -653,7 +716,7 @@ def delete_rows(events: DataFrame, stored: DataFrame, feed_table: str, ddl: str,
     targets = _delete_targets(events, feed_table)
     doomed = stored.join(targets, stored["id"] == targets["record_id"], "inner").drop("record_id")
     audit = _audit(doomed, feed_table, "DELETE", F.col("id"), image(doomed, ddl), None, F.col("__actor"), _now(now))
-    return ChangeResult(report=doomed.select("id"),
+    return ChangeResult(report=doomed.select(*stored.columns),
                         tables={feed_table: stored.join(doomed.select("id"), "id", "left_anti")}, audit=audit)
 
 
@@ -687,7 +750,7 @@ l AS (SELECT record_id, arg_max_null(json_extract_string(new_row, '$.stage'), (c
       FROM r GROUP BY record_id),
 m AS (SELECT c.id AS customer_id, COALESCE(NULLIF(c.stage, ''), 'Tiềm năng') AS old_stage,
              COALESCE(NULLIF(l.placement, ''), 'Tiềm năng') AS new_stage
-      FROM customers c JOIN l ON CAST(c.id AS VARCHAR) = l.record_id WHERE l.placement IS NOT NULL)
+      FROM customers c JOIN l ON CAST(c.id AS VARCHAR) = l.record_id)
 SELECT * FROM m WHERE old_stage <> new_stage
 """
 

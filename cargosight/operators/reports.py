@@ -226,10 +226,9 @@ def top_customers(orders: DataFrame, customers: DataFrame, days: int | None = 36
     """
     period = period_orders(orders, days, as_of)
     any_profit = period.filter(F.col("profit").isNotNull()).exists()
-    totals = (
-        period.join(customer_names(customers), "customer_id", "inner")
-        .groupBy("customer_name").agg(sum0("profit").alias("profit"))
-    )
+    per_customer = period.groupBy("customer_id").agg(sum0("profit").alias("profit"))
+    totals = per_customer.join(customer_names(customers), "customer_id").groupBy("customer_name").agg(
+        sum0("profit").alias("profit"))
     top = totals.orderBy(F.col("profit").desc(), F.col("customer_name").asc()).limit(int(k)).filter(any_profit)
     # At most k rows remain, so numbering them in one window is free.
     rank = F.row_number().over(Window.orderBy(F.col("profit").desc(), F.col("customer_name").asc()))
@@ -467,12 +466,10 @@ FROM freight_orders WHERE {_OWED_SQL}
 
 
 def _owed_by_name(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return (
-        orders.filter(is_owed())
-        .join(customer_names(customers), "customer_id", "inner")
-        .groupBy("customer_name")
-        .agg(sum0("revenue").alias("owed"), F.count(F.lit(1)).cast("long").alias("orders"))
-    )
+    per_customer = orders.filter(is_owed()).groupBy("customer_id").agg(
+        sum0("revenue").alias("owed"), F.count(F.lit(1)).alias("orders"))
+    return per_customer.join(customer_names(customers), "customer_id").groupBy("customer_name").agg(
+        sum0("owed").alias("owed"), F.sum("orders").alias("orders"))
 
 
 def receivables_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from cargosight.session import ensure_checkpoint_dir
 
-_PART, _MONO, _OFFSET, _N = "__part", "__mono", "__offset", "__n"
-_GROUP_START = "__start"
+_PART, _MONO, _OFFSET, _N, _FIRST = "__part", "__mono", "__offset", "__n", "__first"
 
 
 def _start_value(start: int | DataFrame) -> Column:
@@ -35,18 +34,20 @@ def _start_value(start: int | DataFrame) -> Column:
     return F.lit(int(start)).cast("long")
 
 
+def _sorted_rows(df: DataFrame, order: list[Column | str]) -> DataFrame:
+    """The rows sorted and stored once, each tagged with its partition and place."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return (df.orderBy(*order).withColumn(_PART, F.spark_partition_id())
+            .withColumn(_MONO, F.monotonically_increasing_id()).checkpoint(eager=True))
+
+
 def dense_sequence(df: DataFrame, order: list[Column | str], name: str = "seq",
                    start: int | DataFrame = 1) -> DataFrame:
     """Number rows start, start+1, ... in the given order (the order must be total).
 
     Runs the sort and writes the tagged rows to the checkpoint folder when called.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (
-        df.orderBy(*order)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_MONO, F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
+    tagged = _sorted_rows(df, order)
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_N))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition, so this window is tiny whatever the table size.
@@ -62,16 +63,17 @@ def sequence_within(df: DataFrame, group: list[str], order: list[Column | str],
     """1-based position of each row within its group (nulls form one group).
 
     Equivalent to ``row_number().over(partitionBy(group).orderBy(order))`` but a hot
-    group does not end up in one task: rows get a global number over
-    (group, order), and each group's first number is subtracted.
+    group does not end up in one task: rows are sorted by (group, order), and each
+    partition's share of a group starts after the shares of the partitions before it.
     """
-    keys = [F.col(g).asc_nulls_first() for g in group]
-    numbered = dense_sequence(df, keys + list(order), "__global")
+    tagged = _sorted_rows(df, [F.col(g).asc_nulls_first() for g in group] + list(order))
     aliases = [f"__g{i}" for i in range(len(group))]
-    starts = numbered.groupBy(*[F.col(g).alias(a) for g, a in zip(group, aliases)]).agg(
-        F.min("__global").alias(_GROUP_START)
-    )
-    cond = [numbered[g].eqNullSafe(starts[a]) for g, a in zip(group, aliases)]
-    out = numbered.join(starts, cond, "inner")
-    out = out.withColumn(name, F.col("__global") - F.col(_GROUP_START) + F.lit(1))
-    return out.drop("__global", _GROUP_START, *aliases)
+    shares = tagged.groupBy(_PART, *[F.col(g).alias(a) for g, a in zip(group, aliases)]).agg(
+        F.min(_MONO).alias(_FIRST), F.count(F.lit(1)).alias(_N))
+    # A group has at most one share per partition, so this window is small whatever its size.
+    before = Window.partitionBy(*aliases).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = shares.select(F.col(_PART).alias("__p"), *aliases, _FIRST,
+                            F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFFSET))
+    same = [tagged[_PART] == offsets["__p"], *[tagged[g].eqNullSafe(offsets[a]) for g, a in zip(group, aliases)]]
+    place = F.col(_OFFSET) + F.col(_MONO) - F.col(_FIRST) + F.lit(1)
+    return tagged.join(offsets, same).withColumn(name, place).drop(_PART, _MONO, _OFFSET, _FIRST, "__p", *aliases)

@@ -352,8 +352,7 @@ def receivables_by_user(spark: SparkSession, src: str) -> DataFrame:
 
 def per_user_datasets(spark: SparkSession, src: str) -> DataFrame:
     """Per user, the number of customers, orders, fees and notes in their dataset."""
-    t = _t(spark, src)
-    return AC.visible_counts(t.profiles, t.customers, t.freight_orders, t.fees, t.notes)
+    return RU.run_per_user_datasets(spark, src, scratch_path(spark, "per-user"))
 
 
 def authorize_changes(spark: SparkSession, src: str) -> DataFrame:
@@ -436,6 +435,18 @@ def set_notes_done(spark: SparkSession, src: str) -> DataFrame:
     return CH.set_notes_done(t.change_event, t.notes).report
 
 
+def note_updates(spark: SparkSession, src: str) -> DataFrame:
+    """Notes after requested edits of text, follow-up date, customer and author."""
+    t = _t(spark, src)
+    return CH.note_updates(t.change_event, t.notes).report
+
+
+def fee_changes(spark: SparkSession, src: str) -> DataFrame:
+    """Fee lines that requests add, edit or delete."""
+    t = _t(spark, src)
+    return CH.fee_changes(t.change_event, t.fees).report
+
+
 def validate_change_batch(spark: SparkSession, src: str) -> DataFrame:
     """Issues that quarantine change events."""
     t = _t(spark, src)
@@ -459,6 +470,11 @@ def recent_changes(spark: SparkSession, src: str) -> DataFrame:
     return AU.recent_changes(_t(spark, src).audit_log)
 
 
+def field_changes(spark: SparkSession, src: str) -> DataFrame:
+    """Each logged edit field by field, old and new."""
+    return AU.field_changes(_t(spark, src).audit_log)
+
+
 def audit_replay(spark: SparkSession, src: str) -> DataFrame:
     """Each audited record's latest state from the trail."""
     return AU.audit_replay(_t(spark, src).audit_log)
@@ -501,22 +517,42 @@ def import_rejects(spark: SparkSession, src: str) -> DataFrame:
 
 
 def workbook_import(spark: SparkSession, src: str) -> DataFrame:
-    """Per-file load report of the whole import."""
-    t = _t(spark, src)
-    return IN.load_report(t.raw_sheet, IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles))
+    """Append the workbooks' rows to the tables; the per-file load report."""
+    return RU.run_workbook_import(spark, src, scratch_path(spark, "workbook-import"))
+
+
+def read_workbooks(spark: SparkSession, src: str) -> DataFrame:
+    """Sheet rows of the workbook files, ready for the import."""
+    return RU.run_read_workbooks(spark, src, scratch_path(spark, "workbooks"))
 
 
 # --- end-to-end jobs -------------------------------------------------------------------------
 
 def apply_change_batch(spark: SparkSession, src: str) -> DataFrame:
-    """Outcome of every change in the feed (refused, unknown_record, rejected, superseded, applied)."""
-    return RU.change_outcomes(_t(spark, src))
+    """Apply the feed; the outcome of every change (refused, unknown_record, rejected, superseded, applied)."""
+    return RU.run_change_batch(spark, src, scratch_path(spark, "change-batch"))
+
+
+def changed_row_counts(spark: SparkSession, src: str) -> DataFrame:
+    """Rows that the feed adds to, removes from and changes in each table."""
+    t = _t(spark, src)
+    _, tables, _ = RU.apply_change_batch(t)
+    return RU.changed_row_counts(t, t.with_tables(**tables))
 
 
 def export_order_lists(spark: SparkSession, src: str) -> DataFrame:
     """Rows per export file (owner, month) of the order list."""
-    t = _t(spark, src)
-    return RU.export_order_counts(t.freight_orders, t.customers)
+    return RU.run_export_order_lists(spark, src, scratch_path(spark, "order-lists"))
+
+
+def export_receivables(spark: SparkSession, src: str) -> DataFrame:
+    """Owed orders and amount per owner's receivables file."""
+    return RU.run_export_receivables(spark, src, scratch_path(spark, "receivables"))
+
+
+def user_reports(spark: SparkSession, src: str) -> DataFrame:
+    """The records that each report page shows to one user in sales."""
+    return RU.run_user_reports(spark, src, scratch_path(spark, "user-reports"))
 
 
 def audit_stream(spark: SparkSession, src: str) -> DataFrame:

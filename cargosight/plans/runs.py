@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 from cargosight import schema as S
 from cargosight.functions.clock import instant
 from cargosight.operators import access as AC
+from cargosight.operators import audit as AU
 from cargosight.operators import changes as CH
+from cargosight.operators import customers as CU
+from cargosight.operators import followups as FO
 from cargosight.operators import ingest as IN
 from cargosight.operators import reports as R
 from cargosight.operators.sequence import dense_sequence
 from cargosight.session import ensure_checkpoint_dir
 from cargosight.sources.tables import CrmTables, table_path
+from cargosight.sources.workbooks import workbook_rows
 
 #: For writing exports and for reading them back: outer spaces, line breaks, quotes and nulls are kept.
 CSV_OPTIONS = {
@@ -48,13 +52,14 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def numbered_audit(new_rows: DataFrame, audit_log: DataFrame | None, profiles: DataFrame) -> DataFrame:
     """Audit rows with the acting user's e-mail and ids continuing after the trail's
-    largest id, increasing in (changed_at, table, record, action) order."""
+    largest id, increasing in (changed_at, step if given, table, record, action) order."""
     emails = profiles.select(F.col("id").alias("user_id"), F.col("email").alias("user_email"))
     rows = new_rows.join(emails, "user_id", "left")
     start = (audit_log.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start"))
              if audit_log is not None else 1)
-    order = [F.col("changed_at"), F.col("table_name"), F.col("record_id"), F.col("action"),
-             F.xxhash64("old_row", "new_row")]
+    steps = [c for c in ("step",) if c in new_rows.columns]
+    order = [F.col(c) for c in ("changed_at", *steps, "table_name", "record_id", "action")]
+    order.append(F.xxhash64("old_row", "new_row"))
     return dense_sequence(rows, order, "id", start).select(*AUDIT_LOG_COLUMNS)
 
 
@@ -107,82 +112,67 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | None = None,
                        cut=checkpointed):
-    """Apply the applied events of a batch in dependency order.
-
-    Returns (outcomes, next tables, audit rows). Customers change first (inserts,
-    edits, stage moves, deletes with their cascades), then orders, fees and notes,
-    each step working on the previous step's next version. Every change operator
-    reads its input table once, so a chain stays a small plan; ``cut`` materialises
-    the tables at the end of each chain (customers with their cascades, orders with
-    theirs, fees and notes) and the audit rows once, so each table is written once
-    per chain rather than once per step, and a lost executor redoes one chain.
+    """Apply the applied events of a batch.
+
+    Returns (outcomes, next tables, audit rows). Inserts and edits come first, deletions
+    last: cascades then reach rows that the batch added, and no new row takes the id of a
+    deleted one. There is one audit row per applied event and per cascaded change;
+    ``step`` keeps the order of several changes to one record. ``cut`` materialises the
+    tables that changed before the deletions and at the end, so a lost executor redoes
+    one half.
     """
     events = events if events is not None else t.change_event
     outcomes = cut(change_outcomes(t, events))
     applied = cut(events.dropDuplicates(["change_id"]).join(
         outcomes.filter(F.col("outcome") == "applied").select("change_id"), "change_id", "left_semi"))
-    audits = []
-
-    def step(result: CH.ChangeResult) -> CH.ChangeResult:
-        if result.audit is not None:
-            audits.append(result.audit)
-        return result
-
     # The (table, action) kinds present: at most twelve, so reading them is bounded.
     kinds = {(r.table_name, r.action) for r in applied.select("table_name", "action").distinct().collect()}
-    stage_moves = applied.filter(F.array_contains("changed_cols", "stage")).limit(1).count() > 0
-
-    def has(table: str, action: str) -> bool:
-        return (table, action) in kinds
-
-    customers, notes, orders, fees = t.customers, t.notes, t.freight_orders, t.fees
-    # Customers, with the cascades of their deletion; then one cut for the three tables.
-    if has("customers", "INSERT"):
-        customers = step(CH.insert_customers(applied, customers, t.profiles, now)).tables["customers"]
-    if has("customers", "UPDATE"):
-        customers = step(CH.update_customers(applied, customers, now)).tables["customers"]
-        if stage_moves:
-            customers = step(CH.move_stages(applied, customers, now)).tables["customers"]
-    if has("customers", "DELETE"):
-        deleted = step(CH.delete_customers(applied, customers, notes, orders, now))
-        customers, notes, orders = (deleted.tables["customers"], deleted.tables["notes"],
-                                    deleted.tables["freight_orders"])
-    customers, notes, orders = cut(customers), cut(notes), cut(orders)
-    # Orders, with the fee lines of deleted orders.
-    if has("orders", "INSERT"):
-        orders = step(CH.insert_orders(applied, orders, now)).tables["freight_orders"]
-    if has("orders", "UPDATE"):
-        orders = step(CH.apply_order_edits(applied, orders, now)).tables["freight_orders"]
-    if has("orders", "DELETE"):
-        gone = step(CH.delete_orders(applied, orders, fees, now))
-        orders, fees = gone.tables["freight_orders"], gone.tables["fees"]
-    orders, fees = cut(orders), cut(fees)
-    if has("fees", "INSERT"):
-        fees = step(CH.insert_fees(applied, fees, now)).tables["fees"]
-    if has("fees", "UPDATE"):
-        fees = step(CH.patch_rows(applied, fees, "fees", CH.FEE_FIELDS, S.FEES, now)).tables["fees"]
-    if has("fees", "DELETE"):
-        fees = step(CH.delete_rows(applied, fees, "fees", S.FEES, now)).tables["fees"]
-    if has("notes", "INSERT"):
-        notes = step(CH.insert_notes(applied, notes, now)).tables["notes"]
-    if has("notes", "UPDATE"):
-        notes = step(CH.patch_rows(applied, notes, "notes", CH.NOTE_FIELDS, S.NOTES, now)).tables["notes"]
-        notes = step(CH.set_notes_done(applied, notes, now)).tables["notes"]
-    if has("notes", "DELETE"):
-        notes = step(CH.delete_rows(applied, notes, "notes", S.NOTES, now)).tables["notes"]
-    fees, notes = cut(fees), cut(notes)
-    tables = {"customers": customers, "freight_orders": orders, "fees": fees, "notes": notes}
+    tables = {name: getattr(t, name) for name in ("customers", "freight_orders", "fees", "notes")}
+    changed: set[str] = set()
+    audits = []
+
+    def step(result: CH.ChangeResult) -> None:
+        audits.append(result.audit.withColumn("step", F.lit(len(audits))))
+        tables.update(result.tables)
+        changed.update(result.tables)
+
+    def store() -> None:
+        tables.update({name: cut(tables[name]) for name in sorted(changed)})
+        changed.clear()
+
+    if ("customers", "INSERT") in kinds:
+        step(CH.insert_customers(applied, tables["customers"], t.profiles, now))
+    if ("customers", "UPDATE") in kinds:
+        step(CH.update_customers(applied, tables["customers"], now, with_stage=True))
+    if ("orders", "INSERT") in kinds:
+        step(CH.insert_orders(applied, tables["freight_orders"], now))
+    if ("orders", "UPDATE") in kinds:
+        step(CH.apply_order_edits(applied, tables["freight_orders"], now, log_all=True))
+    if any(table == "fees" for table, _ in kinds):
+        step(CH.fee_changes(applied, tables["fees"], now))
+    if ("notes", "INSERT") in kinds:
+        step(CH.insert_notes(applied, tables["notes"], now))
+    if ("notes", "UPDATE") in kinds:
+        step(CH.edit_notes(applied, tables["notes"], now))
+    store()
+    if ("notes", "DELETE") in kinds:
+        step(CH.delete_rows(applied, tables["notes"], "notes", S.NOTES, now))
+    if ("orders", "DELETE") in kinds:
+        step(CH.delete_orders(applied, tables["freight_orders"], tables["fees"], now))
+    if ("customers", "DELETE") in kinds:
+        step(CH.delete_customers(applied, tables["customers"], tables["notes"], tables["freight_orders"], now))
+    store()
     if not audits:
-        audits.append(t.audit_log.limit(0).select(*[c for c in AUDIT_LOG_COLUMNS if c not in ("id", "user_email")]))
+        return outcomes, tables, t.audit_log.limit(0).select(*CH.AUDIT_COLUMNS, F.lit(0).alias("step"))
     return outcomes, tables, cut(functools.reduce(DataFrame.unionByName, audits))
 
 
 def run_change_batch(spark: SparkSession, src: str, dest: str, now=CH.DEFAULT_NOW,
                      audit_dir: str | None = None) -> DataFrame:
     """Validate, authorise, apply, stamp and audit a change batch; write every table to
-    ``dest``, the refused and rejected events to ``dest/quarantine``, the rows changed
-    per table to ``dest/changed_rows``, and return the per-event outcomes (read back
-    from what was written)."""
+    ``dest``, the events not applied to ``dest/quarantine``, the faults found in any event
+    to ``dest/change_issues``, the rows changed per table to ``dest/changed_rows``, and
+    return the per-event outcomes (read back from what was written)."""
     t = CrmTables(spark, src)
     outcomes, tables, audit = apply_change_batch(t, now)
     write_table(outcomes, _path(dest, "change_outcomes"))
@@ -190,6 +180,8 @@ def run_change_batch(spark: SparkSession, src: str, dest: str, now=CH.DEFAULT_NO
     held = t.change_event.join(written.filter(F.col("outcome") != "applied").select("change_id", "outcome"),
                                "change_id", "inner")
     write_table(held, _path(dest, "quarantine"))
+    write_table(CH.validate_change_batch(t.change_event, t.customers, t.freight_orders, t.fees, t.notes, t.profiles),
+                _path(dest, "change_issues"))
     for name, df in tables.items():
         write_table(df, _path(dest, name))
     append_audit(audit, t.audit_log, t.profiles, audit_dir or _path(dest, "audit_log"))
@@ -198,14 +190,24 @@ def run_change_batch(spark: SparkSession, src: str, dest: str, now=CH.DEFAULT_NO
 
 
 def changed_row_counts(before: CrmTables, after: CrmTables) -> DataFrame:
-    """Rows added, removed or changed per table between two versions (by id and full row)."""
+    """Per table, the rows of two versions and how many were added, removed or changed.
+
+    Rows are matched by id; one that differs only in ``updated_at`` did not change.
+    Only ids and digests of the rows are shuffled.
+    """
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     parts = []
     for name in ("customers", "freight_orders", "fees", "notes"):
-        old = getattr(before, name).select("id", F.xxhash64(*getattr(before, name).columns).alias("__h_old"))
-        new = getattr(after, name).select("id", F.xxhash64(*getattr(after, name).columns).alias("__h_new"))
-        diff = old.join(new, "id", "full").filter(~F.col("__h_old").eqNullSafe(F.col("__h_new")))
-        parts.append(diff.agg(F.count(F.lit(1)).alias("changed_rows")).select(F.lit(name).alias("table_name"),
-                                                                               "changed_rows"))
+        compared = [c for c in S.column_names(S.TABLE_SCHEMAS[name]) if c != "updated_at"]
+        digest, none = F.sha2(F.to_json(F.struct(*compared), options), 256), F.lit(None).cast("string")
+        versions = getattr(before, name).select("id", digest.alias("old"), none.alias("new")).unionByName(
+            getattr(after, name).select("id", none.alias("old"), digest.alias("new")))
+        rows = versions.groupBy("id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        parts.append(rows.agg(
+            F.count("old").alias("before"), F.count("new").alias("after"),
+            R.count_where(F.col("old").isNull()).alias("added"), R.count_where(F.col("new").isNull()).alias("removed"),
+            R.count_where(F.col("old") != F.col("new")).alias("changed"),
+        ).select(F.lit(name).alias("table_name"), "*"))
     return functools.reduce(DataFrame.unionByName, parts)
 
 
@@ -216,18 +218,19 @@ def run_workbook_import(spark: SparkSession, src: str, dest: str, mode: str = "a
     """Import the workbooks of ``src/raw_sheet`` into new table versions under ``dest``.
 
     Every file is validated (owner known, rows typed and linked) before anything is
-    written. ``append`` adds to the existing tables with ids after their largest;
-    ``replace`` swaps them whole. Rejected rows go to ``dest/import_rejects`` and
+    written. ``append`` adds to the existing tables; ``replace`` swaps them whole, and
+    refuses when no customer can be loaded. New ids follow the largest existing one in
+    both modes, so notes and audit rows never point at strangers. Rejected rows go to ``dest/import_rejects`` and
     each inserted row gets an audit row with a null user. Returns the per-file report.
     """
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
     t = CrmTables(spark, src)
-    starts = {}
-    if mode == "append":
-        for name in ("customers", "freight_orders", "fees"):
-            starts[name] = getattr(t, name).agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start"))
+    starts = {name: getattr(t, name).agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start"))
+              for name in ("customers", "freight_orders", "fees")}
     result = IN.import_workbooks(t.raw_sheet, t.manifest, t.profiles, starts, cut=checkpointed)
+    if mode == "replace" and result.kept["customers"].isEmpty():
+        raise ValueError("no customer can be loaded from these workbooks, so the tables are not replaced")
     # Validate first: the loaded rows and rejects are written to a staging folder and
     # read back, so the table writes below all see the same, complete import.
     staged = f"{dest.rstrip('/')}/_staged"
@@ -289,12 +292,6 @@ def order_list_files(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return listed.join(owners, "id", "left").withColumn("month", F.trunc("order_date", "month"))
 
 
-def export_order_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Rows per export file (owner, month) of the default order list."""
-    files = order_list_files(orders, customers)
-    return files.groupBy("owner_id", "month").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def run_export_order_lists(spark: SparkSession, src: str, dest: str) -> DataFrame:
     """Write the order list as CSV, one folder per owner and month, with a header line
     and no index column; return the rows written per file."""
@@ -305,7 +302,8 @@ def run_export_order_lists(spark: SparkSession, src: str, dest: str) -> DataFram
     # partitions over several tasks; each file is in list order.
     (out.hint("rebalance", "owner_id", "month").sortWithinPartitions("seq")
      .write.mode("errorifexists").partitionBy("owner_id", "month").options(**CSV_OPTIONS).csv(dest))
-    return export_order_counts(t.freight_orders, t.customers)
+    written = spark.read.schema(files.schema).options(**CSV_OPTIONS).csv(dest)
+    return written.groupBy("owner_id", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
 EXPORT_ORDER_LISTS_SQL = """
@@ -313,3 +311,90 @@ SELECT c.owner_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month, CAS
 FROM freight_orders o LEFT JOIN customers c ON c.id = o.customer_id
 WHERE o.order_date IS NOT NULL GROUP BY 1, 2
 """
+
+
+def run_export_receivables(spark: SparkSession, src: str, dest: str) -> DataFrame:
+    """Write the orders still owed as CSV, one folder per owner of the customer (one for
+    those without an owner), and return the orders and amount written per owner."""
+    t = CrmTables(spark, src)
+    owners = t.customers.select(F.col("id").alias("customer_id"), "customer_name", "owner_id")
+    owed = t.freight_orders.filter(R.is_owed()).join(owners, "customer_id", "left").select(
+        *R.RECEIVABLE_COLUMNS, "owner_id")
+    (owed.hint("rebalance", "owner_id").write.mode("errorifexists").partitionBy("owner_id")
+     .options(**CSV_OPTIONS).csv(dest))
+    written = spark.read.schema(owed.schema).options(**CSV_OPTIONS).csv(dest)
+    return written.groupBy("owner_id").agg(F.count(F.lit(1)).alias("rows"), R.sum0("revenue").alias("owed"))
+
+
+EXPORT_RECEIVABLES_SQL = """
+SELECT c.owner_id, COUNT(*) AS rows, CAST(COALESCE(SUM(o.revenue), 0) AS DECIMAL(30,4)) AS owed
+FROM freight_orders o LEFT JOIN customers c ON c.id = o.customer_id
+WHERE COALESCE(contains(lower(o.payment_status), 'chưa'), false)
+   OR COALESCE(contains(lower(o.debt_note), 'chưa'), false)
+GROUP BY 1
+"""
+
+
+# --- reports for one user ---------------------------------------------------------------------
+
+def tables_for(t: CrmTables, user_id: str | None) -> CrmTables:
+    """The tables cut down to the rows that one user sees, so that any report runs on them.
+
+    Reads one row back, the user's role. An unknown user sees nothing.
+    """
+    role = AC.role_flags(t.profiles).filter(F.col("user_id") == F.lit(user_id)).head()
+    if role is not None and role.sees_all:
+        return t
+    own = F.col("owner_id") == F.lit(user_id if role is not None else None)
+
+    def linked(rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+        return rows.join(parents.select(F.col("id").alias(key)), key, "left_semi").select(*rows.columns)
+
+    customers = t.customers.filter(own)
+    orders = linked(t.freight_orders, "customer_id", customers)
+    return t.with_tables(customers=customers, freight_orders=orders, fees=linked(t.fees, "order_id", orders),
+                         notes=linked(t.notes, "customer_id", customers), audit_log=t.audit_log.filter(F.lit(False)))
+
+
+def first_seller(t: CrmTables) -> str | None:
+    """The smallest id of a user in sales who owns a customer."""
+    owners = t.customers.select(F.col("owner_id").alias("id"))
+    return t.profiles.filter(F.col("role") == "sales").join(owners, "id", "left_semi").agg(F.min("id")).head()[0]
+
+
+def run_user_reports(spark: SparkSession, src: str, dest: str, user_id: str | None = None) -> DataFrame:
+    """Write every report page for one user (by default ``first_seller``) to
+    ``dest/<report>.parquet``, from only the rows that the user sees, and return the
+    records that each report shows."""
+    t = CrmTables(spark, src)
+    seen = tables_for(t, user_id if user_id is not None else first_seller(t))
+    reports = {
+        "customers": ("id", seen.customers),
+        "orders": ("id", R.order_list(seen.freight_orders, seen.customers)),
+        "stages": ("customer_id", CU.stage_board(seen.customers)),
+        "shipments": ("id", R.shipment_eta(seen.freight_orders, seen.customers)),
+        "receivables": ("id", R.receivables(seen.freight_orders, seen.customers)),
+        "followups": ("id", FO.open_followups(seen.notes, seen.customers)),
+        "changes": ("id", AU.recent_changes(seen.audit_log)),
+    }
+    write_table(R.dashboard_kpis(seen.freight_orders, seen.customers), _path(dest, "dashboard_kpis"))
+    shown = []
+    for name, (key, report) in reports.items():
+        write_table(report, _path(dest, name))
+        shown.append(spark.read.schema(report.schema).parquet(_path(dest, name)).select(
+            F.lit(name).alias("report"), F.col(key).alias("record_id")))
+    return functools.reduce(DataFrame.unionByName, shown)
+
+
+# --- workbook files ------------------------------------------------------------------------------
+
+def run_read_workbooks(spark: SparkSession, src: str, dest: str) -> DataFrame:
+    """Read the workbook files of ``src/workbook`` and write what the import needs to
+    ``dest``: ``raw_sheet`` and ``manifest``, and the names of ``unreadable_files``.
+    Returns the sheet rows."""
+    files = CrmTables(spark, src).workbook
+    rows = checkpointed(workbook_rows(files))
+    write_table(rows.filter(F.col("sheet").isNotNull()), _path(dest, "raw_sheet"))
+    write_table(rows.filter(F.col("sheet").isNull()).select("source_file"), _path(dest, "unreadable_files"))
+    write_table(files.select("source_file", "owner_email"), _path(dest, "manifest"))
+    return CrmTables(spark, dest).raw_sheet

@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import pytest
 
+from cargosight import schema as S
 from cargosight.operators import audit as AU
 from cargosight.operators import changes as CH
 from tests import golden as G
@@ -149,6 +150,45 @@ def test_notes_insert_and_done(spark, crm):
     assert done == {1: (False, True), 3: (True, True)}
 
 
+def test_fee_changes_list_every_touched_line(spark, crm):
+    ev = G.events(spark, [
+        (1, "u3", "fees", "INSERT", None, [], {"order_id": 1, "description": " phí ", "amount": -2}, 0),
+        (2, "u3", "fees", "UPDATE", "1", ["amount", "fee_type"], {"amount": None}, 1),
+        (3, "u3", "fees", "UPDATE", "2", ["amount"], {"amount": 7}, 1),
+        (4, "u3", "fees", "DELETE", "2", [], None, 0),
+        (5, "u3", "fees", "DELETE", "99", [], None, 0),
+    ])
+    res = CH.fee_changes(ev, crm["fees"], NOW)
+    rows = {(r.action, r.ref): (r.id, r.order_id, r.description, r.amount) for r in res.report.collect()}
+    assert rows == {("INSERT", 1): (5, 1, " phí ", Decimal(-2)), ("UPDATE", 1): (1, 1, None, None),
+                    ("DELETE", 2): (2, 1, None, None)}
+    assert sorted(r.id for r in res.tables["fees"].collect()) == [1, 3, 4, 5]
+    assert res.audit.count() == 3
+
+
+def test_note_updates_never_lose_the_text(spark, crm):
+    ev = G.events(spark, [
+        (1, "u3", "notes", "UPDATE", "1", ["body", "follow_up_date"], {"body": "  Mới ", "follow_up_date": None}, 0),
+        (2, "u3", "notes", "UPDATE", "1", ["body"], {"body": "  "}, 1),
+        (3, "u3", "notes", "UPDATE", "2", ["body", "done"], {"body": None, "done": True}, 0),
+        (4, "u3", "notes", "UPDATE", "3", ["user_id"], "[1]", 0),
+        (5, "u3", "notes", "UPDATE", "4", ["customer_id", "body"], {"customer_id": 77}, 0),
+    ])
+    res = CH.note_updates(ev, crm["notes"], NOW)
+    assert sorted((r.id, r.customer_id, r.body, r.follow_up_date) for r in res.report.collect()) == [
+        (1, 1, "Mới", None), (4, 77, "Ghi chú", None)]
+    assert CH.note_updates(ev, res.tables["notes"], NOW).tables["notes"].exceptAll(res.tables["notes"]).count() == 0
+
+
+def test_field_changes_compare_values(spark):
+    # Invented images: the number and the order of keys change their form only.
+    images = [('{"a": 5, "b": "x", "c": null, "d": 1.50}', '{"d": 2, "b": "X", "a": 5.0, "e": ""}'), ("[1]", "{}")]
+    log = spark.createDataFrame([(i, None, "u@x", "orders", "UPDATE", "7", old, new, G.T0)
+                                 for i, (old, new) in enumerate(images)], S.AUDIT_LOG)
+    rows = sorted((r.audit_id, r.field, r.old_value, r.new_value) for r in AU.field_changes(log).collect())
+    assert rows == [(0, "b", "x", "X"), (0, "d", "1.50", "2"), (0, "e", None, "")]
+
+
 def test_validate_change_batch_issues(spark, crm):
     ev = G.events(spark, [
         (1, "u3", "orders", "UPDATE", "1", ["goods"], {"id": 1, "goods": "A"}, 0),

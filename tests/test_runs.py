@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from cargosight import schema as S
 from cargosight.operators import access as AC
+from cargosight.operators import audit as AU
 from cargosight.operators import ingest as IN
 from cargosight.operators import reports as R
 from cargosight.plans import runs as RU
-from cargosight.sources.tables import CrmTables
+from cargosight.sources.tables import CrmTables, table_path
+from tests import golden as G
 
 
 def _small_dir():
@@ -37,8 +41,83 @@ def test_change_batch_writes_tables_audit_and_quarantine(spark, tmp_path):
     inserted = sum(r.outcome == "applied" and r.table_name == "customers" and r.action == "INSERT" for r in rows)
     deleted = sum(r.outcome == "applied" and r.table_name == "customers" and r.action == "DELETE" for r in rows)
     assert customers.count() == t.customers.count() + inserted - deleted
-    changed = {r.table_name: r.changed_rows for r in spark.read.parquet(os.path.join(dest, "changed_rows.parquet")).collect()}
-    assert set(changed) == {"customers", "freight_orders", "fees", "notes"} and changed["customers"] >= inserted + deleted
+    changed = {r.table_name: r for r in spark.read.parquet(os.path.join(dest, "changed_rows.parquet")).collect()}
+    assert set(changed) == {"customers", "freight_orders", "fees", "notes"}
+    assert (changed["customers"].added, changed["customers"].removed) == (inserted, deleted)
+    assert all(r.before + r.added - r.removed == r.after for r in changed.values())
+
+
+def test_change_batch_logs_every_event_and_cascade_once(spark):
+    # Invented requests by a director, each kind that once went wrong.
+    events = G.events(spark, [
+        (1, "u1", "customers", "UPDATE", "1", ["company", "stage"], {"company": "X", "stage": "Đã thanh toán"}, 0),
+        (2, "u1", "notes", "UPDATE", "1", ["done"], {"done": True}, 1),
+        (3, "u1", "orders", "UPDATE", "1", ["goods"], {"goods": "Gạo"}, 2),
+        (4, "u1", "orders", "INSERT", None, [], {"customer_id": 3, "order_code": "DH9", "shipper": "S",
+                                                 "order_date": "2024-05-01", "revenue": 3}, 3),
+        (5, "u1", "customers", "DELETE", "2", [], None, 4),
+        (6, "u1", "notes", "DELETE", "4", [], None, 5),
+        (7, "u1", "notes", "INSERT", None, [], {"customer_id": 1, "user_id": "u1", "body": "mới"}, 6),
+        (8, "u1", "notes", "INSERT", None, [], {"customer_id": 2, "user_id": "u1", "body": "của khách bị xoá"}, 7),
+    ])
+    t = CrmTables(spark, "", {"profiles": G.profiles(spark), "customers": G.customers(spark), "fees": G.fees(spark),
+                              "freight_orders": G.orders(spark), "notes": G.notes(spark), "change_event": events,
+                              "audit_log": spark.createDataFrame([], S.AUDIT_LOG)})
+    outcomes, tables, audit = RU.apply_change_batch(t)
+    assert {r.outcome for r in outcomes.collect()} == {"applied"}
+    logged = sorted((r.table_name, r.action, r.record_id) for r in audit.collect())
+    assert logged == sorted([
+        ("customers", "UPDATE", "1"), ("notes", "UPDATE", "1"), ("orders", "UPDATE", "1"), ("orders", "INSERT", "7"),
+        ("customers", "DELETE", "2"), ("notes", "DELETE", "3"), ("notes", "DELETE", "6"), ("orders", "UPDATE", "2"),
+        ("notes", "DELETE", "4"), ("notes", "INSERT", "5"), ("notes", "INSERT", "6")])
+    assert sorted(r.id for r in tables["notes"].collect()) == [1, 2, 5]
+    order = tables["freight_orders"].filter("id = 7").first()
+    assert (order.order_code, order.shipper, str(order.order_date), order.profit) == ("DH9", "S", "2024-05-01", 3)
+    customer = tables["customers"].filter("id = 1").first()
+    assert (customer.company, customer.stage) == ("X", "Đã thanh toán")
+    # The trail alone tells the same state, though one note came and went within the batch.
+    numbered = RU.numbered_audit(audit, t.audit_log, t.profiles)
+    left = {(r.table_name, r.record_id) for r in AU.audit_replay(numbered).collect()}
+    assert ("notes", "5") in left and ("notes", "6") not in left
+
+
+def test_user_sees_only_own_rows_in_reports(spark):
+    t = CrmTables(spark, "", {"profiles": G.profiles(spark), "customers": G.customers(spark), "fees": G.fees(spark),
+                              "freight_orders": G.orders(spark), "notes": G.notes(spark),
+                              "audit_log": spark.createDataFrame([], S.AUDIT_LOG)})
+
+    def ids(user):
+        seen = RU.tables_for(t, user)
+        return [sorted(r.id for r in getattr(seen, name).collect())
+                for name in ("customers", "freight_orders", "fees", "notes")]
+
+    everything = [[1, 2, 3, 4], [1, 2, 3, 4, 5, 6], [1, 2, 3, 4], [1, 2, 3, 4]]
+    assert ids("u1") == ids("u2") == everything
+    assert ids("u3") == [[1, 3], [1, 3, 5], [1, 2], [1, 2, 4]]
+    assert ids("u4") == [[2], [2], [3], [3]]
+    assert ids("u5") == ids("nobody") == [[], [], [], []]
+    assert RU.first_seller(t) == "u3"
+
+
+def test_receivables_export_reads_back(spark, tmp_path):
+    src, dest = _small_dir(), str(tmp_path / "owed")
+    t = CrmTables(spark, src)
+    files = RU.run_export_receivables(spark, src, dest).collect()
+    owed = R.receivables(t.freight_orders, t.customers)
+    back = spark.read.options(**RU.CSV_OPTIONS).schema(owed.schema).csv(dest).select(owed.columns)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, owed.collect()), key=str)
+    total = R.receivables_summary(t.freight_orders).first()
+    assert (sum(f.rows for f in files), sum(f.owed for f in files)) == (total.orders, total.amount)
+
+
+def test_replacing_import_refuses_to_empty_the_tables(spark, tmp_path):
+    t, src = CrmTables(spark, _small_dir()), str(tmp_path / "src")
+    for name in ("raw_sheet", "profiles", "customers", "freight_orders", "fees", "audit_log", "manifest"):
+        table = getattr(t, name)
+        (table.limit(0) if name == "manifest" else table).write.parquet(table_path(src, name))
+    with pytest.raises(ValueError, match="no customer"):
+        RU.run_workbook_import(spark, src, str(tmp_path / "next"), "replace")
+    assert not os.path.exists(tmp_path / "next")
 
 
 def test_workbook_import_append_and_replace(spark, tmp_path):
@@ -61,7 +140,9 @@ def test_workbook_import_append_and_replace(spark, tmp_path):
     assert audit.filter(F.col("user_id").isNotNull()).count() == 0
     assert audit.count() == loaded + sum(r.orders + r.fees for r in report.values())
     RU.run_workbook_import(spark, src, str(tmp_path / "r"), "replace")
-    assert spark.read.parquet(str(tmp_path / "r" / "customers.parquet")).count() == loaded
+    replaced = spark.read.parquet(str(tmp_path / "r" / "customers.parquet"))
+    assert replaced.count() == loaded
+    assert replaced.agg(F.min("id")).first()[0] > t.customers.agg(F.max("id")).first()[0]
 
 
 def test_per_user_datasets_hold_exactly_the_visible_rows(spark, tmp_path):
