@@ -7,13 +7,12 @@ edit distance give sequences that agree at most steps. A few sampled steps make
 and items that agree in one of many such hashes are compared exactly.
 
 Only windows as long as an item are embedded, where they can match. By the q-gram lemma, a window
-that needs at most k edits shares all but 3k of the item's groups of three words, so windows that
-share fewer with every item are passed over.
+that needs at most k edits shares all but 3k of the item's groups of three words. Shared groups are
+counted for each item by itself, and every window that shares enough with some item is a candidate.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargosight.llm.exchange import among
-from cargosight.llm.textblocks import Rolling, Words, mix, slices, sliding_min, text_bytes
+from cargosight.llm.textblocks import Rolling, Words, mix, slices, text_bytes
 
 #: Walks over each window, and sampled steps that make a walk's hash. Together they find nine in ten
 #: items at the lowest similarity, and nearly all at a higher one.
@@ -31,8 +30,8 @@ WALKS, STEPS = 48, 2
 TEXT_PER_PASS = 16 << 20
 #: Shorter items could stand in any text and are not looked for.
 LEAST_WORDS = 8
-#: Items whose lengths differ by less than this factor share their windows.
-CLASS_WIDTH = 1.15
+#: Pairs of a group in the texts and an item that holds it, and words of windows, that are held at once.
+PAIRS, WORDS_AT_ONCE = 1 << 20, 1 << 18
 _GROUP = 3
 
 _BETWEEN = np.ones(256, bool)
@@ -82,97 +81,106 @@ def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 class _Items:
-    """Benchmark items by their number of words, with what is needed to find them."""
+    """Benchmark items with what is needed to find them."""
 
     def __init__(self, ids: list, texts: list[str], similarity: float):
         hashes, first = _words(pa.record_batch([pa.array(texts, pa.string())], ["text"]))
         self.ids, self.similarity = ids, similarity
         self.words = np.split(hashes, first[1:-1])
-        groups = [Rolling(w).grams(_GROUP) for w in self.words if len(w) >= LEAST_WORDS]
-        self.groups = np.unique(np.concatenate([np.zeros(0, np.uint64), *groups]))
-        self.sets = [set(Rolling(w).grams(_GROUP).tolist()) for w in self.words]
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        #: Groups that a window with an item shares with it at least.
+        self.least = np.array([max(n - _GROUP + 1 - _GROUP * self.edits(k), 1) for k, n in enumerate(self.sizes)], np.int64)
+        self.walks = np.zeros((len(ids), WALKS), np.uint64)
+        asked = np.flatnonzero(self.sizes >= LEAST_WORDS)
+        for size in np.unique(self.sizes[asked]):
+            own = asked[self.sizes[asked] == size]
+            self.walks[own] = walk_hashes(np.stack([self.words[k] for k in own]))
+        groups = [np.unique(Rolling(self.words[k]).grams(_GROUP)) for k in asked]
+        held, holders = np.concatenate([np.zeros(0, np.uint64), *groups]), np.repeat(asked, [len(x) for x in groups])
+        order = np.argsort(held, kind="stable")
+        #: Sorted groups, and the items that hold them: those of group g are holders[begins[g]:begins[g + 1]].
+        self.groups, begins = np.unique(held[order], return_index=True)
+        self.begins, self.holders = np.r_[begins, len(held)], holders[order]
         self.maybe = np.zeros(1 << 22, bool)  # by a hash's first bits; most words of a corpus end here
         self.maybe[(self.groups >> np.uint64(42)).astype(np.int64)] = True
-        classes = defaultdict(list)
-        for k, words in enumerate(self.words):
-            if len(words) >= LEAST_WORDS:
-                classes[int(np.log(len(words)) / np.log(CLASS_WIDTH))].append(k)
-        #: For each length of windows: the least groups one has to share, and the items by their hashes.
-        self.tables: dict[int, tuple[int, dict[int, set[int]]]] = {}
-        #: For each length of windows: the items that hold a group.
-        self.holders: dict[int, dict[int, list[int]]] = {}
-        for own in classes.values():
-            size, found = max(len(self.words[k]) for k in own), defaultdict(set)
-            filled = np.stack([np.pad(self.words[k], (0, size - len(self.words[k]))) for k in own])
-            for k, row in zip(own, walk_hashes(filled).tolist(), strict=True):
-                for value in row:
-                    found[value].add(k)
-            self.holders[size] = defaultdict(list)
-            for k in own:
-                for group in self.sets[k]:
-                    self.holders[size][group].append(k)
-            self.tables[size] = min(len(self.words[k]) - _GROUP + 1 - _GROUP * self.edits(k) for k in own), found
 
     def edits(self, item: int) -> int:
         """Edited words at which an item still counts as found."""
         return int((1 - self.similarity) * len(self.words[item]) + 1e-9)
 
-    def windows(self, hits: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Starts and sizes of windows that share enough groups, the best ones among their neighbours."""
-        total = np.r_[0, np.cumsum(hits)]
-        for size, (least, _) in self.tables.items():
-            span = min(size - _GROUP + 1, len(hits))
-            shared = total[span:] - total[:-span]
-            if shared.max(initial=0) >= max(least, 1):
-                near = size // 4
-                around = sliding_min(np.pad(shared, near), 2 * near + 1, np.maximum)
-                for start in np.flatnonzero((shared >= max(least, 1)) & (shared == around)):
-                    yield int(start), size
-
     def find(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
         """Row, item, similarity, start and length of each match in a block of texts."""
         groups = Rolling(hashes).grams(_GROUP)
-        hits = self.maybe[(groups >> np.uint64(42)).astype(np.int64)]
-        hits[hits] = among(groups[hits], self.groups)
-        seen = np.r_[0, np.cumsum(hits), [hits.sum()] * (_GROUP - 1)]
-        least = max(min((least for least, _ in self.tables.values()), default=1), 1)
-        asked = defaultdict(list)
-        for doc in np.flatnonzero(np.diff(seen[np.minimum(first, len(seen) - 1)]) >= least) if self.tables else ():
-            own = hits[first[doc] : max(first[doc + 1] - _GROUP + 1, first[doc])]
-            for start, size in self.windows(own) if len(own) else ():
-                asked[size].append((int(doc), start))
-        for size, windows in asked.items():
-            for block in range(0, len(windows), 4096):
-                yield from self._compare(windows[block : block + 4096], size, hashes, first, np.where(hits, groups, 0))
-
-    def _may_match(self, near: set[int], size: int) -> bool:
-        """Whether these groups are enough for any item that such windows are for."""
-        holders = self.holders[size]
-        shared = Counter(item for group in near if group in holders for item in holders[group])
-        return any(count >= len(self.sets[item]) - _GROUP * self.edits(item) for item, count in shared.items())
-
-    def _compare(self, windows: list[tuple[int, int]], size: int, hashes: np.ndarray, first: np.ndarray, groups: np.ndarray):
-        kept = []
-        for doc, start in windows:
-            low, high = max(start - size // 4, 0), min(start + size + size // 4, int(first[doc + 1] - first[doc]))
-            near = set(groups[first[doc] + low : first[doc] + high].tolist())
-            if self._may_match(near, size):
-                kept.append((doc, start, low, high, near))
-        if not kept:
+        at = np.flatnonzero(self.maybe[(groups >> np.uint64(42)).astype(np.int64)])
+        at = at[among(groups[at], self.groups)]
+        doc = np.searchsorted(first, at, "right") - 1
+        at = at[at + _GROUP <= first[doc + 1]]
+        if not len(at):
             return
-        text = np.zeros((len(kept), size), np.uint64)
-        for k, (doc, start, *_) in enumerate(kept):
-            own = hashes[first[doc] + start : min(first[doc] + start + size, first[doc + 1])]
-            text[k, : len(own)] = own
-        _, table = self.tables[size]
-        for (doc, _, low, high, near), row in zip(kept, walk_hashes(text).tolist(), strict=True):
-            for item in set().union(*(table[value] for value in row if value in table)):
-                own = self.sets[item]
-                if len(own & near) < len(own) - _GROUP * self.edits(item):
-                    continue  # too few shared groups for so few edits
-                edits, begin, end = best_match(self.words[item], hashes[first[doc] + low : first[doc] + high])
-                if edits <= self.edits(item):
-                    yield doc, item, 1 - edits / len(self.words[item]), low + begin, end - begin
+        held, longest = np.searchsorted(self.groups, groups[at]), int(self.sizes.max())
+        pairs = np.r_[0, np.cumsum(self.begins[held + 1] - self.begins[held])]
+        begin = 0
+        while begin < len(at):
+            end = max(int(np.searchsorted(pairs, pairs[begin] + PAIRS, "right")) - 1, begin + 1)
+            low, high = at[begin], at[end] if end < len(at) else len(hashes)
+            own = slice(begin, int(np.searchsorted(at, high + longest)))
+            # Windows that start before the first group belong to the first part.
+            yield from self._compare(*self._places(at[own], held[own], first, low if begin else 0, high), hashes, first)
+            begin = end
+
+    def _places(self, at: np.ndarray, held: np.ndarray, first: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items, and from where to where windows start that share enough groups with each.
+
+        ``at`` and ``held`` are the places and numbers of groups in the texts. Each item is counted by itself,
+        so that text near it that shares more with another one makes no difference.
+        """
+        count = self.begins[held + 1] - self.begins[held]
+        item = self.holders[np.arange(count.sum()) + np.repeat(self.begins[held] - np.cumsum(count) + count, count)]
+        order = np.argsort(item, kind="stable")
+        item, last = item[order], np.repeat(at, count)[order]
+        doc = np.searchsorted(first, last, "right") - 1
+        span, back = self.sizes[item] - _GROUP + 1, np.arange(len(item)) - self.least[item] + 1
+        enough, back = back >= 0, np.maximum(back, 0)
+        enough &= (item[back] == item) & (doc[back] == doc) & (last - last[back] < span)
+        item, doc, begin, end = item[enough], doc[enough], (last - span + 1)[enough], last[back[enough]] + 1
+        begin, end = np.maximum(begin, np.maximum(first[doc], low)), np.minimum(end, high)
+        some = begin < end
+        item, doc, begin, end = item[some], doc[some], begin[some], end[some]
+        if not len(item):
+            return item, begin, end
+        new = np.r_[True, (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (begin[1:] > end[:-1]), True]
+        return item[new[:-1]], begin[new[:-1]], end[new[1:]]
+
+    def _alike(self, item: np.ndarray, begin: np.ndarray, end: np.ndarray, size: int, hashes: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Whether a walk over some window of this size, from ``begin`` on and before ``end``, agrees with the item's.
+
+        Windows are embedded from the middle outwards, where an item mostly is, until one agrees or none is left.
+        """
+        found, left, done = np.zeros(len(item), bool), np.arange(len(item)), 0
+        while len(left):
+            tried = np.arange(done, 2 * done + 1)
+            start = ((begin + end - 1) // 2)[left, None] + np.where(tried % 2, tried + 1, -tried) // 2
+            row, column = np.nonzero((start >= begin[left, None]) & (start < end[left, None]))
+            start, row = start[row, column], left[row]
+            for block in range(0, len(row), max(WORDS_AT_ONCE // size, 1)):
+                own = slice(block, block + max(WORDS_AT_ONCE // size, 1))
+                place = start[own, None] + np.arange(size)
+                text = np.where(place < stop[row[own], None], hashes[np.minimum(place, len(hashes) - 1)], 0)
+                found[row[own][(walk_hashes(text) == self.walks[item[row[own]]]).any(axis=1)]] = True
+            done = 2 * done + 1
+            left = left[~found[left] & ((end - begin)[left] >= done)]
+        return found
+
+    def _compare(self, item: np.ndarray, begin: np.ndarray, end: np.ndarray, hashes: np.ndarray, first: np.ndarray):
+        """The best match of each item among those that start in its windows, if it is good enough."""
+        doc = np.searchsorted(first, begin, "right") - 1
+        for size in np.unique(self.sizes[item]):
+            own = np.flatnonzero(self.sizes[item] == size)
+            for k in own[self._alike(item[own], begin[own], end[own], int(size), hashes, first[doc[own] + 1])].tolist():
+                most = self.edits(item[k])
+                edits, start, stop = best_match(self.words[item[k]], hashes[begin[k] : min(end[k] - 1 + size + most, first[doc[k] + 1])])
+                if edits <= most:
+                    yield int(doc[k]), int(item[k]), 1 - edits / int(size), int(begin[k] - first[doc[k]]) + start, stop - start
 
 
 def _passes(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:

@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from cargosight.llm import benchmark_leaks
 from cargosight.llm.benchmark_leaks import best_match, find_leaks, remove_leaking
 
 
@@ -59,3 +61,41 @@ def test_recall_and_clean_texts(spark):
     left = {r.doc_id for r in remove_leaking(docs, bench).collect()}
     assert left == {r[0] for r in rows} - {i for i, _ in found}
     assert find_leaks(docs, bench.limit(0)).count() == 0 and find_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_edited_items_beside_other_items(spark):
+    # Made-up words; items with a tenth of their words replaced stand right beside whole and half items.
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randrange(4, 9)))
+    items = [[word() for _ in range(50)] for _ in range(30)]
+    rows, planted = [], set()
+    for i in range(60):
+        edited, whole, half = rng.sample(range(len(items)), 3)
+        leak = list(items[edited])
+        for at in rng.sample(range(50), 5):
+            leak[at] = word()
+        parts = [leak, items[whole] if i % 2 else items[whole][:25], items[half][25:]]
+        planted |= {(i, edited)} | ({(i, whole)} if i % 2 else set())
+        rows.append((i, " ".join(sum(parts if i % 4 < 2 else parts[::-1], []))))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()} == planted
+
+
+def test_parts_of_a_long_text_give_the_same_matches(monkeypatch):
+    # Made-up words from a small vocabulary, so that many items hold each group.
+    rng = random.Random(14)
+    items = [" ".join(rng.choices("abcd", k=rng.randrange(8, 30))) for _ in range(40)]
+    texts = [" ".join(rng.choices("abcd", k=n)) + " " + rng.choice(items) for n in (0, 3, 400, 900)]
+    block = benchmark_leaks._words(pa.record_batch([pa.array(texts)], ["text"]))
+
+    def best():
+        found = {}
+        for doc, item, similarity, *_ in benchmark_leaks._Items(list(range(len(items))), items, 0.8).find(*block):
+            found[doc, item] = max(found.get((doc, item), 0), similarity)
+        return found
+
+    whole = best()
+    monkeypatch.setattr(benchmark_leaks, "PAIRS", 50)
+    cut = best()
+    assert whole.keys() & cut.keys() and len(whole.keys() ^ cut.keys()) <= 0.02 * len(whole)
