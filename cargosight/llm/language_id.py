@@ -101,21 +101,25 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, table)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, lengths: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (the language's probability, 0 to 1) to the rows of ``docs``.
 
     Reads ``text`` alone. A text that is null or has no letter is ``und`` with score 0, as is every
     text if the model has learned no language. The columns of ``docs`` stay as they are; any named
     ``lang_pred`` or ``score`` are replaced.
+
+    The score only compares the learned languages with each other. With ``lengths``, ``bits_per_byte``
+    is added too: how long the language's code for the text is, null for ``und``.
     """
-    docs = docs.drop("lang_pred", "score")
+    added = ["lang_pred", "score", "bits_per_byte"][: 3 if lengths else 2]
+    docs = docs.drop(*added)
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.bits))  # a table of fixed size per language
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, bits = shared.value
         for part in slices(batches):
             data, offsets = text_bytes(part.column("text"))
-            names, scores = ["und"] * len(part), np.zeros(len(part))
+            names, scores, rates = ["und"] * len(part), np.zeros(len(part)), np.full(len(part), np.nan)
             letters = np.r_[0, np.cumsum(_SYMBOLS[data] < 26)][offsets]
             wide = np.r_[0, np.cumsum(data >= 128)][offsets]
             ascii_, other = np.diff(letters) > 0, np.diff(wide) > 0
@@ -128,7 +132,40 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 chance = 1 / np.exp2(np.maximum(sums.min(axis=1, keepdims=True) - sums, -1000)).sum(axis=1)
                 for k in use:
                     names[k], scores[k] = languages[best[k]], chance[k]
-            yield part.append_column("lang_pred", pa.array(names, pa.string())).append_column("score", pa.array(scores))
+                rates[use] = sums.min(axis=1)[use] / np.diff(offsets)[use]
+            columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(rates, from_pandas=True)]
+            yield pa.record_batch([*part.columns, *columns[: len(added)]], [*part.schema.names, *added])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(identify, f"{columns}, lang_pred string, score double")
+    return docs.mapInArrow(identify, f"{columns}, lang_pred string, score double" + (", bits_per_byte double" if lengths else ""))
+
+
+def longest_codes(docs: DataFrame) -> dict[str, float]:
+    """For each ``lang``, the most bits per byte that any text with this label takes.
+
+    Each half of the texts is coded by what the other half teaches, as a text that was learned from has
+    a shorter code than a new one in the same language. Copies of a text are in the same half.
+    """
+    docs = docs.select("lang", "text", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half")).filter("lang is not null and text is not null")
+    halves = [docs.filter(F.col("half") == k) for k in range(2)]
+    models = [learn_languages(half) for half in halves]
+    coded = [identify_languages(half, model if model.languages else own, lengths=True) for half, model, own in zip(halves, models[::-1], models, strict=True)]
+    longest = coded[0].unionByName(coded[1]).groupBy("lang").agg(F.max("bits_per_byte").alias("bits")).filter("bits is not null")
+    return {row["lang"]: row["bits"] for row in longest.collect()}  # a row per language
+
+
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without texts in none of the languages that its ``lang`` names; a missing ``lang`` is filled in.
+
+    A text stays if its code is no longer, per byte, than that of some text labelled with its language.
+    Null texts and those without a letter are in no language. If no row has a label there is nothing
+    to judge by, and all rows stay.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model, lengths=True).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    most = F.lit(None).cast("double")
+    for language, bits in longest_codes(docs).items():
+        most = F.when(F.col("lang") == language, bits).otherwise(most)
+    return found.filter((F.col("lang_pred") != "und") & (F.col("bits_per_byte") <= F.coalesce(most, F.lit(float("inf"))))).select(docs.columns)

@@ -13,20 +13,16 @@ from pyspark.sql import functions as F
 
 from cargosight.llm.benchmark_leaks import remove_leaking
 from cargosight.llm.jobs import piece_model
-from cargosight.llm.language_id import identify_languages, learn_languages
+from cargosight.llm.language_id import keep_known_languages
 from cargosight.llm.ngram_join import keep_one_of_similar
 from cargosight.llm.personal_data import find_personal_data, learn_credentials
 from cargosight.llm.pieces import encode_texts
 from cargosight.session import scratch_path
 
-#: A text that no language codes clearly better than the others is not kept.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language; fill in a missing ``lang``."""
-    found = identify_languages(docs, learn_languages(docs)).filter(F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return keep_known_languages(docs)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Language identification: exact code lengths, held-out accuracy and odd rows."""
 
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from cargosight.llm.language_id import SYMBOLS, _code_lengths, identify_languages, learn_languages
+from cargosight.llm.language_id import SYMBOLS, _code_lengths, identify_languages, keep_known_languages, learn_languages
 
 
 def test_code_lengths_are_of_a_complete_code():
@@ -35,3 +36,24 @@ def test_odd_rows(spark):
     assert got[5].lang_pred != "und" and all(0 <= r.score <= 1 for r in got)
     empty = learn_languages(docs.limit(0))
     assert {r.lang_pred for r in identify_languages(asked, empty).collect()} == {"und"}
+
+
+def test_foreign_texts_and_noise_are_in_no_known_language(spark, sf_dir):
+    docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).select("doc_id", "text", "lang")
+    hidden = docs.withColumn("lang", F.when(F.col("doc_id") % 4 > 0, F.col("lang")))
+    # Made-up cases: Vietnamese, Finnish and Russian sentences, and random letters.
+    rng = random.Random(5)
+    foreign = ["Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm và quyền.",
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+               "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+               *("".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=300)) for _ in range(20))]
+    more = spark.createDataFrame([(10**6 + k, text, None) for k, text in enumerate(foreign)], docs.schema)
+    kept = keep_known_languages(hidden.unionByName(more))
+    assert kept.filter(f"doc_id >= {10**6}").count() == 0
+    assert kept.count() >= 0.995 * docs.count() and kept.filter("lang is null").count() == 0
+
+
+def test_all_rows_stay_without_labels(spark):
+    # Made-up texts.
+    docs = spark.createDataFrame([(1, "the cat sat", None), (2, None, None), (3, "12", None)], "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(docs).collect()) == [1, 2, 3]
