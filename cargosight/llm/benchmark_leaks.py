@@ -225,6 +225,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
 
 
 def remove_leaking(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item. Rows without an id stay."""
-    leaks = find_leaks(docs, benchmark, similarity).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("leaking"), "left_anti")
+    """``docs`` without the documents that hold a benchmark item.
+
+    Rows are told apart by id and text together, so those without an id are judged like all others.
+    """
+    row = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(docs.select(row.alias("doc_id"), "text"), benchmark, similarity).select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(leaks, row == F.col("leaking"), "left_anti")

@@ -193,8 +193,9 @@ def join_similar(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 def keep_one_of_similar(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one document, that of the least id, of each group of similar ones.
 
-    Rows without an id stay. Of rows that are equal in id and text, one stays.
+    Rows without an id get one for this from their text, from 2**62 up, so that those with an id come
+    first. Of rows that are equal in id and text, one stays.
     """
-    kept = join_similar(docs, similarity).filter("doc_id = group_id").select(F.col("doc_id").alias("kept id")).distinct()
-    one = docs.filter("doc_id is not null").join(kept, F.col("doc_id") == F.col("kept id"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return one.unionByName(docs.filter("doc_id is null"))
+    named = docs.withColumn("row id", F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)))
+    kept = join_similar(named.select(F.col("row id").alias("doc_id"), "text"), similarity).filter("doc_id = group_id").select(F.col("doc_id").alias("row id")).distinct()
+    return named.join(kept, "row id", "left_semi").dropDuplicates(["row id", "text"]).select(docs.columns)

@@ -59,7 +59,7 @@ def test_recall_and_clean_texts(spark):
     assert not found - planted
     assert len(found) >= 0.95 * len(planted)
     left = {r.doc_id for r in remove_leaking(docs, bench).collect()}
-    assert left == {r[0] for r in rows} - {i for i, _ in found}
+    assert left == {r[0] for r in rows} - {i for i, _ in found} - {None}
     assert find_leaks(docs, bench.limit(0)).count() == 0 and find_leaks(docs.limit(0), bench).count() == 0
 
 

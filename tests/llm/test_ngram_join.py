@@ -4,7 +4,7 @@ import random
 
 from cargosight.llm import ngram_join
 from cargosight.llm.components import connected
-from cargosight.llm.ngram_join import join_similar, prefix_length
+from cargosight.llm.ngram_join import join_similar, keep_one_of_similar, prefix_length
 
 
 def grams(text):
@@ -67,3 +67,11 @@ def test_connected(spark):
 
 def test_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_rows_without_an_id_are_judged_too(spark):
+    # Made-up texts: copies with and without an id, copies without any id, and a text of its own.
+    a, b, c = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    docs = spark.createDataFrame([(1, a), (None, a), (None, a + " more"), (None, b), (None, b), (None, b + " more"), (None, c)], "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text[0]) for r in keep_one_of_similar(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, "a"), (None, "b"), (None, "c")]
