@@ -1,9 +1,9 @@
 """Similarity join of documents by the Jaccard similarity of their word n-grams.
 
-Candidates come from a MinHash LSH forest. Each of its trees sorts the documents by a sequence of
-minimum hashes, and documents with a common prefix are candidates. Prefixes start at full depth and
-are shortened until a pair at the similarity asked for shares one in some tree with the target
-probability. Candidates are then compared exactly, on all their n-grams.
+Candidates come from MinHash with fixed bands. Each band is a sequence of minimum hashes, and documents
+that agree in a whole band are candidates. The length of the bands depends on the similarity alone: it
+is the longest at which a pair just that similar shares a band with the target probability, so a few
+such pairs are missed. Candidates are then compared exactly, on all their n-grams.
 
 Documents with the same n-grams form one class, and only classes are compared. Classes that candidates
 connect are dealt into chunks of bounded size, and each pair of chunks is one piece of work: no task
