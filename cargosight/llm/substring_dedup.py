@@ -1,11 +1,8 @@
-"""Repeated passages across documents, found by factoring each document against earlier ones.
-
-The method is a relative Lempel-Ziv parse over words. Documents are dealt into reference
-blocks. Each block is indexed by the hashes of its word windows, and every document is read
-from left to right against the indexes of all blocks: at the first window that an earlier
-document holds a factor starts, and it grows greedily for as long as the next window is known
-too. Windows across a factor's boundary are looked up like all others, so that two factors that
-touch leave no gap and none ends a word early. What no factor covers is kept.
+"""Repeated passages across documents, found by the hashes of their word windows.
+
+Documents are dealt into blocks, and each block is indexed by the hashes of its word windows. Every
+window of a document is looked up by itself in the indexes of all blocks, so neighbouring windows may
+be known from different documents. Words in no window that an earlier document holds are kept.
 
 Only windows that can repeat are put in the index. Each window has an anchor, the least hash
 among its half-size word groups; equal windows have equal anchors, and most anchors occur in
