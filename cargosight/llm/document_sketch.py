@@ -59,6 +59,29 @@ def likeness(one: np.ndarray, two: np.ndarray) -> float:
     return shared / (len(one) + len(two) - shared)
 
 
+def _in_range(sketch: np.ndarray, scale: int) -> np.ndarray:
+    """The hashes that any text would keep; a least hash beyond them is kept by its own text alone."""
+    return sketch[sketch <= np.uint32(((1 << 64) // scale - 1) >> 32)]
+
+
+def merged(one: np.ndarray, two: np.ndarray, scale: int = SCALE) -> np.ndarray:
+    """The sketch of the shingles of both texts together."""
+    both = np.union1d(one, two)
+    kept = _in_range(both, scale)
+    return kept if len(kept) else both[:1]
+
+
+def containment(part: np.ndarray, whole: np.ndarray, scale: int = SCALE) -> float | None:
+    """The share of a text's shingles that another text, however much longer, holds too.
+
+    None if the first sketch is too small to tell.
+    """
+    kept = _in_range(part, scale)
+    if len(kept):
+        return len(np.intersect1d(kept, whole)) / len(kept)
+    return 1.0 if len(part) and np.isin(part, whole).all() else None
+
+
 def _text(sketch: np.ndarray) -> str:
     return sketch.astype(">u4").tobytes().hex()
 

@@ -5,7 +5,7 @@ import random
 
 import pyarrow as pa
 
-from cargosight.llm.document_sketch import fingerprint_with_neighbours, half_replaced, likeness, sketches
+from cargosight.llm.document_sketch import containment, fingerprint_with_neighbours, half_replaced, likeness, merged, sketches
 
 
 def shingles(text):
@@ -50,3 +50,20 @@ def test_repeated_and_missing_ids_and_empty_table(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "c"), (None, None)]
     assert fingerprint_with_neighbours(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == 4
     assert fingerprint_with_neighbours(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_a_short_text_inside_a_long_one():
+    rng = random.Random(3)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(50000)]
+    inside, half = words[900:1300], words[900:1700] + [f"v{k}" for k in range(800)]
+    long, short, mixed, other, tiny = sketches(pa.array([" ".join(x) for x in (words, inside, half, [f"u{k}" for k in range(400)], ["a"])]))
+    assert likeness(short, long) < 0.02 and containment(short, long) == 1
+    assert abs(containment(mixed, long) - 0.5) < 0.12 and containment(other, long) == 0
+    assert containment(tiny, tiny) == 1 and containment(long[:0], long) is None
+
+
+def test_merging_gives_the_sketch_of_both_texts():
+    one, two, few = ([f"{x}{k}" for k in range(n)] for x, n in (("a", 300), ("b", 500), ("c", 5)))
+    made = sketches(pa.array([" ".join(x) for x in (one, two, few)]))
+    assert merged(made[0], made[1]).tolist() == sorted({*made[0].tolist(), *made[1].tolist()})
+    assert merged(made[2], made[2]).tolist() == made[2].tolist() and merged(made[2], made[2][:0]).tolist() == made[2].tolist()
