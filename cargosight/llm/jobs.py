@@ -11,7 +11,9 @@ from cargosight.llm.benchmark_leaks import find_leaks
 from cargosight.llm.document_sketch import fingerprint_with_neighbours
 from cargosight.llm.language_id import identify_languages, learn_languages
 from cargosight.llm.ngram_join import join_similar
+from cargosight.llm.packing import pack_documents
 from cargosight.llm.personal_data import BASE_KINDS, find_personal_data, learn_credentials
+from cargosight.llm.phrases import mine_phrases
 from cargosight.llm.pieces import PieceModel, decode_texts, encode_texts
 from cargosight.llm.substring_dedup import remove_repeated_passages
 from cargosight.llm.suffix_dedup import remove_repeated_strings
@@ -111,3 +113,18 @@ def document_pieces(spark: SparkSession, src: str) -> DataFrame:
 def similar_documents(spark: SparkSession, src: str) -> DataFrame:
     """Which documents share at least 0.8 of their word 5-grams, as classes, links and groups."""
     return join_similar(_documents(spark, src))
+
+
+def packed_documents(spark: SparkSession, src: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document lies in sequences of 4,096 token ids.
+
+    ``tokenizer`` is a model file, by default the word tokenizer in the folder ``TOKENIZER_DIR``.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        packed = pack_documents(_documents(spark, src), file.read())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def corpus_phrases(spark: SparkSession, src: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most."""
+    return mine_phrases(_documents(spark, src))
