@@ -9,6 +9,7 @@ leave half full is then packed once more, whole sequences at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,16 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cargosight.llm.textblocks import Words, slices, text_bytes
+from cargosight.llm.exchange import among
+from cargosight.llm.textblocks import LOWER, Rolling, Words, byte_codes, gather, slices, strings, text_bytes
 from cargosight.session import scratch_path
 
 #: Sequences that one task keeps open; each takes a few dozen bytes.
 OPEN_SEQUENCES = 4096
-#: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 1 << 20
+#: Distinct words whose ids a worker remembers, and new ones tokenised together.
+KNOWN_WORDS, TOGETHER = 1 << 21, 1 << 8
 #: Half-full sequences that are packed together by one task.
 LEFT_PER_GROUP = 1 << 16
 
+_SIGN, _ALNUM = np.zeros((2, 256), bool)
+_SIGN[[*b".,;:!?"]] = True
+_ALNUM[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
+
 _PLACED = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                      ("ids", pa.binary()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 PLACED = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
@@ -71,56 +77,80 @@ class OpenSequences:
 class WordIds:
     """Token ids of whole texts, looked up word by word.
 
-    Right for tokenizers that drop white space and never join words across it: a text's ids are
-    then those of its words in a row, and each distinct word is tokenised once.
+    Right for tokenizers that ignore case, drop white space and split letters from signs: a text's ids are
+    then those of its words in a row, and each distinct word is tokenised once. New words of letters alone
+    are tokenised many at a time.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, last: int):
+        self.tokenizer, self.last = tokenizer, last
+        self.special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.pool, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self.pool) + np.cumsum(lengths) - lengths
-        self.slots.update(zip(hashes, range(len(self.starts), len(self.starts) + len(found))))
-        self.pool = np.concatenate([self.pool, np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))])
-        self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
-
-    def encode(self, column: pa.Array, last: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each followed by ``last``, and the n + 1 offsets of the texts."""
+        # Id 0 of the pool ends a text. Words are sorted by hash, each with its place in the pool.
+        self.pool, self.keys = np.array([self.last], np.uint32), np.zeros(0, np.uint64)
+        self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def _ids(self, texts: list[str]) -> tuple[list[int], list[int]]:
+        """The ids of all words in a row, and how many each has."""
+        if len(texts) > 1:
+            found = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
+            lengths = np.bincount(np.array(found.word_ids, np.int64)).tolist()
+            if len(lengths) == len(texts):
+                return found.ids, lengths
+        found = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        return [i for ids in found for i in ids], list(map(len, found))
+
+    def _words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of the texts, the start and end of each word, and the first word of each text."""
         data, offsets = text_bytes(column)
+        lower = LOWER[data]
+        if not any(lower.tobytes().find(token) >= 0 for token in self.special):
+            data = lower
         words = Words(data, offsets)
-        distinct, at, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self.slots) + len(distinct) > KNOWN_WORDS:
+        # A sign after a letter or digit is a word of its own.
+        cut = words.ends[words.ends - words.starts > 1] - 1
+        cut = cut[_SIGN[data[cut]] & _ALNUM[data[cut - 1]]]
+        starts, ends = (np.sort(np.concatenate([x, cut]), kind="stable") for x in (words.starts, words.ends))
+        return data, starts, ends, np.searchsorted(starts, offsets)
+
+    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
+        plain = np.fromiter(map(str.isalpha, texts), bool, len(texts))
+        order = np.argsort(~plain, kind="stable")  # words of letters first
+        keys, texts, n = keys[order], [texts[i] for i in order.tolist()], int(plain.sum())
+        parts = [texts[i : min(i + TOGETHER, n)] for i in range(0, n, TOGETHER)] + [[t] for t in texts[n:]]
+        ids, lengths = (np.fromiter(chain.from_iterable(x), np.uint32) for x in zip(*map(self._ids, parts)))
+        lengths = lengths.astype(np.int32)
+        starts = (len(self.pool) + np.cumsum(lengths) - lengths).astype(np.int32)
+        self.pool = np.concatenate([self.pool, ids])
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys, self.starts, self.lengths = (np.insert(old, at, new[order]) for old, new in (
+            (self.keys, keys), (self.starts, starts), (self.lengths, lengths)))
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each with its end, and the n + 1 offsets of the texts."""
+        data, first, ends, texts = self._words(column)
+        distinct, at, which = np.unique(Rolling(byte_codes(data)).spans(first, ends), return_index=True, return_inverse=True)
+        if len(self.keys) + len(distinct) > KNOWN_WORDS:
             self._forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.slots]
-        if new:
+        new = ~among(distinct, self.keys)
+        if new.any():
             places = at[new]
-            texts = [data[s:e].tobytes().decode() for s, e in zip(words.starts[places].tolist(), words.ends[places].tolist())]
-            self._learn([keys[i] for i in new], texts)
-        slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[which]
-        lengths = self.lengths[slots]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        ends = before[words.first[1:]] + np.arange(1, len(column) + 1)
-        source = np.repeat(self.starts[slots] - before[:-1], lengths) + np.arange(before[-1])
-        ids = np.empty(int(before[-1]) + len(column), np.uint32)
-        closing = np.zeros(len(ids), bool)
-        closing[ends - 1] = True
-        ids[closing], ids[~closing] = last, self.pool[source]
-        return ids, np.concatenate([[0], ends])
+            self._learn(distinct[new], strings(*gather(data, first[places], ends[places] - first[places])).to_pylist())
+        slots = np.searchsorted(self.keys, distinct)
+        starts = np.insert(self.starts[slots][which], texts[1:], 0)
+        lengths = np.insert(self.lengths[slots][which], texts[1:], 1)
+        ids, ends = gather(self.pool, starts, lengths)
+        return ids, ends[np.concatenate([[0], texts[1:] + np.arange(1, len(column) + 1)])]
 
 
 def _place_texts(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int, last: int, most: int) -> Iterator[pa.RecordBatch]:
-    words = WordIds(Tokenizer.from_str(tokenizer))
+    words = WordIds(Tokenizer.from_str(tokenizer), last)
     sequences = OpenSequences(size, most, TaskContext.get().partitionId() << 32)
     for part in slices(batches):
-        ids, ends = words.encode(part.column("text"), last)
+        ids, ends = words.encode(part.column("text"))
         pieces = -(-np.diff(ends) // size)
         doc = np.repeat(np.arange(len(part)), pieces)
         number = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -138,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, last: int
     """Place every document in a sequence of at most ``size`` token ids.
 
     Takes ``doc_id`` (bigint) and ``text``; other columns are ignored. ``tokenizer`` is the JSON
-    text of a ``tokenizers`` model that drops white space. A document is its ids and then ``last``,
+    text of a ``tokenizers`` model as ``WordIds`` wants it. A document is its ids and then ``last``,
     so a null or empty text is ``last`` alone. Documents longer than ``size`` are cut into pieces of
     ``size``, of which the last may be shorter; no other is cut.
 

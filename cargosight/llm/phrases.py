@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargosight.llm.textblocks import Rolling, Words, mix, slices, text_bytes
+from cargosight.llm.textblocks import LOWER, Rolling, Words, gather, mix, slices, strings, text_bytes
 from cargosight.session import scratch_path
 
 #: Words in the longest phrase, and in the overlap of two chunks.
@@ -32,25 +32,12 @@ SIEVE_BITS = 1 << 25
 #: Phrases that are summed up in Python before they go to Spark.
 SUMMED = 1 << 22
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?\n\x0b\x0c\r"]] = True
 _BETWEEN = _ENDS_PIECE.copy()
 _BETWEEN[[9, 32]] = True
 
 
-def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the given stretches in a row, and their n + 1 offsets."""
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    return data[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])], ends
-
-
-def _strings(data: np.ndarray, ends: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
-    return pa.StringArray.from_buffers(len(ends) - 1, *buffers[1:])
-
-
 def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, where each first occurs, and the exact sum of its weights."""
     distinct, at, which = np.unique(keys, return_index=True, return_inverse=True)
@@ -72,7 +59,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct chunks of each slice of documents. ``own`` words of a chunk come before its overlap."""
     for part in slices(batches):
         data, offsets = text_bytes(part.column("text"))
-        data = _LOWER[data]
+        data = LOWER[data]
         words = Words(data, offsets, _BETWEEN)
         if not len(words):
             continue
@@ -91,8 +78,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         breaks = Rolling(mix((np.diff(pieces, prepend=0) > 0).astype(np.uint64)))
         key = mix(rolling.spans(start, stop) ^ mix(breaks.spans(start + 1, stop) + own.astype(np.uint64))) ^ _lang_codes(part.column("lang"))[doc]
         _, at, times = _sums(key, np.ones(len(key), np.int64))
-        text = _gather(data, words.starts[start[at]], words.ends[stop[at] - 1] - words.starts[start[at]])
-        yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(doc[at])), _strings(*text), pa.array(own[at]), pa.array(times)], schema=_CHUNKS)
+        text = gather(data, words.starts[start[at]], words.ends[stop[at] - 1] - words.starts[start[at]])
+        yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(doc[at])), strings(*text), pa.array(own[at]), pa.array(times)], schema=_CHUNKS)
 
 
 class _Phrases:
@@ -189,13 +176,13 @@ def _spell(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarr
             each = (at[:, None] + np.arange(size)).reshape(-1)
             lengths = phrases.words.ends[each] - phrases.words.starts[each]
             # One more byte per word makes room for the space after it.
-            text, ends = _gather(np.append(phrases.data, np.uint8(32)), phrases.words.starts[each], lengths + 1)
+            text, ends = gather(np.append(phrases.data, np.uint8(32)), phrases.words.starts[each], lengths + 1)
             text[ends[1:] - 1] = 32
             keep = np.ones(len(text), bool)
             keep[ends[size::size] - 1] = False
             ends = ends[::size] - np.arange(len(at) + 1)
             yield pa.RecordBatch.from_arrays(
-                [part.column("lang").take(pa.array(phrases.row[at])), _strings(text[keep], ends), pa.array(times)], schema=_USED)
+                [part.column("lang").take(pa.array(phrases.row[at])), strings(text[keep], ends), pa.array(times)], schema=_USED)
 
 
 def count_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:

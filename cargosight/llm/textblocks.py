@@ -24,6 +24,10 @@ _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: A-Z as a-z, all other bytes as they are.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -154,3 +158,17 @@ def covered(starts: np.ndarray, size: int) -> np.ndarray:
     edges[at] += 1
     edges[at + size] -= 1
     return np.cumsum(edges[:n]) > 0
+
+
+def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given stretches of ``data`` in a row, and their n + 1 offsets."""
+    ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    narrow = np.int32 if max(len(data), ends[-1]) < 1 << 31 else np.int64  # half the memory
+    at = np.repeat((starts - ends[:-1]).astype(narrow), lengths)
+    at += np.arange(ends[-1], dtype=narrow)
+    return data[at], ends
+
+
+def strings(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A string column from UTF-8 bytes in a row and their n + 1 offsets."""
+    return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data)))
