@@ -12,8 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def instant(value: dt.datetime | str) -> Column:
-    """A timestamp literal for ``value``; a value without a zone is taken as UTC."""
+def instant(value: dt.datetime | str | Column) -> Column:
+    """A timestamp literal for ``value``; one without a zone is taken as UTC. A column stays as it is."""
+    if isinstance(value, Column):
+        return value
     moment = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=dt.timezone.utc)

@@ -105,9 +105,23 @@ def latest_fields(reqs: DataFrame, values: dict[str, tuple[Column, Column]]) ->
         *aggs, F.max(order_key()).alias("__last"), F.max_by(F.col("user_id"), order_key()).alias("__actor"))
 
 
-def _listed(fields: tuple[str, ...]) -> dict[str, tuple[Column, Column]]:
-    """Each field as the payload has it, set by the requests that list it."""
-    return {f: (lists(f), p(f)) for f in fields}
+def customer_values() -> dict[str, tuple[Column, Column]]:
+    """When a request sets each editable field of a customer, and to what: '' is kept but for
+    the segment, and a null name sets nothing."""
+    values = {f: (gives(f), p(f)) for f in CUSTOMER_EDITABLE}
+    values["customer_name"] = (gives("customer_name") & p("customer_name").isNotNull(), p("customer_name"))
+    values["segment"] = (gives("segment"), F.nullif(p("segment"), F.lit("")))
+    return values
+
+
+def stage_value() -> dict[str, tuple[Column, Column]]:
+    """The stage that a request places a customer in."""
+    return {"stage": (lists("stage"), p("stage"))}
+
+
+def order_values() -> dict[str, tuple[Column, Column]]:
+    """When a request sets each editable field of an order, and to what, still as text."""
+    return {f: (gives(f), p(f)) for f in ORDER_EDITABLE}
 
 
 def _payload_columns(ddl: str, skip: tuple[str, ...]) -> list[Column]:
@@ -179,22 +193,26 @@ INSERT_CUSTOMER_COLUMNS = ("change_id", "id", "owner_id", "customer_name", "comp
                            "segment", "personality", "remarks", "stage", "created_at", "updated_at")
 
 
-def insert_customers(events: DataFrame, customers: DataFrame, profiles: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
-    """New customers from insert requests: nameless ones are rejected, blank text takes
-    the column default (the first stage for ``stage``, else null), and the owner is the
-    acting user unless an active director names one."""
+def new_customers(events: DataFrame, profiles: DataFrame, now=DEFAULT_NOW) -> DataFrame:
+    """The customers that insert requests ask for, still without ids."""
     flags = role_flags(profiles).select("user_id", F.col("is_director").alias("__director"))
     reqs = requests(events, "customers", "INSERT").filter(~is_blank(p("customer_name")))
     reqs = reqs.join(flags, "user_id", "left")
     director = F.coalesce(F.col("__director"), F.lit(False))
-    rows = reqs.select(
+    return reqs.select(
         "change_id", F.col("user_id").alias("__actor"),
         F.when(director & ~is_blank(p("owner_id")), p("owner_id")).otherwise(F.col("user_id")).alias("owner_id"),
         *_payload_columns(S.CUSTOMERS, ("id", "owner_id", "stage", "created_at", "updated_at")),
         F.coalesce(blank_to_null(p("stage")), F.lit(vocab.DEFAULT_STAGE)).alias("stage"),
         _now(now).alias("created_at"), _now(now).alias("updated_at"),
     )
-    rows = _new_ids(rows, customers, [F.col("change_id")])
+
+
+def insert_customers(events: DataFrame, customers: DataFrame, profiles: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+    """New customers from insert requests: nameless ones are rejected, blank text takes
+    the column default (the first stage for ``stage``, else null), and the owner is the
+    acting user unless an active director names one."""
+    rows = _new_ids(new_customers(events, profiles, now), customers, [F.col("change_id")])
     audit = _audit(rows.withColumn("__img", image(rows, S.CUSTOMERS)), "customers", "INSERT", F.col("id"),
                    None, F.col("__img"), F.col("__actor"), _now(now))
     return ChangeResult(
@@ -214,15 +232,15 @@ def _patch(stored: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def update_customers(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW, with_stage: bool = False) -> ChangeResult:
-    """Apply edit requests: each listed editable field takes the latest request's value
-    (an explicit null sets null, '' is stored as ''); every requested customer gets
+    """Apply edit requests: each editable field takes the value of the latest request that
+    sets it (see ``customer_values``); every requested customer gets
     ``updated_at = now`` even when nothing differs; unknown ids do nothing.
 
     ``with_stage`` also applies stage placements, by the rule of ``move_stages``, so
     that a request for both leaves one audit row.
     """
-    fields = CUSTOMER_EDITABLE + (("stage",) if with_stage else ())
-    joined = _patch(customers, latest_fields(requests(events, "customers", "UPDATE"), _listed(fields)))
+    fields = customer_values() | (stage_value() if with_stage else {})
+    joined = _patch(customers, latest_fields(requests(events, "customers", "UPDATE"), fields))
     touched = F.col("__last").isNotNull()
     cols = []
     for c in customers.columns:
@@ -322,19 +340,23 @@ INSERT_ORDER_COLUMNS = ("change_id", "id", "customer_id", "goods", "cargo_status
                         "revenue", "profit", "eta", "created_at", "updated_at")
 
 
-def insert_orders(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
-    """New orders: a customer and non-negative prices are required; profit by the form
-    rule (any payload profit is ignored); other fields are copied, blank text as null."""
+def new_orders(events: DataFrame, now=DEFAULT_NOW) -> DataFrame:
+    """The orders that insert requests ask for, still without ids."""
     reqs = requests(events, "orders", "INSERT")
     typed = reqs.select(
         "change_id", F.col("user_id").alias("__actor"),
-        *_payload_columns(S.FREIGHT_ORDERS, ("id", "profit", "created_at", "updated_at")))
+        *_payload_columns(S.FREIGHT_ORDERS, ("id", "profit", "created_at", "updated_at")),
+        _now(now).alias("created_at"), _now(now).alias("updated_at"))
     ok = typed.filter(F.col("customer_id").isNotNull()
                       & ~F.coalesce(F.col("cost") < 0, F.lit(False)) & ~F.coalesce(F.col("revenue") < 0, F.lit(False)))
     cost, revenue, profit = form_profit(F.col("cost"), F.col("revenue"))
-    rows = ok.withColumns({"cost": cost, "revenue": revenue, "profit": profit,
-                           "created_at": _now(now), "updated_at": _now(now)})
-    rows = _new_ids(rows, orders, [F.col("change_id")])
+    return ok.withColumns({"cost": cost, "revenue": revenue, "profit": profit})
+
+
+def insert_orders(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+    """New orders: a customer and non-negative prices are required; profit by the form
+    rule (any payload profit is ignored); other fields are copied, blank text as null."""
+    rows = _new_ids(new_orders(events, now), orders, [F.col("change_id")])
     audit = _audit(rows.withColumn("__img", image(rows, S.FREIGHT_ORDERS)), "orders", "INSERT", F.col("id"),
                    None, F.col("__img"), F.col("__actor"), _now(now))
     return ChangeResult(report=rows.select(*INSERT_ORDER_COLUMNS),
@@ -359,7 +381,7 @@ def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW, log
     The next table is one pass over the stored orders left-joined to one request row per order.
     ``log_all`` also writes audit rows for requested orders in which nothing changed.
     """
-    joined = _patch(orders, latest_fields(requests(events, "orders", "UPDATE"), _listed(ORDER_EDITABLE)))
+    joined = _patch(orders, latest_fields(requests(events, "orders", "UPDATE"), order_values()))
     proposed = {
         "goods": F.col("__u_goods.v"), "cargo_status": F.col("__u_cargo_status.v"),
         "payment_status": F.col("__u_payment_status.v"),
@@ -489,7 +511,7 @@ def move_stages(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW) -> Cha
     whose stage really changes (blank reads as the first stage on both sides, so
     applying the same placements again moves nobody)."""
     joined = _patch(customers, latest_fields(requests(events, "customers", "UPDATE").filter(lists("stage")),
-                                             _listed(("stage",))))
+                                             stage_value()))
     old_stage, new_stage = board_stage("stage"), board_stage("__u_stage.v")
     moves = F.col("__u_stage").isNotNull() & (old_stage != new_stage)
     after = joined.select(
@@ -509,15 +531,18 @@ def move_stages(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW) -> Cha
 INSERT_NOTE_COLUMNS = ("change_id", "id", "customer_id", "user_id", "body", "follow_up_date", "done", "created_at")
 
 
-def insert_notes(events: DataFrame, notes: DataFrame | None = None, now=DEFAULT_NOW) -> ChangeResult:
-    """New notes: trimmed non-blank body, optional follow-up date, the acting user as author."""
-    reqs = requests(events, "notes", "INSERT")
-    rows = reqs.select(
+def new_notes(events: DataFrame, now=DEFAULT_NOW) -> DataFrame:
+    """The notes that insert requests ask for, still without ids."""
+    return requests(events, "notes", "INSERT").select(
         "change_id", p("customer_id").try_cast("bigint").alias("customer_id"), F.col("user_id"),
         strip_text(p("body")).alias("body"), F.try_to_date(p("follow_up_date")).alias("follow_up_date"),
         F.lit(False).alias("done"), _now(now).alias("created_at"),
     ).filter(F.col("body").isNotNull() & (F.col("body") != ""))
-    rows = _new_ids(rows, notes, [F.col("change_id")])
+
+
+def insert_notes(events: DataFrame, notes: DataFrame | None = None, now=DEFAULT_NOW) -> ChangeResult:
+    """New notes: trimmed non-blank body, optional follow-up date, the acting user as author."""
+    rows = _new_ids(new_notes(events, now), notes, [F.col("change_id")])
     audit = _audit(rows.withColumn("__img", image(rows, S.NOTES)), "notes", "INSERT", F.col("id"), None,
                    F.col("__img"), F.col("user_id"), _now(now))
     tables = {"notes": notes.unionByName(_full_row(rows, S.NOTES))} if notes is not None else {}
@@ -668,6 +693,12 @@ def _note_values() -> dict[str, tuple[Column, Column]]:
     }
 
 
+def note_values() -> dict[str, tuple[Column, Column]]:
+    """When a request sets each field of a note, the done flag included, and to what."""
+    done = p("done").try_cast("boolean")
+    return {**_note_values(), "done": (lists("done") & done.isNotNull(), done)}
+
+
 def note_updates(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
     """Edit notes: text (trimmed; a blank one sets nothing, so a note never loses its text),
     follow-up date, customer and author. Lists every note in which a request sets a field."""
@@ -677,30 +708,31 @@ def note_updates(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> Change
 
 def edit_notes(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
     """``note_updates`` and ``set_notes_done`` in one pass, with one audit row per requested note."""
-    done = p("done").try_cast("boolean")
-    values = {**_note_values(), "done": (lists("done") & done.isNotNull(), done)}
-    return patch_rows(events, notes, "notes", values, S.NOTES, now)
+    return patch_rows(events, notes, "notes", note_values(), S.NOTES, now)
 
 
-def _new_fees(events: DataFrame, fees: DataFrame, now) -> DataFrame:
-    """New fee lines from insert requests, as given (text untrimmed)."""
-    rows = requests(events, "fees", "INSERT").select(
+def new_fees(events: DataFrame, now=DEFAULT_NOW) -> DataFrame:
+    """New fee lines from insert requests, as given (text untrimmed), still without ids."""
+    return requests(events, "fees", "INSERT").select(
         "change_id", F.col("user_id").alias("__actor"), p("order_id").try_cast("bigint").alias("order_id"),
         p("description").alias("description"), p("amount").try_cast("decimal(20,4)").alias("amount"),
         p("fee_type").alias("fee_type"), _now(now).alias("created_at"))
-    return _new_ids(rows, fees, [F.col("change_id")])
+
+
+def fee_values() -> dict[str, tuple[Column, Column]]:
+    """When a request sets each field of a fee line, and to what."""
+    return {"order_id": (gives("order_id"), p("order_id").try_cast("bigint")),
+            "description": (gives("description"), p("description")),
+            "amount": (gives("amount"), p("amount").try_cast("decimal(20,4)")),
+            "fee_type": (gives("fee_type"), p("fee_type"))}
 
 
 def fee_changes(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
     """Insert, edit and delete fee lines, listing every line touched: new ones by the
     change that asked for them, the others by id. A deleted line is listed once, as it was."""
     removed = delete_rows(events, fees, "fees", S.FEES, now)
-    values = {"order_id": (gives("order_id"), p("order_id").try_cast("bigint")),
-              "description": (gives("description"), p("description")),
-              "amount": (gives("amount"), p("amount").try_cast("decimal(20,4)")),
-              "fee_type": (gives("fee_type"), p("fee_type"))}
-    edited = patch_rows(events, removed.tables["fees"], "fees", values, S.FEES, now)
-    added = _new_fees(events, fees, now)
+    edited = patch_rows(events, removed.tables["fees"], "fees", fee_values(), S.FEES, now)
+    added = _new_ids(new_fees(events, now), fees, [F.col("change_id")])
     added_audit = _audit(added.withColumn("__img", image(added, S.FEES)), "fees", "INSERT", F.col("id"), None,
                          F.col("__img"), F.col("__actor"), _now(now))
     report = _union([
@@ -835,8 +867,13 @@ FROM t
 
 
 def _latest_field_sql(field: str) -> str:
-    return (f"arg_max(CASE WHEN list_contains(changed_cols, '{field}') THEN {{'v': {_json(field)}}} END, "
-            f"CASE WHEN list_contains(changed_cols, '{field}') THEN (changed_at, change_id) END) AS u_{field}")
+    sets = f"list_contains(changed_cols, '{field}') AND COALESCE(list_contains(json_keys(new_row), '{field}'), false)"
+    value = _json(field)
+    if field == "customer_name":
+        sets += f" AND {value} IS NOT NULL"
+    if field == "segment":
+        value = f"NULLIF({value}, '')"
+    return f"arg_max(CASE WHEN {sets} THEN {{'v': {value}}} END, CASE WHEN {sets} THEN (changed_at, change_id) END) AS u_{field}"
 
 
 UPDATE_CUSTOMERS_SQL = f"""

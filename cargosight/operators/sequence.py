@@ -77,3 +77,24 @@ def sequence_within(df: DataFrame, group: list[str], order: list[Column | str],
     same = [tagged[_PART] == offsets["__p"], *[tagged[g].eqNullSafe(offsets[a]) for g, a in zip(group, aliases)]]
     place = F.col(_OFFSET) + F.col(_MONO) - F.col(_FIRST) + F.lit(1)
     return tagged.join(offsets, same).withColumn(name, place).drop(_PART, _MONO, _OFFSET, _FIRST, "__p", *aliases)
+
+
+def last_before(df: DataFrame, group: list[str], order: list[str], values: list[str]) -> DataFrame:
+    """Add, as ``before_<column>``, the last non-null value of each column among the earlier rows of the row's group.
+
+    Equivalent to ``last(ignorenulls)`` over a window of all preceding rows, but a hot group is spread
+    over many tasks: each partition looks back within its share, and takes what is left from the shares before it.
+    Groups must not be null. Stores the sorted rows once when called.
+    """
+    tagged = _sorted_rows(df, [*group, *order])
+    near = Window.partitionBy(_PART, *group).orderBy(_MONO).rowsBetween(Window.unboundedPreceding, -1)
+    aliases = [f"__g{i}" for i in range(len(group))]
+    # One row per partition and group, so the second window is small whatever the table size.
+    shares = tagged.groupBy(F.col(_PART).alias("__p"), *[F.col(g).alias(a) for g, a in zip(group, aliases)]).agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(_MONO))).alias(f"__last_{v}") for v in values])
+    before = Window.partitionBy(*aliases).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    carried = shares.select("__p", *aliases, *[F.last(f"__last_{v}", ignorenulls=True).over(before).alias(f"__far_{v}") for v in values])
+    rows = tagged.select("*", *[F.last(v, ignorenulls=True).over(near).alias(f"__near_{v}") for v in values])
+    same = [rows[_PART] == carried["__p"], *[rows[g] == carried[a] for g, a in zip(group, aliases)]]
+    return rows.join(carried, same).select(
+        *df.columns, *[F.coalesce(f"__near_{v}", f"__far_{v}").alias(f"before_{v}") for v in values])
