@@ -14,7 +14,7 @@ from cargosight.llm.ngram_join import join_similar
 from cargosight.llm.packing import pack_documents
 from cargosight.llm.personal_data import BASE_KINDS, find_personal_data, learn_credentials
 from cargosight.llm.phrases import mine_phrases
-from cargosight.llm.pieces import PieceModel, decode_texts, encode_texts
+from cargosight.llm.pieces import PieceModel, encode_texts
 from cargosight.llm.substring_dedup import remove_repeated_passages
 from cargosight.llm.suffix_dedup import remove_repeated_strings
 from cargosight.llm.toxicity import learn_toxicity, score_toxicity
@@ -105,9 +105,8 @@ def piece_model(folder: str | None = None) -> PieceModel:
 
 def document_pieces(spark: SparkSession, src: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to the same text."""
-    model = piece_model()
-    decoded = decode_texts(encode_texts(_documents(spark, src).select("doc_id", "text"), model), model)
-    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+    encoded = encode_texts(_documents(spark, src).select("doc_id", "text"), piece_model(), check=True)
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "round_trip")
 
 
 def similar_documents(spark: SparkSession, src: str) -> DataFrame:

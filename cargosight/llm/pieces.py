@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from cargosight.llm.textblocks import Rolling, byte_codes, slices, text_bytes
 
 #: Documents with more bytes are cut into chunks of this size.
 GIANT, CHUNK = 1 << 16, 1 << 12
+#: Pieces that are decoded at once, or those of one text.
+DECODED = 1 << 19
 _BLOCK = 1 << 19  # bytes segmented at once
 _SLOTS = 20  # bits of a hash that find a piece
 _NONE, _UNKNOWN = -1, -2
@@ -215,14 +218,15 @@ def _schema(docs: DataFrame) -> str:
     return "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
 
 
-def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``docs`` with a column ``pieces``, the ids of each text's pieces.
+def encode_texts(docs: DataFrame, model: PieceModel, check: bool = False) -> DataFrame:
+    """``docs`` with a column ``pieces``, the ids of each text's pieces. With ``check``, a column
+    ``round_trip`` says whether they spell the same text.
 
     Only ``text`` is read; a column named ``pieces`` is replaced. An empty text has no pieces and a null
     one has null. Characters without a piece of their own are spelled in bytes, so that ``decode_texts``
     gives back every text exactly.
     """
-    docs = docs.drop("pieces")
+    docs = docs.drop("pieces", "round_trip") if check else docs.drop("pieces")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the model's file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,10 +234,18 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
         for part in slices(batches):
             ids, first = segmenter.encode(*text_bytes(part.column("text")))
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids), mask=part.column("text").is_null())
-            yield part.append_column("pieces", lists)
+            out = part.append_column("pieces", lists)
+            if check:  # by the same worker, so that a task needs only one
+                same = pc.equal(decode(shared.value, ids, first), part.column("text").cast(pa.string()))
+                out = out.append_column("round_trip", same.fill_null(True))
+            yield out
 
     long = F.coalesce(F.octet_length("text") > GIANT, F.lit(False))
-    return docs.filter(~long).mapInArrow(encode, _schema(docs) + "pieces array<int>").unionByName(_encode_giants(docs.filter(long), model))
+    giants = _encode_giants(docs.filter(long), model)
+    if check:
+        giants = decode_texts(giants, model).withColumn("round_trip", F.col("text").eqNullSafe(F.col("decoded"))).drop("decoded")
+    schema = _schema(docs) + "pieces array<int>" + (", round_trip boolean" if check else "")
+    return docs.filter(~long).mapInArrow(encode, schema).unionByName(giants)
 
 
 def _encode_giants(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -291,7 +303,9 @@ def _encode_giants(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     named = docs.withColumn("giant document", F.xxhash64("text"))
     texts = named.select(F.col("giant document").alias("document"), "text").dropDuplicates(["document"])
-    chunks = texts.mapInArrow(cut, "document bigint, number int, size int, data binary")
+    # Few giant documents come from few tasks; their chunks are dealt to all.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = texts.mapInArrow(cut, "document bigint, number int, size int, data binary").repartition(tasks, "document", "number")
     best = chunks.mapInArrow(matrices, "document bigint, number int, matrix binary").groupBy("document").applyInArrow(ways, "document bigint, number int, enter int, leave int")
     traced = chunks.join(best, ["document", "number"]).mapInArrow(trace, "document bigint, number int, ids array<int>")
     joined = traced.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("parts"))
@@ -306,8 +320,10 @@ def decode_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
+            ends = np.r_[0, np.cumsum(batch.column("pieces").value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
+            cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(DECODED, ends[-1], DECODED)), len(batch)])
+            for at, to in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                part = batch.slice(at, to - at)
                 lists = part.column("pieces")
                 first = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))].astype(np.int64)
                 texts = decode(shared.value, lists.flatten().to_numpy(), first)
