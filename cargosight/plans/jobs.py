@@ -23,6 +23,7 @@ from cargosight.plans import runs as RU
 from cargosight.session import scratch_path
 from cargosight.sources.tables import CrmTables, table_path
 from cargosight.streaming import audit_stream as AS
+from cargosight.streaming import change_stream as CS
 
 
 def _t(spark: SparkSession, src: str) -> CrmTables:
@@ -561,3 +562,9 @@ def audit_stream(spark: SparkSession, src: str) -> DataFrame:
     base = scratch_path(spark, "audit-stream")
     return AS.run_audit_stream(spark, table_path(src, "change_event"), _t(spark, src).profiles,
                                f"{base}/sink", f"{base}/checkpoint")
+
+
+def apply_change_stream(spark: SparkSession, src: str) -> DataFrame:
+    """What becomes of each edit when the feed is applied as a stream, each edit on the data as it stands at its time."""
+    base = scratch_path(spark, "change-stream")
+    return CS.run_change_stream(spark, _t(spark, src), table_path(src, "change_event"), f"{base}/tables", f"{base}/progress")

@@ -16,8 +16,8 @@ Exactly once, across restarts and repeated deliveries:
   state version and overwrites that batch's own folder, so a half-done attempt
   never leaves rows behind.
 
-The state holds one entry per distinct change_id; for a very long-lived trail,
-run with the RocksDB state store provider.
+The state holds one entry per distinct change_id. It is kept on disk (RocksDB), and each
+batch checkpoints only what it changed, so it can outgrow an executor's memory.
 
 Ids are ``batch_id * 2**40`` plus the row's place in (changed_at, change_id)
 order within the batch: unique across batches and increasing within one.
@@ -25,6 +25,9 @@ order within the batch: unique across batches and increasing within one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +37,12 @@ from cargosight.operators.audit import AUDIT_CHANGE_COLUMNS, audit_rows
 from cargosight.operators.sequence import dense_sequence
 
 BATCH_ID_SHIFT = 2 ** 40
+
+#: State on disk. A query keeps the store that its checkpoint began with.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SINK_SCHEMA = (
     "change_id BIGINT, id BIGINT, user_id STRING, user_email STRING, table_name STRING, action STRING, "
     "record_id STRING, old_row STRING, new_row STRING, changed_at TIMESTAMP, batch_id BIGINT"
@@ -67,6 +76,19 @@ def _write_batch(profiles: DataFrame, sink_dir: str):
     return write
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Set session settings for a while; a query keeps those that it starts with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def start_audit_stream(spark: SparkSession, events_dir: str, profiles: DataFrame, sink_dir: str,
                        checkpoint_dir: str, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -82,7 +104,8 @@ def start_audit_stream(spark: SparkSession, events_dir: str, profiles: DataFrame
     writer = (events.writeStream.foreachBatch(_write_batch(profiles, sink_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with session_settings(spark, STATE_STORE):
+        return writer.start()
 
 
 def run_audit_stream(spark: SparkSession, events_dir: str, profiles: DataFrame, sink_dir: str,
