@@ -95,6 +95,6 @@ def test_round_trip(spark, sf_dir, model):
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     assert decode_texts(encode_texts(docs, model), model).filter("not text <=> decoded").count() == 0
     assert encode_texts(docs.limit(0), model).count() == 0
-    checked = encode_texts(docs.withColumnRenamed("pieces", "round_trip"), model, check=True).collect()
-    assert all(r.round_trip for r in checked)
-    assert sorted((r.pieces for r in checked), key=str) == sorted((r.pieces for r in got), key=str)
+    checked = encode_texts(docs, model, check=True)
+    assert checked.filter("not round_trip").count() == 0
+    assert checked.drop("round_trip").exceptAll(encode_texts(docs, model)).count() == 0
