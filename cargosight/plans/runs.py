@@ -242,17 +242,18 @@ def run_workbook_import(spark: SparkSession, src: str, dest: str, mode: str = "a
     for name, df in loaded.items():
         out = getattr(t, name).unionByName(df) if mode == "append" else df
         write_table(out, _path(dest, name))
-    audit = functools.reduce(DataFrame.unionByName, [
-        df.select(F.lit(None).cast("string").alias("user_id"), F.lit(feed).alias("table_name"),
+    append_audit(import_audit(loaded, now), t.audit_log, t.profiles, audit_dir or _path(dest, "audit_log"))
+    return IN.load_report(t.raw_sheet, result)
+
+
+def import_audit(loaded: dict[str, DataFrame], now) -> DataFrame:
+    """An audit row without a user for each imported row."""
+    return functools.reduce(DataFrame.unionByName, [
+        df.select(F.lit(None).cast("string").alias("user_id"), F.lit("orders" if name == "freight_orders" else name).alias("table_name"),
                   F.lit("INSERT").alias("action"), F.col("id").cast("string").alias("record_id"),
                   F.lit(None).cast("string").alias("old_row"), CH.image(df, S.TABLE_SCHEMAS[name]).alias("new_row"),
                   instant(now).alias("changed_at"))
-        for name, feed, df in (("customers", "customers", loaded["customers"]),
-                               ("freight_orders", "orders", loaded["freight_orders"]),
-                               ("fees", "fees", loaded["fees"]))
-    ])
-    append_audit(audit, t.audit_log, t.profiles, audit_dir or _path(dest, "audit_log"))
-    return IN.load_report(t.raw_sheet, result)
+        for name, df in loaded.items()])
 
 
 def _full_frame(df: DataFrame, name: str) -> DataFrame:

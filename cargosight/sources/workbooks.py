@@ -19,6 +19,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 from decimal import Decimal
@@ -70,11 +71,15 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return styles
 
 
-def _serial_text(value: str, epoch: dt.datetime) -> str:
+def _serial_text(value: str, epoch: dt.datetime) -> str | None:
+    """A date cell as text; null beyond the calendar."""
     serial = float(value)
     if epoch == _EPOCH and 1 <= serial < 60:
         serial += 1  # spreadsheets count a 29 February 1900
-    moment = epoch + dt.timedelta(seconds=round(serial * 86400))
+    try:
+        moment = epoch + dt.timedelta(seconds=round(serial * 86400))
+    except OverflowError:
+        return None
     return moment.date().isoformat() if moment.time() == dt.time() else moment.isoformat(sep=" ")
 
 
@@ -139,7 +144,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for name, content in zip(batch["source_file"], batch["content"]):
             try:
                 rows = parse_workbook(name, bytes(content))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError):
+            except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, LookupError, ValueError, ET.ParseError):
                 rows = [(name, None, None, None, None)]
             frame = pd.DataFrame(rows, columns=["source_file", "sheet", "row_no", "headers", "cells"])
             yield frame.astype({"row_no": "Int64"})

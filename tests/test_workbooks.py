@@ -8,7 +8,7 @@ import pandas as pd
 
 from cargosight.operators import ingest as IN
 from cargosight.sources.tables import CrmTables
-from cargosight.sources.workbooks import parse_workbook, read_workbooks, workbook_bytes, workbook_rows
+from cargosight.sources.workbooks import _EPOCH, _serial_text, parse_workbook, read_workbooks, workbook_bytes, workbook_rows
 
 
 def test_workbook_round_trip():
@@ -66,3 +66,15 @@ def test_numbers_dates_and_files_that_are_no_workbooks(spark):
     rows = {(r.source_file, r.row_no): r.cells for r in workbook_rows(files).collect()}
     assert rows == {("a.xlsx", 2): ["1" + "0" * 21, "2024-04-03 06:00:00"], ("a.xlsx", 3): ["12.5", None],
                     ("a.xlsx", 4): ["1500", None], ("~lock", None): None}
+
+
+def test_damaged_workbooks_do_not_stop_the_others(spark):
+    # A made-up workbook with a broken part, and one with a date beyond the calendar.
+    whole = workbook_bytes({"DS Khách Hàng": pd.DataFrame({"Tên khách hàng": ["An"] * 300, "Ngày nhập liệu": [dt.date(2024, 4, 3)] * 300})})
+    broken = bytearray(whole)
+    at = whole.index(b"xl/worksheets/sheet1.xml") + 60
+    broken[at:at + 40] = bytes(range(40))
+    files = spark.createDataFrame([("good", None, bytes(whole)), ("broken", None, bytes(broken)), ("text", None, b"no workbook")], "source_file string, owner_email string, content binary")
+    found = {r.source_file: r.lines for r in workbook_rows(files).groupBy("source_file").agg({"sheet": "count"}).toDF("source_file", "lines").collect()}
+    assert found == {"good": 300, "broken": 0, "text": 0}
+    assert _serial_text("99999999999", _EPOCH) is None
