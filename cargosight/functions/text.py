@@ -78,8 +78,8 @@ def _fold_table() -> tuple[str, str]:
 
 @functools.lru_cache(maxsize=1)
 def _expansions() -> dict[str, str]:
-    """Characters that decompose into several, such as ligatures and fractions. Hangul
-    syllables are left to the exact mode."""
+    """Characters that decompose into several, such as ligatures and fractions. For Hangul
+    syllables see ``_hangul_letters``."""
     table = {}
     for cp in range(0x80, sys.maxunicode + 1):
         if 0xAC00 <= cp <= 0xD7A3 or 0xD800 <= cp <= 0xDFFF:
@@ -98,6 +98,21 @@ def _expand(c: Column) -> Column:
     return F.when(c.rlike(_regex_class([ord(ch) for ch in _expansions()])), spelled).otherwise(c)
 
 
+def _hangul_letters(c: Column) -> Column:
+    """Spell Hangul syllables as their two or three letters, which follow from their code points."""
+    lead, vowel, tail = ("".join(map(chr, range(start, start + n))) for start, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+
+    def letters(ch: Column) -> Column:
+        n = F.ascii(ch) - 0xAC00  # the code point, for any character
+        spelled = F.concat(F.substring(F.lit(lead), F.floor(n / 588).cast("int") + 1, 1),
+                           F.substring(F.lit(vowel), F.floor(n % 588 / 28).cast("int") + 1, 1),
+                           F.when(n % 28 > 0, F.substring(F.lit(tail), (n % 28).cast("int"), 1)).otherwise(""))
+        return F.when(ch.between(chr(0xAC00), chr(0xD7A3)), spelled).otherwise(ch)
+
+    characters = F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
+    return F.when(c.rlike("[\\x{AC00}-\\x{D7A3}]"), F.array_join(F.transform(characters, letters), "")).otherwise(c)
+
+
 def strip_text(c: ColumnOrName) -> Column:
     """Remove outer white space (any Unicode space, as ``str.strip``); null stays null."""
     ws = _whitespace_class()
@@ -129,15 +144,14 @@ def match_key(c: ColumnOrName, exact: bool = False) -> Column:
 
     đ/Đ become d/D, characters are decomposed (NFKD) and stripped of combining
     marks, lower-cased, trimmed, and each white-space run becomes one space.
-    Null stays null. ``exact=True`` computes the same key in a vectorised pandas
-    UDF that also decomposes Hangul syllables.
+    Null stays null. ``exact=True`` computes the same key in a vectorised pandas UDF.
     """
     if exact:
         return _match_key_udf(_col(c))
     src, dst = _fold_table()
     ws = _whitespace_class()
     # The fold table also deletes every combining mark, so decomposed input folds too.
-    lowered = F.lower(F.translate(_expand(_col(c)), src, dst))
+    lowered = F.lower(F.translate(_expand(_hangul_letters(_col(c))), src, dst))
     collapsed = F.regexp_replace(lowered, f"{ws}+", " ")
     return F.regexp_replace(collapsed, "^ | $", "")
 

@@ -636,8 +636,8 @@ def upsert_profiles(profiles: DataFrame, roster: DataFrame, now=DEFAULT_NOW) ->
     """Merge a roster into profiles: a known e-mail (exact match) keeps its id and
     created_at and takes the roster name and role and becomes active; a new e-mail
     gets a new id. Empty e-mails and roles outside the role list are skipped; for a
-    repeated e-mail the last roster row in file order wins."""
-    ordered = roster.withColumn("__pos", F.monotonically_increasing_id())
+    repeated e-mail the last roster row wins, by the column ``row_order`` if there is one."""
+    ordered = roster.withColumn("__pos", F.col("row_order") if "row_order" in roster.columns else F.monotonically_increasing_id())
     valid = ordered.filter((F.col("email") != "") & F.col("role").isin(*vocab.ROLES))
     last = valid.groupBy("email").agg(F.max_by(F.struct("full_name", "role"), "__pos").alias("r"))
     last = last.select("email", F.col("r.full_name").alias("__name"), F.col("r.role").alias("__role"),

@@ -8,6 +8,7 @@ result DataFrame lazily; jobs that write take a destination in ``plans.runs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargosight.operators import access as AC
 from cargosight.operators import audit as AU
@@ -357,29 +358,35 @@ def per_user_datasets(spark: SparkSession, src: str) -> DataFrame:
 
 
 def authorize_changes(spark: SparkSession, src: str) -> DataFrame:
-    """Allowed or refused, per change in the feed."""
+    """Allowed or refused, per change in the feed; the refused events are written to a table."""
     t = _t(spark, src)
-    return AC.authorize_changes(t.change_event, t.profiles, t.customers, t.freight_orders, t.fees, t.notes)
+    allowed = RU.checkpointed(AC.authorize_changes(t.change_event, t.profiles, t.customers, t.freight_orders, t.fees, t.notes))
+    return RU.write_held(t.change_event, allowed, "NOT allowed", scratch_path(spark, "refused"))
 
 
 # --- changes and the audit trail ----------------------------------------------------------
+# Each change writes the next version of its tables and appends its audit rows, then reports.
+
+def _written(t: CrmTables, name: str, result: CH.ChangeResult) -> DataFrame:
+    return RU.write_change(result, t, scratch_path(t.spark, name))
+
 
 def insert_customers(spark: SparkSession, src: str) -> DataFrame:
     """New customer rows from insert requests."""
     t = _t(spark, src)
-    return CH.insert_customers(t.change_event, t.customers, t.profiles).report
+    return _written(t, "insert-customers", CH.insert_customers(t.change_event, t.customers, t.profiles))
 
 
 def update_customers(spark: SparkSession, src: str) -> DataFrame:
     """The customers table after edit requests."""
     t = _t(spark, src)
-    return CH.update_customers(t.change_event, t.customers).report
+    return _written(t, "update-customers", CH.update_customers(t.change_event, t.customers))
 
 
 def delete_customers(spark: SparkSession, src: str) -> DataFrame:
     """Impact of deleting the requested customers."""
     t = _t(spark, src)
-    return CH.delete_customers(t.change_event, t.customers, t.notes, t.freight_orders).report
+    return _written(t, "delete-customers", CH.delete_customers(t.change_event, t.customers, t.notes, t.freight_orders))
 
 
 def delete_impact(spark: SparkSession, src: str) -> DataFrame:
@@ -391,79 +398,82 @@ def delete_impact(spark: SparkSession, src: str) -> DataFrame:
 def insert_orders(spark: SparkSession, src: str) -> DataFrame:
     """New orders from insert requests."""
     t = _t(spark, src)
-    return CH.insert_orders(t.change_event, t.freight_orders).report
+    return _written(t, "insert-orders", CH.insert_orders(t.change_event, t.freight_orders))
 
 
 def apply_order_edits(spark: SparkSession, src: str) -> DataFrame:
     """Orders patched by grid edits."""
     t = _t(spark, src)
-    return CH.apply_order_edits(t.change_event, t.freight_orders).report
+    return _written(t, "apply-order-edits", CH.apply_order_edits(t.change_event, t.freight_orders))
 
 
 def update_orders(spark: SparkSession, src: str) -> DataFrame:
     """Orders after overwriting their editable fields."""
     t = _t(spark, src)
-    return CH.update_orders(t.change_event, t.freight_orders).report
+    return _written(t, "update-orders", CH.update_orders(t.change_event, t.freight_orders))
 
 
 def delete_orders(spark: SparkSession, src: str) -> DataFrame:
     """Requested order deletions and the fee lines removed with them."""
     t = _t(spark, src)
-    return CH.delete_orders(t.change_event, t.freight_orders, t.fees).report
+    return _written(t, "delete-orders", CH.delete_orders(t.change_event, t.freight_orders, t.fees))
 
 
 def purge_junk_orders(spark: SparkSession, src: str) -> DataFrame:
     """Junk orders purged with their fees."""
     t = _t(spark, src)
-    return CH.purge_junk_orders(t.freight_orders, t.fees).report
+    return _written(t, "purge-junk-orders", CH.purge_junk_orders(t.freight_orders, t.fees))
 
 
 def move_stages(spark: SparkSession, src: str) -> DataFrame:
     """Customers moved to a new stage by board placements."""
     t = _t(spark, src)
-    return CH.move_stages(t.change_event, t.customers).report
+    return _written(t, "move-stages", CH.move_stages(t.change_event, t.customers))
 
 
 def insert_notes(spark: SparkSession, src: str) -> DataFrame:
     """New notes from note requests."""
     t = _t(spark, src)
-    return CH.insert_notes(t.change_event, t.notes).report
+    return _written(t, "insert-notes", CH.insert_notes(t.change_event, t.notes))
 
 
 def set_notes_done(spark: SparkSession, src: str) -> DataFrame:
     """Follow-ups closed or reopened."""
     t = _t(spark, src)
-    return CH.set_notes_done(t.change_event, t.notes).report
+    return _written(t, "set-notes-done", CH.set_notes_done(t.change_event, t.notes))
 
 
 def note_updates(spark: SparkSession, src: str) -> DataFrame:
     """Notes after requested edits of text, follow-up date, customer and author."""
     t = _t(spark, src)
-    return CH.note_updates(t.change_event, t.notes).report
+    return _written(t, "note-updates", CH.note_updates(t.change_event, t.notes))
 
 
 def fee_changes(spark: SparkSession, src: str) -> DataFrame:
     """Fee lines that requests add, edit or delete."""
     t = _t(spark, src)
-    return CH.fee_changes(t.change_event, t.fees).report
+    return _written(t, "fee-changes", CH.fee_changes(t.change_event, t.fees))
 
 
 def validate_change_batch(spark: SparkSession, src: str) -> DataFrame:
-    """Issues that quarantine change events."""
+    """Issues that quarantine change events; these events are written to a table."""
     t = _t(spark, src)
-    return CH.validate_change_batch(t.change_event, t.customers, t.freight_orders, t.fees, t.notes, t.profiles)
+    issues = RU.checkpointed(CH.validate_change_batch(t.change_event, t.customers, t.freight_orders, t.fees, t.notes, t.profiles))
+    return RU.write_held(t.change_event, issues, "true", scratch_path(spark, "quarantined"))
 
 
 def upsert_profiles(spark: SparkSession, src: str) -> DataFrame:
-    """The profiles table after merging the roster."""
+    """The profiles table after merging the roster, written as its next version."""
     t = _t(spark, src)
-    return CH.upsert_profiles(t.profiles, t.roster)
+    # Files in the order of their names, rows as they stand in them.
+    roster = t.roster.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("row_order"))
+    return RU.write_next(CH.upsert_profiles(t.profiles, roster), scratch_path(spark, "profiles"), "profiles")
 
 
 def audit_changes(spark: SparkSession, src: str) -> DataFrame:
-    """Audit rows of the change feed."""
+    """Audit rows of the change feed, appended to a trail."""
     t = _t(spark, src)
-    return AU.audit_changes(t.change_event, t.profiles)
+    return RU.write_next(AU.audit_changes(t.change_event, t.profiles), scratch_path(spark, "audit"), "audit_log")
 
 
 def recent_changes(spark: SparkSession, src: str) -> DataFrame:
@@ -496,13 +506,13 @@ def workbook_header_map(spark: SparkSession, src: str) -> DataFrame:
 def import_customers(spark: SparkSession, src: str) -> DataFrame:
     """Customers loaded from owned workbooks."""
     t = _t(spark, src)
-    return IN.import_customers(t.raw_sheet, t.manifest, t.profiles)
+    return RU.write_next(IN.import_customers(t.raw_sheet, t.manifest, t.profiles), scratch_path(spark, "import"), "customers")
 
 
 def import_orders(spark: SparkSession, src: str) -> DataFrame:
     """Orders loaded from owned workbooks."""
     t = _t(spark, src)
-    return IN.import_orders(t.raw_sheet, t.manifest, t.profiles)
+    return RU.write_next(IN.import_orders(t.raw_sheet, t.manifest, t.profiles), scratch_path(spark, "import"), "freight_orders")
 
 
 def import_fees(spark: SparkSession, src: str) -> DataFrame:

@@ -80,6 +80,19 @@ def write_change(result: CH.ChangeResult, tables: CrmTables, dest: str, audit_di
 CH_TABLE_FILES = {"orders": "freight_orders"}
 
 
+def write_next(rows: DataFrame, dest: str, name: str) -> DataFrame:
+    """Write a table's next version to ``dest`` and return it as written."""
+    write_table(rows, _path(dest, name))
+    return rows.sparkSession.read.schema(rows.schema).parquet(_path(dest, name))
+
+
+def write_held(events: DataFrame, judged: DataFrame, held: str, dest: str) -> DataFrame:
+    """Write the events whose judgement (a row of ``judged``) meets the condition ``held``, once each; return all judgements."""
+    held_ids = judged.filter(held).select("change_id").distinct()
+    write_table(events.dropDuplicates(["change_id"]).join(held_ids, "change_id", "left_semi"), _path(dest, "quarantine"))
+    return judged
+
+
 # --- the change batch ----------------------------------------------------------------------
 
 def change_outcomes(t: CrmTables, events: DataFrame | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cargosight.functions.text import _match_key_py, match_key
 from cargosight.functions.classify import segment_tier, status_tone
 from cargosight.functions.display import (days_until, derive_profit, format_rate, format_trend, format_usd, initials,
                                           month_of, order_label, report_view)
@@ -151,3 +152,11 @@ def test_match_key_spells_out_ligatures_and_signs(spark):
     got = rows.select(match_key("s").alias("fast"), match_key("s", exact=True).alias("exact")).collect()
     assert [r.fast for r in got] == [r.exact for r in got]
     assert got[0].fast == "no 5"
+
+
+def test_match_key_of_hangul(spark):
+    names = ["김민준", "각 힣가", unicodedata.normalize("NFD", "김민준"), "박 Đặng ﬁ", None]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").select("name", match_key("name").alias("key")).collect()
+    for r in rows:
+        assert r.key == _match_key_py(r.name)
+    assert rows[0].key == rows[2].key

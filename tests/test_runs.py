@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from cargosight import schema as S
 from cargosight.operators import access as AC
 from cargosight.operators import audit as AU
+from cargosight.operators import changes as CH
 from cargosight.operators import ingest as IN
 from cargosight.operators import reports as R
+from cargosight.plans import jobs
 from cargosight.plans import runs as RU
 from cargosight.sources.tables import CrmTables, table_path
 from tests import golden as G
@@ -174,3 +176,38 @@ def test_export_round_trip(spark, tmp_path):
     # Every column of every row reads back as it was; positions count within a file.
     columns = [c for c in listed.columns if c != "seq"]
     assert sorted(map(tuple, back.select(columns).collect()), key=str) == sorted(map(tuple, listed.select(columns).collect()), key=str)
+
+
+def _changes(t):
+    e = t.change_event
+    return {
+        "insert_customers": CH.insert_customers(e, t.customers, t.profiles), "update_customers": CH.update_customers(e, t.customers),
+        "delete_customers": CH.delete_customers(e, t.customers, t.notes, t.freight_orders), "insert_orders": CH.insert_orders(e, t.freight_orders),
+        "apply_order_edits": CH.apply_order_edits(e, t.freight_orders), "delete_orders": CH.delete_orders(e, t.freight_orders, t.fees),
+        "purge_junk_orders": CH.purge_junk_orders(t.freight_orders, t.fees), "move_stages": CH.move_stages(e, t.customers),
+        "insert_notes": CH.insert_notes(e, t.notes), "set_notes_done": CH.set_notes_done(e, t.notes),
+        "note_updates": CH.note_updates(e, t.notes), "fee_changes": CH.fee_changes(e, t.fees)}
+
+
+def test_each_change_writes_its_tables_and_audit_rows(spark, tmp_path):
+    t = CrmTables(spark, _small_dir())
+    for name, result in _changes(t).items():
+        dest = str(tmp_path / name)
+        RU.write_change(result, t, dest)
+        after = CrmTables(spark, dest)
+        for table in result.tables:
+            assert not getattr(after, RU.CH_TABLE_FILES.get(table, table)).isEmpty(), (name, table)
+        assert not after.audit_log.isEmpty(), name
+
+
+def test_held_events_and_next_versions_are_written(spark, tmp_path):
+    t = CrmTables(spark, _small_dir())
+    allowed = AC.authorize_changes(t.change_event, t.profiles, t.customers, t.freight_orders, t.fees, t.notes)
+    RU.write_held(t.change_event, allowed, "NOT allowed", str(tmp_path))
+    assert spark.read.parquet(table_path(str(tmp_path), "quarantine")).count() == allowed.filter("NOT allowed").count()
+    # A made-up roster in three files: the last row by file name, then line, wins.
+    for i, role in enumerate(["sales", "director", "accountant"]):
+        spark.createDataFrame([("n@x", f"N{i}", role)], S.ROSTER).coalesce(1).write.parquet(str(tmp_path / "crm" / "roster.parquet" / f"part={i}"))
+    t.profiles.write.parquet(str(tmp_path / "crm" / "profiles.parquet"))
+    merged = jobs.upsert_profiles(spark, str(tmp_path / "crm"))
+    assert merged.filter("email = 'n@x'").first().full_name == "N2"
