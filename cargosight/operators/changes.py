@@ -53,13 +53,17 @@ def _now(now) -> Column:
 
 
 def requests(events: DataFrame, table: str, action: str) -> DataFrame:
-    """Distinct requests for one table and action, with the payload parsed to a map ``__p``.
+    """Distinct requests for one table and action, with their payload (see ``with_payload``).
 
     Copies of a change share its change_id, so one copy of each is kept.
     """
-    return (events.filter((F.col("table_name") == table) & (F.col("action") == action))
-            .dropDuplicates(["change_id"])
-            .withColumn("__p", F.from_json(F.col("new_row"), "map<string,string>")))
+    return with_payload(events.filter((F.col("table_name") == table) & (F.col("action") == action)).dropDuplicates(["change_id"]))
+
+
+def with_payload(events: DataFrame) -> DataFrame:
+    """Add the payload as a map, ``__p``, and the listed fields that it holds, ``__given``."""
+    return events.withColumn("__p", F.from_json(F.col("new_row"), "map<string,string>")).withColumn(
+        "__given", F.array_intersect("changed_cols", F.map_keys("__p")))
 
 
 def p(name: str) -> Column:
@@ -88,7 +92,7 @@ def order_key() -> Column:
 
 def gives(name: str) -> Column:
     """True when a request lists a field and its payload holds it."""
-    return lists(name) & F.coalesce(F.map_contains_key(F.col("__p"), F.lit(name)), F.lit(False))
+    return F.coalesce(F.array_contains("__given", F.lit(name)), F.lit(False))
 
 
 def latest_fields(reqs: DataFrame, values: dict[str, tuple[Column, Column]]) -> DataFrame:

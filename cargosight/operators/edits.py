@@ -66,7 +66,7 @@ def _prepared(events: DataFrame, profiles: DataFrame) -> DataFrame:
     record = CH.record_key()
     flags = role_flags(profiles).select("user_id", F.col("is_director").alias("director"), F.col("is_accountant").alias("accountant"))
     roles = profiles.select(F.col("id").alias("user_id"), _true((F.col("role") == "sales") & F.col("active")).alias("seller"), F.lit(True).alias("known"))
-    return (events.dropDuplicates(["change_id"]).withColumn("__p", F.from_json("new_row", "map<string,string>"))
+    return (CH.with_payload(events.dropDuplicates(["change_id"]))
             .withColumns({"rid": F.when(record < NEW_IDS, record), "key": CH.order_key()})
             .join(flags, "user_id", "left").join(roles, "user_id", "left"))
 

@@ -31,9 +31,10 @@ class Version:
 
 
 class VersionedTables:
-    """The tables under ``root``. ``schemas`` gives the columns of each; every table has an ``id``, but for logs, which only grow."""
+    """The tables under ``root``. ``schemas`` gives the columns of each; every table has an ``id``, but for logs, which only grow.
+    Choose ``buckets`` so that one of the largest table holds a few hundred MB, and keep to it."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str] = TABLE_SCHEMAS, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str] = TABLE_SCHEMAS, buckets: int = 16):
         self.spark, self.root, self.schemas, self.buckets = spark, root.rstrip("/"), schemas, buckets
 
     def _lists(self) -> DataFrame:
