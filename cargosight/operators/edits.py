@@ -28,6 +28,7 @@ from cargosight.operators import changes as CH
 from cargosight.operators.access import role_flags
 from cargosight.operators.customers import board_stage
 from cargosight.operators.sequence import last_before
+from cargosight.session import together
 
 #: A new row's id is this plus its ``change_id``, so it doesn't depend on how the feed arrives, and no
 #: request reaches it. Ids of stored rows and ids in requests count only below it.
@@ -299,7 +300,7 @@ def apply_in_order(events: DataFrame, tables: dict[str, DataFrame], profiles: Da
     edits = cut(_prepared(events, profiles))
     who = _Ownership(edits, tables)
     who.gone, who.moves = {name: cut(df) for name, df in who.gone.items()}, cut(who.moves)
-    allowed = _judge_parents(edits, tables, who).unionByName(_judge_children(edits, tables, who, cut))
+    allowed = _union(together(lambda: _judge_parents(edits, tables, who), lambda: _judge_children(edits, tables, who, cut)))
     rejected = CH.insert_rejected(edits).withColumn("rejected", F.lit(True))
     outcome = F.when(~_true(F.col("allowed")), "refused").when(F.col("rejected"), "rejected").otherwise("applied")
     outcomes = cut(edits.select("change_id", "table_name", "action", "changed_at").join(allowed, "change_id", "left").join(rejected, "change_id", "left").select(
@@ -309,9 +310,10 @@ def apply_in_order(events: DataFrame, tables: dict[str, DataFrame], profiles: Da
     at = F.col("changed_at")
     inserted = {"customers": CH.new_customers(applied, profiles, at), "freight_orders": CH.new_orders(applied, at),
                 "fees": CH.new_fees(applied, at), "notes": CH.new_notes(applied, at).withColumn("__actor", F.col("user_id"))}
-    written, removed, audit = {}, {}, []
-    for name, new in inserted.items():
-        new = cut(new.withColumns({"id": F.col("change_id") + F.lit(NEW_IDS), "changed_at": F.col("created_at")}))
-        written[name], removed[name], rows = _edit_rows(name, applied, tables[name], new, who.gone)
-        audit.append(rows)
-    return Edited(outcomes, written, removed, _union(audit))
+
+    def edited(name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        new = cut(inserted[name].withColumns({"id": F.col("change_id") + F.lit(NEW_IDS), "changed_at": F.col("created_at")}))
+        return _edit_rows(name, applied, tables[name], new, who.gone)
+
+    written, removed, audit = zip(*together(*[functools.partial(edited, name) for name in inserted]))
+    return Edited(outcomes, dict(zip(inserted, written)), dict(zip(inserted, removed)), _union(list(audit)))

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +69,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or local
 
 
+def together(*steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other at the same time, so that Spark can fill its tasks; their results in order."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        return [running.result() for running in [pool.submit(step) for step in steps]]
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for intermediate tables."""
     base = ensure_checkpoint_dir(spark).rstrip("/")

@@ -8,6 +8,7 @@ stops halfway leaves only folders that no version names. Nothing is overwritten
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 from collections import defaultdict
 from dataclasses import dataclass, field
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargosight.schema import TABLE_SCHEMAS
+from cargosight.session import together
 
 _LIST = "version BIGINT, parent BIGINT, upto_at TIMESTAMP, upto_id BIGINT, table_name STRING, bucket INT, folder STRING"
 
@@ -94,16 +96,20 @@ class VersionedTables:
         version = Version(numbers[0] + 1 if numbers else 0, parent.number if parent else None, upto)
         for name, buckets in (parent.folders if parent else {}).items():
             version.folders[name].update({bucket: list(folders) for bucket, folders in buckets.items()})
-        written, removed = written or {}, removed or {}
-        for name in {**written, **removed}:
+        written, removed, added = written or {}, removed or {}, added or {}
+
+        def change(name: str) -> None:
             new = written.get(name, self.spark.createDataFrame([], self.schemas[name]))
             ids = new.select("id").unionByName(removed[name].select("id")) if name in removed else new.select("id")
             touched = [r.bucket for r in ids.select(self._bucket().alias("bucket")).distinct().collect()]
             rows = self.read(version, name, touched).join(ids.distinct(), "id", "left_anti").select(*new.columns).unionByName(new)
             fresh = self._write(rows, name) if touched else {}
             version.folders[name].update({bucket: fresh.get(bucket, []) for bucket in touched})
-        for name, rows in (added or {}).items():
-            for bucket, folders in self._write(rows, name).items():
+
+        changed = {**written, **removed}
+        together(*[functools.partial(change, name) for name in changed])
+        for name, buckets in zip(added, together(*[functools.partial(self._write, rows, name) for name, rows in added.items()])):
+            for bucket, folders in buckets.items():
                 version.folders[name][bucket] += folders
         head = (version.number, version.parent, *(upto or (None, None)))
         rows = [(*head, None, None, None)] + [(*head, name, bucket, f) for name, buckets in version.folders.items() for bucket, fs in buckets.items() for f in fs]

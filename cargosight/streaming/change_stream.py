@@ -18,6 +18,7 @@ from cargosight import schema as S
 from cargosight.operators.changes import order_key
 from cargosight.operators.edits import TABLES, apply_in_order
 from cargosight.plans.runs import checkpointed, numbered_audit
+from cargosight.session import scratch_path
 from cargosight.sources.tables import CrmTables
 from cargosight.sources.versions import VersionedTables
 from cargosight.streaming.audit_stream import stream_source
@@ -40,7 +41,10 @@ def apply_batch(store: VersionedTables, batch: DataFrame, profiles: DataFrame) -
     """Add edits to the tables as if they had been there from the start."""
     line = store.history()
     head = store.version(line[0].number)
-    batch = checkpointed(batch.dropDuplicates(["change_id"]))
+    # A stream's own session plans without run-time statistics, so the edits are stored and read by the caller's.
+    path = scratch_path(store.spark, "edits")
+    batch.dropDuplicates(["change_id"]).write.parquet(path)
+    batch = store.spark.read.schema(S.CHANGE_EVENT).parquet(path)
     span = batch.agg(F.min("changed_at").alias("least"), F.max("changed_at").alias("most")).first()
     if span.least is None:
         return
