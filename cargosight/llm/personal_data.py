@@ -29,7 +29,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOKEN = re.compile(r"\S*[0-9]\S*")
+_TOKEN = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")  # tried once per token, so long ones take linear time
 _ENDS = ".,;:!?()[]{}\"'"
 
 _NAMES = re.compile(r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|pin|ssn|iban|passport|account|login)\W?")

@@ -3,7 +3,7 @@
 import random
 import re
 
-from cargosight.llm.personal_data import base_spans, find_personal_data, learn_credentials
+from cargosight.llm.personal_data import _candidates, base_spans, find_personal_data, learn_credentials
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -36,6 +36,7 @@ def test_base_kinds_match_their_patterns():
 def test_long_runs_take_linear_time():
     for unit in ("a", "1", "1.", "+1 ", "@", "a.", "-", "+"):
         base_spans(unit * 300000 + "@")
+    assert [c[:2] for c in _candidates("x" * 2_000_000 + " a1", [])] == [(2_000_001, 2_000_003)]
 
 
 def test_learned_spans_and_masking(spark):
