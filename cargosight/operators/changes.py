@@ -152,10 +152,11 @@ def _new_ids(rows: DataFrame, existing: DataFrame | None, order: list, name: str
     return dense_sequence(rows, order, name, start)
 
 
-def _audit(rows: DataFrame, table: str, action: str, record_id: Column, old: Column | None,
-           new: Column | None, user: Column, when: Column) -> DataFrame:
+def audit_rows_of(rows: DataFrame, table: str, action: str, record_id: Column, old: Column | None,
+                  new: Column | None, user: Column | None, when: Column) -> DataFrame:
+    """An audit row, still without an id, for each row of a change."""
     return rows.select(
-        user.cast("string").alias("user_id"), F.lit(table).alias("table_name"), F.lit(action).alias("action"),
+        (user if user is not None else F.lit(None)).cast("string").alias("user_id"), F.lit(table).alias("table_name"), F.lit(action).alias("action"),
         record_id.cast("string").alias("record_id"),
         (old if old is not None else F.lit(None)).cast("string").alias("old_row"),
         (new if new is not None else F.lit(None)).cast("string").alias("new_row"),
@@ -217,7 +218,7 @@ def insert_customers(events: DataFrame, customers: DataFrame, profiles: DataFram
     the column default (the first stage for ``stage``, else null), and the owner is the
     acting user unless an active director names one."""
     rows = _new_ids(new_customers(events, profiles, now), customers, [F.col("change_id")])
-    audit = _audit(rows.withColumn("__img", image(rows, S.CUSTOMERS)), "customers", "INSERT", F.col("id"),
+    audit = audit_rows_of(rows.withColumn("__img", image(rows, S.CUSTOMERS)), "customers", "INSERT", F.col("id"),
                    None, F.col("__img"), F.col("__actor"), _now(now))
     return ChangeResult(
         report=rows.select(*INSERT_CUSTOMER_COLUMNS),
@@ -261,7 +262,7 @@ def update_customers(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW, w
     after = joined.select(*cols, touched.alias("__touched"), F.col("__actor"),
                           image(customers, S.CUSTOMERS).alias("__old_img"))
     nxt = after.select(*customers.columns)
-    audit = _audit(after.filter("__touched").withColumn("__new_img", image(nxt, S.CUSTOMERS)),
+    audit = audit_rows_of(after.filter("__touched").withColumn("__new_img", image(nxt, S.CUSTOMERS)),
                    "customers", "UPDATE", F.col("id"), F.col("__old_img"), F.col("__new_img"),
                    F.col("__actor"), _now(now))
     return ChangeResult(report=nxt.select(*UPDATE_CUSTOMER_COLUMNS), tables={"customers": nxt}, audit=audit)
@@ -294,11 +295,11 @@ def delete_customers(events: DataFrame, customers: DataFrame, notes: DataFrame,
           else F.col(c) for c in orders.columns])
     unlinked = {"customer_id": F.lit(None), "updated_at": _now(now)}
     audit = _union([
-        _audit(deleted, "customers", "DELETE", F.col("id"), image(deleted, S.CUSTOMERS), None, F.col("__actor"),
+        audit_rows_of(deleted, "customers", "DELETE", F.col("id"), image(deleted, S.CUSTOMERS), None, F.col("__actor"),
                _now(now)),
-        _audit(notes_hit, "notes", "DELETE", F.col("id"), image(notes_hit, S.NOTES), None, F.col("__actor"),
+        audit_rows_of(notes_hit, "notes", "DELETE", F.col("id"), image(notes_hit, S.NOTES), None, F.col("__actor"),
                _now(now)),
-        _audit(orders_hit, "orders", "UPDATE", F.col("id"), image(orders_hit, S.FREIGHT_ORDERS),
+        audit_rows_of(orders_hit, "orders", "UPDATE", F.col("id"), image(orders_hit, S.FREIGHT_ORDERS),
                image(orders_hit, S.FREIGHT_ORDERS, unlinked), F.col("__actor"), _now(now)),
     ])
     return ChangeResult(
@@ -361,7 +362,7 @@ def insert_orders(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) -> Chan
     """New orders: a customer and non-negative prices are required; profit by the form
     rule (any payload profit is ignored); other fields are copied, blank text as null."""
     rows = _new_ids(new_orders(events, now), orders, [F.col("change_id")])
-    audit = _audit(rows.withColumn("__img", image(rows, S.FREIGHT_ORDERS)), "orders", "INSERT", F.col("id"),
+    audit = audit_rows_of(rows.withColumn("__img", image(rows, S.FREIGHT_ORDERS)), "orders", "INSERT", F.col("id"),
                    None, F.col("__img"), F.col("__actor"), _now(now))
     return ChangeResult(report=rows.select(*INSERT_ORDER_COLUMNS),
                         tables={"freight_orders": orders.unionByName(_full_row(rows, S.FREIGHT_ORDERS))},
@@ -419,7 +420,7 @@ def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW, log
     )
     patched = after.filter("__touched")
     logged = after.filter(F.col("__last").isNotNull()) if log_all else patched
-    audit = _audit(logged.withColumn("__new_img", image(logged, S.FREIGHT_ORDERS)), "orders", "UPDATE",
+    audit = audit_rows_of(logged.withColumn("__new_img", image(logged, S.FREIGHT_ORDERS)), "orders", "UPDATE",
                    F.col("id"), F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
     return ChangeResult(report=patched.select(*EDIT_ORDER_COLUMNS),
                         tables={"freight_orders": after.select(*orders.columns)}, audit=audit)
@@ -449,7 +450,7 @@ def update_orders(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) -> Chan
         hit.alias("__touched"), F.col("__actor"), image(orders, S.FREIGHT_ORDERS).alias("__old_img"),
     )
     patched = after.filter("__touched")
-    audit = _audit(patched.withColumn("__new_img", image(patched, S.FREIGHT_ORDERS)), "orders", "UPDATE",
+    audit = audit_rows_of(patched.withColumn("__new_img", image(patched, S.FREIGHT_ORDERS)), "orders", "UPDATE",
                    F.col("id"), F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
     return ChangeResult(report=patched.select(*UPDATE_ORDER_COLUMNS),
                         tables={"freight_orders": after.select(*orders.columns)}, audit=audit)
@@ -462,10 +463,10 @@ def _delete_orders_with_fees(doomed: DataFrame, orders: DataFrame, fees: DataFra
     counts = fees_hit.groupBy("order_id").agg(F.count(F.lit(1)).alias("fees_removed"))
     report = ids.select("order_id").join(counts, "order_id", "left").select(
         "order_id", F.coalesce("fees_removed", F.lit(0)).cast("long").alias("fees_removed"))
-    audits = [_audit(fees_hit, "fees", "DELETE", F.col("id"), image(fees_hit, S.FEES), None, F.col("__actor"),
+    audits = [audit_rows_of(fees_hit, "fees", "DELETE", F.col("id"), image(fees_hit, S.FEES), None, F.col("__actor"),
                      _now(now))]
     if audit_orders:
-        audits.append(_audit(doomed, "orders", "DELETE", F.col("id"), image(doomed, S.FREIGHT_ORDERS), None,
+        audits.append(audit_rows_of(doomed, "orders", "DELETE", F.col("id"), image(doomed, S.FREIGHT_ORDERS), None,
                              F.col("__actor"), _now(now)))
     return ChangeResult(
         report=report,
@@ -527,7 +528,7 @@ def move_stages(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW) -> Cha
     moved = after.filter("__moved")
     report = moved.select(F.col("id").alias("customer_id"), F.col("__old_stage").alias("old_stage"),
                           F.col("stage").alias("new_stage"))
-    audit = _audit(moved.withColumn("__new_img", image(moved, S.CUSTOMERS)), "customers", "UPDATE", F.col("id"),
+    audit = audit_rows_of(moved.withColumn("__new_img", image(moved, S.CUSTOMERS)), "customers", "UPDATE", F.col("id"),
                    F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
     return ChangeResult(report=report, tables={"customers": after.select(*customers.columns)}, audit=audit)
 
@@ -547,7 +548,7 @@ def new_notes(events: DataFrame, now=DEFAULT_NOW) -> DataFrame:
 def insert_notes(events: DataFrame, notes: DataFrame | None = None, now=DEFAULT_NOW) -> ChangeResult:
     """New notes: trimmed non-blank body, optional follow-up date, the acting user as author."""
     rows = _new_ids(new_notes(events, now), notes, [F.col("change_id")])
-    audit = _audit(rows.withColumn("__img", image(rows, S.NOTES)), "notes", "INSERT", F.col("id"), None,
+    audit = audit_rows_of(rows.withColumn("__img", image(rows, S.NOTES)), "notes", "INSERT", F.col("id"), None,
                    F.col("__img"), F.col("user_id"), _now(now))
     tables = {"notes": notes.unionByName(_full_row(rows, S.NOTES))} if notes is not None else {}
     return ChangeResult(report=rows.select(*INSERT_NOTE_COLUMNS), tables=tables, audit=audit)
@@ -567,7 +568,7 @@ def set_notes_done(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> Chan
         hit.alias("__touched"), F.col("done").alias("__before"), "__actor", image(notes, S.NOTES).alias("__old_img"))
     touched = after.filter("__touched")
     report = touched.select("id", F.col("__before").alias("done_before"), F.col("done").alias("done_after"))
-    audit = _audit(touched.withColumn("__new_img", image(touched, S.NOTES)), "notes", "UPDATE", F.col("id"),
+    audit = audit_rows_of(touched.withColumn("__new_img", image(touched, S.NOTES)), "notes", "UPDATE", F.col("id"),
                    F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
     return ChangeResult(report=report, tables={"notes": after.select(*notes.columns)}, audit=audit)
 
@@ -681,7 +682,7 @@ def patch_rows(events: DataFrame, stored: DataFrame, feed_table: str, values: di
           if c in values else F.col(c) for c in stored.columns],
         requested.alias("__touched"), "__actor", image(stored, ddl).alias("__old_img"))
     touched = after.filter("__touched")
-    audit = _audit(touched.withColumn("__new_img", image(touched, ddl)), feed_table, "UPDATE", F.col("id"),
+    audit = audit_rows_of(touched.withColumn("__new_img", image(touched, ddl)), feed_table, "UPDATE", F.col("id"),
                    F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
     return ChangeResult(report=touched.select(*stored.columns), tables={feed_table: after.select(*stored.columns)},
                         audit=audit)
@@ -737,7 +738,7 @@ def fee_changes(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeRe
     removed = delete_rows(events, fees, "fees", S.FEES, now)
     edited = patch_rows(events, removed.tables["fees"], "fees", fee_values(), S.FEES, now)
     added = _new_ids(new_fees(events, now), fees, [F.col("change_id")])
-    added_audit = _audit(added.withColumn("__img", image(added, S.FEES)), "fees", "INSERT", F.col("id"), None,
+    added_audit = audit_rows_of(added.withColumn("__img", image(added, S.FEES)), "fees", "INSERT", F.col("id"), None,
                          F.col("__img"), F.col("__actor"), _now(now))
     report = _union([
         rows.withColumns({"action": F.lit(action), "ref": F.col(ref)}).select(*FEE_CHANGE_COLUMNS)
@@ -751,7 +752,7 @@ def delete_rows(events: DataFrame, stored: DataFrame, feed_table: str, ddl: str,
     """Remove the rows named by delete requests."""
     targets = _delete_targets(events, feed_table)
     doomed = stored.join(targets, stored["id"] == targets["record_id"], "inner").drop("record_id")
-    audit = _audit(doomed, feed_table, "DELETE", F.col("id"), image(doomed, ddl), None, F.col("__actor"), _now(now))
+    audit = audit_rows_of(doomed, feed_table, "DELETE", F.col("id"), image(doomed, ddl), None, F.col("__actor"), _now(now))
     return ChangeResult(report=doomed.select(*stored.columns),
                         tables={feed_table: stored.join(doomed.select("id"), "id", "left_anti")}, audit=audit)
 

@@ -181,17 +181,18 @@ SELECT CAST(s.stage_no AS INTEGER) AS stage_no, s.stage, p.id AS customer_id, l.
 FROM p JOIN s ON p.stage = s.stage JOIN l ON l.customer_id = p.id
 """
 
-_KEY_SQL = ("trim(regexp_replace(lower(strip_accents(replace(replace({c}, 'đ', 'd'), 'Đ', 'D'))), "
+#: A column's match key; ``c`` stands for the column.
+MATCH_KEY_SQL = ("trim(regexp_replace(lower(strip_accents(replace(replace({c}, 'đ', 'd'), 'Đ', 'D'))), "
             "'\\s+', ' ', 'g'))")
 
 CUSTOMER_MATCH_KEYS_SQL = f"""
-SELECT id AS customer_id, {_KEY_SQL.format(c='customer_name')} AS name_key,
-       {_KEY_SQL.format(c='customer_code')} AS code_key
+SELECT id AS customer_id, {MATCH_KEY_SQL.format(c='customer_name')} AS name_key,
+       {MATCH_KEY_SQL.format(c='customer_code')} AS code_key
 FROM customers
 """
 
 CUSTOMER_DUPLICATE_GROUPS_SQL = f"""
-WITH k AS (SELECT id, customer_name, owner_id, {_KEY_SQL.format(c='customer_name')} AS name_key FROM customers)
+WITH k AS (SELECT id, customer_name, owner_id, {MATCH_KEY_SQL.format(c='customer_name')} AS name_key FROM customers)
 SELECT name_key, CAST(COUNT(*) AS BIGINT) AS customers, list(id ORDER BY id) AS ids,
        list(DISTINCT customer_name ORDER BY customer_name) AS spellings,
        CAST(COUNT(DISTINCT owner_id) AS BIGINT) AS owners

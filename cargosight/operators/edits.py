@@ -27,6 +27,7 @@ from cargosight.functions.text import strip_text
 from cargosight.operators import changes as CH
 from cargosight.operators.access import role_flags
 from cargosight.operators.customers import board_stage
+from cargosight.operators.groups import rows_with
 from cargosight.operators.sequence import last_before
 from cargosight.session import together
 
@@ -57,11 +58,6 @@ def _true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def _having(table: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """The rows of a table whose ``key`` is among few ids: the table itself needn't be shuffled."""
-    return table.join(ids.select(F.col(ids.columns[0]).alias(key)).filter(F.col(key).isNotNull()).distinct(), key, "left_semi").select(*table.columns)
-
-
 def _prepared(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Distinct edits with their payload, record id, place in the order and the user's rights."""
     record = CH.record_key()
@@ -95,13 +91,13 @@ class _Ownership:
         """When each deleted row went, and by whom."""
         asked = by_director.filter((F.col("table_name") == FEED_NAMES[name]) & (F.col("action") == "DELETE"))
         first = asked.groupBy("rid").agg(F.min(F.struct("key", "user_id")).alias("first"))
-        stored = _having(self.tables[name].select("id"), "id", first.select("rid"))
+        stored = rows_with(self.tables[name].select("id"), "id", first.select("rid"))
         return first.join(stored.select(F.col("id").alias("rid")), "rid", "left_semi").select(
             F.col("rid").alias("gone_id"), F.col("first.key").alias("gone_at"), F.col("first.user_id").alias("gone_by"))
 
     def customers_of(self, rows: DataFrame, order: str) -> DataFrame:
         """Add ``customer``, that of the order in column ``order``; null if the order is gone by then."""
-        orders = _having(self.tables["freight_orders"].select(F.col("id").alias("oid"), F.col("customer_id").alias("of_customer")), "oid", rows.select(order))
+        orders = rows_with(self.tables["freight_orders"].select(F.col("id").alias("oid"), F.col("customer_id").alias("of_customer")), "oid", rows.select(order))
         joined = rows.join(orders, F.col(order) == F.col("oid"), "left").join(self.gone["freight_orders"], F.col(order) == F.col("gone_id"), "left")
         customer = F.when(F.col("gone_at").isNull() | (F.col("key") <= F.col("gone_at")), F.col("of_customer"))
         return joined.select(*rows.columns, customer.alias("customer"))
@@ -112,7 +108,7 @@ class _Ownership:
         asked = asked.select("customer", "key", F.struct("change_id", "side").alias("of"), F.lit(None).cast("struct<v:string>").alias("owner"))
         moves = self.moves.select("customer", "key", F.lit(None).cast(asked.schema["of"].dataType).alias("of"), "owner")
         seen = last_before(asked.unionByName(moves), ["customer"], ["key"], ["owner"]).filter(F.col("of").isNotNull())
-        stored = _having(self.tables["customers"].select(F.col("id").alias("customer"), F.col("owner_id").alias("first")), "customer", seen.select("customer"))
+        stored = rows_with(self.tables["customers"].select(F.col("id").alias("customer"), F.col("owner_id").alias("first")), "customer", seen.select("customer"))
         seen = seen.join(stored, "customer").join(self.gone["customers"], F.col("customer") == F.col("gone_id"), "left")
         owner = F.when(F.col("before_owner").isNotNull(), F.col("before_owner.v")).otherwise(F.col("first"))
         return seen.filter(F.col("gone_at").isNull() | (F.col("key") <= F.col("gone_at"))).select("of.change_id", "of.side", owner.alias("owner"))
@@ -130,7 +126,7 @@ def _judge_parents(edits: DataFrame, tables: dict[str, DataFrame], who: _Ownersh
     asked = edits.filter(F.col("table_name").isin("customers", "orders"))
     is_order = F.col("table_name") == "orders"
     stored = _union([
-        _having(tables[name].select("id", parent.alias("parent")), "id", asked.filter(F.col("table_name") == feed).select("rid")).select(
+        rows_with(tables[name].select("id", parent.alias("parent")), "id", asked.filter(F.col("table_name") == feed).select("rid")).select(
             F.lit(feed).alias("table_name"), F.col("id").alias("rid"), "parent", F.lit(True).alias("stored"))
         for name, feed, parent in (("customers", "customers", F.col("id")), ("freight_orders", "orders", F.col("customer_id")))])
     gone = _union([who.gone[name].select(F.lit(FEED_NAMES[name]).alias("table_name"), F.col("gone_id").alias("rid"), "gone_at") for name in who.gone])
@@ -156,7 +152,7 @@ def _judge_children(edits: DataFrame, tables: dict[str, DataFrame], who: _Owners
     link = F.when(is_fee, _payload_id("order_id")).otherwise(_payload_id("customer_id"))
     moves = F.when(is_fee, CH.gives("order_id")).otherwise(CH.gives("customer_id"))
     stored = _union([
-        _having(tables[name].select("id", F.col(column).alias("parent"), author.alias("author")), "id", asked.filter(F.col("table_name") == name).select("rid")).select(
+        rows_with(tables[name].select("id", F.col(column).alias("parent"), author.alias("author")), "id", asked.filter(F.col("table_name") == name).select("rid")).select(
             F.lit(name).alias("table_name"), F.col("id").alias("rid"), "parent", "author", F.lit(True).alias("stored"))
         for name, column, author in (("fees", "order_id", F.lit(None).cast("string")), ("notes", "customer_id", F.col("user_id")))])
     asked = asked.join(stored, ["table_name", "rid"], "left").select(
@@ -239,7 +235,7 @@ def _edit_rows(name: str, applied: DataFrame, table: DataFrame, new: DataFrame,
         steps = steps.unionByName(hit.select("rid", F.col("gone_at").alias("key"), F.lit("DELETE" if name in PARENTS else "UNLINK").alias("action"),
                                              F.col("gone_by").alias("user_id")), allowMissingColumns=True)
 
-    stored = _union([_having(table, "id", steps.select("rid")), CH._full_row(_having(new, "id", steps.select("rid")), ddl)])
+    stored = _union([rows_with(table, "id", steps.select("rid")), CH._full_row(rows_with(new, "id", steps.select("rid")), ddl)])
     steps = steps.join(stored.select(F.col("id").alias("rid"), F.struct(*columns).alias("base")), "rid")
     differs = {f: F.when(F.col(f"set_{f}").isNotNull() & ~same(F.col(f"set_{f}.v")).eqNullSafe(same(F.col(f"base.{f}"))), F.lit(True)).alias(f"new_{f}")
                for f, (_, _, same) in fields.items() if same}

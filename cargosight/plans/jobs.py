@@ -15,7 +15,9 @@ from cargosight.operators import audit as AU
 from cargosight.operators import changes as CH
 from cargosight.operators import customers as C
 from cargosight.operators import followups as N
+from cargosight.operators import history as H
 from cargosight.operators import ingest as IN
+from cargosight.operators import matching as M
 from cargosight.operators import order_views as V
 from cargosight.operators import quality as Q
 from cargosight.operators import reports as R
@@ -455,6 +457,30 @@ def fee_changes(spark: SparkSession, src: str) -> DataFrame:
     return _written(t, "fee-changes", CH.fee_changes(t.change_event, t.fees))
 
 
+def relink_orders(spark: SparkSession, src: str) -> DataFrame:
+    """Orders without a customer whose shipper or consignee names one, and whom they were linked with."""
+    t = _t(spark, src)
+    return _written(t, "relink-orders", M.relink_orders(t.freight_orders, t.customers, cut=RU.checkpointed))
+
+
+def merge_customers(spark: SparkSession, src: str) -> DataFrame:
+    """Records of the same customer, the one kept of each, and the orders and notes that each had."""
+    t = _t(spark, src)
+    return _written(t, "merge-customers", M.merge_customers(t.customers, t.freight_orders, t.notes))
+
+
+def restore_tables(spark: SparkSession, src: str) -> DataFrame:
+    """Records removed, returned or reset to bring the tables back to how they stood at a moment."""
+    t = _t(spark, src)
+    tables = {name: getattr(t, name) for name in H.RESTORED.values()}
+    return _written(t, "restore-tables", H.restore_tables(t.audit_log, tables, cut=RU.checkpointed))
+
+
+def stage_history(spark: SparkSession, src: str) -> DataFrame:
+    """How long each customer stayed in each sales stage, and where it went next."""
+    return H.stage_history(_t(spark, src).audit_log)
+
+
 def validate_change_batch(spark: SparkSession, src: str) -> DataFrame:
     """Issues that quarantine change events; these events are written to a table."""
     t = _t(spark, src)
@@ -551,6 +577,11 @@ def changed_row_counts(spark: SparkSession, src: str) -> DataFrame:
     return RU.changed_row_counts(t, t.with_tables(**tables))
 
 
+def changed_totals(spark: SparkSession, src: str) -> DataFrame:
+    """Every figure of the reports that the feed moves, before and after."""
+    return RU.run_changed_totals(spark, src, scratch_path(spark, "changed-totals"))
+
+
 def export_order_lists(spark: SparkSession, src: str) -> DataFrame:
     """Rows per export file (owner, month) of the order list."""
     return RU.run_export_order_lists(spark, src, scratch_path(spark, "order-lists"))

@@ -24,6 +24,7 @@ from cargosight.operators import customers as CU
 from cargosight.operators import followups as FO
 from cargosight.operators import ingest as IN
 from cargosight.operators import reports as R
+from cargosight.operators import totals as TO
 from cargosight.operators.sequence import dense_sequence
 from cargosight.session import ensure_checkpoint_dir
 from cargosight.sources.tables import CrmTables, table_path
@@ -224,6 +225,20 @@ def changed_row_counts(before: CrmTables, after: CrmTables) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
 
 
+def run_changed_totals(spark: SparkSession, src: str, dest: str, totals: str | None = None, now=CH.DEFAULT_NOW) -> DataFrame:
+    """Apply the change batch and bring the report totals up to date; return every figure that moved.
+
+    ``totals`` is the table of totals that the last batch left; without one they are counted. Those after this batch
+    go to ``dest/report_totals`` for the next.
+    """
+    t = CrmTables(spark, src)
+    _, tables, audit = apply_change_batch(t, now)
+    stored = spark.read.parquet(totals) if totals else write_next(TO.report_totals(t.customers, t.freight_orders, t.fees), dest, "totals_before")
+    moved = write_next(TO.moved_totals(stored, t, t.with_tables(**tables), audit), dest, "moved_totals")
+    write_table(TO.next_totals(stored, moved), _path(dest, "report_totals"))
+    return moved
+
+
 # --- the workbook import -------------------------------------------------------------------
 
 def run_workbook_import(spark: SparkSession, src: str, dest: str, mode: str = "append",
