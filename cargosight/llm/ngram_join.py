@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargosight.llm.components import connected
 from cargosight.llm.textblocks import Rolling, Words, mix, slices, text_bytes, window_starts
+from cargosight.operators.groups import connected
 from cargosight.session import ensure_checkpoint_dir
 
 NGRAM_WORDS = 5
@@ -81,22 +81,26 @@ def _signatures(docs: DataFrame, depth: int) -> DataFrame:
             prefixes = _prefixes(hashes, first[:-1][has], depth).view(np.int64) if has.any() else np.zeros((0, TREES), np.int64)
             rows = np.r_[0, np.cumsum(has)] * TREES
             yield pa.record_batch([
-                part.column("place"), pa.array(_classes(hashes, first), mask=~has),
+                part.column("place"), part.column("row"), pa.array(_classes(hashes, first), mask=~has),
                 pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(prefixes.ravel())),
-            ], ["place", "class", "prefixes"])
+            ], ["place", "row", "class", "prefixes"])
 
-    return docs.mapInArrow(sign, "place bigint, class bigint, prefixes array<bigint>")
+    return docs.mapInArrow(sign, "place bigint, row bigint, class bigint, prefixes array<bigint>")
 
 
 def _with_ngrams(docs: DataFrame) -> DataFrame:
-    """The n-grams of each text, for the rows whose text is of the class looked for."""
+    """The n-grams of each text, once for each class in a partition: equal rows are read together."""
     rest = [f for f in docs.schema if f.name != "text"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for part in slices(batches):
             hashes, first = ngrams(part)
             sets = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer((first * 8).astype(np.int32)), pa.py_buffer(hashes)])
-            right = pa.array(_classes(hashes, first) == part.column("class").to_numpy())
+            own = part.column("class").to_pylist()
+            new = {name: k for k, name in enumerate(own) if name not in seen}
+            seen.update(new)
+            right = pa.array([new.get(name) == k for k, name in enumerate(own)], pa.bool_())
             yield pa.record_batch([*(part.column(f.name) for f in rest), sets], [*(f.name for f in rest), "ngrams"]).filter(right)
 
     return docs.mapInArrow(read, "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rest) + "ngrams binary")
@@ -155,19 +159,21 @@ def join_similar(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     be linked; a class or group of such rows alone has a null id.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("place"), "text")
+    # Rows are found again by id and text together, as an id can be missing or repeated.
+    docs = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("place"), F.xxhash64("doc_id", "text").alias("row"), "text")
     signed = _signatures(docs, prefix_length(similarity)).checkpoint()
     # Ids that are set come before missing ones.
     classes = signed.filter("class is not null").groupBy("class").agg(
-        F.coalesce(F.min(F.when(F.col("place") != _NO_ID, F.col("place"))), F.lit(_NO_ID)).alias("place"), F.count("*").alias("copies"))
+        F.min(F.struct((F.col("place") == _NO_ID).alias("unnamed"), "place", "row")).alias("first"), F.count("*").alias("copies")).select(
+        "class", "first.place", "first.row", "copies")
     leaves = signed.filter("class is not null").select("class", F.explode("prefixes").alias("prefix")).distinct()
     least = leaves.groupBy("prefix").agg(F.min("class").alias("b"), F.count("*").alias("n")).filter("n > 1")
     near = connected(leaves.join(least, "prefix").filter("class != b").select(F.col("class").alias("a"), "b").distinct())
 
     chunks = near.groupBy("label").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
     asked = near.join(chunks, "label").join(classes, F.col("node") == F.col("class")).select(
-        "class", "place", "copies", "label", "chunks", F.pmod(F.xxhash64("class"), "chunks").cast("int").alias("chunk"))
-    dealt = _with_ngrams(docs.join(asked, "place")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
+        "class", "row", "copies", "label", "chunks", F.pmod(F.xxhash64("class"), "chunks").cast("int").alias("chunk"))
+    dealt = _with_ngrams(docs.select("row", "text").join(asked, "row")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
         "class", "copies", "chunk", "ngrams", "label", F.least("chunk", "other").alias("left"), F.greatest("chunk", "other").alias("right"))
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, 1)
 

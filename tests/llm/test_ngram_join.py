@@ -3,8 +3,8 @@
 import random
 
 from cargosight.llm import ngram_join
-from cargosight.llm.components import connected
 from cargosight.llm.ngram_join import join_similar, keep_one_of_similar, prefix_length
+from cargosight.operators.groups import connected
 
 
 def grams(text):
@@ -75,3 +75,15 @@ def test_rows_without_an_id_are_judged_too(spark):
     docs = spark.createDataFrame([(1, a), (None, a), (None, a + " more"), (None, b), (None, b), (None, b + " more"), (None, c)], "doc_id bigint, text string")
     kept = [(r.doc_id, r.text[0]) for r in keep_one_of_similar(docs).collect()]
     assert sorted(kept, key=lambda r: r[1]) == [(1, "a"), (None, "b"), (None, "c")]
+
+
+def test_rows_that_share_an_id_are_compared_once(spark, monkeypatch):
+    # Made-up texts in pairs, all without an id or all with the same one.
+    texts = [" ".join(f"{k}w{j}" for j in range(50)) + end for k in range(60) for end in ("", " end")] + ["copy " * 9] * 50
+    read, rows = [], ngram_join._with_ngrams
+    monkeypatch.setattr(ngram_join, "_with_ngrams", lambda docs: read.append(docs.count()) or rows(docs))
+    for doc_id in (None, 5):
+        docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id bigint, text string")
+        got = join_similar(docs)
+        assert sorted(r.n_links for r in got.collect()) == [1] * 120 + [49] * 50
+    assert read == [120, 120]
