@@ -14,10 +14,12 @@ per owner and once overall, then attached to each user.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargosight.operators.groups import rows_with
 from cargosight.operators.reports import (
     DEFAULT_AS_OF, _date, count_where, is_owed, is_unpaid, period_orders, sum0,
 )
@@ -271,9 +273,12 @@ def _field(name: str, existing: Column, cast: str | None = None) -> Column:
     return F.when(F.col("action") == "INSERT", value).when(has, value).otherwise(existing)
 
 
-def _owner_lookup(df: DataFrame, customers: DataFrame, customer_col: str, out: str) -> DataFrame:
-    owners = customers.select(F.col("id").alias("__cid"), F.col("owner_id").alias(out))
-    return df.join(owners, df[customer_col] == owners["__cid"], "left").drop("__cid")
+def _look_up(rows: DataFrame, table: DataFrame, value: str, sides: dict[str, str]) -> DataFrame:
+    """Add a field of the rows whose ids stand in some columns: ``sides`` gives each column's new one."""
+    held = rows_with(table.select("id", value), "id", rows.select(F.explode(F.array(*sides))))
+    for key, name in sides.items():
+        rows = rows.join(held.select(F.col("id").alias("__id"), F.col(value).alias(name)), F.col(key) == F.col("__id"), "left").drop("__id")
+    return rows
 
 
 def _stored(df: DataFrame, cols: dict[str, str]) -> DataFrame:
@@ -284,12 +289,15 @@ def _stored(df: DataFrame, cols: dict[str, str]) -> DataFrame:
 
 
 def authorize_changes(events: DataFrame, profiles: DataFrame, customers: DataFrame, orders: DataFrame,
-                      fees: DataFrame, notes: DataFrame) -> DataFrame:
+                      fees: DataFrame, notes: DataFrame, cut: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Split a change batch into allowed and refused events (one row per change_id).
 
     D is an active director, A an active accountant, O the owner of the row's
     customer (any role, active or not). Tables are judged as they were before the
     batch; an UPDATE must pass on the stored row and on the row after the change.
+
+    Each table is first cut down to the ids that the batch needs, so a small batch shuffles no
+    whole table. ``cut`` stores the events with what was found so far, which keeps the plan short.
     """
     flags = role_flags(profiles).select(
         "user_id", F.col("is_director").alias("D"), F.col("is_accountant").alias("A"),
@@ -301,7 +309,7 @@ def authorize_changes(events: DataFrame, profiles: DataFrame, customers: DataFra
         .alias("__active_sales"),
     )
     record = F.col("record_id").try_cast("bigint")
-    ev = (events.dropDuplicates(["change_id"])
+    ev = cut(events.dropDuplicates(["change_id"])
           .select("change_id", "user_id", "table_name", "action", "record_id", payload().alias("__p"),
                   F.when(record.cast("string") == F.col("record_id"), record).alias("__rid"))
           .join(flags, "user_id", "left").join(active_sales, "user_id", "left"))
@@ -313,45 +321,36 @@ def authorize_changes(events: DataFrame, profiles: DataFrame, customers: DataFra
     def owns(owner_col: str) -> Column:
         return F.coalesce(F.col(owner_col) == user, F.lit(False))
 
+    def with_stored(feed: str, table: DataFrame, cols: dict[str, str]) -> DataFrame:
+        asked = ev.filter(F.col("table_name") == feed)
+        return asked.join(_stored(rows_with(table, "id", asked.select("__rid")), cols), "__rid", "left")
+
     # customers: the row's own owner decides.
-    c = ev.filter(F.col("table_name") == "customers").join(
-        _stored(customers, {"owner_id": "__old_owner"}), "__rid", "left")
+    c = with_stored("customers", customers, {"owner_id": "__old_owner"})
     c = c.withColumn("__new_owner", _field("owner_id", F.col("__old_owner")))
     c_rule = (F.when(act == "INSERT", D | owns("__new_owner"))
               .when(act == "UPDATE", exists & (D | (F.coalesce(F.col("__active_sales"), F.lit(False))
                                                     & owns("__old_owner") & owns("__new_owner"))))
               .when(act == "DELETE", exists & D))
 
-    # orders: the owner of the order's customer decides.
-    o = ev.filter(F.col("table_name") == "orders").join(
-        _stored(orders, {"customer_id": "__old_cust"}), "__rid", "left")
+    # Orders, fees (through their order) and notes: the owner of the row's customer decides, before and after.
+    o = with_stored("orders", orders, {"customer_id": "__old_cust"})
     o = o.withColumn("__new_cust", _field("customer_id", F.col("__old_cust"), "bigint"))
-    o = _owner_lookup(_owner_lookup(o, customers, "__old_cust", "__old_owner"), customers, "__new_cust", "__new_owner")
-    o_rule = (F.when(act == "INSERT", D | owns("__new_owner"))
-              .when(act == "UPDATE", exists & (D | (owns("__old_owner") & owns("__new_owner"))))
-              .when(act == "DELETE", exists & D))
-
-    # fees: reached through the fee's order.
-    order_cust = orders.select(F.col("id").alias("__oid"), F.col("customer_id").alias("__oc"))
-    f = ev.filter(F.col("table_name") == "fees").join(_stored(fees, {"order_id": "__old_order"}), "__rid", "left")
+    f = with_stored("fees", fees, {"order_id": "__old_order"})
     f = f.withColumn("__new_order", _field("order_id", F.col("__old_order"), "bigint"))
-    for side in ("old", "new"):
-        f = f.join(order_cust, f[f"__{side}_order"] == order_cust["__oid"], "left").drop("__oid").withColumnRenamed(
-            "__oc", f"__{side}_cust")
-        f = _owner_lookup(f, customers, f"__{side}_cust", f"__{side}_owner")
-    f_rule = (F.when(act == "INSERT", D | A | owns("__new_owner"))
-              .when(act == "UPDATE", exists & (D | A | (owns("__old_owner") & owns("__new_owner"))))
-              .when(act == "DELETE", exists & (D | A | owns("__old_owner"))))
-
-    # notes: owner of the note's customer; inserts must be authored by the acting user.
-    n = ev.filter(F.col("table_name") == "notes").join(
-        _stored(notes, {"customer_id": "__old_cust", "user_id": "__old_author"}), "__rid", "left")
-    n = n.withColumn("__new_cust", _field("customer_id", F.col("__old_cust"), "bigint"))
-    n = n.withColumn("__new_author", _field("user_id", F.col("__old_author")))
-    n = _owner_lookup(_owner_lookup(n, customers, "__old_cust", "__old_owner"), customers, "__new_cust", "__new_owner")
-    n_rule = (F.when(act == "INSERT", (D | owns("__new_owner")) & owns("__new_author"))
-              .when(act == "UPDATE", exists & (D | (owns("__old_owner") & owns("__new_owner"))))
-              .when(act == "DELETE", exists & (D | owns("__old_author"))))
+    f = _look_up(f, orders, "customer_id", {"__old_order": "__old_cust", "__new_order": "__new_cust"})
+    n = with_stored("notes", notes, {"customer_id": "__old_cust", "user_id": "__old_author"})
+    n = n.withColumns({"__new_cust": _field("customer_id", F.col("__old_cust"), "bigint"),
+                       "__new_author": _field("user_id", F.col("__old_author"))})
+    held = cut(functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                                [part.drop("__p", "__old_order", "__new_order") for part in (n, o, f)]))
+    held = _look_up(held, customers, "owner_id", {"__old_cust": "__old_owner", "__new_cust": "__new_owner"})
+    is_fee, is_note = F.col("table_name") == "fees", F.col("table_name") == "notes"
+    free = D | (is_fee & A)
+    # Inserted notes must be authored by the acting user, and authors may delete theirs.
+    held_rule = (F.when(act == "INSERT", (free | owns("__new_owner")) & (~is_note | owns("__new_author")))
+                 .when(act == "UPDATE", exists & (free | (owns("__old_owner") & owns("__new_owner"))))
+                 .when(act == "DELETE", exists & (free | (is_fee & owns("__old_owner")) | (is_note & owns("__old_author")))))
 
     # Any other table (profiles): directors only.
     other = ev.filter(~F.col("table_name").isin("customers", "orders", "fees", "notes"))
@@ -360,7 +359,7 @@ def authorize_changes(events: DataFrame, profiles: DataFrame, customers: DataFra
     known = F.coalesce(F.col("__known"), F.lit(False)) & user.isNotNull()
     parts = [
         part.select("change_id", F.coalesce(known & rule, F.lit(False)).alias("allowed"))
-        for part, rule in ((c, c_rule), (o, o_rule), (f, f_rule), (n, n_rule), (other, other_rule))
+        for part, rule in ((c, c_rule), (held, held_rule), (other, other_rule))
     ]
     return functools.reduce(DataFrame.unionByName, parts)
 

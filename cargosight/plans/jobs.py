@@ -362,7 +362,7 @@ def per_user_datasets(spark: SparkSession, src: str) -> DataFrame:
 def authorize_changes(spark: SparkSession, src: str) -> DataFrame:
     """Allowed or refused, per change in the feed; the refused events are written to a table."""
     t = _t(spark, src)
-    allowed = RU.checkpointed(AC.authorize_changes(t.change_event, t.profiles, t.customers, t.freight_orders, t.fees, t.notes))
+    allowed = RU.checkpointed(AC.authorize_changes(t.change_event, t.profiles, t.customers, t.freight_orders, t.fees, t.notes, RU.checkpointed))
     return RU.write_held(t.change_event, allowed, "NOT allowed", scratch_path(spark, "refused"))
 
 

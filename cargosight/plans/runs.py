@@ -103,7 +103,7 @@ def change_outcomes(t: CrmTables, events: DataFrame | None = None) -> DataFrame:
     """
     events = events if events is not None else t.change_event
     ev = events.dropDuplicates(["change_id"]).select("change_id", "table_name", "action")
-    allowed = AC.authorize_changes(events, t.profiles, t.customers, t.freight_orders, t.fees, t.notes)
+    allowed = AC.authorize_changes(events, t.profiles, t.customers, t.freight_orders, t.fees, t.notes, checkpointed)
     issues = CH.validate_change_batch(events, t.customers, t.freight_orders, t.fees, t.notes, t.profiles)
     flags = issues.groupBy("change_id").agg(
         F.max((F.col("issue") == "unknown_record").cast("int")).alias("__unknown"),
