@@ -28,6 +28,7 @@ from cargosight.functions.display import derive_profit
 from cargosight.functions.text import blank_to_null, is_blank, strip_text
 from cargosight.operators.access import role_flags
 from cargosight.operators.customers import board_stage
+from cargosight.operators.groups import rows_with, rows_without, set_apart, with_found
 from cargosight.operators.quality import is_junk_order
 from cargosight.operators.sequence import dense_sequence
 
@@ -213,11 +214,13 @@ def new_customers(events: DataFrame, profiles: DataFrame, now=DEFAULT_NOW) -> Da
     )
 
 
-def insert_customers(events: DataFrame, customers: DataFrame, profiles: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+def insert_customers(events: DataFrame, customers: DataFrame, profiles: DataFrame, now=DEFAULT_NOW,
+                     whole: DataFrame | None = None) -> ChangeResult:
     """New customers from insert requests: nameless ones are rejected, blank text takes
     the column default (the first stage for ``stage``, else null), and the owner is the
-    acting user unless an active director names one."""
-    rows = _new_ids(new_customers(events, profiles, now), customers, [F.col("change_id")])
+    acting user unless an active director names one. New ids follow those of ``whole``, if
+    ``customers`` is only a part of it."""
+    rows = _new_ids(new_customers(events, profiles, now), customers if whole is None else whole, [F.col("change_id")])
     audit = audit_rows_of(rows.withColumn("__img", image(rows, S.CUSTOMERS)), "customers", "INSERT", F.col("id"),
                    None, F.col("__img"), F.col("__actor"), _now(now))
     return ChangeResult(
@@ -232,8 +235,13 @@ UPDATE_CUSTOMER_COLUMNS = ("id", "customer_name", "company", "email", "phone", "
 
 
 def _patch(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Join one request row per record onto the stored rows."""
-    return stored.join(latest, stored["id"] == latest["__rid"], "left").drop("__rid")
+    """Join one request row per record onto the stored rows, of which only those with a request are shuffled."""
+    return with_found(stored, "id", latest.withColumnRenamed("__rid", "id"))
+
+
+def _hit(stored: DataFrame, key: str, found: DataFrame) -> DataFrame:
+    """The stored rows whose ``key`` is in ``found``, with its other columns."""
+    return set_apart(stored, {key: found.select(key)})[0].join(found, key)
 
 
 def update_customers(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW, with_stage: bool = False) -> ChangeResult:
@@ -271,7 +279,7 @@ def update_customers(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW, w
 def _delete_targets(events: DataFrame, table: str) -> DataFrame:
     """Record ids of delete requests (as the stored bigint id), one row per id, with the acting user."""
     reqs = requests(events, table, "DELETE").filter(record_key().isNotNull())
-    return reqs.groupBy(record_key().alias("record_id")).agg(F.max_by(F.col("user_id"), order_key()).alias("__actor"))
+    return reqs.groupBy(record_key().alias("id")).agg(F.max_by(F.col("user_id"), order_key()).alias("__actor"))
 
 
 def delete_customers(events: DataFrame, customers: DataFrame, notes: DataFrame, orders: DataFrame,
@@ -279,17 +287,17 @@ def delete_customers(events: DataFrame, customers: DataFrame, notes: DataFrame,
     """Delete requested customers with their notes, unlink their orders (fees stay),
     and report per deleted customer how many notes went and orders were unlinked."""
     targets = _delete_targets(events, "customers")
-    deleted = customers.join(targets, customers["id"] == targets["record_id"], "inner").drop("record_id")
+    deleted = _hit(customers, "id", targets)
     gone = deleted.select(F.col("id").alias("customer_id"), "__actor")
-    notes_hit = notes.join(gone, "customer_id", "inner")
-    orders_hit = orders.join(gone, "customer_id", "inner")
+    notes_hit = _hit(notes, "customer_id", gone)
+    orders_hit = _hit(orders, "customer_id", gone)
     n_counts = notes_hit.groupBy("customer_id").agg(F.count(F.lit(1)).alias("notes_removed"))
     o_counts = orders_hit.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders_unlinked"))
     report = gone.select("customer_id").join(n_counts, "customer_id", "left").join(o_counts, "customer_id", "left")
     report = report.select("customer_id", F.coalesce("notes_removed", F.lit(0)).cast("long").alias("notes_removed"),
                            F.coalesce("orders_unlinked", F.lit(0)).cast("long").alias("orders_unlinked"))
     gone_ids = gone.select("customer_id")
-    next_orders = orders.join(gone_ids.withColumn("__gone", F.lit(True)), "customer_id", "left").select(
+    next_orders = with_found(orders, "customer_id", gone_ids.withColumn("__gone", F.lit(True))).select(
         *[F.when(F.col("__gone"), F.lit(None).cast("long")).otherwise(F.col(c)).alias(c) if c == "customer_id"
           else F.when(F.col("__gone"), _now(now)).otherwise(F.col(c)).alias(c) if c == "updated_at"
           else F.col(c) for c in orders.columns])
@@ -305,14 +313,36 @@ def delete_customers(events: DataFrame, customers: DataFrame, notes: DataFrame,
     return ChangeResult(
         report=report,
         tables={
-            "customers": customers.join(gone_ids.withColumnRenamed("customer_id", "id"), "id", "left_anti"),
-            "notes": notes.join(gone_ids, "customer_id", "left_anti"),
+            "customers": rows_without(customers, "id", gone_ids),
+            "notes": rows_without(notes, "customer_id", gone_ids),
             "freight_orders": next_orders,
         },
         audit=audit,
     )
 
 
+def _record_ids(events: DataFrame, table: str, *actions: str) -> DataFrame:
+    """Ids of the stored rows of one table that requests name, for all actions or the given ones."""
+    asked = events.filter((F.col("table_name") == table) & (F.col("action").isin(*actions) if actions else F.lit(True)))
+    return asked.select(record_key().alias("id")).filter("id IS NOT NULL")
+
+
+def split_touched(events: DataFrame, tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Split ``customers``, ``freight_orders``, ``fees`` and ``notes`` into the rows that requests may touch and those that stay.
+
+    Touched are the rows named in a request, the notes and orders of a customer to delete, and the fees of an order to delete.
+    """
+    lost_customers, lost_orders = (_record_ids(events, feed, "DELETE") for feed in ("customers", "orders"))
+    asked = {
+        "customers": {"id": _record_ids(events, "customers")},
+        "freight_orders": {"id": _record_ids(events, "orders"), "customer_id": lost_customers},
+        "fees": {"id": _record_ids(events, "fees"), "order_id": lost_orders},
+        "notes": {"id": _record_ids(events, "notes"), "customer_id": lost_customers},
+    }
+    parts = {name: set_apart(tables[name], ids) for name, ids in asked.items()}
+    return {name: part[0] for name, part in parts.items()}, {name: part[1] for name, part in parts.items()}
+
+
 def delete_impact(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders each requested customer deletion would unlink (0 when none; unknown ids too)."""
     candidates = requests(events, "customers", "DELETE").select(
@@ -358,10 +388,11 @@ def new_orders(events: DataFrame, now=DEFAULT_NOW) -> DataFrame:
     return ok.withColumns({"cost": cost, "revenue": revenue, "profit": profit})
 
 
-def insert_orders(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+def insert_orders(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW, whole: DataFrame | None = None) -> ChangeResult:
     """New orders: a customer and non-negative prices are required; profit by the form
-    rule (any payload profit is ignored); other fields are copied, blank text as null."""
-    rows = _new_ids(new_orders(events, now), orders, [F.col("change_id")])
+    rule (any payload profit is ignored); other fields are copied, blank text as null.
+    New ids follow those of ``whole``, if ``orders`` is only a part of it."""
+    rows = _new_ids(new_orders(events, now), orders if whole is None else whole, [F.col("change_id")])
     audit = audit_rows_of(rows.withColumn("__img", image(rows, S.FREIGHT_ORDERS)), "orders", "INSERT", F.col("id"),
                    None, F.col("__img"), F.col("__actor"), _now(now))
     return ChangeResult(report=rows.select(*INSERT_ORDER_COLUMNS),
@@ -436,7 +467,7 @@ def update_orders(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) -> Chan
     latest = reqs.filter(record_key().isNotNull()).groupBy(record_key().alias("__rid")).agg(
         F.max_by(F.col("__p"), order_key()).alias("__lp"), F.max_by(F.col("user_id"), order_key()).alias("__actor"),
         F.max(order_key()).alias("__last"))
-    joined = orders.join(latest, orders["id"] == latest["__rid"], "left").drop("__rid")
+    joined = _patch(orders, latest)
     lp, hit = F.col("__lp"), F.col("__last").isNotNull()
     cost, revenue, profit = form_profit(lp.getItem("cost").try_cast("decimal(20,4)"),
                                         lp.getItem("revenue").try_cast("decimal(20,4)"))
@@ -459,7 +490,7 @@ def update_orders(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW) -> Chan
 def _delete_orders_with_fees(doomed: DataFrame, orders: DataFrame, fees: DataFrame, now,
                              audit_orders: bool) -> ChangeResult:
     ids = doomed.select(F.col("id").alias("order_id"), "__actor")
-    fees_hit = fees.join(ids, "order_id", "inner")
+    fees_hit = _hit(fees, "order_id", ids)
     counts = fees_hit.groupBy("order_id").agg(F.count(F.lit(1)).alias("fees_removed"))
     report = ids.select("order_id").join(counts, "order_id", "left").select(
         "order_id", F.coalesce("fees_removed", F.lit(0)).cast("long").alias("fees_removed"))
@@ -470,8 +501,7 @@ def _delete_orders_with_fees(doomed: DataFrame, orders: DataFrame, fees: DataFra
                              F.col("__actor"), _now(now)))
     return ChangeResult(
         report=report,
-        tables={"freight_orders": orders.join(ids.select(F.col("order_id").alias("id")), "id", "left_anti"),
-                "fees": fees.join(ids.select("order_id"), "order_id", "left_anti")},
+        tables={"freight_orders": rows_without(orders, "id", ids), "fees": rows_without(fees, "order_id", ids)},
         audit=_union(audits),
     )
 
@@ -479,7 +509,7 @@ def _delete_orders_with_fees(doomed: DataFrame, orders: DataFrame, fees: DataFra
 def delete_orders(events: DataFrame, orders: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
     """Delete requested orders and their fee lines; report removed fees per deleted order."""
     targets = _delete_targets(events, "orders")
-    doomed = orders.join(targets, orders["id"] == targets["record_id"], "inner").drop("record_id")
+    doomed = _hit(orders, "id", targets)
     return _delete_orders_with_fees(doomed, orders, fees, now, audit_orders=True)
 
 
@@ -545,9 +575,10 @@ def new_notes(events: DataFrame, now=DEFAULT_NOW) -> DataFrame:
     ).filter(F.col("body").isNotNull() & (F.col("body") != ""))
 
 
-def insert_notes(events: DataFrame, notes: DataFrame | None = None, now=DEFAULT_NOW) -> ChangeResult:
-    """New notes: trimmed non-blank body, optional follow-up date, the acting user as author."""
-    rows = _new_ids(new_notes(events, now), notes, [F.col("change_id")])
+def insert_notes(events: DataFrame, notes: DataFrame | None = None, now=DEFAULT_NOW, whole: DataFrame | None = None) -> ChangeResult:
+    """New notes: trimmed non-blank body, optional follow-up date, the acting user as author.
+    New ids follow those of ``whole``, if ``notes`` is only a part of it."""
+    rows = _new_ids(new_notes(events, now), notes if whole is None else whole, [F.col("change_id")])
     audit = audit_rows_of(rows.withColumn("__img", image(rows, S.NOTES)), "notes", "INSERT", F.col("id"), None,
                    F.col("__img"), F.col("user_id"), _now(now))
     tables = {"notes": notes.unionByName(_full_row(rows, S.NOTES))} if notes is not None else {}
@@ -561,7 +592,7 @@ def set_notes_done(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> Chan
     latest = reqs.filter(record_key().isNotNull()).groupBy(record_key().alias("__rid")).agg(
         F.max_by(F.struct(p("done").try_cast("boolean").alias("v")), order_key()).alias("__d"),
         F.max_by(F.col("user_id"), order_key()).alias("__actor"))
-    joined = notes.join(latest, notes["id"] == latest["__rid"], "left").drop("__rid")
+    joined = _patch(notes, latest)
     hit = F.col("__d").isNotNull()
     after = joined.select(
         *[F.coalesce(F.col("__d.v"), F.col("done")).alias(c) if c == "done" else F.col(c) for c in notes.columns],
@@ -582,11 +613,11 @@ def validate_change_batch(events: DataFrame, customers: DataFrame, orders: DataF
     repeated = events.groupBy("change_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(
         "change_id", F.lit("repeated").alias("issue"))
     ev = events.dropDuplicates(["change_id"])
+    targeted = ev.filter(F.col("action").isin("UPDATE", "DELETE")).withColumn("__rid", record_key())
     known = _union([
-        df.select(F.lit(t).alias("table_name"), F.col("id").alias("__rid"))
+        rows_with(df.select("id"), "id", _record_ids(events, t)).select(F.lit(t).alias("table_name"), F.col("id").alias("__rid"))
         for t, df in (("customers", customers), ("orders", orders), ("fees", fees), ("notes", notes))
     ]).withColumn("__known", F.lit(True))
-    targeted = ev.filter(F.col("action").isin("UPDATE", "DELETE")).withColumn("__rid", record_key())
     unknown_record = targeted.join(known, ["table_name", "__rid"], "left").filter(
         F.col("__known").isNull()).select("change_id", F.lit("unknown_record").alias("issue"))
     users = profiles.select(F.col("id").alias("user_id"))
@@ -732,12 +763,13 @@ def fee_values() -> dict[str, tuple[Column, Column]]:
             "fee_type": (gives("fee_type"), p("fee_type"))}
 
 
-def fee_changes(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+def fee_changes(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW, whole: DataFrame | None = None) -> ChangeResult:
     """Insert, edit and delete fee lines, listing every line touched: new ones by the
-    change that asked for them, the others by id. A deleted line is listed once, as it was."""
+    change that asked for them, the others by id. A deleted line is listed once, as it was.
+    New ids follow those of ``whole``, if ``fees`` is only a part of it."""
     removed = delete_rows(events, fees, "fees", S.FEES, now)
     edited = patch_rows(events, removed.tables["fees"], "fees", fee_values(), S.FEES, now)
-    added = _new_ids(new_fees(events, now), fees, [F.col("change_id")])
+    added = _new_ids(new_fees(events, now), fees if whole is None else whole, [F.col("change_id")])
     added_audit = audit_rows_of(added.withColumn("__img", image(added, S.FEES)), "fees", "INSERT", F.col("id"), None,
                          F.col("__img"), F.col("__actor"), _now(now))
     report = _union([
@@ -751,10 +783,10 @@ def fee_changes(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeRe
 def delete_rows(events: DataFrame, stored: DataFrame, feed_table: str, ddl: str, now=DEFAULT_NOW) -> ChangeResult:
     """Remove the rows named by delete requests."""
     targets = _delete_targets(events, feed_table)
-    doomed = stored.join(targets, stored["id"] == targets["record_id"], "inner").drop("record_id")
+    doomed = _hit(stored, "id", targets)
     audit = audit_rows_of(doomed, feed_table, "DELETE", F.col("id"), image(doomed, ddl), None, F.col("__actor"), _now(now))
     return ChangeResult(report=doomed.select(*stored.columns),
-                        tables={feed_table: stored.join(doomed.select("id"), "id", "left_anti")}, audit=audit)
+                        tables={feed_table: rows_without(stored, "id", targets)}, audit=audit)
 
 
 def insert_rejected(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cargosight import schema as S
 from cargosight.operators import audit as AU
@@ -247,3 +248,29 @@ def test_now_is_utc_whatever_the_session_zone(spark, crm):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.t == int(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+
+
+@pytest.mark.parametrize("change", ["update_orders"])
+def test_rows_without_a_request_are_not_shuffled(spark, tmp_path, change):
+    # Made-up orders and fees, a few of them touched. All stand in one file, so those that aren't shuffled stay in one partition.
+    rows = spark.range(1, 1001, 1, 1).select("id", F.col("id").alias("customer_id"), F.col("id").alias("order_id"))
+    tables = []
+    for name in ("freight_orders", "fees", "customers", "notes"):
+        CH._full_row(rows, S.TABLE_SCHEMAS[name]).write.parquet(str(tmp_path / name))
+        tables.append(spark.read.schema(S.TABLE_SCHEMAS[name]).parquet(str(tmp_path / name)))
+    orders, fees, customers, notes = tables
+    at = dt.datetime(2024, 1, 1)
+    asked = [(1, "UPDATE", "orders"), (2, "UPDATE", "orders"), (3, "DELETE", "orders"), (4, "DELETE", "customers")]
+    events = spark.createDataFrame([(i, "u1", table, action, str(i), ["goods"], None, '{"goods": "Gạo"}', at) for i, action, table in asked], S.CHANGE_EVENT)
+    inputs = {"delete_orders": (orders, fees), "delete_customers": (customers, notes, orders)}.get(change, (orders,))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        for name, after in getattr(CH, change)(events, *inputs).tables.items():
+            parts = [r["count"] for r in after.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max(F.struct("*"))).collect()]
+            assert sum(parts) >= 999 and max(parts) >= 996, (name, parts)
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
