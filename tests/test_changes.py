@@ -250,7 +250,7 @@ def test_now_is_utc_whatever_the_session_zone(spark, crm):
     assert row.t == int(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc).timestamp())
 
 
-@pytest.mark.parametrize("change", ["update_orders", "apply_order_edits", "delete_orders"])
+@pytest.mark.parametrize("change", ["update_orders", "apply_order_edits", "delete_orders", "delete_customers"])
 def test_rows_without_a_request_are_not_shuffled(spark, tmp_path, change):
     # Made-up orders and fees, a few of them touched. All stand in one file, so those that aren't shuffled stay in one partition.
     rows = spark.range(1, 1001, 1, 1).select("id", F.col("id").alias("customer_id"), F.col("id").alias("order_id"))
