@@ -20,7 +20,7 @@ from cargosight.functions.clock import instant
 from cargosight.functions.text import is_blank, match_key, strip_text
 from cargosight.operators.changes import DEFAULT_NOW, ChangeResult, audit_rows_of, image
 from cargosight.operators.customers import MATCH_KEY_SQL
-from cargosight.operators.groups import connected, rows_with
+from cargosight.operators.groups import connected, rows_with, set_apart, with_found
 
 def _as_is(rows: DataFrame) -> DataFrame:
     return rows
@@ -44,7 +44,9 @@ def relink_orders(orders: DataFrame, customers: DataFrame, now=DEFAULT_NOW, cut:
     """
     held = customers.select("id", F.explode(_names("customer_name", "company")).alias("names")).groupBy("names").agg(
         F.count("*").alias("holders"), F.min("id").alias("least"))
-    unlinked = orders.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_anti")
+    # Each customer id is looked up once, so neither orders nor the many of one customer are shuffled.
+    lost = orders.select("customer_id").distinct().join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_anti")
+    unlinked = orders.filter("customer_id IS NULL").unionByName(rows_with(orders, "customer_id", lost))
     asked = unlinked.select(F.col("id").alias("order_id"), F.explode(_names("shipper", "consignee")).alias("names"))
     # A customer who holds both names is counted for each, and once too often.
     alone = F.size("names") == 1
@@ -54,9 +56,9 @@ def relink_orders(orders: DataFrame, customers: DataFrame, now=DEFAULT_NOW, cut:
 
     linked = report.filter("customer_id IS NOT NULL").select(F.col("order_id").alias("id"), F.col("customer_id").alias("found"))
     new = {"customer_id": F.coalesce("found", "customer_id"), "updated_at": F.when(F.col("found").isNotNull(), instant(now)).otherwise(F.col("updated_at"))}
-    changed = rows_with(orders, "id", linked).join(linked, "id")
+    changed = set_apart(orders, {"id": linked.select("id")})[0].join(linked, "id")
     audit = audit_rows_of(changed, "orders", "UPDATE", F.col("id"), image(changed, S.FREIGHT_ORDERS), image(changed, S.FREIGHT_ORDERS, new), None, instant(now))
-    after = orders.join(linked, "id", "left").withColumns(new).select(*orders.columns)
+    after = with_found(orders, "id", linked).withColumns(new).select(*orders.columns)
     return ChangeResult(report, {"freight_orders": after}, audit)
 
 

@@ -4,9 +4,12 @@ import datetime as dt
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from cargosight import schema as S
 from cargosight.functions.text import match_key
 from cargosight.operators import matching as M
+from cargosight.operators.changes import _full_columns
 from tests.test_edits import frame
 
 DAY, NOW = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
@@ -86,3 +89,23 @@ def test_merged_customers(spark):
     moved = lambda rows: sum(to.get(r["customer_id"], r["customer_id"]) != r["customer_id"] for r in rows)
     assert {k: changed.count(k) for k in set(changed)} == {
         ("customers", "UPDATE"): len(groups), ("customers", "DELETE"): len(to) - len(groups), ("orders", "UPDATE"): moved(orders), ("notes", "UPDATE"): moved(notes)}
+
+
+def test_linked_orders_are_not_shuffled(spark, tmp_path):
+    # Made-up orders in one file, of which only the first has no customer: the others stay in one partition.
+    rows = spark.range(1, 1001, 1, 1).selectExpr("id", "IF(id > 1, 1L, NULL) AS customer_id", "'An' AS shipper", "'An' AS customer_name")
+    tables = []
+    for name in ("freight_orders", "customers"):
+        (rows if name == "freight_orders" else rows.filter("id = 1")).select(*_full_columns(rows, S.TABLE_SCHEMAS[name])).write.parquet(str(tmp_path / name))
+        tables.append(spark.read.schema(S.TABLE_SCHEMAS[name]).parquet(str(tmp_path / name)))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        after = M.relink_orders(*tables).tables["freight_orders"]
+        parts = [r.n for r in after.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(F.struct("*"))).collect()]
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+    assert sum(parts) == 1000 and max(parts) >= 998, parts
