@@ -7,6 +7,7 @@ rows it touched, as they were and as they are now: the reports run on these rows
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from cargosight.operators import customers as CU
 from cargosight.operators import reports as R
 from cargosight.operators.changes import record_key
-from cargosight.operators.groups import rows_with
+from cargosight.operators.groups import rows_with, set_apart
 from cargosight.sources.tables import CrmTables
 
 _KEY = ["report", "item", "measure"]
@@ -42,27 +43,30 @@ def report_totals(customers: DataFrame, orders: DataFrame, fees: DataFrame, owne
     return functools.reduce(DataFrame.unionByName, parts).filter("value != 0")
 
 
-def _touched(tables: CrmTables, audit: DataFrame) -> DataFrame:
+def _touched(tables: CrmTables, audit: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The share that the rows named in ``audit`` have in the totals of one version of the tables."""
     named = lambda feed: audit.filter(F.col("table_name") == feed).select(record_key().alias("id"))
-    customers, orders, fees = (rows_with(rows, "id", named(feed)) for rows, feed in (
+    customers, orders, fees = (cut(rows_with(rows, "id", named(feed))) for rows, feed in (
         (tables.customers, "customers"), (tables.freight_orders, "orders"), (tables.fees, "fees")))
-    return report_totals(customers, orders, fees, rows_with(tables.customers, "id", orders.select("customer_id")),
-                         rows_with(tables.freight_orders, "id", fees.select("order_id")))
+    return report_totals(customers, orders, fees, cut(rows_with(tables.customers, "id", orders.select("customer_id"))),
+                         cut(rows_with(tables.freight_orders, "id", fees.select("order_id"))))
 
 
-def moved_totals(totals: DataFrame, before: CrmTables, after: CrmTables, audit: DataFrame) -> DataFrame:
+def moved_totals(totals: DataFrame, before: CrmTables, after: CrmTables, audit: DataFrame,
+                 cut: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Every figure that differs between two versions of the tables: ``before`` and ``after``, 0 where there is no such item.
 
     ``totals`` are those of the first version, and ``audit`` has a row for each row changed since. An order whose
-    customer was removed, and a fee line whose order was, must have been changed too.
+    customer was removed, and a fee line whose order was, must have been changed too. ``cut`` stores the rows counted.
     """
-    was, now = _touched(before, audit), _touched(after, audit)
+    was, now = _touched(before, audit, cut), _touched(after, audit, cut)
     moved = now.unionByName(was.withColumn("value", -F.col("value"))).groupBy(*_KEY).agg(F.sum("value").cast("decimal(30,4)").alias("more")).filter("more != 0")
     stored = F.coalesce("value", F.lit(0)).cast("decimal(30,4)")
-    return moved.join(totals, _KEY, "left").select(*_KEY, stored.alias("before"), (stored + F.col("more")).cast("decimal(30,4)").alias("after"))
+    moved = cut(moved)
+    return moved.join(set_apart(totals, {"item": moved.select("item")})[0], _KEY, "left").select(*_KEY, stored.alias("before"), (stored + F.col("more")).cast("decimal(30,4)").alias("after"))
 
 
 def next_totals(totals: DataFrame, moved: DataFrame) -> DataFrame:
     """The totals after a batch, from those before it and the figures that moved."""
-    return totals.join(moved, _KEY, "left_anti").unionByName(moved.filter("after != 0").select(*_KEY, F.col("after").alias("value")))
+    near, rest = set_apart(totals, {"item": moved.select("item")})
+    return rest.unionByName(near.join(moved, _KEY, "left_anti")).unionByName(moved.filter("after != 0").select(*_KEY, F.col("after").alias("value")))
