@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,16 +125,35 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@dataclass
+class BatchResult:
+    """What became of a batch's events, the rows it may have touched as they were and as they are now, all other rows, and audit rows."""
+    outcomes: DataFrame
+    before: dict[str, DataFrame]
+    after: dict[str, DataFrame]
+    rest: dict[str, DataFrame]
+    audit: DataFrame
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The next version of every table."""
+        return {name: rows.unionByName(self.after[name]) for name, rows in self.rest.items()}
+
+
 def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | None = None,
                        cut=checkpointed):
-    """Apply the applied events of a batch.
-
-    Returns (outcomes, next tables, audit rows). Inserts and edits come first, deletions
-    last: cascades then reach rows that the batch added, and no new row takes the id of a
-    deleted one. There is one audit row per applied event and per cascaded change;
-    ``step`` keeps the order of several changes to one record. ``cut`` materialises the
-    tables that changed before the deletions and at the end, so a lost executor redoes
-    one half.
+    """Apply the applied events of a batch (see ``batch_changes``): (outcomes, next tables, audit rows)."""
+    result = batch_changes(t, now, events, cut)
+    return result.outcomes, result.tables(), result.audit
+
+
+def batch_changes(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | None = None, cut=checkpointed) -> BatchResult:
+    """Apply the applied events of a batch to the rows that they touch; the other rows are neither shuffled nor stored.
+
+    Inserts and edits come first, deletions last: cascades then reach rows that the batch
+    added, and no new row takes the id of a deleted one. There is one audit row per applied
+    event and per cascaded change; ``step`` keeps the order of several changes to one
+    record. ``cut`` materialises the touched rows at the start, before the deletions and at
+    the end, so a lost executor redoes one half.
     """
     events = events if events is not None else t.change_event
     outcomes = cut(change_outcomes(t, events))
@@ -141,7 +161,9 @@ def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | Non
         outcomes.filter(F.col("outcome") == "applied").select("change_id"), "change_id", "left_semi"))
     # The (table, action) kinds present: at most twelve, so reading them is bounded.
     kinds = {(r.table_name, r.action) for r in applied.select("table_name", "action").distinct().collect()}
-    tables = {name: getattr(t, name) for name in ("customers", "freight_orders", "fees", "notes")}
+    touched, rest = CH.split_touched(applied, {name: getattr(t, name) for name in ("customers", "freight_orders", "fees", "notes")})
+    before = {name: cut(rows) for name, rows in touched.items()}
+    tables = dict(before)
     changed: set[str] = set()
     audits = []
 
@@ -155,17 +177,17 @@ def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | Non
         changed.clear()
 
     if ("customers", "INSERT") in kinds:
-        step(CH.insert_customers(applied, tables["customers"], t.profiles, now))
+        step(CH.insert_customers(applied, tables["customers"], t.profiles, now, t.customers))
     if ("customers", "UPDATE") in kinds:
         step(CH.update_customers(applied, tables["customers"], now, with_stage=True))
     if ("orders", "INSERT") in kinds:
-        step(CH.insert_orders(applied, tables["freight_orders"], now))
+        step(CH.insert_orders(applied, tables["freight_orders"], now, t.freight_orders))
     if ("orders", "UPDATE") in kinds:
         step(CH.apply_order_edits(applied, tables["freight_orders"], now, log_all=True))
     if any(table == "fees" for table, _ in kinds):
-        step(CH.fee_changes(applied, tables["fees"], now))
+        step(CH.fee_changes(applied, tables["fees"], now, t.fees))
     if ("notes", "INSERT") in kinds:
-        step(CH.insert_notes(applied, tables["notes"], now))
+        step(CH.insert_notes(applied, tables["notes"], now, t.notes))
     if ("notes", "UPDATE") in kinds:
         step(CH.edit_notes(applied, tables["notes"], now))
     store()
@@ -177,8 +199,8 @@ def apply_change_batch(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | Non
         step(CH.delete_customers(applied, tables["customers"], tables["notes"], tables["freight_orders"], now))
     store()
     if not audits:
-        return outcomes, tables, t.audit_log.limit(0).select(*CH.AUDIT_COLUMNS, F.lit(0).alias("step"))
-    return outcomes, tables, cut(functools.reduce(DataFrame.unionByName, audits))
+        return BatchResult(outcomes, before, tables, rest, t.audit_log.limit(0).select(*CH.AUDIT_COLUMNS, F.lit(0).alias("step")))
+    return BatchResult(outcomes, before, tables, rest, cut(functools.reduce(DataFrame.unionByName, audits)))
 
 
 def run_change_batch(spark: SparkSession, src: str, dest: str, now=CH.DEFAULT_NOW,
@@ -188,18 +210,18 @@ def run_change_batch(spark: SparkSession, src: str, dest: str, now=CH.DEFAULT_NO
     to ``dest/change_issues``, the rows changed per table to ``dest/changed_rows``, and
     return the per-event outcomes (read back from what was written)."""
     t = CrmTables(spark, src)
-    outcomes, tables, audit = apply_change_batch(t, now)
-    write_table(outcomes, _path(dest, "change_outcomes"))
+    batch = batch_changes(t, now)
+    write_table(batch.outcomes, _path(dest, "change_outcomes"))
     written = spark.read.parquet(_path(dest, "change_outcomes"))
     held = t.change_event.join(written.filter(F.col("outcome") != "applied").select("change_id", "outcome"),
                                "change_id", "inner")
     write_table(held, _path(dest, "quarantine"))
     write_table(CH.validate_change_batch(t.change_event, t.customers, t.freight_orders, t.fees, t.notes, t.profiles),
                 _path(dest, "change_issues"))
-    for name, df in tables.items():
+    for name, df in batch.tables().items():
         write_table(df, _path(dest, name))
-    append_audit(audit, t.audit_log, t.profiles, audit_dir or _path(dest, "audit_log"))
-    write_table(changed_row_counts(t, CrmTables(spark, dest)), _path(dest, "changed_rows"))
+    append_audit(batch.audit, t.audit_log, t.profiles, audit_dir or _path(dest, "audit_log"))
+    write_table(batch_row_counts(t, batch), _path(dest, "changed_rows"))
     return written
 
 
@@ -225,6 +247,15 @@ def changed_row_counts(before: CrmTables, after: CrmTables) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
 
 
+def batch_row_counts(t: CrmTables, batch: BatchResult) -> DataFrame:
+    """``changed_row_counts`` of the tables before and after a batch, from the rows that it may have touched."""
+    touched = changed_row_counts(t.with_tables(**batch.before), t.with_tables(**batch.after))
+    rows = functools.reduce(DataFrame.unionByName, [
+        getattr(t, name).select("id").distinct().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name in batch.before])
+    return touched.join(rows, "table_name").select(
+        "table_name", F.col("rows").alias("before"), (F.col("rows") + F.col("added") - F.col("removed")).alias("after"), "added", "removed", "changed")
+
+
 def run_changed_totals(spark: SparkSession, src: str, dest: str, totals: str | None = None, now=CH.DEFAULT_NOW) -> DataFrame:
     """Apply the change batch and bring the report totals up to date; return every figure that moved.
 
@@ -232,9 +263,9 @@ def run_changed_totals(spark: SparkSession, src: str, dest: str, totals: str | N
     go to ``dest/report_totals`` for the next.
     """
     t = CrmTables(spark, src)
-    _, tables, audit = apply_change_batch(t, now)
+    batch = batch_changes(t, now)
     stored = spark.read.parquet(totals) if totals else write_next(TO.report_totals(t.customers, t.freight_orders, t.fees), dest, "totals_before")
-    moved = write_next(TO.moved_totals(stored, t, t.with_tables(**tables), audit), dest, "moved_totals")
+    moved = write_next(TO.moved_totals(stored, t, t.with_tables(**batch.tables()), batch.audit, checkpointed), dest, "moved_totals")
     write_table(TO.next_totals(stored, moved), _path(dest, "report_totals"))
     return moved
 

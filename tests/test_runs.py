@@ -211,3 +211,17 @@ def test_held_events_and_next_versions_are_written(spark, tmp_path):
     t.profiles.write.parquet(str(tmp_path / "crm" / "profiles.parquet"))
     merged = jobs.upsert_profiles(spark, str(tmp_path / "crm"))
     assert merged.filter("email = 'n@x'").first().full_name == "N2"
+
+
+def _one_edit(spark):
+    """Made-up tables with a single edit, of order 1."""
+    return CrmTables(spark, "", {
+        "profiles": G.profiles(spark), "customers": G.customers(spark), "fees": G.fees(spark), "freight_orders": G.orders(spark), "notes": G.notes(spark),
+        "audit_log": spark.createDataFrame([], S.AUDIT_LOG), "change_event": G.events(spark, [(1, "u1", "orders", "UPDATE", "1", ["goods"], {"goods": "Gạo"}, 0)])})
+
+
+def test_batch_stores_only_touched_rows(spark):
+    t, stored = _one_edit(spark), []
+    RU.apply_change_batch(t, cut=lambda rows: stored.append(rows) or RU.checkpointed(rows))
+    orders = [rows for rows in stored if "order_code" in rows.columns]
+    assert orders and all([r.id for r in rows.collect()] == [1] for rows in orders)
