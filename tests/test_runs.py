@@ -225,3 +225,10 @@ def test_batch_stores_only_touched_rows(spark):
     RU.apply_change_batch(t, cut=lambda rows: stored.append(rows) or RU.checkpointed(rows))
     orders = [rows for rows in stored if "order_code" in rows.columns]
     assert orders and all([r.id for r in rows.collect()] == [1] for rows in orders)
+
+
+def test_batch_row_counts_equal_those_of_whole_tables(spark):
+    t = _one_edit(spark)
+    batch = RU.batch_changes(t)
+    whole = RU.changed_row_counts(t, t.with_tables(**batch.tables()))
+    assert sorted(map(tuple, RU.batch_row_counts(t, batch).collect())) == sorted(map(tuple, whole.collect()))
