@@ -6,8 +6,8 @@ Equal chunks become one entry of a dictionary with the number of times it is use
 counted inside distinct chunks only, weighted by that number; each belongs to the chunk that
 it begins in before the overlap, so none is counted twice.
 
-A phrase is frequent only if all its words and word pairs are. Bitmaps of fixed size say which may
-be, so that few of the longer phrases have to be counted. A bitmap may let too many pass, never too few.
+A phrase is frequent only if all its words, pairs and triples of words are. Bitmaps of fixed size say
+which may be, so that few of the longer phrases have to be counted. A bitmap may let too many pass, never too few.
 """
 
 from __future__ import annotations
@@ -27,8 +27,12 @@ LONGEST = 5
 OVERLAP = LONGEST - 1
 #: One window of words in so many ends a chunk.
 TRIGGER = 32
-#: Bits in the bitmaps of frequent words and word pairs: 4 MB each.
+#: Words in the longest phrases that have a bitmap of the frequent ones.
+SIEVED = 3
+#: Bits in each bitmap: 4 MB.
 SIEVE_BITS = 1 << 25
+#: The part of a hash by which phrases are counted for a bitmap. Those that share it count together, so none is missed.
+COUNTED_BITS = np.uint64((1 << 32) - 1)
 #: Phrases that are summed up in Python before they go to Spark.
 SUMMED = 1 << 22
 
@@ -108,14 +112,15 @@ class _Phrases:
         n = max(len(self.piece) - size + 1, 0)
         return self.piece[:n] == self.piece[size - 1 :]
 
-    def frequent(self, size: int, words: np.ndarray, pairs: np.ndarray | None) -> np.ndarray:
-        """Which runs of ``size`` words may be frequent phrases."""
-        sieve, width = (words, 1) if size == 1 or pairs is None else (pairs, 2)
-        passed = _in_sieve(self.keys(width), sieve)
+    def frequent(self, size: int, sieves: list[np.ndarray]) -> np.ndarray:
+        """Which runs of ``size`` words may be frequent phrases, by the bitmaps for one word, two words and so on."""
         n = max(len(self.piece) - size + 1, 0)
         found = self.whole(size)
-        for i in range(size - width + 1):
-            found &= passed[i : i + n]
+        if sieves:
+            width = min(size, len(sieves))
+            passed = _in_sieve(self.keys(width), sieves[width - 1])
+            for i in range(size - width + 1):
+                found &= passed[i : i + n]
         return found
 
 
@@ -127,8 +132,8 @@ def _in_sieve(keys: np.ndarray, sieve: np.ndarray) -> np.ndarray:
 _COUNTS = pa.schema([("key", pa.int64()), ("times", pa.int64())])
 
 
-def _count_keys(batches: Iterator[pa.RecordBatch], size: int, words: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """How often each run of ``size`` words is used, by its hash."""
+def _count_keys(batches: Iterator[pa.RecordBatch], size: int, sieves: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How often each run of ``size`` words that passes ``sieves`` is used, by a part of its hash."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def summed() -> pa.RecordBatch:
@@ -138,19 +143,19 @@ def _count_keys(batches: Iterator[pa.RecordBatch], size: int, words: np.ndarray
 
     for part in slices(batches, "chunk"):
         phrases = _Phrases(part)
-        at = phrases.whole(size) if words is None else phrases.frequent(size, words, None)
+        at = phrases.frequent(size, sieves)
         at = np.flatnonzero(at & phrases.owned[: len(at)])
-        held.append((phrases.keys(size)[at], phrases.times[phrases.row[at]]))
+        held.append((phrases.keys(size)[at] & COUNTED_BITS, phrases.times[phrases.row[at]]))
         if sum(len(keys) for keys, _ in held) > SUMMED:
             yield summed()
     if held:
         yield summed()
 
 
-def _sieve(chunks: DataFrame, size: int, least: int, words: np.ndarray | None = None) -> np.ndarray:
+def _sieve(chunks: DataFrame, size: int, least: int, sieves: list[np.ndarray]) -> np.ndarray:
     """A bitmap with a bit for each run of ``size`` words that is used ``least`` times: 1,024 rows of 4 KB at most."""
-    counts = chunks.mapInArrow(lambda batches: _count_keys(batches, size, words), "key bigint, times bigint")
-    slot = F.pmod("key", F.lit(SIEVE_BITS)) + 1  # Spark's bitmaps count from 1; with a power of two, signed and unsigned keys agree
+    counts = chunks.mapInArrow(lambda batches: _count_keys(batches, size, sieves), "key bigint, times bigint")
+    slot = F.pmod("key", F.lit(SIEVE_BITS)) + 1  # Spark's bitmaps count from 1
     rows = counts.groupBy("key").agg(F.sum("times").alias("times")).filter(F.col("times") >= least).groupBy(
         F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
     sieve = np.zeros((SIEVE_BITS >> 15, 4096), np.uint8)
@@ -162,12 +167,12 @@ def _sieve(chunks: DataFrame, size: int, least: int, words: np.ndarray | None =
 _USED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("times", pa.int64())])
 
 
-def _spell(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _spell(batches: Iterator[pa.RecordBatch], sieves: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """The phrases that may be frequent, as text, with how often each slice of the dictionary uses them."""
     for part in slices(batches, "chunk"):
         phrases = _Phrases(part)
         for size in range(1, LONGEST + 1):
-            at = phrases.frequent(size, words, pairs)
+            at = phrases.frequent(size, sieves)
             at = np.flatnonzero(at & phrases.owned[: len(at)])
             if not len(at):
                 continue
@@ -197,9 +202,10 @@ def count_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFra
     cut = texts.mapInArrow(_cut, "lang string, chunk string, own bigint, times bigint")
     cut.groupBy("lang", "chunk", "own").agg(F.sum("times").alias("times")).write.parquet(dictionary)
     chunks = spark.read.schema("lang string, chunk string, own bigint, times bigint").parquet(dictionary)
-    words = _sieve(chunks, 1, least)
-    pairs = _sieve(chunks, 2, least, words)
-    used = chunks.mapInArrow(lambda batches: _spell(batches, words, pairs), "lang string, phrase string, times bigint")
+    sieves: list[np.ndarray] = []
+    for size in range(1, SIEVED + 1):
+        sieves = [*sieves, _sieve(chunks, size, least, sieves)]
+    used = chunks.mapInArrow(lambda batches: _spell(batches, sieves), "lang string, phrase string, times bigint")
     used.groupBy("lang", "phrase").agg(F.sum("times").alias("times")).filter(F.col("times") >= least).write.parquet(counted)
     totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
     return spark.read.schema("lang string, phrase string, times bigint").parquet(counted), totals

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from cargosight.llm.phrases import mine_phrases
+from cargosight.llm.phrases import SIEVED, _sieve, _spell, mine_phrases
 
 
 def plain(rows, least, top):
@@ -53,3 +53,17 @@ def test_products_beyond_64_bits(spark):
 
 def test_empty_table(spark):
     assert mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_few_rare_phrases_are_spelled_out(spark):
+    # Made-up words. All pairs are frequent, but hardly any triple is.
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(" ".join(rng.choices("abcdefghijkl", k=400)), "en", 400, 1) for _ in range(20)], "chunk string, lang string, own bigint, times bigint")
+    sieves = []
+    for size in range(1, SIEVED + 1):
+        sieves = [*sieves, _sieve(docs, size, 20, sieves)]
+    used = docs.mapInArrow(lambda batches: _spell(batches, sieves), "lang string, phrase string, times bigint")
+    counts = Counter()
+    for row in used.collect():
+        counts[row.phrase] += row.times
+    assert len(counts) < 200 and sum(len(phrase.split()) == 2 for phrase in counts) == 144
