@@ -328,19 +328,14 @@ def run_per_user_datasets(spark: SparkSession, src: str, dest: str) -> DataFrame
     The partition column is ``visible_to`` because notes carry their own ``user_id``
     (the author)."""
     t = CrmTables(spark, src)
-    pairs = {
-        "customers": (AC.visible_customers(t.profiles, t.customers), t.customers, "customer_id"),
-        "freight_orders": (AC.visible_orders(t.profiles, t.customers, t.freight_orders), t.freight_orders, "order_id"),
-        "fees": (AC.visible_fees(t.profiles, t.customers, t.freight_orders, t.fees), t.fees, "fee_id"),
-        "notes": (AC.visible_notes(t.profiles, t.customers, t.notes), t.notes, "note_id"),
+    datasets = {
+        "customers": AC.visible_customers(t.profiles, t.customers, whole=True),
+        "freight_orders": AC.visible_orders(t.profiles, t.customers, t.freight_orders, whole=True),
+        "fees": AC.visible_fees(t.profiles, t.customers, t.freight_orders, t.fees, whole=True),
+        "notes": AC.visible_notes(t.profiles, t.customers, t.notes, whole=True),
     }
-    for name, (visible, table, key) in pairs.items():
-        viewers = visible.withColumnRenamed("user_id", "visible_to")
-        rows = viewers.join(table.withColumnRenamed("id", key), key).withColumnRenamed(key, "id")
-        # A sees-all user's folder holds a whole table: rebalancing lets adaptive
-        # execution split such a hot partition over many tasks and files.
-        (rows.hint("rebalance", "visible_to").write.mode("errorifexists").partitionBy("visible_to")
-         .parquet(_path(dest, name)))
+    for name, rows in datasets.items():
+        rows.write.mode("errorifexists").partitionBy("visible_to").parquet(_path(dest, name))
     return AC.visible_counts(t.profiles, t.customers, t.freight_orders, t.fees, t.notes)
 
 

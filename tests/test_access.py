@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cargosight.operators import access as AC
 from tests import golden as G
@@ -107,3 +108,18 @@ def test_inactive_owners_keep_their_rows_and_nobody_sees_all(spark, crm):
     assert seen == [("u3", 1), ("u3", 3), ("u4", 2)]
     totals = {r.user_id: r.customers for r in AC.dashboard_by_user(inactive, crm["customers"], crm["orders"]).collect()}
     assert totals == {"u1": 0, "u2": 0, "u3": 2, "u4": 1, "u5": 0}
+
+
+def test_whole_rows_are_unchanged_and_not_shuffled_for_those_who_see_all(spark, tmp_path):
+    # Made-up notes in one file: those that aren't shuffled stay in one partition.
+    rows = spark.range(1, 201, 1, 1).selectExpr("id", "1 + id % 4 AS customer_id", "'someone' AS user_id", "concat('note ', id) AS body")
+    rows.write.parquet(str(tmp_path / "notes"))
+    notes, profiles, customers = spark.read.parquet(str(tmp_path / "notes")), G.profiles(spark), G.customers(spark)
+    seen = AC.visible_notes(profiles, customers, notes, whole=True)
+    stored = {r.id: tuple(r) for r in notes.collect()}
+    got = seen.select("visible_to", *notes.columns).collect()
+    assert all(tuple(r)[1:] == stored[r.id] for r in got)
+    assert sorted((r.visible_to, r.id) for r in got) == sorted(map(tuple, AC.visible_notes(profiles, customers, notes).collect()))
+    everyone = [r.user_id for r in AC.role_flags(profiles).filter("sees_all").collect()]
+    parts = seen.select("visible_to", F.spark_partition_id()).filter(F.col("visible_to").isin(everyone)).distinct().collect()
+    assert len(everyone) == len(parts) == 2
