@@ -13,6 +13,7 @@ from cargosight.operators import audit as AU
 from cargosight.operators import changes as CH
 from cargosight.operators import ingest as IN
 from cargosight.operators import reports as R
+from cargosight.operators.quality import is_junk_order
 from cargosight.plans import jobs
 from cargosight.plans import runs as RU
 from cargosight.sources.tables import CrmTables, table_path
@@ -191,6 +192,9 @@ def _changes(t):
 
 def test_each_change_writes_its_tables_and_audit_rows(spark, tmp_path):
     t = CrmTables(spark, _small_dir())
+    # A made-up fee of a junk order, so that purging these has a fee to log.
+    junk = t.freight_orders.filter(is_junk_order()).first().id
+    t = t.with_tables(fees=t.fees.unionByName(t.fees.limit(1).withColumns({"id": F.lit(10**9).cast("long"), "order_id": F.lit(junk).cast("long")})))
     for name, result in _changes(t).items():
         dest = str(tmp_path / name)
         RU.write_change(result, t, dest)
