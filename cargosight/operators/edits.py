@@ -7,8 +7,8 @@ looked up from the edits before it, for all edits at once.
 * Only an active director changes or ends a customer's ownership, and directors may edit any existing row. So the owner
   of a customer at any time follows from the directors' edits alone.
 * A note can move to another customer, and a fee line to another order, by anyone who owns both. Whether
-  such an edit is allowed depends on earlier ones of the same row. These are judged again until nothing
-  changes; each pass settles at least one more edit of every row, and two or three passes are usual.
+  such an edit is allowed depends on earlier ones of the same row. The edits of a row are judged again until nothing
+  changes in it; each pass settles at least one more edit of every row, and most rows need two or three.
 * A row's fields before an edit are the last values that applied edits gave them.
 """
 
@@ -163,6 +163,7 @@ def _judge_children(edits: DataFrame, tables: dict[str, DataFrame], who: _Owners
         (~is_fee & CH.gives("user_id")).alias("signs"), CH.p("user_id").alias("new_author"))
     asked = cut(asked.withColumn("allowed", F.col("known") & F.col("free") & (F.col("stored") | (F.col("action") == "INSERT"))))
 
+    passes = []
     while True:
         applied = F.col("allowed") & (F.col("action") == "UPDATE")
         states = asked.withColumns({
@@ -188,10 +189,12 @@ def _judge_children(edits: DataFrame, tables: dict[str, DataFrame], who: _Owners
                 .when(~F.col("exists"), F.lit(False)).when(F.col("free"), F.lit(True)).when(F.col("action") == "UPDATE", both)
                 .when(is_fee, F.col("owns_old")).otherwise(_true(F.col("by") == F.col("user_id"))))
         judged = cut(judged.select(*[c for c in asked.columns if c != "allowed"], F.col("allowed").alias("guess"), (F.col("known") & _true(rule)).alias("allowed")))
-        settled = judged.filter(F.col("guess") != F.col("allowed")).isEmpty()
-        asked = judged.drop("guess")
-        if settled:
-            return asked.select("change_id", "allowed")
+        passes.append(judged.select("change_id", "allowed", F.lit(len(passes)).alias("pass")))
+        # Nothing depends on an insert, and rows don't depend on each other: only those with a new judgement go on.
+        open_rows = cut(judged.filter((F.col("guess") != F.col("allowed")) & (F.col("action") != "INSERT")).select("table_name", "rid").distinct())
+        if open_rows.isEmpty():
+            return _union(passes).groupBy("change_id").agg(F.max_by("allowed", "pass").alias("allowed"))
+        asked = judged.drop("guess").join(open_rows, ["table_name", "rid"], "left_semi").select(*asked.columns)
 
 
 def _text_key(value: Column) -> Column:

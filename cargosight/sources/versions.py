@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargosight.operators.groups import rows_without
 from cargosight.schema import TABLE_SCHEMAS
 from cargosight.session import together
 
@@ -77,11 +78,16 @@ class VersionedTables:
     def _bucket(self, key: str = "id") -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def _write(self, rows: DataFrame, name: str) -> dict[int, list[str]]:
-        """Write rows to new folders, one per bucket that has any."""
+    def _write(self, name: str, new: DataFrame | None = None, kept: DataFrame | None = None) -> dict[int, list[str]]:
+        """Write rows to new folders, one per bucket that has any.
+
+        ``new`` rows are gathered by bucket, for few files. ``kept`` rows, which may be a whole table, are written by the
+        tasks that read them and not shuffled.
+        """
         folder = f"{name}/{uuid.uuid4().hex}"
-        bucket = self._bucket() if "id" in rows.columns else F.lit(0)
-        rows.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        dealt = lambda rows: rows.withColumn("bucket", self._bucket() if "id" in rows.columns else F.lit(0))
+        parts = ([dealt(kept)] if kept is not None else []) + ([dealt(new).hint("rebalance", "bucket")] if new is not None else [])
+        functools.reduce(DataFrame.unionByName, parts).write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
         found = self.spark.read.schema(f"{self.schemas[name]}, bucket INT").parquet(f"{self.root}/{folder}").select("bucket").distinct()
         return {r.bucket: [f"{folder}/bucket={r.bucket}"] for r in found.collect()}
 
@@ -90,7 +96,8 @@ class VersionedTables:
         """Make the version that follows ``parent`` and return it.
 
         ``written`` replaces the rows of the same ids and ``removed`` takes rows out (``id``); both rewrite only the
-        buckets that hold these ids. ``added`` rows are new and go into files of their own.
+        buckets that hold these ids. ``added`` rows are new and go into files of their own. Ids are read several times, so
+        store frames that are slow to work out.
         """
         numbers = [v.number for v in self.history()[:1]]
         version = Version(numbers[0] + 1 if numbers else 0, parent.number if parent else None, upto)
@@ -102,13 +109,13 @@ class VersionedTables:
             new = written.get(name, self.spark.createDataFrame([], self.schemas[name]))
             ids = new.select("id").unionByName(removed[name].select("id")) if name in removed else new.select("id")
             touched = [r.bucket for r in ids.select(self._bucket().alias("bucket")).distinct().collect()]
-            rows = self.read(version, name, touched).join(ids.distinct(), "id", "left_anti").select(*new.columns).unionByName(new)
-            fresh = self._write(rows, name) if touched else {}
+            fresh = self._write(name, new, rows_without(self.read(version, name, touched).select(*new.columns), "id", ids)) if touched else {}
             version.folders[name].update({bucket: fresh.get(bucket, []) for bucket in touched})
 
         changed = {**written, **removed}
         together(*[functools.partial(change, name) for name in changed])
-        for name, buckets in zip(added, together(*[functools.partial(self._write, rows, name) for name, rows in added.items()])):
+        part = "new" if parent else "kept"  # the first version is a copy of whole tables
+        for name, buckets in zip(added, together(*[functools.partial(self._write, name, **{part: rows}) for name, rows in added.items()])):
             for bucket, folders in buckets.items():
                 version.folders[name][bucket] += folders
         head = (version.number, version.parent, *(upto or (None, None)))

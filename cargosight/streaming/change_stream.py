@@ -10,6 +10,8 @@ An edit that arrives again is found in the log of those applied, which makes a r
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cargosight import schema as S
 from cargosight.operators.changes import order_key
 from cargosight.operators.edits import TABLES, apply_in_order
-from cargosight.plans.runs import checkpointed, numbered_audit
-from cargosight.session import scratch_path
+from cargosight.plans.runs import checkpointed, numbered_audit, write_next
+from cargosight.session import scratch_path, together
 from cargosight.sources.tables import CrmTables
 from cargosight.sources.versions import VersionedTables
 from cargosight.streaming.audit_stream import stream_source
@@ -37,6 +39,15 @@ def open_store(tables: CrmTables, dest: str) -> VersionedTables:
     return store
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write a frame to the shared scratch folder and read it back.
+
+    A checkpointed frame keeps all that Spark has inferred about its columns. Edits are judged in passes, each on the
+    result of the last, and that knowledge grows with each pass until planning takes minutes.
+    """
+    return write_next(rows, scratch_path(rows.sparkSession, "edits"), "rows")
+
+
 def apply_batch(store: VersionedTables, batch: DataFrame, profiles: DataFrame) -> None:
     """Add edits to the tables as if they had been there from the start."""
     line = store.history()
@@ -62,10 +73,11 @@ def apply_batch(store: VersionedTables, batch: DataFrame, profiles: DataFrame) -
     events = checkpointed(fresh.unionByName(later))
     last = events.agg(F.max(order_key()).alias("key")).first().key
 
-    edited = apply_in_order(events, {name: store.read(base, name) for name in TABLES}, profiles, checkpointed)
+    edited = apply_in_order(events, {name: store.read(base, name) for name in TABLES}, profiles, stored)
     held = events.join(edited.outcomes.filter("outcome != 'applied'").select("change_id", "outcome"), "change_id").select(*S.column_names(SCHEMAS["quarantine"]))
     audit = numbered_audit(edited.audit, store.read(base, "audit_log"), profiles)
-    store.commit(base, {name: checkpointed(rows) for name, rows in edited.written.items()}, edited.removed,
+    ready = lambda parts: dict(zip(parts, together(*[functools.partial(stored, rows) for rows in parts.values()])))
+    store.commit(base, ready(edited.written), ready(edited.removed),
                  {"change_event": events, "change_outcomes": edited.outcomes, "quarantine": held, "audit_log": audit},
                  (last.changed_at, last.change_id))
 

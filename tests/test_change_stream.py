@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from cargosight import schema as S
 from cargosight.operators.edits import TABLES
 from cargosight.sources.tables import CrmTables
@@ -23,6 +25,17 @@ def test_a_small_change_leaves_other_buckets_alone(spark, tmp_path):
     assert read(third) == {0: 0} and [v.number for v in store.history()] == [2, 1, 0]
 
 
+def test_rows_that_stay_are_not_shuffled(spark, tmp_path):
+    # Made-up fees in two files: shuffled rows, so few, would end up in one.
+    frame(spark, S.FEES, [{"id": i, "order_id": i, "created_at": T0} for i in range(100)]).repartition(2).write.parquet(str(tmp_path / "fees"))
+    store = VersionedTables(spark, str(tmp_path / "store"), {"fees": S.FEES}, buckets=1)
+    first = store.commit(None, added={"fees": spark.read.schema(S.FEES).parquet(str(tmp_path / "fees"))})
+    second = store.commit(first, written={"fees": frame(spark, S.FEES, [{"id": 7, "order_id": 70, "created_at": T0}])})
+    for version in (first, second):
+        rows = store.read(version, "fees")
+        assert rows.count() == 100 and rows.filter("id != 7").select(F.input_file_name()).distinct().count() == 2
+
+
 def test_pieces_and_late_edits(spark, tmp_path):
     rng = random.Random(9)
     stored, edits = made_up_tables(), made_up_edits(rng, 120)
