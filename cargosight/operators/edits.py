@@ -27,7 +27,7 @@ from cargosight.functions.text import strip_text
 from cargosight.operators import changes as CH
 from cargosight.operators.access import role_flags
 from cargosight.operators.customers import board_stage
-from cargosight.operators.groups import rows_with
+from cargosight.operators.groups import rows_with, set_apart
 from cargosight.operators.sequence import last_before
 from cargosight.session import together
 
@@ -77,38 +77,51 @@ def _has(name: str) -> Column:
     return F.coalesce(F.map_contains_key("__p", F.lit(name)), F.lit(False))
 
 
+def _stored_parents(edits: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The stored customers and orders that edits name, each with its customer as ``parent``."""
+    return _union([
+        rows_with(tables[name].select("id", parent.alias("parent")), "id", edits.filter(F.col("table_name") == feed).select("rid")).select(
+            F.lit(feed).alias("table_name"), F.col("id").alias("rid"), "parent", F.lit(True).alias("stored"))
+        for name, feed, parent in (("customers", "customers", F.col("id")), ("freight_orders", "orders", F.col("customer_id")))])
+
+
 class _Ownership:
     """Who owns a customer at a given time, by the stored rows and the directors' edits."""
 
-    def __init__(self, edits: DataFrame, tables: dict[str, DataFrame]):
+    def __init__(self, edits: DataFrame, tables: dict[str, DataFrame], named: DataFrame):
         self.tables = tables
         by_director = edits.filter(_true(F.col("director")) & F.col("rid").isNotNull())
-        self.gone = {name: self._gone(by_director, name) for name in ("customers", "freight_orders")}
+        self.gone = {name: self._gone(by_director, named, name) for name in ("customers", "freight_orders")}
         self.moves = by_director.filter((F.col("table_name") == "customers") & (F.col("action") == "UPDATE") & CH.gives("owner_id")).select(
             F.col("rid").alias("customer"), "key", F.struct(CH.p("owner_id").alias("v")).alias("owner"))
 
-    def _gone(self, by_director: DataFrame, name: str) -> DataFrame:
+    def _gone(self, by_director: DataFrame, named: DataFrame, name: str) -> DataFrame:
         """When each deleted row went, and by whom."""
         asked = by_director.filter((F.col("table_name") == FEED_NAMES[name]) & (F.col("action") == "DELETE"))
         first = asked.groupBy("rid").agg(F.min(F.struct("key", "user_id")).alias("first"))
-        stored = rows_with(self.tables[name].select("id"), "id", first.select("rid"))
-        return first.join(stored.select(F.col("id").alias("rid")), "rid", "left_semi").select(
+        return first.join(named.filter(F.col("table_name") == FEED_NAMES[name]), "rid", "left_semi").select(
             F.col("rid").alias("gone_id"), F.col("first.key").alias("gone_at"), F.col("first.user_id").alias("gone_by"))
 
-    def customers_of(self, rows: DataFrame, order: str) -> DataFrame:
-        """Add ``customer``, that of the order in column ``order``; null if the order is gone by then."""
-        orders = rows_with(self.tables["freight_orders"].select(F.col("id").alias("oid"), F.col("customer_id").alias("of_customer")), "oid", rows.select(order))
+    def stored_orders(self, ids: DataFrame) -> DataFrame:
+        """The customers of stored orders: ``oid`` and ``of_customer``."""
+        return rows_with(self.tables["freight_orders"].select(F.col("id").alias("oid"), F.col("customer_id").alias("of_customer")), "oid", ids)
+
+    def stored_owners(self, ids: DataFrame) -> DataFrame:
+        """The owners of stored customers: ``customer`` and ``first``."""
+        return rows_with(self.tables["customers"].select(F.col("id").alias("customer"), F.col("owner_id").alias("first")), "customer", ids)
+
+    def customers_of(self, rows: DataFrame, order: str, orders: DataFrame) -> DataFrame:
+        """Add ``customer``, that of the order in column ``order``; null if the order is gone by then. ``orders`` are the ``stored_orders`` that it can be."""
         joined = rows.join(orders, F.col(order) == F.col("oid"), "left").join(self.gone["freight_orders"], F.col(order) == F.col("gone_id"), "left")
         customer = F.when(F.col("gone_at").isNull() | (F.col("key") <= F.col("gone_at")), F.col("of_customer"))
         return joined.select(*rows.columns, customer.alias("customer"))
 
-    def owners(self, asked: DataFrame) -> DataFrame:
-        """``change_id``, ``side``, ``owner`` for rows of ``change_id``, ``side``, ``key``, ``customer``."""
+    def owners(self, asked: DataFrame, stored: DataFrame) -> DataFrame:
+        """``change_id``, ``side``, ``owner`` for rows of ``change_id``, ``side``, ``key``, ``customer``. ``stored`` are the ``stored_owners`` of these customers."""
         asked = asked.filter(F.col("customer").isNotNull())
         asked = asked.select("customer", "key", F.struct("change_id", "side").alias("of"), F.lit(None).cast("struct<v:string>").alias("owner"))
         moves = self.moves.select("customer", "key", F.lit(None).cast(asked.schema["of"].dataType).alias("of"), "owner")
         seen = last_before(asked.unionByName(moves), ["customer"], ["key"], ["owner"]).filter(F.col("of").isNotNull())
-        stored = rows_with(self.tables["customers"].select(F.col("id").alias("customer"), F.col("owner_id").alias("first")), "customer", seen.select("customer"))
         seen = seen.join(stored, "customer").join(self.gone["customers"], F.col("customer") == F.col("gone_id"), "left")
         owner = F.when(F.col("before_owner").isNotNull(), F.col("before_owner.v")).otherwise(F.col("first"))
         return seen.filter(F.col("gone_at").isNull() | (F.col("key") <= F.col("gone_at"))).select("of.change_id", "of.side", owner.alias("owner"))
@@ -121,28 +134,23 @@ def _sides(edits: DataFrame, owners: DataFrame) -> DataFrame:
     return joined.withColumns({f"owns_{s}": _true(F.col(f"__{s}") == F.col("user_id")) for s in ("old", "new")}).drop("__old", "__new")
 
 
-def _judge_parents(edits: DataFrame, tables: dict[str, DataFrame], who: _Ownership) -> DataFrame:
-    """``change_id`` and ``allowed`` for edits of customers and orders."""
+def _judge_parents(edits: DataFrame, named: DataFrame, who: _Ownership, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change_id`` and ``allowed`` for edits of customers and orders; ``named`` are the stored rows that they name."""
     asked = edits.filter(F.col("table_name").isin("customers", "orders"))
     is_order = F.col("table_name") == "orders"
-    stored = _union([
-        rows_with(tables[name].select("id", parent.alias("parent")), "id", asked.filter(F.col("table_name") == feed).select("rid")).select(
-            F.lit(feed).alias("table_name"), F.col("id").alias("rid"), "parent", F.lit(True).alias("stored"))
-        for name, feed, parent in (("customers", "customers", F.col("id")), ("freight_orders", "orders", F.col("customer_id")))])
     gone = _union([who.gone[name].select(F.lit(FEED_NAMES[name]).alias("table_name"), F.col("gone_id").alias("rid"), "gone_at") for name in who.gone])
-    found = asked.join(stored, ["table_name", "rid"], "left").join(gone, ["table_name", "rid"], "left")
     exists = _true(F.col("stored")) & (F.col("gone_at").isNull() | (F.col("key") <= F.col("gone_at")))
     after = F.when((F.col("action") == "INSERT") | _has("customer_id"), _payload_id("customer_id")).otherwise(F.col("parent"))
-    probes = _union([found.select("change_id", F.lit("old").alias("side"), "key", F.col("parent").alias("customer")),
-                     found.filter(is_order).select("change_id", F.lit("new").alias("side"), "key", after.alias("customer"))])
-    judged = _sides(found.withColumn("exists", exists), who.owners(probes))
     names_self = CH.p("owner_id") == F.col("user_id")
-    keeps = F.when(_has("owner_id"), names_self).otherwise(F.lit(True))
-    director = _true(F.col("director"))
-    rule = (F.when(F.col("action") == "INSERT", director | F.when(is_order, F.col("owns_new")).otherwise(_true(names_self)))
-            .when(~F.col("exists"), F.lit(False)).when(director, F.lit(True)).when(F.col("action") == "DELETE", F.lit(False))
-            .when(is_order, F.col("owns_old") & F.col("owns_new")).otherwise(_true(F.col("seller")) & F.col("owns_old") & keeps))
-    return judged.select("change_id", (_true(F.col("known")) & _true(rule)).alias("allowed"))
+    found = cut(asked.join(named, ["table_name", "rid"], "left").join(gone, ["table_name", "rid"], "left").select(
+        "change_id", "key", "user_id", "table_name", "action", _true(F.col("director")).alias("director"), _true(F.col("seller")).alias("seller"), _true(F.col("known")).alias("known"),
+        exists.alias("exists"), "parent", F.when(is_order, after).alias("after"), _true(names_self).alias("names_self"), F.when(_has("owner_id"), names_self).otherwise(F.lit(True)).alias("keeps")))
+    probes = found.select("change_id", "key", F.inline(F.array(*[F.struct(F.lit(side).alias("side"), F.col(c).alias("customer")) for side, c in (("old", "parent"), ("new", "after"))])))
+    judged = _sides(found, who.owners(probes, who.stored_owners(probes.select("customer"))))
+    rule = (F.when(F.col("action") == "INSERT", F.col("director") | F.when(is_order, F.col("owns_new")).otherwise(F.col("names_self")))
+            .when(~F.col("exists"), F.lit(False)).when(F.col("director"), F.lit(True)).when(F.col("action") == "DELETE", F.lit(False))
+            .when(is_order, F.col("owns_old") & F.col("owns_new")).otherwise(F.col("seller") & F.col("owns_old") & F.col("keeps")))
+    return judged.select("change_id", (F.col("known") & _true(rule)).alias("allowed"))
 
 
 def _judge_children(edits: DataFrame, tables: dict[str, DataFrame], who: _Ownership, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -162,6 +170,10 @@ def _judge_children(edits: DataFrame, tables: dict[str, DataFrame], who: _Owners
         link.alias("link"), F.when(is_fee, _has("order_id")).otherwise(_has("customer_id")).alias("has_link"), moves.alias("moves"),
         (~is_fee & CH.gives("user_id")).alias("signs"), CH.p("user_id").alias("new_author"))
     asked = cut(asked.withColumn("allowed", F.col("known") & F.col("free") & (F.col("stored") | (F.col("action") == "INSERT"))))
+    # All orders and customers that a row can come to belong to are known beforehand.
+    parents = asked.select("table_name", F.explode(F.array("parent", "link")).alias("at"))
+    orders = cut(who.stored_orders(parents.filter("table_name = 'fees'").select("at")))
+    owners = cut(who.stored_owners(orders.select("of_customer").unionByName(parents.filter("table_name = 'notes'").select(F.col("at").alias("of_customer")))))
 
     passes = []
     while True:
@@ -180,9 +192,9 @@ def _judge_children(edits: DataFrame, tables: dict[str, DataFrame], who: _Owners
         now = now.withColumn("exists", F.col("stored") & F.col("before_ended").isNull() & ~went)
         after = F.when((F.col("action") == "INSERT") | F.col("has_link"), F.col("link")).otherwise(F.col("at"))
         links = _union([now.select("change_id", "table_name", "key", F.lit(side).alias("side"), value.alias("at")) for side, value in (("old", F.col("at")), ("new", after))])
-        fees = who.customers_of(links.filter("table_name = 'fees'"), "at")
+        fees = who.customers_of(links.filter("table_name = 'fees'"), "at", orders)
         notes = links.filter("table_name = 'notes'").withColumn("customer", F.col("at"))
-        judged = _sides(now, who.owners(fees.unionByName(notes).select("change_id", "side", "key", "customer")))
+        judged = _sides(now, who.owners(fees.unionByName(notes).select("change_id", "side", "key", "customer"), owners))
         both = F.col("owns_old") & F.col("owns_new")
         writes = _true(F.col("new_author") == F.col("user_id"))
         rule = (F.when(F.col("action") == "INSERT", (F.col("free") | F.col("owns_new")) & (is_fee | writes))
@@ -213,7 +225,8 @@ def _fields(name: str) -> dict[str, tuple[Column, Column, Callable[[Column], Col
     return {f: (*v, None) for f, v in (CH.fee_values() if name == "fees" else CH.note_values()).items()}
 
 
-def _edit_rows(name: str, applied: DataFrame, table: DataFrame, new: DataFrame, gone: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _edit_rows(name: str, applied: DataFrame, table: DataFrame, new: DataFrame, gone: dict[str, DataFrame],
+               cut: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply the allowed edits of one table: the rows to write, the ids to remove, and audit rows."""
     ddl, fields, columns = TABLES[name], _fields(name), S.column_names(TABLES[name])
     own = applied.filter((F.col("table_name") == FEED_NAMES[name]) & (F.col("action") != "INSERT"))
@@ -222,12 +235,13 @@ def _edit_rows(name: str, applied: DataFrame, table: DataFrame, new: DataFrame,
 
     # What deleting a customer or an order does to the rows that belong to it.
     link, parent = PARENTS.get(name, ("customer_id", "customers"))
-    born = new.select("*", F.struct("changed_at", "change_id").alias("born"))
+    asked = {"id": own.select("rid")} | ({} if name == "customers" else {link: gone[parent].select("gone_id")})
+    born = new.select(*CH._full_columns(new, ddl), F.struct("changed_at", "change_id").alias("born"))
+    # One pass over the table finds all rows that a step can touch.
+    near = cut(set_apart(table.unionByName(born, allowMissingColumns=True), asked)[0])
     if name != "customers":
         lost = gone[parent]
-        belongs = _union([
-            table.select(F.col("id").alias("rid"), F.col(link).alias("at"), F.lit(None).cast(born.schema["born"].dataType).alias("since")),
-            born.select(F.col("id").alias("rid"), F.col(link).alias("at"), F.col("born").alias("since"))])
+        belongs = near.select(F.col("id").alias("rid"), F.col(link).alias("at"), F.col("born").alias("since"))
         ended = own.filter("action = 'DELETE'").select("rid", F.col("key").alias("ended_at"))
         if name in PARENTS:  # only the last customer or order of a row can take it along
             moved = steps.filter(F.col(f"set_{link}").isNotNull()).groupBy("rid").agg(
@@ -238,8 +252,7 @@ def _edit_rows(name: str, applied: DataFrame, table: DataFrame, new: DataFrame,
         steps = steps.unionByName(hit.select("rid", F.col("gone_at").alias("key"), F.lit("DELETE" if name in PARENTS else "UNLINK").alias("action"),
                                              F.col("gone_by").alias("user_id")), allowMissingColumns=True)
 
-    stored = _union([rows_with(table, "id", steps.select("rid")), CH._full_row(rows_with(new, "id", steps.select("rid")), ddl)])
-    steps = steps.join(stored.select(F.col("id").alias("rid"), F.struct(*columns).alias("base")), "rid")
+    steps = steps.join(near.select(F.col("id").alias("rid"), F.struct(*columns).alias("base")), "rid")
     differs = {f: F.when(F.col(f"set_{f}").isNotNull() & ~same(F.col(f"set_{f}.v")).eqNullSafe(same(F.col(f"base.{f}"))), F.lit(True)).alias(f"new_{f}")
                for f, (_, _, same) in fields.items() if same}
     steps = steps.select("*", *differs.values(), F.when(F.col("action") == "UNLINK", F.lit(True)).alias("unlinked"),
@@ -274,7 +287,8 @@ def _edit_rows(name: str, applied: DataFrame, table: DataFrame, new: DataFrame,
         steps = steps.withColumns({"before": F.col("before").withField("updated_at", F.coalesce("before_touched", "stamp")),
                                    "after": F.col("after").withField("updated_at", F.coalesce("touched", "before_touched", "stamp"))})
 
-    last = steps.groupBy("rid").agg(F.max(F.struct("key", "action", "after")).alias("last"))
+    steps = cut(steps)
+    last = cut(steps.groupBy("rid").agg(F.max(F.struct("key", "action", "after")).alias("last")))
     written = _union([last.filter("last.action != 'DELETE'").select("last.after.*"),
                       CH._full_row(new, ddl).join(last.select(F.col("rid").alias("id")), "id", "left_anti").select(*columns)])
     text = lambda row: F.to_json(row, {"ignoreNullFields": "false"})
@@ -297,9 +311,10 @@ def apply_in_order(events: DataFrame, tables: dict[str, DataFrame], profiles: Da
     in ``written`` stay as they are. ``change_id`` must be from 0 to 2**62 - 1.
     """
     edits = cut(_prepared(events, profiles))
-    who = _Ownership(edits, tables)
+    named = cut(_stored_parents(edits, tables))
+    who = _Ownership(edits, tables, named)
     who.gone, who.moves = {name: cut(df) for name, df in who.gone.items()}, cut(who.moves)
-    allowed = _union(together(lambda: _judge_parents(edits, tables, who), lambda: _judge_children(edits, tables, who, cut)))
+    allowed = _union(together(lambda: _judge_parents(edits, named, who, cut), lambda: _judge_children(edits, tables, who, cut)))
     rejected = CH.insert_rejected(edits).withColumn("rejected", F.lit(True))
     outcome = F.when(~_true(F.col("allowed")), "refused").when(F.col("rejected"), "rejected").otherwise("applied")
     outcomes = cut(edits.select("change_id", "table_name", "action", "changed_at").join(allowed, "change_id", "left").join(rejected, "change_id", "left").select(
@@ -312,7 +327,7 @@ def apply_in_order(events: DataFrame, tables: dict[str, DataFrame], profiles: Da
 
     def edited(name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         new = cut(inserted[name].withColumns({"id": F.col("change_id") + F.lit(NEW_IDS), "changed_at": F.col("created_at")}))
-        return _edit_rows(name, applied, tables[name], new, who.gone)
+        return _edit_rows(name, applied, tables[name], new, who.gone, cut)
 
     written, removed, audit = zip(*together(*[functools.partial(edited, name) for name in inserted]))
     return Edited(outcomes, dict(zip(inserted, written)), dict(zip(inserted, removed)), _union(list(audit)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import re
 import uuid
 from collections import defaultdict
 from dataclasses import dataclass, field
@@ -88,8 +89,8 @@ class VersionedTables:
         dealt = lambda rows: rows.withColumn("bucket", self._bucket() if "id" in rows.columns else F.lit(0))
         parts = ([dealt(kept)] if kept is not None else []) + ([dealt(new).hint("rebalance", "bucket")] if new is not None else [])
         functools.reduce(DataFrame.unionByName, parts).write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
-        found = self.spark.read.schema(f"{self.schemas[name]}, bucket INT").parquet(f"{self.root}/{folder}").select("bucket").distinct()
-        return {r.bucket: [f"{folder}/bucket={r.bucket}"] for r in found.collect()}
+        files = self.spark.read.schema(f"{self.schemas[name]}, bucket INT").parquet(f"{self.root}/{folder}").inputFiles()
+        return {int(bucket): [f"{folder}/bucket={bucket}"] for bucket in {b for f in files for b in re.findall(rf"{folder}/bucket=(\d+)/", f)}}
 
     def commit(self, parent: Version | None, written: dict[str, DataFrame] | None = None, removed: dict[str, DataFrame] | None = None,
                added: dict[str, DataFrame] | None = None, upto: tuple[dt.datetime, int] | None = None) -> Version:

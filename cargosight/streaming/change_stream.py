@@ -61,7 +61,7 @@ def apply_batch(store: VersionedTables, batch: DataFrame, profiles: DataFrame) -
         return
     # Copies of an edit have the same time, so only that part of the log has to be read.
     known = store.read(head, "change_event").filter(F.col("changed_at").between(span.least, span.most)).select("change_id")
-    fresh = checkpointed(batch.join(known, "change_id", "left_anti").select(*S.column_names(S.CHANGE_EVENT)))
+    fresh = batch.join(known, "change_id", "left_anti").select(*S.column_names(S.CHANGE_EVENT))
     first = fresh.agg(F.min(order_key()).alias("key")).first().key
     if first is None:
         return
@@ -76,8 +76,8 @@ def apply_batch(store: VersionedTables, batch: DataFrame, profiles: DataFrame) -
     edited = apply_in_order(events, {name: store.read(base, name) for name in TABLES}, profiles, stored)
     held = events.join(edited.outcomes.filter("outcome != 'applied'").select("change_id", "outcome"), "change_id").select(*S.column_names(SCHEMAS["quarantine"]))
     audit = numbered_audit(edited.audit, store.read(base, "audit_log"), profiles)
-    ready = lambda parts: dict(zip(parts, together(*[functools.partial(stored, rows) for rows in parts.values()])))
-    store.commit(base, ready(edited.written), ready(edited.removed),
+    written = dict(zip(edited.written, together(*[functools.partial(stored, rows) for rows in edited.written.values()])))
+    store.commit(base, written, edited.removed,
                  {"change_event": events, "change_outcomes": edited.outcomes, "quarantine": held, "audit_log": audit},
                  (last.changed_at, last.change_id))
 

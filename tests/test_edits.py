@@ -169,3 +169,25 @@ def test_like_one_edit_at_a_time(spark, seed):
         kept = tables[name].join(got.removed[name], "id", "left_anti").unionByName(got.written[name])
         assert listed(ddl, [r.asDict() for r in kept.collect()]) == listed(ddl, expected[name].values()), name
     assert got.audit.count() == sum(o == "applied" for o in outcomes.values()) + cascades
+
+
+def test_stored_tables_are_read_once_for_each_purpose(spark):
+    rng = random.Random(3)
+    stored, edits = made_up_tables(), made_up_edits(rng, 60)
+    read = {name: spark.sparkContext.accumulator(0) for name in TABLES}
+
+    def counted(name):
+        def count(batches, total=read[name]):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+        rows = frame(spark, TABLES[name], stored[name])
+        return rows.mapInArrow(count, rows.schema)
+
+    profiles = spark.createDataFrame([(*p, T0, f"{p[0]}@x") for p in PROFILES], S.PROFILES)
+    got = apply_in_order(frame(spark, S.CHANGE_EVENT, edits), {name: counted(name) for name in TABLES}, profiles, checkpointed)
+    for rows in (got.audit, *got.written.values(), *got.removed.values()):
+        rows.collect()
+    # To find the rows that edits name, those that they lead to, and those that they change.
+    times = {name: total.value / len(stored[name]) for name, total in read.items()}
+    assert times["freight_orders"] <= 3 and times["customers"] <= 4 and times["fees"] <= 2 and times["notes"] <= 2, times
