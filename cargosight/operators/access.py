changed_totals: work out each step of a change batch once

Symptom: A change batch joined and compared the same edited rows again for its tables and for its audit rows, and the totals looked through whole tables for rows that the batch had already set apart.
Evidence: Event logs at sf0.1 on 8 local cores show 20 scans of the orders and 18 of the change feed. Writing the audit rows alone repeated all edits and deletions, in 244 tasks.
Fix: Each step stores the rows that it edits or deletes, and makes the next tables and audit rows from them. The batch check reads the feed once. Totals are compared on the rows set apart, and the rows that stay are read once for both versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1552 -> 1242 s, shuffle 1.16 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 1.97 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4377 -> 3261 s, shuffle 7.97 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 26.69 -> 11.82 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1437 -> 1218 s, shuffle 1.14 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 1.95 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -345,7 +345,7 @@ def authorize_changes(events: DataFrame, profiles: DataFrame, customers: DataFra
     o = with_stored("orders", orders, {"customer_id": "__old_cust"})
     o = o.withColumn("__new_cust", _field("customer_id", F.col("__old_cust"), "bigint"))
     f = with_stored("fees", fees, {"order_id": "__old_order"})
-    f = f.withColumn("__new_order", _field("order_id", F.col("__old_order"), "bigint"))
+    f = cut(f.withColumn("__new_order", _field("order_id", F.col("__old_order"), "bigint")).drop("__p"))
     f = _look_up(f, orders, "customer_id", {"__old_order": "__old_cust", "__new_order": "__new_cust"})
     n = with_stored("notes", notes, {"customer_id": "__old_cust", "user_id": "__old_author"})
     n = n.withColumns({"__new_cust": _field("customer_id", F.col("__old_cust"), "bigint"),

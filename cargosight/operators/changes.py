@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,13 @@ ORDER_EDITABLE = ("goods", "cargo_status", "payment_status", "cost", "revenue",
 ORDER_TEXT = ("goods", "cargo_status", "payment_status")
 AUDIT_COLUMNS = ("user_id", "table_name", "action", "record_id", "old_row", "new_row", "changed_at")
 
+#: Stores the rows that a change finds or edits, of which its report, next tables and audit rows are all made.
+Cut = Callable[[DataFrame], DataFrame]
+
+
+def _not_stored(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass
 class ChangeResult:
@@ -149,8 +157,8 @@ def _new_ids(rows: DataFrame, existing: DataFrame | None, order: list, name: str
     """Give new rows consecutive ids after the largest existing id, in the given order."""
     if existing is None:
         return dense_sequence(rows, order, name, 1)
-    start = existing.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start"))
-    return dense_sequence(rows, order, name, start)
+    # Read once here: the numbered rows are worked out for each of a change's results.
+    return dense_sequence(rows, order, name, existing.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).head()[0])
 
 
 def audit_rows_of(rows: DataFrame, table: str, action: str, record_id: Column, old: Column | None,
@@ -244,7 +252,7 @@ def _hit(stored: DataFrame, key: str, found: DataFrame) -> DataFrame:
     return set_apart(stored, {key: found.select(key)})[0].join(found, key)
 
 
-def update_customers(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW, with_stage: bool = False) -> ChangeResult:
+def update_customers(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW, with_stage: bool = False, cut: Cut = _not_stored) -> ChangeResult:
     """Apply edit requests: each editable field takes the value of the latest request that
     sets it (see ``customer_values``); every requested customer gets
     ``updated_at = now`` even when nothing differs; unknown ids do nothing.
@@ -267,8 +275,8 @@ def update_customers(events: DataFrame, customers: DataFrame, now=DEFAULT_NOW, w
             cols.append(F.when(touched, _now(now)).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    after = joined.select(*cols, touched.alias("__touched"), F.col("__actor"),
-                          image(customers, S.CUSTOMERS).alias("__old_img"))
+    after = cut(joined.select(*cols, touched.alias("__touched"), F.col("__actor"),
+                              F.when(touched, image(customers, S.CUSTOMERS)).alias("__old_img")))
     nxt = after.select(*customers.columns)
     audit = audit_rows_of(after.filter("__touched").withColumn("__new_img", image(nxt, S.CUSTOMERS)),
                    "customers", "UPDATE", F.col("id"), F.col("__old_img"), F.col("__new_img"),
@@ -283,11 +291,11 @@ def _delete_targets(events: DataFrame, table: str) -> DataFrame:
 
 
 def delete_customers(events: DataFrame, customers: DataFrame, notes: DataFrame, orders: DataFrame,
-                     now=DEFAULT_NOW) -> ChangeResult:
+                     now=DEFAULT_NOW, cut: Cut = _not_stored) -> ChangeResult:
     """Delete requested customers with their notes, unlink their orders (fees stay),
     and report per deleted customer how many notes went and orders were unlinked."""
     targets = _delete_targets(events, "customers")
-    deleted = _hit(customers, "id", targets)
+    deleted = cut(_hit(customers, "id", targets))
     gone = deleted.select(F.col("id").alias("customer_id"), "__actor")
     notes_hit = _hit(notes, "customer_id", gone)
     orders_hit = _hit(orders, "customer_id", gone)
@@ -408,7 +416,7 @@ EDIT_ORDER_COLUMNS = ("id", "changed_cols", "goods", "cargo_status", "payment_st
                       "profit", "eta")
 
 
-def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW, log_all: bool = False) -> ChangeResult:
+def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW, log_all: bool = False, cut: Cut = _not_stored) -> ChangeResult:
     """Grid edits: patch only fields that really changed and recompute profit when a price changed.
 
     Texts compare trimmed with null equal to '' (a patched text is stored trimmed, or
@@ -442,13 +450,13 @@ def apply_order_edits(events: DataFrame, orders: DataFrame, now=DEFAULT_NOW, log
     cols = F.array_compact(F.array(*[F.when(changed[f], F.lit(f)) for f in ORDER_EDITABLE],
                                    F.when(price_changed, F.lit("profit"))))
     touched = F.size(cols) > 0
-    after = joined.select(
+    after = cut(joined.select(
         *[new[c].alias(c) if c in ORDER_EDITABLE else profit.alias(c) if c == "profit"
           else F.when(touched, _now(now)).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c)
           for c in orders.columns],
         cols.alias("changed_cols"), touched.alias("__touched"), F.col("__last"), F.col("__actor"),
-        image(orders, S.FREIGHT_ORDERS).alias("__old_img"),
-    )
+        F.when(F.col("__last").isNotNull(), image(orders, S.FREIGHT_ORDERS)).alias("__old_img"),
+    ))
     patched = after.filter("__touched")
     logged = after.filter(F.col("__last").isNotNull()) if log_all else patched
     audit = audit_rows_of(logged.withColumn("__new_img", image(logged, S.FREIGHT_ORDERS)), "orders", "UPDATE",
@@ -506,10 +514,10 @@ def _delete_orders_with_fees(doomed: DataFrame, orders: DataFrame, fees: DataFra
     )
 
 
-def delete_orders(events: DataFrame, orders: DataFrame, fees: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+def delete_orders(events: DataFrame, orders: DataFrame, fees: DataFrame, now=DEFAULT_NOW, cut: Cut = _not_stored) -> ChangeResult:
     """Delete requested orders and their fee lines; report removed fees per deleted order."""
     targets = _delete_targets(events, "orders")
-    doomed = _hit(orders, "id", targets)
+    doomed = cut(_hit(orders, "id", targets))
     return _delete_orders_with_fees(doomed, orders, fees, now, audit_orders=True)
 
 
@@ -606,33 +614,35 @@ def set_notes_done(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> Chan
 
 # --- batch validation ---------------------------------------------------------------------
 
-def validate_change_batch(events: DataFrame, customers: DataFrame, orders: DataFrame, fees: DataFrame,
-                          notes: DataFrame, profiles: DataFrame) -> DataFrame:
+def validate_change_batch(events: DataFrame, customers: DataFrame, orders: DataFrame, fees: DataFrame, notes: DataFrame,
+                          profiles: DataFrame, cut: Cut = _not_stored) -> DataFrame:
     """Issues that quarantine a change before it is applied, one row per (change_id, issue):
-    'repeated', 'unknown_record', 'unknown_user', 'superseded' and 'bad_payload'."""
-    repeated = events.groupBy("change_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(
-        "change_id", F.lit("repeated").alias("issue"))
-    ev = events.dropDuplicates(["change_id"])
-    targeted = ev.filter(F.col("action").isin("UPDATE", "DELETE")).withColumn("__rid", record_key())
-    known = _union([
-        rows_with(df.select("id"), "id", _record_ids(events, t)).select(F.lit(t).alias("table_name"), F.col("id").alias("__rid"))
-        for t, df in (("customers", customers), ("orders", orders), ("fees", fees), ("notes", notes))
-    ]).withColumn("__known", F.lit(True))
-    unknown_record = targeted.join(known, ["table_name", "__rid"], "left").filter(
-        F.col("__known").isNull()).select("change_id", F.lit("unknown_record").alias("issue"))
-    users = profiles.select(F.col("id").alias("user_id"))
-    unknown_user = ev.filter(F.col("user_id").isNotNull()).join(users, "user_id", "left_anti").select(
-        "change_id", F.lit("unknown_user").alias("issue"))
-    on_record = ev.filter(F.col("record_id").isNotNull())
-    last = on_record.groupBy("table_name", "record_id").agg(F.max(order_key()).alias("__last"))
-    superseded = on_record.join(last, ["table_name", "record_id"]).filter(order_key() < F.col("__last")).select(
-        "change_id", F.lit("superseded").alias("issue"))
+    'repeated', 'unknown_record', 'unknown_user', 'superseded' and 'bad_payload'.
+
+    ``cut`` stores what the checks need of each change, without its payload, so the feed is read once.
+    """
     keys = F.json_object_keys(F.col("new_row"))
     missing = F.exists(F.coalesce(F.col("changed_cols"), F.array().cast("array<string>")),
                        lambda c: ~F.coalesce(F.array_contains(keys, c), F.lit(False)))
     bad = (F.col("new_row").isNotNull() & keys.isNull()) | ((F.col("action") == "UPDATE") & missing)
-    bad_payload = ev.filter(bad).select("change_id", F.lit("bad_payload").alias("issue"))
-    return _union([repeated, unknown_record, unknown_user, superseded, bad_payload])
+    needed = ["user_id", "table_name", "action", "record_id", "changed_at", "__bad"]
+    ev = cut(events.withColumn("__bad", bad).groupBy("change_id").agg(F.count(F.lit(1)).alias("__copies"), *[F.first(c).alias(c) for c in needed])
+             .withColumn("__rid", record_key()))
+    targeted = ev.filter(F.col("action").isin("UPDATE", "DELETE"))
+    known = _union([
+        rows_with(df.select("id"), "id", targeted.filter(F.col("table_name") == t).select("__rid")).select(F.lit(t).alias("table_name"), F.col("id").alias("__rid"))
+        for t, df in (("customers", customers), ("orders", orders), ("fees", fees), ("notes", notes))])
+    users = profiles.select(F.col("id").alias("user_id"))
+    on_record = ev.filter(F.col("record_id").isNotNull())
+    last = on_record.groupBy("table_name", "record_id").agg(F.max(order_key()).alias("__last"))
+    found = {
+        "repeated": ev.filter("__copies > 1"),
+        "unknown_record": targeted.join(known, ["table_name", "__rid"], "left_anti"),
+        "unknown_user": ev.filter(F.col("user_id").isNotNull()).join(users, "user_id", "left_anti"),
+        "superseded": on_record.join(last, ["table_name", "record_id"]).filter(order_key() < F.col("__last")),
+        "bad_payload": ev.filter("__bad"),
+    }
+    return _union([rows.select("change_id", F.lit(issue).alias("issue")) for issue, rows in found.items()])
 
 
 VALIDATE_CHANGE_BATCH_SQL = """
@@ -698,7 +708,7 @@ NOTE_UPDATE_COLUMNS = ("id", "customer_id", "user_id", "body", "follow_up_date")
 
 
 def patch_rows(events: DataFrame, stored: DataFrame, feed_table: str, values: dict[str, tuple[Column, Column]],
-               ddl: str, now=DEFAULT_NOW, only_set: bool = False) -> ChangeResult:
+               ddl: str, now=DEFAULT_NOW, only_set: bool = False, cut: Cut = _not_stored) -> ChangeResult:
     """Apply update requests field by field (see ``latest_fields``); other fields stay.
 
     Reports and audits every stored row with a request, or with ``only_set`` only those
@@ -708,10 +718,10 @@ def patch_rows(events: DataFrame, stored: DataFrame, feed_table: str, values: di
     requested = F.col("__last").isNotNull()
     if only_set:
         requested = functools.reduce(Column.__or__, [F.col(f"__u_{f}").isNotNull() for f in values])
-    after = joined.select(
+    after = cut(joined.select(
         *[F.when(F.col(f"__u_{c}").isNotNull(), F.col(f"__u_{c}.v")).otherwise(F.col(c)).alias(c)
           if c in values else F.col(c) for c in stored.columns],
-        requested.alias("__touched"), "__actor", image(stored, ddl).alias("__old_img"))
+        requested.alias("__touched"), "__actor", F.when(requested, image(stored, ddl)).alias("__old_img")))
     touched = after.filter("__touched")
     audit = audit_rows_of(touched.withColumn("__new_img", image(touched, ddl)), feed_table, "UPDATE", F.col("id"),
                    F.col("__old_img"), F.col("__new_img"), F.col("__actor"), _now(now))
@@ -742,9 +752,9 @@ def note_updates(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> Change
     return ChangeResult(result.report.select(*NOTE_UPDATE_COLUMNS), result.tables, result.audit)
 
 
-def edit_notes(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW) -> ChangeResult:
+def edit_notes(events: DataFrame, notes: DataFrame, now=DEFAULT_NOW, cut: Cut = _not_stored) -> ChangeResult:
     """``note_updates`` and ``set_notes_done`` in one pass, with one audit row per requested note."""
-    return patch_rows(events, notes, "notes", note_values(), S.NOTES, now)
+    return patch_rows(events, notes, "notes", note_values(), S.NOTES, now, cut=cut)
 
 
 def new_fees(events: DataFrame, now=DEFAULT_NOW) -> DataFrame:
@@ -763,12 +773,12 @@ def fee_values() -> dict[str, tuple[Column, Column]]:
             "fee_type": (gives("fee_type"), p("fee_type"))}
 
 
-def fee_changes(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW, whole: DataFrame | None = None) -> ChangeResult:
+def fee_changes(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW, whole: DataFrame | None = None, cut: Cut = _not_stored) -> ChangeResult:
     """Insert, edit and delete fee lines, listing every line touched: new ones by the
     change that asked for them, the others by id. A deleted line is listed once, as it was.
     New ids follow those of ``whole``, if ``fees`` is only a part of it."""
-    removed = delete_rows(events, fees, "fees", S.FEES, now)
-    edited = patch_rows(events, removed.tables["fees"], "fees", fee_values(), S.FEES, now)
+    removed = delete_rows(events, fees, "fees", S.FEES, now, cut)
+    edited = patch_rows(events, removed.tables["fees"], "fees", fee_values(), S.FEES, now, cut=cut)
     added = _new_ids(new_fees(events, now), fees if whole is None else whole, [F.col("change_id")])
     added_audit = audit_rows_of(added.withColumn("__img", image(added, S.FEES)), "fees", "INSERT", F.col("id"), None,
                          F.col("__img"), F.col("__actor"), _now(now))
@@ -780,9 +790,9 @@ def fee_changes(events: DataFrame, fees: DataFrame, now=DEFAULT_NOW, whole: Data
                         _union([added_audit, edited.audit, removed.audit]))
 
 
-def delete_rows(events: DataFrame, stored: DataFrame, feed_table: str, ddl: str, now=DEFAULT_NOW) -> ChangeResult:
+def delete_rows(events: DataFrame, stored: DataFrame, feed_table: str, ddl: str, now=DEFAULT_NOW, cut: Cut = _not_stored) -> ChangeResult:
     """Remove the rows named by delete requests."""
-    targets = _delete_targets(events, feed_table)
+    targets = cut(_delete_targets(events, feed_table))
     doomed = _hit(stored, "id", targets)
     audit = audit_rows_of(doomed, feed_table, "DELETE", F.col("id"), image(doomed, ddl), None, F.col("__actor"), _now(now))
     return ChangeResult(report=doomed.select(*stored.columns),

@@ -43,23 +43,29 @@ def report_totals(customers: DataFrame, orders: DataFrame, fees: DataFrame, owne
     return functools.reduce(DataFrame.unionByName, parts).filter("value != 0")
 
 
-def _touched(tables: CrmTables, audit: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The share that the rows named in ``audit`` have in the totals of one version of the tables."""
-    named = lambda feed: audit.filter(F.col("table_name") == feed).select(record_key().alias("id"))
-    customers, orders, fees = (cut(rows_with(rows, "id", named(feed))) for rows, feed in (
-        (tables.customers, "customers"), (tables.freight_orders, "orders"), (tables.fees, "fees")))
-    return report_totals(customers, orders, fees, cut(rows_with(tables.customers, "id", orders.select("customer_id"))),
-                         cut(rows_with(tables.freight_orders, "id", fees.select("order_id"))))
-
-
 def moved_totals(totals: DataFrame, before: CrmTables, after: CrmTables, audit: DataFrame,
-                 cut: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+                 cut: Callable[[DataFrame], DataFrame] = lambda rows: rows, rest: CrmTables | None = None) -> DataFrame:
     """Every figure that differs between two versions of the tables: ``before`` and ``after``, 0 where there is no such item.
 
     ``totals`` are those of the first version, and ``audit`` has a row for each row changed since. An order whose
     customer was removed, and a fee line whose order was, must have been changed too. ``cut`` stores the rows counted.
+    Rows that are the same in both versions can be left out of them and given as ``rest``, which is then read once for both.
     """
-    was, now = _touched(before, audit, cut), _touched(after, audit, cut)
+    names = cut(audit.select("table_name", record_key().alias("id")).distinct())
+    counted = [[cut(rows_with(rows, "id", names.filter(F.col("table_name") == feed).select("id"))) for rows, feed in (
+        (tables.customers, "customers"), (tables.freight_orders, "orders"), (tables.fees, "fees"))] for tables in (before, after)]
+
+    def parents(table: str, columns: list[str], key: str, of: int) -> list[DataFrame]:
+        """The rows of a table, in each version, that counted rows belong to."""
+        ids = [rows[of].select(key) for rows in counted]
+        found = [rows_with(getattr(tables, table).select(*columns), "id", i) for tables, i in zip((before, after), ids)]
+        if rest is not None:
+            same = cut(rows_with(getattr(rest, table).select(*columns), "id", ids[0].unionByName(ids[1])))
+            found = [rows.unionByName(same) for rows in found]
+        return [cut(rows) for rows in found]
+
+    was, now = (report_totals(*rows, *with_parents) for rows, *with_parents in zip(
+        counted, parents("customers", ["id", "customer_name"], "customer_id", 1), parents("freight_orders", ["id", "profit"], "order_id", 2)))
     moved = now.unionByName(was.withColumn("value", -F.col("value"))).groupBy(*_KEY).agg(F.sum("value").cast("decimal(30,4)").alias("more")).filter("more != 0")
     stored = F.coalesce("value", F.lit(0)).cast("decimal(30,4)")
     moved = cut(moved)

@@ -105,7 +105,7 @@ def change_outcomes(t: CrmTables, events: DataFrame | None = None) -> DataFrame:
     events = events if events is not None else t.change_event
     ev = events.dropDuplicates(["change_id"]).select("change_id", "table_name", "action")
     allowed = AC.authorize_changes(events, t.profiles, t.customers, t.freight_orders, t.fees, t.notes, checkpointed)
-    issues = CH.validate_change_batch(events, t.customers, t.freight_orders, t.fees, t.notes, t.profiles)
+    issues = CH.validate_change_batch(events, t.customers, t.freight_orders, t.fees, t.notes, t.profiles, checkpointed)
     flags = issues.groupBy("change_id").agg(
         F.max((F.col("issue") == "unknown_record").cast("int")).alias("__unknown"),
         F.max((F.col("issue") == "superseded").cast("int")).alias("__superseded"))
@@ -153,7 +153,7 @@ def batch_changes(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | None = N
     added, and no new row takes the id of a deleted one. There is one audit row per applied
     event and per cascaded change; ``step`` keeps the order of several changes to one
     record. ``cut`` materialises the touched rows at the start, before the deletions and at
-    the end, so a lost executor redoes one half.
+    the end, so a lost executor redoes one half, and the rows that each step edits, so its audit rows don't repeat the work.
     """
     events = events if events is not None else t.change_event
     outcomes = cut(change_outcomes(t, events))
@@ -179,24 +179,24 @@ def batch_changes(t: CrmTables, now=CH.DEFAULT_NOW, events: DataFrame | None = N
     if ("customers", "INSERT") in kinds:
         step(CH.insert_customers(applied, tables["customers"], t.profiles, now, t.customers))
     if ("customers", "UPDATE") in kinds:
-        step(CH.update_customers(applied, tables["customers"], now, with_stage=True))
+        step(CH.update_customers(applied, tables["customers"], now, with_stage=True, cut=cut))
     if ("orders", "INSERT") in kinds:
         step(CH.insert_orders(applied, tables["freight_orders"], now, t.freight_orders))
     if ("orders", "UPDATE") in kinds:
-        step(CH.apply_order_edits(applied, tables["freight_orders"], now, log_all=True))
+        step(CH.apply_order_edits(applied, tables["freight_orders"], now, log_all=True, cut=cut))
     if any(table == "fees" for table, _ in kinds):
-        step(CH.fee_changes(applied, tables["fees"], now, t.fees))
+        step(CH.fee_changes(applied, tables["fees"], now, t.fees, cut))
     if ("notes", "INSERT") in kinds:
         step(CH.insert_notes(applied, tables["notes"], now, t.notes))
     if ("notes", "UPDATE") in kinds:
-        step(CH.edit_notes(applied, tables["notes"], now))
+        step(CH.edit_notes(applied, tables["notes"], now, cut))
     store()
     if ("notes", "DELETE") in kinds:
-        step(CH.delete_rows(applied, tables["notes"], "notes", S.NOTES, now))
+        step(CH.delete_rows(applied, tables["notes"], "notes", S.NOTES, now, cut))
     if ("orders", "DELETE") in kinds:
-        step(CH.delete_orders(applied, tables["freight_orders"], tables["fees"], now))
+        step(CH.delete_orders(applied, tables["freight_orders"], tables["fees"], now, cut))
     if ("customers", "DELETE") in kinds:
-        step(CH.delete_customers(applied, tables["customers"], tables["notes"], tables["freight_orders"], now))
+        step(CH.delete_customers(applied, tables["customers"], tables["notes"], tables["freight_orders"], now, cut))
     store()
     if not audits:
         return BatchResult(outcomes, before, tables, rest, t.audit_log.limit(0).select(*CH.AUDIT_COLUMNS, F.lit(0).alias("step")))
@@ -216,7 +216,7 @@ def run_change_batch(spark: SparkSession, src: str, dest: str, now=CH.DEFAULT_NO
     held = t.change_event.join(written.filter(F.col("outcome") != "applied").select("change_id", "outcome"),
                                "change_id", "inner")
     write_table(held, _path(dest, "quarantine"))
-    write_table(CH.validate_change_batch(t.change_event, t.customers, t.freight_orders, t.fees, t.notes, t.profiles),
+    write_table(CH.validate_change_batch(t.change_event, t.customers, t.freight_orders, t.fees, t.notes, t.profiles, checkpointed),
                 _path(dest, "change_issues"))
     for name, df in batch.tables().items():
         write_table(df, _path(dest, name))
@@ -265,7 +265,8 @@ def run_changed_totals(spark: SparkSession, src: str, dest: str, totals: str | N
     t = CrmTables(spark, src)
     batch = batch_changes(t, now)
     stored = spark.read.parquet(totals) if totals else write_next(TO.report_totals(t.customers, t.freight_orders, t.fees), dest, "totals_before")
-    moved = write_next(TO.moved_totals(stored, t, t.with_tables(**batch.tables()), batch.audit, checkpointed), dest, "moved_totals")
+    before, after, rest = (t.with_tables(**rows) for rows in (batch.before, batch.after, batch.rest))
+    moved = write_next(TO.moved_totals(stored, before, after, batch.audit, checkpointed, rest), dest, "moved_totals")
     write_table(TO.next_totals(stored, moved), _path(dest, "report_totals"))
     return moved
 

@@ -13,6 +13,7 @@ from cargosight.operators import audit as AU
 from cargosight.operators import changes as CH
 from cargosight.operators import ingest as IN
 from cargosight.operators import reports as R
+from cargosight.operators import totals as TO
 from cargosight.operators.quality import is_junk_order
 from cargosight.plans import jobs
 from cargosight.plans import runs as RU
@@ -236,3 +237,26 @@ def test_batch_row_counts_equal_those_of_whole_tables(spark):
     batch = RU.batch_changes(t)
     whole = RU.changed_row_counts(t, t.with_tables(**batch.tables()))
     assert sorted(map(tuple, RU.batch_row_counts(t, batch).collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_totals_after_a_batch_read_the_feed_and_other_rows_once_for_each_purpose(spark):
+    priced = G.events(spark, [(1, "u1", "orders", "UPDATE", "1", ["revenue"], {"revenue": 999}, 0)])
+    t, read = _one_edit(spark).with_tables(change_event=priced), {name: spark.sparkContext.accumulator(0) for name in ("change_event", "freight_orders")}
+    sizes = {name: getattr(t, name).count() for name in read}
+
+    def counted(name):
+        def count(batches, total=read[name]):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+        return getattr(t, name).mapInArrow(count, getattr(t, name).schema)
+
+    watched = t.with_tables(**{name: counted(name) for name in read})
+    batch = RU.batch_changes(watched)
+    assert read["change_event"].value <= 5 * sizes["change_event"]  # to judge, check, reject, list and apply
+    stored = RU.checkpointed(TO.report_totals(t.customers, t.freight_orders, t.fees))
+    before, after, rest = (watched.with_tables(**rows) for rows in (batch.before, batch.after, batch.rest))
+    moved = TO.moved_totals(stored, before, after, batch.audit, RU.checkpointed, rest).collect()
+    assert read["freight_orders"].value <= 5 * sizes["freight_orders"]  # to judge, look up, check and edit, and for the totals
+    whole = TO.moved_totals(stored, t, t.with_tables(**batch.tables()), batch.audit)
+    assert moved and sorted(map(tuple, moved)) == sorted(map(tuple, whole.collect()))
