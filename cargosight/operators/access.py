per_user_datasets: write whole tables for one user at a time

Symptom: Writing the datasets spilled to disk, most of all for the orders.
Evidence: Rows for users who see everything were multiplied by these users, then sorted by user in every task that wrote them. With 900,000 orders, two such users and 8 tasks in 1500 MB of heap, the query spilled 431 MB. With six times the rows it ran out of memory.
Fix: Each of these users gets a plain copy of every table, written as it is read, without multiplied rows or a sort. The rows of customers' owners are written as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 814 -> 800 s, shuffle 1.47 -> 1.47 GB, spill 2.84 -> 0.00 GB, read 1.70 -> 2.39 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 839 -> 243 MB; at 6 GB of input CPU 3303 -> 3119 s, shuffle 20.51 -> 20.52 GB, spill 19.36 -> 0.00 GB, read 10.19 -> 14.32 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 2147 -> 872 MB; with hot keys, at 1 GB of input CPU 747 -> 802 s, shuffle 1.33 -> 1.33 GB, spill 2.84 -> 0.00 GB, read 1.68 -> 2.36 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 839 -> 218 MB.

@@ -50,20 +50,22 @@ def _fan_out(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return rows.withColumn("user_id", F.explode(viewers))
 
 
-def _visible(rows: DataFrame, owned: DataFrame, profiles: DataFrame, out_id: str, whole: bool = False) -> DataFrame:
+def _visible(rows: DataFrame, owned: DataFrame, profiles: DataFrame, out_id: str, whole: bool = False, own_only: bool = False) -> DataFrame:
     """All ``rows`` for sees-all users, and those of ``owned`` (with ``owner_id``) for their other owners.
 
     Gives ``user_id`` and the row's id as ``out_id``; with ``whole``, ``visible_to`` and the row as it is. Rows for
-    sees-all users aren't shuffled, and those of an owner come together.
+    sees-all users aren't shuffled, and those of an owner come together. ``own_only`` leaves out sees-all users.
     """
     flags = role_flags(profiles)
     owners = flags.filter(~F.col("sees_all")).select(F.col("user_id").alias("owner_id"))
     user, shown = ("visible_to", rows.columns) if whole else ("user_id", [F.col("id").alias(out_id)])
     mine = owned.join(owners, "owner_id").select(F.col("owner_id").alias(user), *shown)
-    viewers = flags.filter("sees_all").agg(F.collect_list("user_id")).scalar()
-    everyone = rows.select(F.explode(viewers).alias(user), *shown)
     # One owner may hold a large share: rebalancing lets adaptive execution split it over many tasks and files.
-    return (mine.hint("rebalance", user) if whole else mine).unionByName(everyone)
+    mine = mine.hint("rebalance", user) if whole else mine
+    if own_only:
+        return mine
+    viewers = flags.filter("sees_all").agg(F.collect_list("user_id")).scalar()
+    return mine.unionByName(rows.select(F.explode(viewers).alias(user), *shown))
 
 
 def _with_owner(rows: DataFrame, customers: DataFrame) -> DataFrame:
@@ -72,25 +74,25 @@ def _with_owner(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return rows.join(owners, "customer_id")
 
 
-def visible_customers(profiles: DataFrame, customers: DataFrame, whole: bool = False) -> DataFrame:
+def visible_customers(profiles: DataFrame, customers: DataFrame, whole: bool = False, own_only: bool = False) -> DataFrame:
     """(user_id, customer_id) for every customer each user may see; with ``whole``, (visible_to, the customer's columns)."""
-    return _visible(customers, customers, profiles, "customer_id", whole)
+    return _visible(customers, customers, profiles, "customer_id", whole, own_only)
 
 
-def visible_orders(profiles: DataFrame, customers: DataFrame, orders: DataFrame, whole: bool = False) -> DataFrame:
+def visible_orders(profiles: DataFrame, customers: DataFrame, orders: DataFrame, whole: bool = False, own_only: bool = False) -> DataFrame:
     """(user_id, order_id): all orders for sees-all users, otherwise orders of owned customers."""
-    return _visible(orders, _with_owner(orders, customers), profiles, "order_id", whole)
+    return _visible(orders, _with_owner(orders, customers), profiles, "order_id", whole, own_only)
 
 
-def visible_fees(profiles: DataFrame, customers: DataFrame, orders: DataFrame, fees: DataFrame, whole: bool = False) -> DataFrame:
+def visible_fees(profiles: DataFrame, customers: DataFrame, orders: DataFrame, fees: DataFrame, whole: bool = False, own_only: bool = False) -> DataFrame:
     """(user_id, fee_id), reached through the fee's order and its customer."""
     owned = _with_owner(orders.select("id", "customer_id"), customers).select(F.col("id").alias("order_id"), "owner_id")
-    return _visible(fees, fees.join(owned, "order_id"), profiles, "fee_id", whole)
+    return _visible(fees, fees.join(owned, "order_id"), profiles, "fee_id", whole, own_only)
 
 
-def visible_notes(profiles: DataFrame, customers: DataFrame, notes: DataFrame, whole: bool = False) -> DataFrame:
+def visible_notes(profiles: DataFrame, customers: DataFrame, notes: DataFrame, whole: bool = False, own_only: bool = False) -> DataFrame:
     """(user_id, note_id) for notes on owned customers (authorship alone gives nothing)."""
-    return _visible(notes, _with_owner(notes, customers), profiles, "note_id", whole)
+    return _visible(notes, _with_owner(notes, customers), profiles, "note_id", whole, own_only)
 
 
 def visible_audit(profiles: DataFrame, audit_log: DataFrame) -> DataFrame:

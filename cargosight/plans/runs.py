@@ -327,16 +327,20 @@ def run_per_user_datasets(spark: SparkSession, src: str, dest: str) -> DataFrame
     under ``dest/<table>/visible_to=<user id>/`` and return the per-user row counts.
 
     The partition column is ``visible_to`` because notes carry their own ``user_id``
-    (the author)."""
+    (the author). A user who sees everything gets a plain copy of each table: a task that wrote
+    for several of them at once would have to sort all of their rows first."""
     t = CrmTables(spark, src)
     datasets = {
-        "customers": AC.visible_customers(t.profiles, t.customers, whole=True),
-        "freight_orders": AC.visible_orders(t.profiles, t.customers, t.freight_orders, whole=True),
-        "fees": AC.visible_fees(t.profiles, t.customers, t.freight_orders, t.fees, whole=True),
-        "notes": AC.visible_notes(t.profiles, t.customers, t.notes, whole=True),
+        "customers": AC.visible_customers(t.profiles, t.customers, whole=True, own_only=True),
+        "freight_orders": AC.visible_orders(t.profiles, t.customers, t.freight_orders, whole=True, own_only=True),
+        "fees": AC.visible_fees(t.profiles, t.customers, t.freight_orders, t.fees, whole=True, own_only=True),
+        "notes": AC.visible_notes(t.profiles, t.customers, t.notes, whole=True, own_only=True),
     }
+    viewers = [r.user_id for r in AC.role_flags(t.profiles).filter("sees_all").select("user_id").collect()]
     for name, rows in datasets.items():
         rows.write.mode("errorifexists").partitionBy("visible_to").parquet(_path(dest, name))
+        for viewer in viewers:
+            getattr(t, name).withColumn("visible_to", F.lit(viewer)).write.mode("append").partitionBy("visible_to").parquet(_path(dest, name))
     return AC.visible_counts(t.profiles, t.customers, t.freight_orders, t.fees, t.notes)
 
 

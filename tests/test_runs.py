@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cargosight import schema as S
@@ -167,6 +168,25 @@ def test_per_user_datasets_hold_exactly_the_visible_rows(spark, tmp_path):
         assert tuple(r) == stored[r.id]
 
 
+def test_per_user_datasets_write_rows_for_one_user_at_a_time(spark, tmp_path, monkeypatch):
+    src, dest, plans, parquet = str(tmp_path / "crm"), str(tmp_path / "per_user"), [], DataFrameWriter.parquet
+    everyone = G.profiles(spark)
+    # Made-up tables in which every user stands twice.
+    tables = {"profiles": everyone.unionByName(everyone), "customers": G.customers(spark), "freight_orders": G.orders(spark), "fees": G.fees(spark), "notes": G.notes(spark)}
+    for name, rows in tables.items():
+        rows.write.parquet(table_path(src, name))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: plans.append(self._df._jdf.queryExecution().toString()) or parquet(self, *a, **b))
+    RU.run_per_user_datasets(spark, src, dest)
+    # Rows multiplied by users would have to be sorted by user in every task that writes them.
+    assert len(plans) > 4 and not any("explode" in plan for plan in plans)
+    t = CrmTables(spark, src)
+    seen = {"customers": AC.visible_customers(t.profiles, t.customers), "freight_orders": AC.visible_orders(t.profiles, t.customers, t.freight_orders),
+            "fees": AC.visible_fees(t.profiles, t.customers, t.freight_orders, t.fees), "notes": AC.visible_notes(t.profiles, t.customers, t.notes)}
+    for name, pairs in seen.items():
+        written = spark.read.parquet(table_path(dest, name)).select("visible_to", "id")
+        assert sorted(map(tuple, written.collect())) == sorted(map(tuple, pairs.collect())), name
+
+
 def test_export_round_trip(spark, tmp_path):
     src, dest = _small_dir(), str(tmp_path / "export")
     t = CrmTables(spark, src)
